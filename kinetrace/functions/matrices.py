@@ -44,3 +44,13 @@ def softmax_rows(logits: np.ndarray, axis: int = -1) -> np.ndarray:
     """Softmax along ``axis``; a logit of minus infinity gets probability 0."""
     mass = np.exp(logits - logits.max(axis=axis, keepdims=True))
     return mass / mass.sum(axis=axis, keepdims=True)
+
+
+def scramble(keys: np.ndarray, salt: np.ndarray | int = 0) -> np.ndarray:
+    """Non-negative 63-bit hashes of integer ``keys`` and ``salt`` (the SplitMix64 finaliser)."""
+    mixed = np.array(salt, ndmin=1).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = mixed + keys.astype(np.uint64)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= mixed >> shift
+        mixed *= np.uint64(factor)
+    return ((mixed ^ (mixed >> 31)) >> 1).view(np.int64)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from kinetrace.functions.arrays import as_column
 
 STACK_MODEL = "stack"
 SCORE_TOLERANCE = 1e-9
+MAX_CLASSES = 255
 
 
 def label_counts(rows: DataFrame, label: str = "label", by: Sequence[str] = ()) -> DataFrame:
@@ -18,6 +19,14 @@ def label_counts(rows: DataFrame, label: str = "label", by: Sequence[str] = ())
     return rows.groupBy(*by, label).agg(F.count("*").alias("rows"))
 
 
+def per_class(rows: DataFrame, *measures: Column) -> list[Row]:
+    """Collect ``measures`` for each ``label``, ascending. Null or countless labels are refused."""
+    found = rows.groupBy("label").agg(*measures).orderBy("label").take(MAX_CLASSES + 1)
+    if len(found) > MAX_CLASSES or any(row.label is None for row in found):
+        raise ValueError(f"labels must not be null, and at most {MAX_CLASSES} may occur")
+    return found
+
+
 def accuracy(
     rows: DataFrame, label: str = "label", prediction: str = "prediction", by: Sequence[str] = ()
 ) -> DataFrame:

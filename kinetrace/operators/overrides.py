@@ -15,7 +15,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.functions.labels import FOCUS_ACTIVITIES, SITTING, STANDING, unfocus_labels
+from kinetrace.functions.labels import (
+    FOCUS_ACTIVITIES,
+    FOCUS_CLASSES,
+    SITTING,
+    STANDING,
+    unfocus_labels,
+)
 from kinetrace.operators.metrics import confusion_matrix
 from kinetrace.operators.windows import keep_classes
 
@@ -33,6 +39,11 @@ def decode_scores(scores: DataFrame) -> DataFrame:
     return scores.withColumn("specialist_class", unfocus_labels("focus_class"))
 
 
+def _known_scores(scores: DataFrame) -> DataFrame:
+    """Decoded scores without stray classes, which could be mistaken for activity codes."""
+    return decode_scores(keep_classes(scores, FOCUS_CLASSES, "focus_class"))
+
+
 @dataclass(frozen=True)
 class Specialist:
     """One epoch of one model, and the confidence it must exceed to be believed."""
@@ -52,7 +63,7 @@ class Specialist:
 
     def objections(self, scores: DataFrame, target: int = SITTING) -> DataFrame:
         """The opinions that name ``target`` confidently. Works on streams as well."""
-        return self.opinions(decode_scores(scores).where(is_confident(self.threshold, target)))
+        return self.opinions(_known_scores(scores).where(is_confident(self.threshold, target)))
 
 
 def _apply(rows: DataFrame, changed: Column, target: int) -> DataFrame:
@@ -118,7 +129,7 @@ def override_in_stages(
         for number, stage in enumerate(stages, 1)
     )
     first_stage = (
-        decode_scores(scores)
+        _known_scores(scores)
         .where(F.col("model").isin([stage.model for stage in stages]))
         .where(F.col("epoch").isin([stage.epoch for stage in stages]))
         .select("row_id", F.coalesce(*confident_stages).alias("stage_no"))
@@ -136,7 +147,7 @@ def shared_candidates(
     windows: DataFrame, scores: DataFrame, classes: Sequence[int] = FOCUS_ACTIVITIES
 ) -> DataFrame:
     """Per specialist, the windows that both it and the primary model put in ``classes``."""
-    opinions = keep_classes(decode_scores(scores), classes, "specialist_class")
+    opinions = keep_classes(_known_scores(scores), classes, "specialist_class")
     distinct = opinions.select("row_id", *SPECIALIST_KEY, "specialist_class").distinct()
     return keep_classes(windows, classes, "stack_class").join(distinct, "row_id")
 
@@ -166,7 +177,7 @@ def threshold_sweep(
     each_threshold = F.explode(F.lit(list(percentages)))
     setting = [*SPECIALIST_KEY, "threshold_pct"]
     effects = (
-        decode_scores(scores)
+        _known_scores(scores)
         .where(is_confident(min(percentages) / 100, target))
         .dropDuplicates(["row_id", *SPECIALIST_KEY])
         .join(windows.where(F.col("stack_class") == source), "row_id")

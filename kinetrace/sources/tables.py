@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 FEATURE_COUNT = 561
+FILES_PER_BATCH = 1000
 
 SCHEMAS = {
     "train_windows": "row_id bigint, subject bigint, activity int, features array<double>",
@@ -43,7 +44,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, inbox: str, name: str, files_per_batch: int = 1000
+    spark: SparkSession, inbox: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Parquet files of table ``name`` as they arrive anywhere below ``inbox``, oldest first."""
     return (
