@@ -62,11 +62,12 @@ def _in_frequency(signal: np.ndarray) -> Features:
     yield from _by_axis(measures, "peak_bin")
     yield from _by_axis(measures, "mean_frequency")
     yield from _by_axis(measures, "skewness", "kurtosis")
-    bands = {
-        f"band_{low + 1}_{high}": measures["band_energy"][..., band]
-        for band, (low, high) in enumerate(signals.BANDS)
-    }
-    yield from _by_axis(bands, *bands)
+    if signal.shape[1] == 3:
+        bands = {
+            f"band_{low + 1}_{high}": measures["band_energy"][..., band]
+            for band, (low, high) in enumerate(signals.BANDS)
+        }
+        yield from _by_axis(bands, *bands)
 
 
 def _all_features(motion: np.ndarray) -> Features:
