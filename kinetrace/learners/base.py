@@ -146,7 +146,7 @@ class MatrixClassifier(Classifier):
 
     def _in_groups(self, data: TrainingSet, fits: Sequence[int], work: Callable) -> list:
         groups = [list(fits[part]) for part in slices(len(fits), max(1, self.fits_at_once(data)))]
-        return concurrently(data.spark, work, groups, threads=3)
+        return concurrently(data.spark, work, groups, threads=4)
 
     def fit_all(self, data: TrainingSet, fits: Sequence[int]) -> list[MatrixModel]:
         groups = self._in_groups(data, fits, lambda group: self._models(data, group))

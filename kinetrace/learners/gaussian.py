@@ -172,8 +172,10 @@ class LinearDiscriminant(MatrixClassifier):
             weights = block["weights"].T
             return tuple(_scatter(block, weights[f], means) for f, means in zip(fits, moments.means))
 
-        totals = data.scan().total(scatters, 8 * data.width**2 * len(fits))
-        return [self._solve(moments[place], scatter) for place, scatter in enumerate(totals)]
+        def solve(totals: tuple[np.ndarray, ...]) -> list[SoftmaxScorer]:
+            return [self._solve(moments[place], scatter) for place, scatter in enumerate(totals)]
+
+        return data.scan().total(scatters, 8 * data.width**2 * len(fits), finish=solve)
 
     def _solve(self, classes: Moments, scatter: np.ndarray) -> SoftmaxScorer:
         freedom = max(classes.counts.sum() - np.count_nonzero(classes.counts), 1)

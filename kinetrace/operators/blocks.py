@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from itertools import islice
@@ -30,7 +31,7 @@ BLOCK_BYTES = 8 << 20
 PARTITION_BYTES = 256 << 20
 MERGE_BYTES = 256 << 20
 MAX_FAN_IN = 128
-INLINE_BYTES = 256 << 10
+INLINE_BYTES = 512 << 10
 
 PAYLOAD = StructType().add("payload", BinaryType())
 
@@ -130,41 +131,64 @@ class Blocks:
         """Free what ``cached`` holds."""
         self.source.unpersist()
 
-    def total(self, statistic: Callable[[Block], Any], size: int = 0, combine: Callable = add):
-        """Combine a ``statistic`` of about ``size`` bytes over all blocks, in one pass."""
+    def total(
+        self,
+        statistic: Callable[[Block], Any],
+        size: int = 0,
+        combine: Callable = add,
+        finish: Callable | None = None,
+    ):
+        """Combine a ``statistic`` of about ``size`` bytes over all blocks, in one pass.
+
+        ``finish``, if given, turns the total into the result before it leaves the cluster.
+        """
         return self.total_of_partitions(
-            lambda blocks: _folded(map(statistic, blocks), combine), size, combine
+            lambda blocks: _folded(map(statistic, blocks), combine), size, combine, finish
         )
 
     def total_of_partitions(
-        self, statistics: Callable[[Iterator[Block]], Iterable], size: int, combine: Callable = add
+        self,
+        statistics: Callable[[Iterator[Block]], Iterable],
+        size: int,
+        combine: Callable = add,
+        finish: Callable | None = None,
     ):
         """Combine what ``statistics`` yields for each partition's blocks.
 
-        Partial results are merged in a tree, so that no process receives more than
-        ``MERGE_BYTES`` of them, however many partitions there are.
+        Every task works on its own copy of ``statistics``. Partial results are merged in a tree,
+        so that no process receives more than ``MERGE_BYTES``, however many partitions there are.
         """
-        decode = self.decode
-        task = cloudpickle.dumps(lambda batches: map(parcel, statistics(decode(batches))))
-        if len(task) <= INLINE_BYTES:
-            return self._merged(lambda batches: pickle.loads(task)(batches), size, combine)
-        shared = self.source.sparkSession.sparkContext.broadcast(task)
-        try:
-            return self._merged(lambda batches: pickle.loads(shared.value)(batches), size, combine)
-        finally:
-            shared.destroy()
-
-    def _merged(self, task: Callable[[Batches], Batches], size: int, combine: Callable):
-        def merge(batches: Batches) -> Batches:
-            return map(parcel, _folded(unpack(batches), combine))
-
-        partials, count = self.source.mapInArrow(task, PAYLOAD), self.partitions
+        decode, count = self.decode, self.partitions
         fan_in = min(max(MERGE_BYTES // max(size, 1), 2), MAX_FAN_IN)
-        while count > fan_in:
-            count = -(-count // fan_in)
-            addressed = partials.withColumn("task", F.spark_partition_id() % count)
-            partials = addressed.repartitionById(count, "task").mapInArrow(merge, PAYLOAD)
-        return reduce(combine, (pickle.loads(row.payload) for row in partials.collect()))
+
+        def merged(partials: DataFrame, tasks: int, last: Callable = lambda total: total):
+            def merge(batches: Batches) -> Batches:
+                return (parcel(last(total)) for total in _folded(unpack(batches), combine))
+
+            addressed = partials.withColumn("task", F.spark_partition_id() % tasks)
+            return addressed.repartitionById(tasks, "task").mapInArrow(merge, PAYLOAD)
+
+        with _sent(self.source, lambda batches: map(parcel, statistics(decode(batches)))) as task:
+            partials = self.source.mapInArrow(task, PAYLOAD)
+            while count > fan_in:
+                count = -(-count // fan_in)
+                partials = merged(partials, count)
+            totals = merged(partials, 1, finish) if finish else partials
+            return reduce(combine, unpack(totals.toArrow().to_batches()))
+
+
+@contextmanager
+def _sent(rows: DataFrame, task: Callable[[Batches], Batches]) -> Iterator[Callable]:
+    """``task`` as executors should call it: if large, from a broadcast that ends with the pass."""
+    packed = cloudpickle.dumps(task)
+    if len(packed) <= INLINE_BYTES:
+        yield lambda batches: pickle.loads(packed)(batches)
+        return
+    shared = rows.sparkSession.sparkContext.broadcast(packed)
+    try:
+        yield lambda batches: pickle.loads(shared.value)(batches)
+    finally:
+        shared.destroy()
 
 
 def _folded(values: Iterator, combine: Callable) -> list:
