@@ -46,14 +46,6 @@ def array_sum(values: Column | str, dtype: str = "double") -> Column:
     return F.aggregate(values, F.lit(0).cast(dtype), lambda total, value: total + value)
 
 
-def mean_square(values: Column | str, around: Column | float = 0.0) -> Column:
-    """Mean squared distance of a non-empty array's elements from ``around``."""
-    squares = F.aggregate(
-        values, F.lit(0.0), lambda total, value: total + F.pow(value - around, 2.0)
-    )
-    return squares / F.size(values)
-
-
 def interpolate(start: Column | str, end: Column | str, gap: Column) -> Column:
     """The point a share ``gap`` of the way from vector ``start`` to vector ``end``."""
     return F.zip_with(start, end, lambda low, high: low + gap * (high - low))

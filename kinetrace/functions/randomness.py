@@ -29,12 +29,6 @@ def uniform(seed: int, purpose: str, *keys: Column | str) -> Column:
     return (F.shiftrightunsigned(random_long(seed, purpose, *keys), 12) + 0.5) * 2.0**-52
 
 
-def normal(seed: int, purpose: str, *keys: Column | str) -> Column:
-    """A standard normal number (Box-Muller)."""
-    radius = F.sqrt(-2.0 * F.log(uniform(seed, f"{purpose}:radius", *keys)))
-    return radius * F.cos(2 * math.pi * uniform(seed, f"{purpose}:angle", *keys))
-
-
 def poisson_levels(rate: float) -> list[float]:
     """Cumulative Poisson probabilities of 0, 1, 2, ... until the rest is below 1e-12."""
     mass = math.exp(-rate)

@@ -35,7 +35,7 @@ from kinetrace.operators.blocks import PAYLOAD, Batches, Block, Blocks, parcel
 TASK_BYTES = 64 << 20
 PAIRS_AT_ONCE = 1 << 19
 # On very large tables the smallest leaf grows with the table, which bounds the size of a model.
-MAX_LEAVES = 1 << 16
+MAX_LEAVES = 1 << 15
 LEAVES_AT_ONCE = 25_000_000
 
 # Yields parts of a frontier with their histograms, given all nodes and the frontier.
@@ -242,34 +242,36 @@ def _summed_histograms(grower: _Grower, data: Blocks) -> HistogramSource:
 
 
 def _finish_in_tasks(
-    grower: _Grower, data: Blocks, nodes: np.ndarray, groups: list[np.ndarray]
+    grower: _Grower, data: Blocks, nodes: np.ndarray, small: np.ndarray, group_of: np.ndarray
 ) -> np.ndarray:
-    """Send the rows of each group of nodes to one task, and graft the subtrees grown there."""
-    splits, roots = _splits(nodes), [nodes[group] for group in groups]
+    """Send the rows of each group of ``small`` nodes to one task, and graft what grows there."""
+    splits, roots, groups = _splits(nodes), nodes[small], int(group_of[-1]) + 1
 
-    def batches(block: Block, group: int) -> Iterator[tuple[np.ndarray, tuple]]:
-        tree_of = roots[group]["tree"]
+    def batches(block: Block, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, tuple]]:
+        """Some of the ``wanted`` roots at a time, with the block's rows that reach them."""
+        tree_of = roots["tree"][wanted]
         trees = np.unique(tree_of)
         for part in slices(len(trees), max(1, PAIRS_AT_ONCE // len(block["row_id"]))):
-            own, members = np.isin(tree_of, trees[part]), grower.members(block, trees[part])
-            yield own, _reaching(groups[group][own], splits, block, members)
+            own, members = wanted[np.isin(tree_of, trees[part])], grower.members(block, trees[part])
+            yield own, _reaching(small[own], splits, block, members)
 
     def address(block: Block) -> Batches:
-        for group, opened in enumerate(roots):
-            needed = np.full(len(block["row_id"]), not opened["depth"].all())
-            if not needed.any():
-                for _, (rows, _, _) in batches(block, group):
-                    needed[rows] = True
-            if needed.any():
-                yield parcel(blocks.take(block, needed), group=group)
+        if not roots["depth"].any():
+            return (parcel(block, group=group) for group in range(groups))
+        size, reached = len(block["row_id"]), batches(block, np.arange(len(roots)))
+        codes = [group_of[own[places]] * size + rows for own, (rows, places, _) in reached]
+        addresses, rows = np.divmod(np.unique(np.concatenate(codes)), size)
+        distinct, starts = np.unique(addresses, return_index=True)
+        shipments = zip(distinct, np.split(rows, starts[1:]))
+        return (parcel(blocks.take(block, own), group=group) for group, own in shipments)
 
     def finish(group: int, parts: list[Block]) -> Batches:
         block = blocks.stack(parts)
-        for own, members in batches(block, group):
-            yield parcel((groups[group][own], grower.finish(block, roots[group][own], members)))
+        for own, members in batches(block, np.flatnonzero(group_of == group)):
+            yield parcel((small[own], grower.finish(block, roots[own], members)))
 
     parcels = data.rows(address, "group long, payload binary")
-    grown = blocks.in_groups(parcels, len(groups), finish, PAYLOAD).toArrow()
+    grown = blocks.in_groups(parcels, groups, finish, PAYLOAD).toArrow()
     pieces, size = [nodes], len(nodes)
     for targets, subtrees in blocks.unpack(grown.to_batches()):
         subtrees["left"][subtrees["left"] > 0] += size - len(targets)
@@ -338,11 +340,11 @@ class RandomForest(MatrixClassifier):
 
         small = small[np.argsort(nodes["tree"][small], kind="stable")]
         if data.size <= task_rows:
-            groups = np.array_split(small, min(len(small), data.spark.sparkContext.defaultParallelism))
+            load = np.arange(len(small)) * data.spark.sparkContext.defaultParallelism // len(small)
         else:
-            filled = np.cumsum(nodes["counts"][small].sum(axis=1), dtype=float) // task_rows
-            groups = np.split(small, np.flatnonzero(np.diff(filled)) + 1)
-        return _finish_in_tasks(grower, binned(data), nodes, groups)
+            load = np.cumsum(nodes["counts"][small].sum(axis=1), dtype=float) // task_rows
+        group_of = np.unique(load, return_inverse=True)[1]
+        return _finish_in_tasks(grower, binned(data), nodes, small, group_of)
 
     def _scorer(self, nodes: np.ndarray, kept: np.ndarray, edges: np.ndarray) -> ForestScorer:
         own = nodes[kept]

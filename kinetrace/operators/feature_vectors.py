@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinetrace.functions import signals
-from kinetrace.operators.frame_features import measure_frames
+from kinetrace.operators.measures import measure_signals
 from kinetrace.operators.readings import FRAME_SIZE, MOTION_CHANNELS
 
 SPECTRAL_SIGNALS = (
@@ -104,7 +104,7 @@ def feature_vectors(motion: DataFrame) -> DataFrame:
         columns = [values for _, values in _all_features(np.stack(channels, axis=1))]
         return {"features": np.nan_to_num(np.stack(columns, axis=1))}
 
-    return measure_frames(motion, MOTION_CHANNELS, vectors)
+    return measure_signals(motion, MOTION_CHANNELS, vectors, FRAME_SIZE)
 
 
 def feature_ranges(windows: DataFrame) -> DataFrame:

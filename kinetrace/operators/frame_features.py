@@ -2,57 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
 from kinetrace.functions import signals
-from kinetrace.functions.matrices import slices, to_matrix, to_vectors
+from kinetrace.operators.measures import Measure, measure_signals
 from kinetrace.operators.readings import CHANNELS, FRAME_SIZE, MOTION_CHANNELS, SENSORS, axes
-from kinetrace.session import ship_package
 
 FRAME_KEY = ["subject", "frame_no"]
-FRAMES_AT_ONCE = 256
-
-Measure = Callable[..., dict[str, np.ndarray]]
-
-
-def _to_arrow(measures: dict[str, np.ndarray]) -> dict[str, pa.Array]:
-    return {
-        name: to_vectors(values) if values.ndim == 2 else pa.array(values, from_pandas=True)
-        for name, values in measures.items()
-    }
-
-
-def measure_frames(
-    frames: DataFrame, inputs: Sequence[str], measure: Measure, length: int = FRAME_SIZE
-) -> DataFrame:
-    """Replace the array columns ``inputs`` by the named results of a vectorised ``measure``.
-
-    It gets one frames x ``length`` matrix per input. Scalar results that are NaN become null.
-    """
-    ship_package(frames.sparkSession)
-    kept = frames.drop(*inputs).schema
-    example = pa.record_batch(_to_arrow(measure(*np.zeros((len(inputs), 1, length)))))
-
-    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch.num_rows, FRAMES_AT_ONCE):
-                results = measure(*(to_matrix(batch[name][part], length) for name in inputs))
-                carried = {name: batch[name][part] for name in kept.names}
-                yield pa.record_batch(carried | _to_arrow(results))
-
-    return frames.mapInArrow(measured, StructType([*kept, *from_arrow_schema(example.schema)]))
 
 
 def _per_channel(frames: DataFrame, measure: Measure) -> DataFrame:
     channels = frames.unpivot(FRAME_KEY, CHANNELS, "channel", "values")
-    return measure_frames(channels, ["values"], measure)
+    return measure_signals(channels, ["values"], measure, FRAME_SIZE)
 
 
 def time_features(frames: DataFrame) -> DataFrame:
@@ -78,7 +41,7 @@ def axis_features(frames: DataFrame) -> DataFrame:
         for sensor in SENSORS
     )
     rows = frames.select(*FRAME_KEY, F.inline(F.array(*sensors)))
-    return measure_frames(rows, ["x", "y", "z"], signals.axis_measures)
+    return measure_signals(rows, ["x", "y", "z"], signals.axis_measures, FRAME_SIZE)
 
 
 def angle_features(motion: DataFrame) -> DataFrame:
@@ -87,7 +50,7 @@ def angle_features(motion: DataFrame) -> DataFrame:
     def angles(*channels: np.ndarray) -> dict[str, np.ndarray]:
         return signals.gravity_angles(*np.split(np.stack(channels, axis=1), 3, axis=1))
 
-    return measure_frames(motion.select(*FRAME_KEY, *MOTION_CHANNELS), MOTION_CHANNELS, angles)
+    return measure_signals(motion.drop("activity"), MOTION_CHANNELS, angles, FRAME_SIZE)
 
 
 def core_features(motion: DataFrame) -> DataFrame:
@@ -97,4 +60,4 @@ def core_features(motion: DataFrame) -> DataFrame:
         moments = signals.moments(np.stack(channels, axis=1))
         return {"means": moments["mean_value"], "deviations": moments["deviation"]}
 
-    return measure_frames(motion, MOTION_CHANNELS, summary)
+    return measure_signals(motion, MOTION_CHANNELS, summary, FRAME_SIZE)

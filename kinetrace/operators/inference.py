@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from kinetrace.functions.arrays import is_finite_vector
 from kinetrace.functions.scores import top_class, top_probability
+from kinetrace.operators.recordings import RAW_SEGMENT, standardized
 
 Loader = Callable[[], Callable[[np.ndarray], np.ndarray]]
 
@@ -44,11 +45,23 @@ def score_signals(
     )
     usable = is_finite_vector(column, channels * length)
     signal = F.when(usable, F.col(column)).otherwise(F.array_repeat(F.lit(0.0), channels * length))
-    return (
-        rows.withColumn("logits", F.when(usable, network(signal)))
-        .withColumns({"prediction": top_class("logits"), "confidence": top_probability("logits")})
-        .drop(column)
-    )
+    return _with_verdict(rows, F.when(usable, network(signal))).drop(column)
+
+
+def score_segments(segments: DataFrame, loader: Loader, batch_size: int = 32) -> DataFrame:
+    """As ``score_signals``, for raw heart segments, which are standardised on their way in."""
+
+    def load() -> Callable[..., np.ndarray]:
+        predict = loader()
+        return lambda content, level, scale: predict(standardized(content, level, scale)[:, None])
+
+    network = predict_batch_udf(load, return_type=ArrayType(DoubleType()), batch_size=batch_size)
+    return _with_verdict(segments, network(*RAW_SEGMENT)).drop(*RAW_SEGMENT)
+
+
+def _with_verdict(rows: DataFrame, logits: Column) -> DataFrame:
+    verdict = {"prediction": top_class("logits"), "confidence": top_probability("logits")}
+    return rows.withColumn("logits", logits).withColumns(verdict)
 
 
 def convolutional_network(weights: DataFrame, name: str, stride: int = 2) -> Loader:

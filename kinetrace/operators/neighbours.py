@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinetrace.functions.matrices import scramble, slices, squared_distances
-from kinetrace.functions.randomness import DEFAULT_SEED, random_long
+from kinetrace.functions.matrices import scramble, slices, squared_distances, to_matrix
+from kinetrace.functions.randomness import DEFAULT_SEED, uniform
 from kinetrace.operators.blocks import (
     Batches,
     Block,
@@ -32,10 +32,13 @@ from kinetrace.session import materialize, together
 
 # Distances this close are equal; the lower row id then comes first.
 TIE = 1e-9
+# Enough where near neighbours serve as well as the nearest; keeps the cost far below quadratic.
+GOOD_RECALL = 0.95
 TILE_BYTES = 32 << 20
 CENTRE_BYTES = 64 << 20
 MAX_CELLS = 16_384
-MIN_CELLS = 4
+MIN_CELLS = 16
+GRID_BITS = 18
 QUERIES_AT_ONCE = 256
 CALIBRATION_QUERIES = 256
 
@@ -59,49 +62,74 @@ ANY_POINT = Scope()
 OTHER_POINTS = Scope(different="row_id")
 
 
-def sample_vectors(rows: DataFrame, count: int, purpose: str, seed: int = DEFAULT_SEED):
-    """The features of ``count`` seeded random rows, as a matrix."""
-    drawn = rows.select("features", random_long(seed, purpose, "row_id").alias("draw"))
-    picked = drawn.orderBy("draw").limit(count).toArrow()["features"].combine_chunks()
-    return picked.flatten().to_numpy(zero_copy_only=False).reshape(len(picked), -1)
+def sample_vectors(
+    rows: DataFrame, size: int, count: int, purpose: str, seed: int = DEFAULT_SEED
+) -> np.ndarray:
+    """The features of ``count`` seeded random rows out of ``size``, as a matrix."""
+    drawn = rows.select("features", uniform(seed, purpose, "row_id").alias("draw"))
+    # Thinning first keeps every partition from sending ``count`` candidates to the final sort.
+    thinned = drawn.where(F.col("draw") < (2 * count + 100) / size)
+    return to_matrix(thinned.orderBy("draw").limit(count).toArrow()["features"])
 
 
 @dataclass(frozen=True)
-class _Cells:
-    centres: np.ndarray
-    sizes: np.ndarray
-    radii: np.ndarray
+class _Centres:
+    """Cell centres on a fine grid.
+
+    Rows are snapped to the same grid, which makes the matrix product exact. So a row halfway
+    between two centres lands in the same cell in every pass, whatever rows share its block.
+    """
+
+    points: np.ndarray
+    step: float
 
     @classmethod
-    def around(cls, points: Blocks, centres: np.ndarray, refinements: int = 2) -> _Cells:
-        """Refine ``centres`` by k-means, and measure the cells they give."""
-        for _ in range(refinements):
-            sums, sizes, _ = cls._census(points, centres)
-            centres = sums[sizes > 0] / sizes[sizes > 0, None]
-        _, sizes, radii = cls._census(points, centres)
-        return cls(centres, sizes, radii)
-
-    @staticmethod
-    def _census(points: Blocks, centres: np.ndarray):
-        def census(block: Block):
-            cells = squared_distances(block["features"], centres).argmin(axis=1)
-            sums, radii = np.zeros_like(centres), np.zeros(len(centres))
-            np.add.at(sums, cells, block["features"])
-            np.maximum.at(radii, cells, np.linalg.norm(block["features"] - centres[cells], axis=1))
-            return sums, np.bincount(cells, minlength=len(centres)), radii
+    def at(cls, points: np.ndarray) -> _Centres:
+        """Centres as near to ``points`` as the grid allows."""
+        step = 2.0 ** (np.frexp(np.abs(points).max())[1] - GRID_BITS)
+        return cls(np.rint(points / step) * step, step)
+
+    def squares(self, vectors: np.ndarray) -> np.ndarray:
+        """Rows x cells: squared distances."""
+        return squared_distances(np.rint(vectors / self.step) * self.step, self.points)
+
+    def census(self, points: Blocks) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The sum, the number and the largest distance of each cell's points."""
+
+        def of_block(block: Block):
+            squares = self.squares(block["features"])
+            cells, radii = squares.argmin(axis=1), np.zeros(len(self.points))
+            members = cells == np.arange(len(self.points))[:, None]
+            np.maximum.at(radii, cells, np.sqrt(squares.min(axis=1)))
+            return members.astype(float) @ block["features"], members.sum(axis=1), radii
 
         def merge(one, other):
             return one[0] + other[0], one[1] + other[1], np.maximum(one[2], other[2])
 
-        return points.total(census, centres.nbytes, merge)
+        return points.total(of_block, self.points.nbytes, merge)
+
+
+@dataclass(frozen=True)
+class _Cells:
+    centres: _Centres
+    sizes: np.ndarray
+    radii: np.ndarray
+
+    @classmethod
+    def around(cls, points: Blocks, seeds: np.ndarray, refinements: int = 2) -> _Cells:
+        """Refine ``seeds`` by k-means, and measure the cells they give."""
+        centres = _Centres.at(seeds)
+        for _ in range(refinements):
+            sums, sizes, _ = centres.census(points)
+            centres = _Centres.at(sums[sizes > 0] / sizes[sizes > 0, None])
+        return cls(centres, *centres.census(points)[1:])
 
     def nearest(self, block: Block, probes: int = 1) -> np.ndarray:
         """Rows x cells: whether the cell is among the row's ``probes`` nearest."""
-        return self.ranks(block["features"]) < probes
-
-    def ranks(self, vectors: np.ndarray) -> np.ndarray:
-        """Rows x cells: how many cells are nearer."""
-        return squared_distances(vectors, self.centres).argsort(kind="stable").argsort()
+        squares = self.centres.squares(block["features"])
+        if probes == 1:
+            return squares.argmin(axis=1)[:, None] == np.arange(len(self.sizes))
+        return squares <= np.partition(squares, probes - 1)[:, probes - 1, None]
 
     def within_reach(self, block: Block) -> np.ndarray:
         """Rows x cells: whether the cell can hold a point within the row's ``reach``.
@@ -109,9 +137,9 @@ class _Cells:
         A cell lies inside a ball around its centre, and beyond the plane halfway between that
         centre and the one nearest to the row.
         """
-        squares = squared_distances(block["features"], self.centres)
-        spans = np.sqrt(squared_distances(self.centres[squares.argmin(axis=1)], self.centres))
-        slack = 1e-6 * (1 + np.linalg.norm(self.centres, axis=1).max())
+        squares = self.centres.squares(block["features"])
+        spans = np.sqrt(self.centres.squares(self.centres.points[squares.argmin(axis=1)]))
+        slack = TIE + 2 * self.centres.step * np.sqrt(block["features"].shape[1])
         to_plane = (squares - squares.min(axis=1, keepdims=True)) / (2 * (spans + slack))
         gap = np.maximum(np.sqrt(squares) - self.radii, to_plane)
         return gap <= block["reach"][:, None] + slack
@@ -126,12 +154,13 @@ class _Cells:
 
         def search(block: Block):
             squares = squared_distances(sample, block["features"])
-            cells = squared_distances(block["features"], self.centres).argmin(axis=1)
+            cells = self.centres.squares(block["features"]).argmin(axis=1)
             return closest((squares, np.broadcast_to(cells, squares.shape)))
 
         _, cells = points.total(search, combine=closest)
         # The nearest point may be the query itself, which would flatter the estimate.
-        needed = np.take_along_axis(self.ranks(sample), cells[:, -k:], 1) + 1
+        ranks = self.centres.squares(sample).argsort().argsort()
+        needed = np.take_along_axis(ranks, cells[:, -k:], 1) + 1
         return int(np.quantile(needed, recall, method="higher"))
 
 
@@ -298,14 +327,14 @@ def nearest_neighbours(
     cell_rows = max(1, tile_rows // (2 if recall == 1 else 8))
     cell_count = min(size // cell_rows, MAX_CELLS, CENTRE_BYTES // (8 * width))
     if cell_count < MIN_CELLS:
-        whole = _Cells(np.zeros((1, width)), np.array([size]), np.array([np.inf]))
+        whole = _Cells(_Centres.at(np.zeros((1, width))), np.array([size]), np.array([np.inf]))
         search = _Search(k, scopes, carry, whole, tile_rows)
         return _ranked(search.visit(asking, offered, whole.nearest, np.array([asked])), k)
 
-    cells = _Cells.around(offered, sample_vectors(points, cell_count, "centres"))
+    cells = _Cells.around(offered, sample_vectors(points, size, cell_count, "centres"))
     search, probes = _Search(k, scopes, carry, cells, tile_rows), 1
     if recall < 1:
-        sample = sample_vectors(queries, CALIBRATION_QUERIES, "calibration")
+        sample = sample_vectors(queries, asked, CALIBRATION_QUERIES, "calibration")
         probes = cells.probes_for(recall, sample, offered, k)
     near = materialize(_ranked(search.visit(asking, offered, lambda b: cells.nearest(b, probes)), k))
 

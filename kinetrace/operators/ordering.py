@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kinetrace.functions.arrays import long_array
+from kinetrace.operators.joins import salted_join
 from kinetrace.session import shuffle_partitions
 
 CHUNK = "_chunk"
 CHUNKS_PER_TASK = 4
 MAX_CHUNK_BITS = 16
+SAMPLES_PER_CHUNK = 100
 
 
 def _chunk_bits(spark: SparkSession) -> int:
@@ -34,7 +36,9 @@ def range_chunks(rows: DataFrame, order: str) -> Column:
     bits = _chunk_bits(rows.sparkSession)
     chunks = 1 << bits
     shares = F.expr(f"array({', '.join(f'{cut / chunks}D' for cut in range(1, chunks))})")
-    cuts = rows.agg(F.percentile_approx(order, shares, 4 * chunks)).first()[0]
+    # Borders affect balance only, never results, so a sample is enough to place them.
+    sample = rows.sample(min(SAMPLES_PER_CHUNK * chunks / max(rows.count(), 1), 1.0), seed=0)
+    cuts = sample.agg(F.percentile_approx(order, shares, 4 * chunks)).first()[0]
     bounds = long_array(cuts or [])
 
     def bisect(low: Column, step: Column) -> Column:
@@ -55,18 +59,21 @@ def running_totals(
     order: Sequence[Column | str],
     chunk: Column,
     amounts: Mapping[str, Column],
+    size: str | None = None,
 ) -> DataFrame:
-    """Add the cumulative sum of each of ``amounts`` per key, up to and including the row."""
+    """Add the cumulative sum of each of ``amounts`` per key, up to and including the row.
+
+    A column named by ``size`` gets the key's number of rows.
+    """
     chunked = rows.withColumn(CHUNK, F.struct(*keys, chunk.alias("part")))
-    earlier = (
-        Window.partitionBy(*(f"{CHUNK}.{key}" for key in keys))
-        .orderBy(f"{CHUNK}.part")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    per_key = Window.partitionBy(*(f"{CHUNK}.{key}" for key in keys))
+    earlier = per_key.orderBy(f"{CHUNK}.part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = {f"_carried_{name}": F.sum(name).over(earlier) for name in amounts}
     carried = (
         chunked.groupBy(CHUNK)
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(CHUNK, *(F.sum(name).over(earlier).alias(f"_carried_{name}") for name in amounts))
+        .agg(F.count("*").alias("_rows"), *(F.sum(amounts[name]).alias(name) for name in amounts))
+        .withColumns(offsets | ({size: F.sum("_rows").over(per_key)} if size else {}))
+        .drop("_rows", *amounts)
     )
     so_far = Window.partitionBy(CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
@@ -75,7 +82,7 @@ def running_totals(
         .withColumns(
             {name: F.zeroifnull(name) + F.zeroifnull(f"_carried_{name}") for name in amounts}
         )
-        .drop(*carried.columns)
+        .drop(CHUNK, *offsets)
     )
 
 
@@ -116,8 +123,7 @@ def number_in_groups(rows: DataFrame, group: str, order: str, name: str) -> Data
     sizes = rows.groupBy(group).agg(F.count("*").alias("_size"))
     ends = running_totals(sizes, [], [group], range_chunks(sizes, group), {"_end": F.col("_size")})
     return (
-        number_rows(rows, order, name, [group])
-        .join(ends, group)
+        salted_join(number_rows(rows, order, name, [group]), ends, group, order)
         .withColumn(name, F.col(name) + F.col("_end") - F.col("_size"))
         .drop("_end", "_size")
     )

@@ -21,7 +21,7 @@ from kinetrace.functions.arrays import all_of, is_finite, magnitude, quotient
 from kinetrace.functions.signals import SAMPLE_RATE, low_pass, settling_ticks
 from kinetrace.session import ship_package
 
-TILE_BITS = 13
+MIN_TILE_BITS = 11
 FRAME_SIZE = 128
 FRAME_STEP = 64
 NOISE_CORNER_HZ = 20.0
@@ -55,19 +55,24 @@ def reading_quality(samples: DataFrame) -> DataFrame:
     )
 
 
-def _tile_of(sample_no: Column) -> Column:
-    return F.shiftright(sample_no, TILE_BITS)
+def _in_tile(sample_no: Column) -> Column:
+    return sample_no.between(F.col("first_tick"), F.col("last_tick"))
 
 
 def _tiles(samples: DataFrame, fields: Sequence[str], before: int, after: int) -> DataFrame:
-    """Per subject and ``tile``, its valid ``readings`` in order, with margins of so many ticks."""
+    """Per subject and tile, its valid ``readings`` in order, with margins of so many ticks.
+
+    A tile is at least three times as long as its margins, which bounds the repeated work.
+    """
+    bits = max(MIN_TILE_BITS, (3 * (before + after)).bit_length())
     tick = F.col("sample_no")
-    tiles = F.sequence(_tile_of(tick - after), _tile_of(tick + before))
+    tiles = F.sequence(F.shiftright(tick - after, bits), F.shiftright(tick + before, bits))
     return (
         samples.where(is_valid_reading())
         .withColumn("tile", F.explode(tiles))
-        .groupBy("subject", "tile")
+        .groupBy("subject", F.shiftleft("tile", bits).alias("first_tick"))
         .agg(F.sort_array(F.collect_set(F.struct("sample_no", *fields))).alias("readings"))
+        .withColumn("last_tick", F.col("first_tick") + ((1 << bits) - 1))
     )
 
 
@@ -76,8 +81,8 @@ def _rewrite(tiles: DataFrame, rule: Callable[[Column, Column], Column]) -> Data
 
 
 def _own_readings(tiles: DataFrame) -> DataFrame:
-    rows = tiles.select("subject", "tile", F.inline_outer("readings"))
-    return rows.where(_tile_of(F.col("sample_no")) == F.col("tile")).drop("tile")
+    rows = tiles.select("subject", "first_tick", "last_tick", F.inline_outer("readings"))
+    return rows.where(_in_tile(F.col("sample_no"))).drop("first_tick", "last_tick")
 
 
 def _despiked(tiles: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
@@ -155,7 +160,8 @@ def _motion_tiles(samples: DataFrame, median: bool, denoise: bool, after: int) -
 
     fields = ", ".join(f"{name} double" for name in MOTION_CHANNELS)
     readings_type = f"array<struct<sample_no bigint, activity int, {fields}>>"
-    return tiles.mapInArrow(filtered, f"subject bigint, tile bigint, readings {readings_type}")
+    schema = f"subject bigint, first_tick bigint, readings {readings_type}, last_tick bigint"
+    return tiles.mapInArrow(filtered, schema)
 
 
 def gravity_and_body(samples: DataFrame) -> DataFrame:
@@ -168,7 +174,7 @@ def _frames(tiles: DataFrame, fields: Sequence[str], size: int, step: int) -> Da
     def frame_from(first: Column, place: Column) -> Column:
         tick = first["sample_no"]
         whole = F.get("readings", place + (size - 1))["sample_no"] - tick == size - 1
-        starts_here = (tick % step == 0) & (_tile_of(tick) == F.col("tile"))
+        starts_here = (tick % step == 0) & _in_tile(tick)
         return F.when(starts_here & whole, F.slice("readings", place + 1, size))
 
     frames = F.explode(F.array_compact(F.transform("readings", frame_from)))

@@ -26,10 +26,7 @@ def _permute(rows: DataFrame, key: str, seed: int, purpose: str, within: Sequenc
     if not within:
         placed, size = number_all_rows(rows, [draw, key], chunk, PLACE)
         return placed.withColumn(SIZE, F.lit(size).cast("long"))
-    group = F.struct(*within).alias("_group")
-    sizes = rows.groupBy(group).agg(F.count("*").alias(SIZE))
-    placed = running_totals(rows, within, [draw, key], chunk, {PLACE: F.lit(1)})
-    return placed.select("*", group).join(sizes, "_group").drop("_group")
+    return running_totals(rows, within, [draw, key], chunk, {PLACE: F.lit(1)}, size=SIZE)
 
 
 def _share_of(size: Column, share: float) -> Column:

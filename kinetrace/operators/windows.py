@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from kinetrace.functions.arrays import is_finite_vector
 from kinetrace.functions.labels import SCHEMES, is_activity
-from kinetrace.functions.randomness import DEFAULT_SEED, normal
+from kinetrace.functions.matrices import scramble
+from kinetrace.functions.randomness import DEFAULT_SEED, random_long
 from kinetrace.operators.ordering import over_series
+from kinetrace.session import ship_package
 from kinetrace.sources.tables import FEATURE_COUNT
 
 UNLABELLED = -1
@@ -150,8 +155,21 @@ def perturb(
     key: str = "row_id",
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Add independent Gaussian noise to every element; null, NaN and infinite ones stay."""
-    noisy = F.transform(
-        column, lambda value, place: value + deviation * normal(seed, "noise", key, place)
-    )
-    return rows.withColumn(column, noisy)
+    """Add independent Gaussian noise to every element; null, NaN and infinite ones stay.
+
+    Each draw is a hash of the seed, the row's integer ``key`` and the element's position.
+    """
+    ship_package(rows.sparkSession)
+
+    @F.arrow_udf("array<double>")
+    def noisy(vectors: pa.Array, row_seeds: pa.Array) -> pa.Array:
+        lengths = vectors.value_lengths().fill_null(0).to_numpy()
+        offsets = np.cumulative_sum(lengths, dtype=np.int32, include_initial=True)
+        places = np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
+        draws = scramble(np.repeat(row_seeds.to_numpy(), lengths), places)
+        radius = np.sqrt(-2 * np.log(((draws >> 24) + 0.5) / 2**39))
+        noise = deviation * radius * np.cos(2 * np.pi / 2**24 * (draws % 2**24))
+        values = pc.add(vectors.flatten(), noise)
+        return pa.ListArray.from_arrays(offsets, values, mask=vectors.is_null())
+
+    return rows.withColumn(column, noisy(column, random_long(seed, "noise", key)))

@@ -40,7 +40,7 @@ def publish_corrections(out: JobOutput, corrected: DataFrame, name: str, order:
     )
     together(
         out.spark,
-        lambda: write_column(corrected, out.path(name), "final_class", order),
+        lambda: write_column(out, name, corrected, "final_class", order),
         lambda: out.report("sitting_or_standing", contested),
         lambda: out.report("overrides", corrected.agg(F.count_if("changed").alias("changes"))),
     )

@@ -37,7 +37,7 @@ def confusion_matrix_export(
         .select(collapse_labels("activity").alias("label"), F.col("stack_class").alias("prediction"))
     )
     matrix = out.table("confusion_counts", metrics.with_label_share(metrics.confusion_matrix(judged)))
-    write_matrix(matrix, out.path("confusion_matrix"))
+    write_matrix(out, "confusion_matrix", matrix)
     return matrix
 
 
@@ -135,15 +135,15 @@ def export_epoch_scores(spark: SparkSession, data_dir: str, output: str | None =
 
     A rerun replaces the epochs it holds. The result is read back from the files.
     """
-    path = JobOutput.open(spark, output, "export_epoch_scores").path("epoch_scores")
+    out = JobOutput.open(spark, output, "export_epoch_scores")
     scores = (
         read_table(spark, data_dir, "training_logits")
         .where((F.col("phase") == "valid") & is_finite_vector("logits", len(FOCUS_CLASSES)))
         .withColumns({"focus_class": top_class("logits"), "confidence": top_probability("logits")})
         .dropDuplicates(list(curves.EXAMPLE_KEY))
     )
-    write_scores(scores, path, by=["run_id", "epoch"], order="sample_id")
-    return read_scores(spark, path, by={"run_id": "bigint", "epoch": "int"})
+    write_scores(out, "epoch_scores", scores, by=["run_id", "epoch"], order="sample_id")
+    return read_scores(spark, out.path("epoch_scores"), by={"run_id": "bigint", "epoch": "int"})
 
 
 def approx_confidence_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

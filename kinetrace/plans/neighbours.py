@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kinetrace.functions.labels import FOCUS_ACTIVITIES, collapse_labels, unfocus_labels
 from kinetrace.functions.randomness import DEFAULT_SEED
-from kinetrace.operators.neighbours import OTHER_POINTS, nearest_neighbours
+from kinetrace.operators.neighbours import GOOD_RECALL, OTHER_POINTS, nearest_neighbours
 from kinetrace.operators.rebalancing import adasyn, replace_classes, smote
 from kinetrace.operators.windows import usable_windows
 from kinetrace.plans.windows import scoring_windows, training_windows
@@ -31,11 +31,17 @@ def knn_join(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
 
 
 def approx_knn_graph(
-    spark: SparkSession, data_dir: str, k: int = 5, recall: float = 0.96
+    spark: SparkSession,
+    data_dir: str,
+    k: int = 5,
+    recall: float = GOOD_RECALL,
+    tile_rows: int | None = None,
 ) -> DataFrame:
     """Link every training window to near ones, searching only the clusters closest to it."""
     windows = _training_vectors(spark, data_dir)
-    pairs = nearest_neighbours(windows, windows, k, [OTHER_POINTS], recall=recall)
+    pairs = nearest_neighbours(
+        windows, windows, k, [OTHER_POINTS], recall=recall, tile_rows=tile_rows
+    )
     return pairs.select("row_id", "rank_no", "neighbour_id", "distance")
 
 

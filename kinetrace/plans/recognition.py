@@ -11,7 +11,7 @@ from kinetrace.functions.rhythms import rhythm_measures
 from kinetrace.learners.base import Classifier
 from kinetrace.learners.trees import RandomForest
 from kinetrace.operators.feature_vectors import feature_vectors
-from kinetrace.operators.frame_features import measure_frames
+from kinetrace.operators.joins import salted_join
 from kinetrace.operators.metrics import majority_vote
 from kinetrace.operators.readings import commonest, motion_frames
 from kinetrace.operators.recordings import (
@@ -19,7 +19,7 @@ from kinetrace.operators.recordings import (
     Segmenting,
     catalogue,
     cut_segments,
-    standardize,
+    measure_segments,
 )
 from kinetrace.operators.splits import hold_out
 from kinetrace.plans.recordings import recording_tables
@@ -39,7 +39,8 @@ def classify_raw_sensor_frames(
     labelled = motion_frames(annotated).withColumn("label", collapse_labels(commonest("activity")))
     frames = materialize(feature_vectors(labelled.drop("activity")))
     subjects = materialize(hold_out(frames.select("subject").distinct(), key="subject", seed=seed))
-    split = frames.join(subjects, "subject").withColumn("row_id", F.xxhash64("subject", "frame_no"))
+    keyed = frames.withColumn("row_id", F.xxhash64("subject", "frame_no"))
+    split = materialize(salted_join(keyed, subjects, "subject", "frame_no"))
     known = split.where(~F.col("held_out") & F.col("label").isNotNull())
     model = (classifier or RandomForest(trees=100, seed=seed)).fit(known)
     return model.transform(split).select("subject", "frame_no", "label", "held_out", "prediction")
@@ -64,11 +65,12 @@ def recording_rhythm_classifier(
     split = materialize(hold_out(materialize(long_enough), 0.1, "record_name", seed))
 
     def described(recordings: DataFrame, stride: Column | None = None) -> DataFrame:
-        segments = standardize(cut_segments(signals.join(recordings, "record_name"), segmenting, stride))
+        segments = cut_segments(signals.join(recordings, "record_name"), segmenting, stride)
         keyed = segments.withColumnRenamed("shuffle_key", "row_id")
-        return measure_frames(keyed, ["signal"], rhythm_measures, segmenting.size)
+        return measure_segments(keyed, rhythm_measures, segmenting)
 
-    balanced = described(split.where(~F.col("held_out")), FOUR_RHYTHMS.stride("label", segmenting.stride))
+    own_stride = FOUR_RHYTHMS.stride("label", segmenting.stride)
+    balanced = described(split.where(~F.col("held_out")), own_stride)
     model = (classifier or RandomForest(trees=50, min_leaf=5, seed=seed)).fit(materialize(balanced))
     votes = majority_vote(model.transform(described(split)), by=["record_name", "label", "held_out"])
     counts = {name: F.col(name).cast("int") for name in ("voters", "votes")}

@@ -45,6 +45,12 @@ class JobOutput:
         log.info("wrote table %s", self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(rows.columns)
 
+    def text(self, name: str, lines: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Write or replace text files; partitions that ``lines`` does not hold are kept."""
+        writer = lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partition_by).text(self.path(name))
+        log.info("wrote text %s", self.path(name))
+
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table ``name``, built only if no earlier attempt finished it."""
         if self.has(name):

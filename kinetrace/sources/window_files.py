@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinetrace.functions.arrays import is_finite_vector
+from kinetrace.operators.joins import salted_join
 from kinetrace.sources.tables import FEATURE_COUNT
 
 OK = "ok"
@@ -34,11 +35,9 @@ def parse_window_lines(lines: DataFrame, width: int = FEATURE_COUNT) -> DataFram
     files, ``activity``. Lines are parsed where the shuffle on their own key puts them, so a long
     file is spread over all tasks.
     """
-    body = (
-        lines.where((F.col("line_no") > 1) & F.col("line").rlike(r"\S"))
-        .join(_leading_fields(lines, width), "file_name", "left")
-        .dropDuplicates(["file_name", "line_no"])
-    )
+    headed = salted_join(lines, _leading_fields(lines, width), "file_name", "line_no", "left")
+    filled = (F.col("line_no") > 1) & F.col("line").rlike(r"\S")
+    body = headed.where(filled).dropDuplicates(["file_name", "line_no"])
     lead = F.col("lead")
     split = (
         body.withColumn("text", F.regexp_replace("line", r"\r\z", ""))

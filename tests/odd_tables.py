@@ -11,8 +11,6 @@ import random
 from datetime import UTC, datetime, timedelta
 from functools import cache
 
-from kinetrace.operators.readings import TILE_BITS
-
 START = datetime(2025, 3, 3, tzinfo=UTC)
 NAN, INF = math.nan, math.inf
 HUGE = 2**60 + 1
@@ -54,7 +52,8 @@ def _lines() -> list[tuple]:
 
 
 def _readings(dice: random.Random) -> list[tuple]:
-    tile = 1 << TILE_BITS
+    # Tiles of every size that the filters use have a border here.
+    tile = 8192
     series = {
         17: range(-300, tile + 3000),
         HUGE: [*range(tile - 200, tile - 1), *range(tile, tile + 260), 5 * tile],

@@ -57,12 +57,14 @@ def test_nearly_equal_distances_tie_and_the_lower_id_wins(spark):
     assert nearest_neighbours(query, points.limit(0), 9).count() == 0
 
 
-def test_approximate_graph_reaches_its_recall(spark, large_dir):
+@pytest.mark.parametrize("tile_rows", [None, 1200])
+def test_approximate_graph_reaches_its_recall(spark, large_dir, tile_rows):
     windows = usable(large_dir, labelled=False).set_index("row_id")
     vectors = matrix(windows.features)
     squares = np.square(vectors).sum(axis=1)
     fifth = np.sqrt(np.partition(squares[:, None] + squares - 2 * vectors @ vectors.T, 5)[:, 5])
-    found = frame(neighbours.approx_knn_graph(spark, large_dir), "row_id", "rank_no")
+    graph = neighbours.approx_knn_graph(spark, large_dir, tile_rows=tile_rows)
+    found = frame(graph, "row_id", "rank_no")
     assert list(found.row_id) == list(np.repeat(windows.index, 5))
     assert (found.row_id != found.neighbour_id).all()
     assert not found.duplicated(["row_id", "neighbour_id"]).any()

@@ -14,7 +14,8 @@ from kinetrace.operators.recordings import (
     Segmenting,
     assemble_recordings,
     cut_segments,
-    standardize,
+    measure_segments,
+    network_inputs,
 )
 from kinetrace.plans import recordings, recordings_sql
 from kinetrace.sources import recording_files
@@ -65,7 +66,7 @@ def test_segments_match_direct_slicing_and_recordings_stay_whole(spark, any_dir,
     summary = [signals[:, 0], signals[:, -1], (signals**2).mean(axis=1)]
     np.testing.assert_allclose(found[["first_value", "last_value", "mean_square"]].T, summary, atol=1e-10)
     stored = pd.read_parquet(tmp_path / "segments").sort_values(["record_name", "start_pos"])
-    np.testing.assert_allclose(np.stack(stored.signal.to_list()), signals, atol=1e-10)
+    np.testing.assert_allclose(np.stack(stored.signal.to_list()), signals.astype("f4"), atol=1e-10)
 
     assert found.groupby("record_name").subset.nunique().max() == 1
     balance = pd.DataFrame(report(tmp_path, "class_balance"))
@@ -82,7 +83,8 @@ def test_segments_match_direct_slicing_and_recordings_stay_whole(spark, any_dir,
 )
 def test_a_segment_ending_with_the_recording_is_optional(spark, length, include_last, starts):
     rows = spark.range(1).selectExpr("'a' record_name", f"array_repeat(5S, {length}) samples")
-    segments = standardize(cut_segments(rows, Segmenting(4, 2, include_last))).collect()
+    short = Segmenting(4, 2, include_last)
+    segments = measure_segments(cut_segments(rows, short), network_inputs, short).collect()
     assert sorted(row.start_pos for row in segments) == starts
     assert all(row.signal == [0, 0, 0, 0] for row in segments)
 
