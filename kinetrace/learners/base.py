@@ -26,6 +26,7 @@ from kinetrace.session import concurrently, materialize, ship_package
 Scorer = Callable[[np.ndarray], np.ndarray]
 
 ROWS_AT_ONCE = 256
+CONCURRENT_GROUPS = 4
 VERDICT = "scores array<double>, prediction int"
 HELD_OUT = f"row_id long, repeat_no int, fold_no int, label int, {VERDICT}"
 
@@ -119,7 +120,8 @@ class Classifier(Estimator):
             verdicts.append(
                 tested.select("row_id", F.lit(repeat), F.lit(fold), "label", scores, "prediction")
             )
-        return CrossFit(materialize(reduce(DataFrame.union, verdicts)), models[-1] if refit else None)
+        held_out = materialize(reduce(DataFrame.union, verdicts))
+        return CrossFit(held_out, models[-1] if refit else None)
 
 
 @dataclass(eq=False)
@@ -146,7 +148,7 @@ class MatrixClassifier(Classifier):
 
     def _in_groups(self, data: TrainingSet, fits: Sequence[int], work: Callable) -> list:
         groups = [list(fits[part]) for part in slices(len(fits), max(1, self.fits_at_once(data)))]
-        return concurrently(data.spark, work, groups, threads=4)
+        return concurrently(data.spark, work, groups, threads=CONCURRENT_GROUPS)
 
     def fit_all(self, data: TrainingSet, fits: Sequence[int]) -> list[MatrixModel]:
         groups = self._in_groups(data, fits, lambda group: self._models(data, group))

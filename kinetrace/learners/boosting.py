@@ -55,10 +55,11 @@ class BoostedTrees:
     def logits(self, columns: np.ndarray, stages: int) -> np.ndarray:
         """Outputs x rows: the sum of the first ``stages`` trees."""
         outputs, leaves = self.value.shape[1:]
+        depth = leaves.bit_length() - 1
         first_leaf = np.arange(outputs)[:, None] * leaves
         total = np.repeat(self.start[:, None], columns.shape[1], axis=1)
         for feature, cut, value in zip(self.feature[:stages], self.cut, self.value):
-            total += value.take(first_leaf + _places(columns, feature, cut, leaves.bit_length() - 1))
+            total += value.take(first_leaf + _places(columns, feature, cut, depth))
         return total
 
     def outputs(self, own: slice) -> BoostedTrees:
@@ -97,7 +98,8 @@ class GradientBoosting(MatrixClassifier):
     seed: int = DEFAULT_SEED
 
     def _fit_bytes(self, data: TrainingSet) -> int:
-        return 8 * 2**self.depth * len(data.classes) * BINS * (self.features_per_split or data.width)
+        candidates = self.features_per_split or data.width
+        return 8 * 2**self.depth * len(data.classes) * BINS * candidates
 
     def fits_at_once(self, data: TrainingSet) -> int:
         return HISTOGRAM_BYTES // self._fit_bytes(data)
@@ -206,7 +208,8 @@ class AdaBoost(MatrixClassifier):
         }
         log_totals = np.zeros(len(fits))
         keys = scramble(np.arange(self.stages), self.seed)
-        for stage, features in enumerate(candidate_features(keys, data.width, self.features_per_split)):
+        draws = candidate_features(keys, data.width, self.features_per_split)
+        for stage, features in enumerate(draws):
             weigh = partial(self._weighted_histograms, models, log_totals, features)
             totals = binned(data).total(weigh, self._fit_bytes(data) * len(fits))
             for stumps, total, known in zip(models.values(), totals, fitted):
@@ -235,6 +238,7 @@ class AdaBoost(MatrixClassifier):
         sides = np.stack([below, above]).reshape(2, len(total), -1)
         shares = sides / np.maximum(sides.sum(axis=1, keepdims=True), np.finfo(float).tiny)
         best = (sides * shares).sum(axis=(0, 1)).argmax()
-        stumps.cut[stage], stumps.feature[stage] = best // len(features), features[best % len(features)]
+        stumps.cut[stage] = best // len(features)
+        stumps.feature[stage] = features[best % len(features)]
         logs = np.log(np.maximum(shares[:, :, best], np.finfo(float).eps))
         stumps.votes[stage][:, known] = logs - logs.mean(axis=1, keepdims=True)

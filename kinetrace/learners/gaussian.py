@@ -170,7 +170,9 @@ class LinearDiscriminant(MatrixClassifier):
 
         def scatters(block: Block) -> tuple[np.ndarray, ...]:
             weights = block["weights"].T
-            return tuple(_scatter(block, weights[f], means) for f, means in zip(fits, moments.means))
+            return tuple(
+                _scatter(block, weights[f], means) for f, means in zip(fits, moments.means)
+            )
 
         def solve(totals: tuple[np.ndarray, ...]) -> list[SoftmaxScorer]:
             return [self._solve(moments[place], scatter) for place, scatter in enumerate(totals)]

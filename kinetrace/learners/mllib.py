@@ -21,7 +21,9 @@ class MLlibModel(ClassifierModel):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         given = dataset.drop("scores", "prediction")
-        packed = given.select(F.struct("*").alias("row"), array_to_vector("features").alias("features"))
+        packed = given.select(
+            F.struct("*").alias("row"), array_to_vector("features").alias("features")
+        )
         scored = self.wrapped.transform(packed)
         source = "probability" if "probability" in scored.columns else "rawPrediction"
         scores = F.slice(vector_to_array(F.col(source)), 1, len(self.classes))

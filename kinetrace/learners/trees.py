@@ -131,7 +131,9 @@ class _Grower:
             own = slice(*np.searchsorted(slots, [first, last]))
             features = candidate_features(nodes["key"][part], self.width, self.candidates)
             by_slot = features[owners[first:last] - part.start]
-            yield histograms(block["features"], rows[own], slots[own] - first, weights[own], by_slot)
+            yield histograms(
+                block["features"], rows[own], slots[own] - first, weights[own], by_slot
+            )
 
     def grow(self, nodes: np.ndarray, frontier: np.ndarray, source: HistogramSource):
         """Split the ``frontier`` by one level. Returns all nodes and the next frontier."""
@@ -164,7 +166,9 @@ class _Grower:
         everyone = np.arange(len(nodes))
         # Where empty bins follow the best cut, the middle of that gap generalises best.
         ladder = left.reshape(len(nodes), BINS, -1)[everyone, :, choices]
-        nodes["cut"] = cuts + (np.count_nonzero(ladder == left[everyone, best, None], axis=1) - 1) // 2
+        nodes["cut"] = cuts + (
+            np.count_nonzero(ladder == left[everyone, best, None], axis=1) - 1
+        ) // 2
         features = candidate_features(nodes["key"], self.width, self.candidates)
         nodes["feature"], nodes["gain"] = features[everyone, choices], gain
         # An unlucky bootstrap can leave a root empty; it then keeps the counts of the whole fit.
@@ -172,7 +176,8 @@ class _Grower:
         nodes["counts"][owners[drawn], targets[drawn]] = counts[drawn]
 
         children = np.repeat(nodes, 2).reshape(-1, 2)
-        children["key"], children["depth"] = scramble(children["key"], [-1, -2]), children["depth"] + 1
+        children["key"] = scramble(children["key"], [-1, -2])
+        children["depth"] = children["depth"] + 1
         for side, shares in enumerate((below, above)):
             children["counts"][owners, side, targets] = shares[np.arange(len(owners)), best[owners]]
         parents = np.flatnonzero(gain > 1e-5 * entropy[:, -1] + 1e-4)

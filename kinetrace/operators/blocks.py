@@ -112,6 +112,10 @@ class Blocks:
         decode = self.decode
         return Blocks(self.source, self.partitions, lambda batches: map(change, decode(batches)))
 
+    def coalesce(self, partitions: int) -> Blocks:
+        """The same blocks in at most so many partitions."""
+        return Blocks(self.source.coalesce(partitions), partitions, self.decode)
+
     def rows(self, emit: Callable[[Block], Iterable[pa.RecordBatch]], schema) -> DataFrame:
         """The rows that ``emit`` makes of each block."""
         decode = self.decode

@@ -86,9 +86,11 @@ def _all_features(motion: np.ndarray) -> Features:
     for name, signal in list(series.items()):
         series[f"{name}_magnitude"] = np.linalg.norm(signal, axis=1, keepdims=True)
     for name, signal in series.items():
-        yield from ((f"time.{name}.{what}", value) for what, value in _in_time(signal))
+        for measure, values in _in_time(signal):
+            yield f"time.{name}.{measure}", values
     for name in SPECTRAL_SIGNALS:
-        yield from ((f"spectrum.{name}.{what}", value) for what, value in _in_frequency(series[name]))
+        for measure, values in _in_frequency(series[name]):
+            yield f"spectrum.{name}.{measure}", values
     yield from signals.gravity_angles(body, gravity, gyro).items()
 
 

@@ -142,7 +142,7 @@ def score_summary(folds: DataFrame, by: Sequence[str] = ("run_id", "model")) ->
 
 
 def best_models(scores: DataFrame) -> DataFrame:
-    """Per run, the model with the best ``mean_accuracy`` (first by name on ties) and the stack's."""
+    """Per run, the best model by ``mean_accuracy`` (first name on ties) and the stack's mean."""
     score = F.col("mean_accuracy")
     runs = scores.groupBy("run_id").agg(
         F.count("*").alias("models"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -54,7 +55,8 @@ class Scope:
         """``squares`` with infinity for the pairs that do not count."""
         for column, counts in ((self.same, np.equal), (self.different, np.not_equal)):
             if column:
-                squares = np.where(counts(queries[column][:, None], points[column]), squares, np.inf)
+                allowed = counts(queries[column][:, None], points[column])
+                squares = np.where(allowed, squares, np.inf)
         return squares
 
 
@@ -188,8 +190,9 @@ def _ranked(pairs: DataFrame, k: int) -> DataFrame:
     """Merge the tiles' answers. The first filter lets Spark drop most of them before shuffling."""
     query = Window.partitionBy("row_id", "scope")
     by_distance = query.orderBy("distance")
+    by_step = query.orderBy(F.rint(F.col("distance") / TIE))
     return (
-        pairs.withColumn("step", F.dense_rank().over(query.orderBy(F.rint(F.col("distance") / TIE))))
+        pairs.withColumn("step", F.dense_rank().over(by_step))
         .where(F.col("step") <= k + 1)
         .withColumn("apart", F.col("distance") - F.lag("distance").over(by_distance) > TIE)
         .withColumn("tier", F.count_if("apart").over(by_distance))
@@ -336,7 +339,8 @@ def nearest_neighbours(
     if recall < 1:
         sample = sample_vectors(queries, asked, CALIBRATION_QUERIES, "calibration")
         probes = cells.probes_for(recall, sample, offered, k)
-    near = materialize(_ranked(search.visit(asking, offered, lambda b: cells.nearest(b, probes)), k))
+    probed = partial(cells.nearest, probes=probes)
+    near = materialize(_ranked(search.visit(asking, offered, probed), k))
 
     reach = F.when(F.count("*") == k * len(scopes), F.max("distance"))
     unsettled = queries.join(near.groupBy("row_id").agg(reach.alias("reach")), "row_id", "left")
@@ -347,7 +351,7 @@ def nearest_neighbours(
         return near
 
     def further(block: Block) -> np.ndarray:
-        return cells.within_reach(block) & ~cells.nearest(block, probes)
+        return cells.within_reach(block) & ~probed(block)
 
     far = search.visit(blocks_of(unsettled, asked), offered, further)
     return _ranked(near.drop("rank_no").unionByName(far), k)

@@ -113,7 +113,9 @@ def jerks_and_magnitudes(samples: DataFrame, rate: float = SAMPLE_RATE) -> DataF
     def with_change(own: Column, place: Column) -> Column:
         previous = F.get("readings", place - 1)
         adjacent = F.when(own["sample_no"] - previous["sample_no"] == 1, previous)
-        return F.struct(own["sample_no"].alias("sample_no"), own.alias("now"), adjacent.alias("was"))
+        return F.struct(
+            own["sample_no"].alias("sample_no"), own.alias("now"), adjacent.alias("was")
+        )
 
     def sensor_row(sensor: str) -> Column:
         values = [F.col("now")[name] for name in axes(sensor)]

@@ -15,9 +15,11 @@ normals AS (
 ),
 scores AS (
     SELECT row_id, label,
-           ln(max(prior)) - sum(ln(2 * pi() * variance) + (value - mean) ^ 2 / variance) / 2 AS score
+           ln(max(prior))
+               - sum(ln(2 * pi() * variance) + (value - mean) ^ 2 / variance) / 2 AS score
     FROM (
-        SELECT row_id, unnest(range(561)) AS place, unnest(features) AS value FROM ({USABLE_SCORING})
+        SELECT row_id, unnest(range(561)) AS place, unnest(features) AS value
+        FROM ({USABLE_SCORING})
     ) JOIN normals USING (place)
     GROUP BY row_id, label
 )

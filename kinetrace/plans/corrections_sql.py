@@ -18,8 +18,9 @@ FROM (
            coalesce(stack_class = 5 AND specialist_class = 4
                     AND confidence > 0.8::DOUBLE AND NOT isnan(confidence), false) AS changed
     FROM scored_windows
-    LEFT JOIN (SELECT DISTINCT * FROM specialist_scores WHERE model = 'residual_focal' AND epoch = 1)
-        USING (row_id)
+    LEFT JOIN (
+        SELECT DISTINCT * FROM specialist_scores WHERE model = 'residual_focal' AND epoch = 1
+    ) USING (row_id)
 )
 """
 

@@ -34,9 +34,10 @@ def confusion_matrix_export(
     judged = (
         read_table(spark, data_dir, "scored_windows")
         .where(is_activity("activity"))
-        .select(collapse_labels("activity").alias("label"), F.col("stack_class").alias("prediction"))
+        .withColumns({"label": collapse_labels("activity"), "prediction": F.col("stack_class")})
     )
-    matrix = out.table("confusion_counts", metrics.with_label_share(metrics.confusion_matrix(judged)))
+    counts = metrics.with_label_share(metrics.confusion_matrix(judged))
+    matrix = out.table("confusion_counts", counts)
     write_matrix(out, "confusion_matrix", matrix)
     return matrix
 

@@ -7,7 +7,8 @@ WITH judged AS (
 ),
 classes AS (SELECT list_distinct(list(label) || list(prediction)) AS codes FROM judged),
 cells AS (
-    SELECT label, unnest(codes) AS prediction FROM (SELECT codes, unnest(codes) AS label FROM classes)
+    SELECT label, unnest(codes) AS prediction
+    FROM (SELECT codes, unnest(codes) AS label FROM classes)
 ),
 counted AS (
     SELECT label, prediction, count(judged.label) AS windows

@@ -21,7 +21,9 @@ def _training_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_join(spark: SparkSession, data_dir: str, k: int = 30) -> DataFrame:
     """Find the exact nearest training windows, labelled or not, of every test window."""
-    pairs = nearest_neighbours(scoring_windows(spark, data_dir), _training_vectors(spark, data_dir), k)
+    pairs = nearest_neighbours(
+        scoring_windows(spark, data_dir), _training_vectors(spark, data_dir), k
+    )
     return pairs.select(
         F.col("row_id").alias("test_row_id"),
         "rank_no",

@@ -72,6 +72,8 @@ def recording_rhythm_classifier(
     own_stride = FOUR_RHYTHMS.stride("label", segmenting.stride)
     balanced = described(split.where(~F.col("held_out")), own_stride)
     model = (classifier or RandomForest(trees=50, min_leaf=5, seed=seed)).fit(materialize(balanced))
-    votes = majority_vote(model.transform(described(split)), by=["record_name", "label", "held_out"])
+    votes = majority_vote(
+        model.transform(described(split)), by=["record_name", "label", "held_out"]
+    )
     counts = {name: F.col(name).cast("int") for name in ("voters", "votes")}
     return votes.withColumns(counts).withColumnRenamed("voters", "segments")

@@ -1,7 +1,9 @@
 """The window jobs' results stated in plain DuckDB SQL, which the tests compare them with."""
 
 FINITE_FEATURES = "len(features) = 561 AND len(list_filter(features, lambda x: isfinite(x))) = 561"
-USABLE_TRAINING = f"SELECT * FROM train_windows WHERE activity BETWEEN 1 AND 12 AND {FINITE_FEATURES}"
+USABLE_TRAINING = (
+    f"SELECT * FROM train_windows WHERE activity BETWEEN 1 AND 12 AND {FINITE_FEATURES}"
+)
 USABLE_SCORING = f"SELECT * FROM test_windows WHERE {FINITE_FEATURES}"
 
 

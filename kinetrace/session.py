@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import tempfile
 import threading
 import uuid
@@ -90,10 +91,17 @@ def ship_package(spark: SparkSession) -> None:
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], threads: int = 8
 ) -> list[Result]:
-    """Submit the Spark jobs of independent ``items`` side by side; results keep their order."""
-    with ThreadPoolExecutor(threads) as pool:
+    """Submit the Spark jobs of independent ``items`` side by side; results keep their order.
+
+    Each may broadcast and collect model-sized data, so there is one thread per GiB of heap at most.
+    """
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    pool = ThreadPoolExecutor(min(threads, math.ceil(heap / 2**30)))
+    try:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
 def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:

@@ -53,7 +53,8 @@ def stream_training_monitor(
     judged = curves.judge_logits(stream_table(spark, inbox, "training_logits", files_per_batch))
     usable, example = judged.where(F.col("prediction").isNotNull()), list(curves.EXAMPLE_KEY)
     if max_delay:
-        distinct = usable.withWatermark("logged_at", max_delay).dropDuplicatesWithinWatermark(example)
+        timed = usable.withWatermark("logged_at", max_delay)
+        distinct = timed.dropDuplicatesWithinWatermark(example)
     else:
         distinct = usable.dropDuplicates(example)
     key = ["run_id", "epoch", "phase"]

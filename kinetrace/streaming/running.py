@@ -21,7 +21,8 @@ def run_stream(writer: DataStreamWriter, out: JobOutput, name: str, interval: st
 
 def append_stream(rows: DataFrame, out: JobOutput, name: str, interval: str | None) -> DataFrame:
     """Append each row of a stream exactly once to the table ``name``, and return that table."""
-    run_stream(rows.writeStream.format("parquet").option("path", out.path(name)), out, name, interval)
+    writer = rows.writeStream.format("parquet").option("path", out.path(name))
+    run_stream(writer, out, name, interval)
     return out.spark.read.schema(rows.schema).parquet(out.path(name))
 
 
@@ -30,5 +31,6 @@ def upsert_stream(
 ) -> DataFrame:
     """Keep the table ``name`` equal to a streaming aggregate, and return that table."""
     table = UpsertTable(out.spark, out.path(name), totals.schema.toNullable().toDDL(), key)
-    run_stream(totals.writeStream.outputMode("update").foreachBatch(table.upsert), out, name, interval)
+    writer = totals.writeStream.outputMode("update").foreachBatch(table.upsert)
+    run_stream(writer, out, name, interval)
     return table.read()

@@ -27,7 +27,13 @@ def _windows(dice: random.Random, count: int) -> list[tuple]:
     for number, row_id in enumerate(_ids(dice, count)):
         activity = dice.choice([1, 2, 3, 4, 4, 5, 5, 9, 12, 12, None, 0, 13])
         sound = [round(dice.gauss(place % 7 == (activity or 0) % 7, 1), 3) for place in range(561)]
-        broken = [None, [], sound[1:], [*sound, 0.0], *([bad, *sound[1:]] for bad in (None, NAN, INF, -INF))]
+        broken = [
+            None,
+            [],
+            sound[1:],
+            [*sound, 0.0],
+            *([bad, *sound[1:]] for bad in (None, NAN, INF, -INF)),
+        ]
         features = sound if number % 5 else broken[number % len(broken)]
         rows.append((row_id, dice.choice([17] * 6 + [3, HUGE, row_id % 40]), activity, features))
     return rows
@@ -39,7 +45,9 @@ def _lines() -> list[tuple]:
     numbers = ["1", " -.5 ", "+2.", "1E-3", "1e999", "NaN", "Infinity", "NA", "", "0,5", "−1", "1d"]
     numbers += ["0x1p3", "1 2", "1e", ".", "--1", "٣", "1\r"]
     body = [["7", "3", number, *rest] for number in numbers]
-    body += [[subject, "1", "0", *rest] for subject in (" 007 ", "9" * 18, "9" * 19, "-1", "1.0", "")]
+    body += [
+        [subject, "1", "0", *rest] for subject in (" 007 ", "9" * 18, "9" * 19, "-1", "1.0", "")
+    ]
     body += [["7", activity, "0", *rest] for activity in ("012", "0", "13", "+1", " 12", "")]
     body += [["7", "1", *rest], ["7", "1", "0", *rest, ""], [" ", ""], [""], ["\r"]]
     files = {
@@ -62,7 +70,9 @@ def _readings(dice: random.Random) -> list[tuple]:
     rows = []
     for subject, ticks in series.items():
         for place, tick in enumerate(ticks):
-            channels = [round(math.sin(place / (9 + 4 * n)) + dice.gauss(n == 2, 0.2), 3) for n in range(6)]
+            channels = [
+                round(math.sin(place / (9 + 4 * n)) + dice.gauss(n == 2, 0.2), 3) for n in range(6)
+            ]
             if 900 <= place < 1200:
                 channels[1] = channels[3] = 0.1
             if place in (200, 202) and subject != HUGE:
@@ -120,7 +130,8 @@ def _logits(dice: random.Random) -> list[tuple]:
         for sample in range(60):
             logits = [round(dice.gauss(0, 2), 2) for _ in range(3)]
             logits = [NAN] * 3 if epoch == 2 else dice.choice(odd + [logits] * 15)
-            phase, label = ["train", "valid", "Valid"][sample % 5 // 2], dice.choice([0, 1, 2, 3, None])
+            phase = ["train", "valid", "Valid"][sample % 5 // 2]
+            label = dice.choice([0, 1, 2, 3, None])
             rows.append((run_id, epoch, phase, sample // 8 * 3000, sample**5, label, logits, START))
     return rows
 

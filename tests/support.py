@@ -54,7 +54,9 @@ def matrix(vectors: pd.Series) -> np.ndarray:
 def usable(data_dir: str, table: str = "train_windows", labelled: bool = True) -> pd.DataFrame:
     """The usable windows by row id, with seven-class and focus labels where there are any."""
     windows = pd.read_parquet(f"{data_dir}/{table}.parquet").sort_values("row_id")
-    sound = [v is not None and np.isfinite(v).sum() == len(v) == FEATURE_COUNT for v in windows.features]
+    sound = [
+        v is not None and np.isfinite(v).sum() == len(v) == FEATURE_COUNT for v in windows.features
+    ]
     windows = windows[sound]
     if labelled and "activity" in windows:
         windows = windows[windows.activity.between(1, 12)]
@@ -64,7 +66,9 @@ def usable(data_dir: str, table: str = "train_windows", labelled: bool = True) -
 
 
 def text_lines(folder: Path) -> list[str]:
-    return [line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()]
+    return [
+        line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()
+    ]
 
 
 def report(folder: Path, name: str) -> list[dict]:

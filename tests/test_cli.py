@@ -6,10 +6,15 @@ from kinetrace import cli
 
 
 def test_a_job_runs_with_its_options_and_saves_its_result(spark, data_dir, tmp_path):
-    cli.main(["capped_override", data_dir, "--max-changes", "2", "--save", str(tmp_path / "result")])
+    cli.main(
+        ["capped_override", data_dir, "--max-changes", "2", "--save", str(tmp_path / "result")]
+    )
     assert pd.read_parquet(tmp_path / "result").changed.sum() == 2
 
 
 def test_help_lists_batch_and_streaming_jobs():
     manual = cli.build_parser().format_help()
-    assert all(job in manual for job in ("classify_and_correct", "prepare_client_recordings", "stream_lag_features"))
+    assert all(
+        job in manual
+        for job in ("classify_and_correct", "prepare_client_recordings", "stream_lag_features")
+    )

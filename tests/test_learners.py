@@ -11,7 +11,11 @@ from pyspark.ml.classification import LinearSVC, NaiveBayes
 from kinetrace.functions.scores import FOCAL_LOSS, PLAIN_ENTROPY, WEIGHTED_ENTROPY
 from kinetrace.learners.boosting import AdaBoost, GradientBoosting
 from kinetrace.learners.ensembles import Bagging, Stacking
-from kinetrace.learners.gaussian import GaussianNaiveBayes, LinearDiscriminant, QuadraticDiscriminant
+from kinetrace.learners.gaussian import (
+    GaussianNaiveBayes,
+    LinearDiscriminant,
+    QuadraticDiscriminant,
+)
 from kinetrace.learners.histograms import to_bins
 from kinetrace.learners.knn import NearestNeighbours
 from kinetrace.learners.linear import KernelSVM, LinearSVM, LogisticRegression
@@ -47,12 +51,16 @@ LEARNERS = {
 def blobs(size=360, width=6, gap=3.5, seed=0):
     dice = np.random.default_rng(seed)
     places = dice.integers(0, 3, size)
-    return dice.normal(size=(size, width)) + gap * np.eye(3, width)[places], np.array([2, 5, 9])[places]
+    return dice.normal(
+        size=(size, width)
+    ) + gap * np.eye(3, width)[places], np.array([2, 5, 9])[places]
 
 
 def table(spark, features, labels):
     rows = [(no, int(label), row.tolist()) for no, (row, label) in enumerate(zip(features, labels))]
-    return materialize(spark.createDataFrame(rows, "row_id long, label int, features array<double>"))
+    return materialize(
+        spark.createDataFrame(rows, "row_id long, label int, features array<double>")
+    )
 
 
 def scores(model, rows):
@@ -85,7 +93,9 @@ def test_no_learner_sees_the_labels_of_its_held_out_fold(spark):
     "forest", [RandomForest(trees=5, min_leaf=3), DecisionTree(max_leaves=7, max_depth=4)]
 )
 @pytest.mark.parametrize("task_rows", [1, 90])
-def test_trees_are_the_same_whether_split_by_histograms_or_finished_in_tasks(spark, forest, task_rows):
+def test_trees_are_the_same_whether_split_by_histograms_or_finished_in_tasks(
+    spark, forest, task_rows
+):
     rows = table(spark, *blobs(gap=1.5))
     spread = replace(forest, task_rows=task_rows)
     np.testing.assert_allclose(scores(spread.fit(rows), rows), scores(forest.fit(rows), rows))
@@ -106,7 +116,10 @@ def test_tree_makes_the_best_splits_first(spark):
     leaves = np.zeros(len(labels), int)
     for new_leaf in range(1, 6):
         options = [
-            (entropy(labels[own]) - entropy(labels[own & cut]) - entropy(labels[own & ~cut]), own & cut)
+            (
+                entropy(labels[own]) - entropy(labels[own & cut]) - entropy(labels[own & ~cut]),
+                own & cut,
+            )
             for own in leaves == np.arange(new_leaf)[:, None]
             for cut in all_cuts(to_bins(features, model.scorer.edges))
             if 12 <= (own & cut).sum() <= own.sum() - 12
@@ -142,7 +155,9 @@ def test_boosted_trees_learn_an_interaction_that_stumps_cannot(spark):
     labels = (features[:, 0] > 0.3) ^ (features[:, 1] > -0.3)
     rows = table(spark, features, labels)
     deep, flat = (scores(GradientBoosting(stages=20, depth=n).fit(rows), rows) for n in (3, 1))
-    assert (deep.argmax(axis=1) == labels).mean() > 0.95 > 0.8 > (flat.argmax(axis=1) == labels).mean()
+    assert (
+        deep.argmax(axis=1) == labels
+    ).mean() > 0.95 > 0.8 > (flat.argmax(axis=1) == labels).mean()
 
 
 def test_svm_finds_the_margins_that_mllib_finds(spark):
@@ -160,7 +175,8 @@ def test_loss_gradient_matches_finite_differences(loss):
 
     def value(given):
         right = softmax(given)[range(5), targets]
-        return weights @ (-((1 - right) ** loss.gamma) * np.log(right)) / (weights.sum() if loss.weighted_mean else 5)
+        total = -weights @ ((1 - right) ** loss.gamma * np.log(right))
+        return total / (weights.sum() if loss.weighted_mean else 5)
 
     nudges = 1e-6 * np.eye(15).reshape(15, 5, 3)
     expected = [(value(logits + nudge) - value(logits - nudge)) / 2e-6 for nudge in nudges]
@@ -169,7 +185,10 @@ def test_loss_gradient_matches_finite_differences(loss):
 
 def test_a_stack_of_every_kind_of_model_works_in_a_pipeline_and_survives_storage(spark, tmp_path):
     rows, (unseen, truth) = table(spark, *blobs()), blobs(seed=1)
-    bases = {name: LEARNERS[name] for name in ("qda", "radial", "boosting", "stumps", "perceptron", "knn9")}
+    bases = {
+        name: LEARNERS[name]
+        for name in ("qda", "radial", "boosting", "stumps", "perceptron", "knn9")
+    }
     bases["bagged"] = Bagging(RandomForest(trees=3), bags=2)
     bases["mllib"] = Bagging(MLlibClassifier(NaiveBayes(modelType="gaussian")), bags=2)
     (model,) = Pipeline(stages=[Stacking(bases, LinearDiscriminant(), folds=2)]).fit(rows).stages
@@ -182,11 +201,15 @@ def test_a_stack_of_every_kind_of_model_works_in_a_pipeline_and_survives_storage
 
 @pytest.mark.parametrize("nested", [False, True])
 def test_stack_is_validated_beside_its_bases(spark, nested):
-    stack = Stacking({name: LEARNERS[name] for name in ("bayes", "lda")}, GaussianNaiveBayes(), folds=2)
+    stack = Stacking(
+        {name: LEARNERS[name] for name in ("bayes", "lda")}, GaussianNaiveBayes(), folds=2
+    )
     result = stack.fit_and_validate(table(spark, *blobs()), repeats=2, nested=nested)
     folds = frame(fold_accuracies(result.held_out), "model", "repeat_no", "fold_no")
     assert list(zip(folds.model, folds.repeat_no, folds.fold_no)) == [
-        (model, repeat, fold) for model in ("bayes", "lda", "stack") for repeat in (0, 1) for fold in (0, 1)
+        (model, repeat, fold) for model in (
+            "bayes", "lda", "stack"
+        ) for repeat in (0, 1) for fold in (0, 1)
     ]
     assert (folds.tested == 180).all() and folds.accuracy.min() > 0.9
 

@@ -14,7 +14,9 @@ from tests.support import frame, matrix, usable
 
 
 def table(spark, vectors, labels):
-    rows = [(no, int(label), vector.tolist()) for no, (label, vector) in enumerate(zip(labels, vectors))]
+    rows = [
+        (no, int(label), vector.tolist()) for no, (label, vector) in enumerate(zip(labels, vectors))
+    ]
     return spark.createDataFrame(rows, "row_id long, label int, features array<double>")
 
 
@@ -26,7 +28,9 @@ def nearest_others(vectors, place, k, allowed=True):
 def test_exact_join(spark, any_dir):
     train, test = usable(any_dir, labelled=False), usable(any_dir, "test_windows")
     points, ids = matrix(train.features), train.row_id.to_numpy()
-    places, distances = zip(*(brute_force.neighbours(row, points, ids, 30) for row in test.features))
+    places, distances = zip(
+        *(brute_force.neighbours(row, points, ids, 30) for row in test.features)
+    )
     found = frame(neighbours.knn_join(spark, any_dir), "test_row_id", "rank_no")
     assert list(found.test_row_id) == list(np.repeat(test.row_id, 30))
     assert list(found.train_row_id) == list(ids[np.ravel(places)])
@@ -38,8 +42,11 @@ def test_pruned_search_is_exact_with_ties_copies_and_a_tiny_class(spark):
     vectors = (dice.integers(0, 4, (600, 3)) + 20 * dice.integers(0, 3, (600, 3))) / 10
     vectors[::3] = vectors[0]
     labels = np.append(dice.integers(0, 2, 597), [2, 2, 3])
-    rows, scopes = table(spark, vectors, labels), [OTHER_POINTS, SAME_CLASS, Scope(different="label")]
-    found = frame(nearest_neighbours(rows, rows, 5, scopes, tile_rows=48), "row_id", "scope", "rank_no")
+    rows = table(spark, vectors, labels)
+    scopes = [OTHER_POINTS, SAME_CLASS, Scope(different="label")]
+    found = frame(
+        nearest_neighbours(rows, rows, 5, scopes, tile_rows=48), "row_id", "scope", "rank_no"
+    )
     expected = [
         (place, scope, neighbour)
         for place, label in enumerate(labels)
@@ -109,15 +116,24 @@ def test_smote_fills_every_class_exactly(spark, any_dir, tmp_path):
 
 def quotas(windows):
     vectors, labels = matrix(windows.features), windows.focus.to_numpy()
-    hardness = [int((labels[nearest_others(vectors, no, 5)] != own).sum()) for no, own in enumerate(labels)]
+    hardness = [
+        int((labels[nearest_others(vectors, no, 5)] != own).sum()) for no, own in enumerate(labels)
+    ]
     sizes, totals = np.bincount(labels).tolist(), np.bincount(labels, hardness).astype(int).tolist()
-    shares = (Fraction(hard, totals[own] or 1) * (max(sizes) - sizes[own]) for hard, own in zip(hardness, labels))
+    shares = (
+        Fraction(hard, totals[own] or 1) * (max(sizes) - sizes[own])
+        for hard, own in zip(hardness, labels)
+    )
     return pd.Series(map(round, shares))
 
 
 def test_adasyn_gives_each_window_its_quota(spark, any_dir):
     windows, balanced = usable(any_dir), neighbours.adasyn_oversample(spark, any_dir)
-    expected = [(no, copy) for no, quota in zip(windows.row_id, quotas(windows)) for copy in range(quota + 1)]
+    expected = [
+        (no, copy)
+        for no, quota in zip(windows.row_id, quotas(windows))
+        for copy in range(quota + 1)
+    ]
     assert sorted(balanced.select("row_id", "copy_no").collect()) == expected
     assert_between_kin(windows, frame(balanced.where("copy_no > 0"), "row_id"), "row_id")
 

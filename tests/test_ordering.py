@@ -34,7 +34,9 @@ def by_subject(series):
 @given(series=SERIES)
 def test_lags_and_leads_pad_with_the_ends_of_their_own_series(spark, series):
     expected = {
-        row[1]: tuple(rows[min(max(place + step, 0), len(rows) - 1)][2] for step in (-1, -2, -3, 1, 2))
+        row[1]: tuple(
+            rows[min(max(place + step, 0), len(rows) - 1)][2] for step in (-1, -2, -3, 1, 2)
+        )
         for rows in by_subject(series)
         for place, row in enumerate(rows)
     }
@@ -52,7 +54,16 @@ def test_runs_match_a_single_pass(spark, series):
         runs = [list(run) for _, run in groupby(labelled, lambda row: row[2])]
         around = [None, *(run[0][2] for run in runs), None]
         expected += [
-            (run[0][0], no, around[no], run[0][1], run[-1][1], len(run), around[no - 1], around[no + 1])
+            (
+                run[0][0],
+                no,
+                around[no],
+                run[0][1],
+                run[-1][1],
+                len(run),
+                around[no - 1],
+                around[no + 1],
+            )
             for no, run in enumerate(runs, 1)
         ]
     assert sorted(map(tuple, find_runs(table(spark, series), "value").collect())) == expected
@@ -65,7 +76,9 @@ def test_positions_are_dense_and_follow_the_order(spark, series):
     numbered = number_rows(rows).select("line_no", "row_id").collect()
     assert sorted(numbered) == list(enumerate(sorted(series), 1))
     grouped = number_in_groups(rows, "subject", "row_id", "no").select("no", "row_id").collect()
-    assert sorted(grouped) == list(enumerate((row[1] for own in by_subject(series) for row in own), 1))
+    assert sorted(grouped) == list(
+        enumerate((row[1] for own in by_subject(series) for row in own), 1)
+    )
 
 
 @pytest.mark.parametrize(
@@ -80,13 +93,17 @@ def test_positions_are_dense_and_follow_the_order(spark, series):
         ("44456444", 2, "44456444"),
     ],
 )
-def test_only_short_runs_between_longer_equal_ones_are_smoothed(spark, labels, max_length, expected):
+def test_only_short_runs_between_longer_equal_ones_are_smoothed(
+    spark, labels, max_length, expected
+):
     rows = table(spark, {place: (1, int(label)) for place, label in enumerate(labels)})
     smoothed = smooth(rows, "value", max_length=max_length).orderBy("row_id").collect()
     assert "".join(str(row.smoothed_class) for row in smoothed) == expected
 
 
 def test_chunks_stay_even_when_ids_are_clustered(spark):
-    rows = spark.range(30_000).select((F.col("id") + (F.col("id") % 3 == 0).cast("long") * 10**15).alias("id"))
+    rows = spark.range(30_000).select(
+        (F.col("id") + (F.col("id") % 3 == 0).cast("long") * 10**15).alias("id")
+    )
     sizes = rows.groupBy(range_chunks(rows, "id")).count()
     assert sizes.agg(F.max("count")).first()[0] < 30_000 / 16

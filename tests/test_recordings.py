@@ -62,9 +62,13 @@ def test_segments_match_direct_slicing_and_recordings_stay_whole(spark, any_dir,
     ]
     signals = np.array([row[3] for row in expected])
     found = frame(job(spark, any_dir, str(tmp_path)), "record_name", "start_pos")
-    assert list(zip(found.record_name, found.start_pos, found.label)) == [row[:3] for row in expected]
+    assert list(
+        zip(found.record_name, found.start_pos, found.label)
+    ) == [row[:3] for row in expected]
     summary = [signals[:, 0], signals[:, -1], (signals**2).mean(axis=1)]
-    np.testing.assert_allclose(found[["first_value", "last_value", "mean_square"]].T, summary, atol=1e-10)
+    np.testing.assert_allclose(
+        found[["first_value", "last_value", "mean_square"]].T, summary, atol=1e-10
+    )
     stored = pd.read_parquet(tmp_path / "segments").sort_values(["record_name", "start_pos"])
     np.testing.assert_allclose(np.stack(stored.signal.to_list()), signals.astype("f4"), atol=1e-10)
 
@@ -72,14 +76,22 @@ def test_segments_match_direct_slicing_and_recordings_stay_whole(spark, any_dir,
     balance = pd.DataFrame(report(tmp_path, "class_balance"))
     assert (balance.recordings.sum(), balance.segments.sum()) == (len(kept), len(found))
     for _, own in balance.groupby(balance.get("client_no", lambda _: 0)):
-        assert own.recordings[own.subset != "train"].sum() == math.ceil(own.recordings.sum() / parts)
+        assert own.recordings[own.subset != "train"].sum() == math.ceil(
+            own.recordings.sum() / parts
+        )
     for part in (tmp_path / "segments").rglob("*.parquet"):
         assert pd.read_parquet(part, columns=["shuffle_key"]).shuffle_key.is_monotonic_increasing
 
 
 @pytest.mark.parametrize(
     ("length", "include_last", "starts"),
-    [(10, False, [0, 2, 4]), (10, True, [0, 2, 4, 6]), (5, False, [0]), (4, False, []), (4, True, [0])],
+    [
+        (10, False, [0, 2, 4]),
+        (10, True, [0, 2, 4, 6]),
+        (5, False, [0]),
+        (4, False, []),
+        (4, True, [0]),
+    ],
 )
 def test_a_segment_ending_with_the_recording_is_optional(spark, length, include_last, starts):
     rows = spark.range(1).selectExpr("'a' record_name", f"array_repeat(5S, {length}) samples")
@@ -91,7 +103,9 @@ def test_a_segment_ending_with_the_recording_is_optional(spark, length, include_
 
 def test_rare_rhythms_get_more_segments_and_strides_never_reach_zero(spark):
     stride = FOUR_RHYTHMS.stride("id", 500)
-    rows = spark.range(5).select(Segmenting().count(F.lit(9000), stride), FOUR_RHYTHMS.stride("id", 4))
+    rows = spark.range(5).select(
+        Segmenting().count(F.lit(9000), stride), FOUR_RHYTHMS.stride("id", 4)
+    )
     assert rows.collect() == [(12, 4), (73, 1), (24, 2), (240, 1), (12, 4)]
 
 
@@ -131,8 +145,12 @@ def test_store_returns_every_sample_unchanged_after_a_rerun(spark, odd_dir, tmp_
         recordings.ingest_recordings(spark, odd_dir, str(tmp_path))
     stored = pd.read_parquet(tmp_path / "recordings")
     original = dict(pd.read_parquet(f"{odd_dir}/ecg_signals.parquet").to_numpy())
-    assert sorted(stored.record_name) == [n for n, r in listed_rhythms(odd_dir).items() if r in FOUR]
-    assert all(np.array_equal(row.samples, original[row.record_name]) for row in stored.itertuples())
+    assert sorted(stored.record_name) == [
+        n for n, r in listed_rhythms(odd_dir).items() if r in FOUR
+    ]
+    assert all(
+        np.array_equal(row.samples, original[row.record_name]) for row in stored.itertuples()
+    )
     counts = {row["rhythm"]: row["rows"] for row in report(tmp_path, "recordings_per_rhythm")}
     assert counts == stored.rhythm.value_counts().to_dict()
 
@@ -152,7 +170,9 @@ def test_recordings_are_assembled_from_files_by_name(spark, tmp_path):
     (tmp_path / "labels.csv").write_text("b,~\na,N\n")
     entries = assemble_recordings(
         recording_files.read_manifest(spark, str(tmp_path / "manifest")),
-        recording_files.read_signal_files(spark, str(tmp_path), recording_files.raw_samples(4), "*.dat"),
+        recording_files.read_signal_files(
+            spark, str(tmp_path), recording_files.raw_samples(4), "*.dat"
+        ),
         recording_files.read_label_list(spark, str(tmp_path / "labels.csv")),
     )
     assert sorted(entries.collect()) == [

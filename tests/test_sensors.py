@@ -23,7 +23,9 @@ def stretches(data_dir):
     ordered = valid.drop_duplicates(["subject", "sample_no"]).sort_values(["subject", "sample_no"])
     steps = np.diff(ordered[["subject", "sample_no"]].to_numpy(), axis=0)
     starts = np.flatnonzero((steps != [0, 1]).any(axis=1)) + 1
-    return list(zip(*(np.split(ordered[part].to_numpy(), starts) for part in ("sample_no", CHANNELS))))
+    return list(
+        zip(*(np.split(ordered[part].to_numpy(), starts) for part in ("sample_no", CHANNELS)))
+    )
 
 
 def frames(data_dir, prepare=lambda values: values):
@@ -31,7 +33,11 @@ def frames(data_dir, prepare=lambda values: values):
     cut = []
     for ticks, raw in stretches(data_dir):
         values = prepare(raw)
-        cut += [values[at : at + 128] for at in np.flatnonzero(ticks % 64 == 0) if at + 128 <= len(ticks)]
+        cut += [
+            values[at : at + 128]
+            for at in np.flatnonzero(ticks % 64 == 0)
+            if at + 128 <= len(ticks)
+        ]
     return np.array(cut)
 
 
@@ -61,7 +67,8 @@ def test_gravity_matches_the_recursion_across_tile_borders(spark, any_dir):
 
 
 def test_time_features(spark, any_dir):
-    found, signals = by_channel(sensors.frame_time_features(spark, any_dir)), channel_signals(any_dir)
+    found = by_channel(sensors.frame_time_features(spark, any_dir))
+    signals = channel_signals(any_dir)
     low, middle, high = np.quantile(signals, [0.25, 0.5, 0.75], axis=1)
     assert_close(found.mean_value, signals.mean(axis=1))
     assert_close(found.deviation, signals.std(axis=1))
@@ -78,15 +85,19 @@ def test_autoregression(spark, any_dir):
 
 
 def test_spectral_features(spark, any_dir):
-    found, signals = by_channel(sensors.frame_spectral_features(spark, any_dir)), channel_signals(any_dir)
+    found = by_channel(sensors.frame_spectral_features(spark, any_dir))
+    signals = channel_signals(any_dir)
     bins = np.arange(1, 65)
     spectra = np.abs(signals @ np.exp(-2j * np.pi * np.outer(range(128), bins) / 128))
-    bands = [(1 + 8 * n, 8 + 8 * n) for n in range(8)] + [(1 + 16 * n, 16 + 16 * n) for n in range(4)]
+    bands = [(1 + 8 * n, 8 + 8 * n) for n in range(8)] + [
+        (1 + 16 * n, 16 + 16 * n) for n in range(4)
+    ]
     energies = [(spectra[:, a - 1 : b] ** 2).mean(axis=1) for a, b in [*bands, (1, 24), (25, 48)]]
     assert_close(matrix(found.band_energy).T, energies)
     assert_close(found[["mean_value", "deviation"]].T, [spectra.mean(axis=1), spectra.std(axis=1)])
 
-    moving, shape = np.ptp(signals, axis=1) > 0, ["skewness", "kurtosis", "peak_bin", "mean_frequency"]
+    moving = np.ptp(signals, axis=1) > 0
+    shape = ["skewness", "kurtosis", "peak_bin", "mean_frequency"]
     assert found.loc[~moving, shape].isna().all(axis=None)
     spectra = spectra[moving]
     standard = (spectra - spectra.mean(axis=1, keepdims=True)) / spectra.std(axis=1, keepdims=True)
@@ -110,7 +121,9 @@ def test_angles(spark, any_dir):
     for cut in frames(any_dir, separated):
         body, gravity, gyro = np.hsplit(cut, 3)
         down = gravity.mean(axis=0) / np.linalg.norm(gravity.mean(axis=0))
-        vectors = [body.mean(axis=0), body[-1] - body[0], gyro.mean(axis=0), gyro[-1] - gyro[0], *np.eye(3)]
+        vectors = [
+            body.mean(axis=0), body[-1] - body[0], gyro.mean(axis=0), gyro[-1] - gyro[0], *np.eye(3)
+        ]
         lengths = np.linalg.norm(vectors, axis=1)
         expected.append(np.arccos(vectors @ down / np.where(lengths < 1e-6, np.nan, lengths)))
     found = frame(sensors.frame_angle_features(spark, any_dir), "subject", "frame_no")
@@ -128,7 +141,9 @@ def test_window_table_and_its_quality_report(spark, any_dir, tmp_path):
     samples = pd.read_parquet(f"{any_dir}/sensor_samples.parquet")
     distinct = len(samples.drop_duplicates(["subject", "sample_no"]))
     valid = sum(len(ticks) for ticks, _ in stretches(any_dir))
-    counts = {"readings": distinct, "repeated": len(samples) - distinct, "invalid": distinct - valid}
+    counts = {
+        "readings": distinct, "repeated": len(samples) - distinct, "invalid": distinct - valid
+    }
     assert report(tmp_path, "reading_quality") == [counts]
 
 
@@ -150,12 +165,23 @@ def test_feature_names_follow_the_published_layout():
 
 
 def test_full_feature_table_is_scaled_and_can_be_unscaled(spark, any_dir, tmp_path):
-    found = frame(sensors.extract_window_features(spark, any_dir, str(tmp_path)), "subject", "frame_no")
+    found = frame(
+        sensors.extract_window_features(spark, any_dir, str(tmp_path)), "subject", "frame_no"
+    )
     features, motion = matrix(found.features), frames(any_dir, cleaned)
     assert list(found.row_id) == list(range(1, len(motion) + 1))
     assert features.shape[1] == 561 and np.abs(features).max() <= 1
-    ranges = pd.read_parquet(tmp_path / "feature_ranges").sort_values("feature_no").set_index("name")
-    unscaled = (pd.DataFrame(features, columns=ranges.index) + 1) / 2 * (ranges.high - ranges.low) + ranges.low
+    ranges = pd.read_parquet(
+        tmp_path / "feature_ranges"
+    ).sort_values("feature_no").set_index("name")
+    unscaled = (
+        pd.DataFrame(features, columns=ranges.index) + 1
+    ) / 2 * (ranges.high - ranges.low) + ranges.low
     assert_close(unscaled["time.gravity.max_value_y"], motion[..., 4].max(axis=1))
-    assert_close(unscaled["time.gyro_magnitude.energy"], (motion[..., 6:] ** 2).sum(axis=2).mean(axis=1))
-    assert_close(unscaled["spectrum.body.mean_value_z"], np.abs(np.fft.rfft(motion[..., 2]))[:, 1:].mean(axis=1))
+    assert_close(
+        unscaled["time.gyro_magnitude.energy"], (motion[..., 6:] ** 2).sum(axis=2).mean(axis=1)
+    )
+    assert_close(
+        unscaled["spectrum.body.mean_value_z"],
+        np.abs(np.fft.rfft(motion[..., 2]))[:, 1:].mean(axis=1),
+    )

@@ -51,18 +51,27 @@ def stopped_after_writing(monkeypatch):
 
 
 @pytest.mark.parametrize("max_delay", [None, "1 day"])
-def test_each_frame_is_emitted_once_from_shuffled_readings(spark, odd_dir, deliveries, output, max_delay):
+def test_each_frame_is_emitted_once_from_shuffled_readings(
+    spark, odd_dir, deliveries, output, max_delay
+):
     for inbox in deliveries("sensor_samples"):
         result = frames.stream_sensor_frames(spark, inbox, output, max_delay=max_delay)
     key = ["subject", "frame_no", "start_ts"]
     found, expected = frame(result, *key), frame(sensors.frame_samples(spark, odd_dir), *key)
-    acc, gyro = (np.linalg.norm([matrix(expected[f"{s}_{a}"]) for a in "xyz"], axis=0) for s in ("acc", "gyro"))
+    acc, gyro = (
+        np.linalg.norm([matrix(expected[f"{s}_{a}"]) for a in "xyz"], axis=0)
+        for s in ("acc", "gyro")
+    )
     assert found[key].equals(expected[key])
-    np.testing.assert_allclose(found.iloc[:, 3:].T, [acc.mean(axis=1), acc.max(axis=1), gyro.mean(axis=1)])
+    np.testing.assert_allclose(
+        found.iloc[:, 3:].T, [acc.mean(axis=1), acc.max(axis=1), gyro.mean(axis=1)]
+    )
 
 
 def test_redelivered_readings_emit_no_frame_again(spark, odd_dir, deliveries, output):
-    for inbox in deliveries("sensor_samples", lambda rows: sorted(rows, key=lambda row: row[2]) * 2):
+    for inbox in deliveries(
+        "sensor_samples", lambda rows: sorted(rows, key=lambda row: row[2]) * 2
+    ):
         result = frames.stream_sensor_frames(spark, inbox, output)
     expected = sensors.frame_samples(spark, odd_dir).select("subject", "frame_no")
     assert sorted(result.select("subject", "frame_no").collect()) == sorted(expected.collect())
@@ -87,11 +96,15 @@ def test_activity_totals_survive_stops(spark, odd_dir, deliveries, output, stopp
     assert sorted(result.collect()) == sorted(expected.collect())
 
 
-def test_each_correction_is_emitted_once_whichever_side_comes_first(spark, odd_dir, deliveries, output):
+def test_each_correction_is_emitted_once_whichever_side_comes_first(
+    spark, odd_dir, deliveries, output
+):
     names = ("scored_windows", "specialist_scores")
     for inboxes in zip(*map(deliveries, names)):
         result = predictions.stream_confident_override(spark, *inboxes, output)
-    expected = corrections(*(read_table(spark, odd_dir, n) for n in names), predictions.LIVE_SPECIALIST)
+    expected = corrections(
+        *(read_table(spark, odd_dir, n) for n in names), predictions.LIVE_SPECIALIST
+    )
     assert sorted(result.collect()) == sorted(expected.select(result.columns).collect()) != []
 
 
@@ -100,6 +113,7 @@ def test_training_metrics_count_repeated_rows_once(spark, odd_dir, deliveries, o
     for inbox in deliveries("training_logits"):
         result = predictions.stream_training_monitor(spark, inbox, output, max_delay=max_delay)
     key = ["run_id", "epoch", "phase", "used"]
-    found, expected = frame(result, *key), frame(evaluation.epoch_losses(spark, odd_dir).where("used > 0"), *key)
+    found = frame(result, *key)
+    expected = frame(evaluation.epoch_losses(spark, odd_dir).where("used > 0"), *key)
     assert found[key].equals(expected[key])
     np.testing.assert_allclose(found.focal_loss, expected.focal_loss)

@@ -49,7 +49,9 @@ def test_folds_are_balanced_per_label_and_overall(spark, any_dir):
     assert (by_repeat[0] == by_repeat[1]).mean() < 0.2
 
 
-@pytest.mark.parametrize("operator", [splits.shuffle_order, splits.hold_out, splits.assign_folds, perturb])
+@pytest.mark.parametrize(
+    "operator", [splits.shuffle_order, splits.hold_out, splits.assign_folds, perturb]
+)
 def test_random_choices_depend_on_the_seed_and_not_on_the_layout(spark, setting, operator):
     rows = spark.range(300).selectExpr("id row_id", "int(id % 3) label", "array(0D, 1D) features")
     first = sorted(operator(rows.coalesce(1)).collect())
@@ -95,8 +97,12 @@ def test_segments_keep_channels_apart_and_must_divide_the_vector(spark, data_dir
 def test_stored_network_matches_a_direct_convolution(spark, data_dir):
     weights = pd.read_parquet(f"{data_dir}/network_weights.parquet")
     sound = usable(data_dir, "test_windows")
-    scored = frame(windows.score_windows_with_network(spark, data_dir), "row_id").set_index("row_id")
-    logits = np.array([brute_force.network_logits(weights, "posture", row) for row in sound.features])
+    scored = frame(
+        windows.score_windows_with_network(spark, data_dir), "row_id"
+    ).set_index("row_id")
+    logits = np.array(
+        [brute_force.network_logits(weights, "posture", row) for row in sound.features]
+    )
     found, unusable = scored.loc[sound.row_id], scored.drop(sound.row_id)
     np.testing.assert_allclose(matrix(found.logits), logits, atol=1e-9)
     np.testing.assert_allclose(found.confidence, brute_force.softmax(logits).max(axis=1))
@@ -104,7 +110,9 @@ def test_stored_network_matches_a_direct_convolution(spark, data_dir):
     assert len(unusable) and unusable.isna().all(axis=None)
 
 
-def test_every_window_is_either_prepared_or_quarantined_also_after_a_rerun(spark, odd_dir, tmp_path):
+def test_every_window_is_either_prepared_or_quarantined_also_after_a_rerun(
+    spark, odd_dir, tmp_path
+):
     windows.prepare_training_windows(spark, odd_dir, str(tmp_path))
     prepared = frame(windows.prepare_training_windows(spark, odd_dir, str(tmp_path)), "row_id")
     rejected = pd.read_parquet(tmp_path / "quarantined_train_windows")
@@ -139,5 +147,7 @@ def test_window_files_load_from_text_and_a_rerun_adds_nothing(spark, tmp_path, s
     stored = pd.read_parquet(output / "windows").sort_values("line_no")
     assert list(zip(stored.line_no, stored.subject)) == [(n + 2, n) for n in range(40) if n != 7]
     (rejected,) = pd.read_parquet(output / "quarantined_lines").itertuples()
-    assert (rejected.line_no, rejected.status, rejected.rejected_line) == (9, "bad_width", "cut\tshort\r")
+    assert (rejected.line_no, rejected.status, rejected.rejected_line) == (
+        9, "bad_width", "cut\tshort\r"
+    )
     assert {"status": "ok", "rows": 39} in report(output, "line_counts")
