@@ -42,7 +42,14 @@ JOB_MODULES = (
     window_streams,
     predictions,
 )
-OPTION_TYPES = {"str": str, "str | None": str, "int": int, "float": float}
+OPTION_TYPES = {
+    "str": {"type": str},
+    "str | None": {"type": str},
+    "int": {"type": int},
+    "int | None": {"type": int},
+    "float": {"type": float},
+    "bool": {"action": argparse.BooleanOptionalAction},
+}
 
 
 def _options(job: Callable) -> list[inspect.Parameter]:
@@ -78,13 +85,13 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", help="write the result to this new Parquet folder")
         for option in _options(job):
             if option.default is option.empty:
-                command.add_argument(option.name, type=OPTION_TYPES[option.annotation])
+                command.add_argument(option.name, **OPTION_TYPES[option.annotation])
             elif option.annotation in OPTION_TYPES:
                 command.add_argument(
                     f"--{option.name.replace('_', '-')}",
-                    type=OPTION_TYPES[option.annotation],
                     default=option.default,
                     help="default: %(default)s",
+                    **OPTION_TYPES[option.annotation],
                 )
     return parser
 

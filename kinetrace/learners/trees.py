@@ -83,8 +83,8 @@ class ForestScorer:
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
         counts = self.counts[self.leaves(features)].astype(float)
-        votes = np.einsum("trc,tr->rc", counts, 1 / (counts @ np.ones(counts.shape[2])))
-        return votes / self.trees
+        counts /= counts @ np.ones((counts.shape[2], 1))
+        return counts.mean(axis=0).round(12)
 
 
 def _x_log_x(values: np.ndarray) -> np.ndarray:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from kinetrace.session import shuffle_partitions
 
 SALT = "_salt"
+# Salts are hashed to tasks, so it takes several per task to load them evenly.
+SALTS_PER_TASK = 8
 
 
 def salted_join(
@@ -18,7 +20,7 @@ def salted_join(
     A key's rows are scattered by the column ``spread_by``. Its fact is copied only to the salts
     that occur, so rare keys cost nothing extra.
     """
-    salts = F.lit(shuffle_partitions(rows.sparkSession))
+    salts = F.lit(SALTS_PER_TASK * shuffle_partitions(rows.sparkSession))
     salted = rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), salts))
     copies = salted.select(key, SALT).distinct().join(facts, key)
     return salted.join(copies, [key, SALT], how).drop(SALT)

@@ -141,6 +141,23 @@ def score_summary(folds: DataFrame, by: Sequence[str] = ("run_id", "model")) ->
     )
 
 
+def score_whiskers(folds: DataFrame, by: Sequence[str] = ("run_id", "model")) -> DataFrame:
+    """A box plot's whiskers, and how many folds lie over 1.5 interquartile ranges from the box."""
+    score, lower, upper = F.col("accuracy"), F.col("lower_quartile"), F.col("upper_quartile")
+    reach = 1.5 * (upper - lower) + SCORE_TOLERANCE
+    too_low, too_high = score < lower - reach, score > upper + reach
+    return (
+        folds.join(score_summary(folds, by), list(by))
+        .groupBy(*by)
+        .agg(
+            F.min(F.least(F.when(~too_low, score), lower)).alias("lower_whisker"),
+            F.max(F.greatest(F.when(~too_high, score), upper)).alias("upper_whisker"),
+            F.count_if(too_low).alias("low_outliers"),
+            F.count_if(too_high).alias("high_outliers"),
+        )
+    )
+
+
 def best_models(scores: DataFrame) -> DataFrame:
     """Per run, the best model by ``mean_accuracy`` (first name on ties) and the stack's mean."""
     score = F.col("mean_accuracy")

@@ -224,7 +224,7 @@ class _Search:
         # Tiles shrink below their bound when there would be too few to occupy the cluster.
         cores = queries.source.sparkSession.sparkContext.defaultParallelism
         fair_side = int(np.sqrt(visitors.astype(float) @ cells.sizes / cores))
-        side = min(self.tile_rows, max(fair_side * 5 // 4, QUERIES_AT_ONCE))
+        side = min(self.tile_rows, fair_side * 5 // 4 + 1)
         down, across = (np.maximum(-(-rows // side), 1) for rows in (visitors, cells.sizes))
         first = np.cumsum(down * across) - down * across
 

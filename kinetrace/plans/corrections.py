@@ -80,11 +80,23 @@ def correct_prediction_files(
     lines = attach_column(lines, read_column(spark, class_file, "focus_class", "int"))
     lines = attach_column(lines, read_column(spark, confidence_file, "confidence", "double"))
     corrected = overrides.confident_override(overrides.decode_scores(lines), threshold)
-    stored = out.table("corrected_windows", corrected.drop("focus_class"))
+    stored = out.table("corrected_windows", corrected.drop("focus_class", "confidence"))
     publish_corrections(out, stored, "corrected_labels", "line_no")
     return stored
 
 
+def shared_focus_windows(
+    spark: SparkSession,
+    data_dir: str,
+    model: str = MAIN_SPECIALIST.model,
+    epoch: int = MAIN_SPECIALIST.epoch,
+) -> DataFrame:
+    """List for review the windows that both the stack and a specialist call sitting or standing."""
+    own_scores = _scores(spark, data_dir).where(Specialist(model, epoch).wrote())
+    shared = overrides.shared_candidates(_windows(spark, data_dir), own_scores)
+    return shared.select("row_id", "subject", "stack_class", "specialist_class")
+
+
 def disagreement_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the stack with each specialist on windows that both call sitting or standing."""
     return overrides.disagreements(_windows(spark, data_dir), _scores(spark, data_dir))

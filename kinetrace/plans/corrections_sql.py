@@ -24,6 +24,12 @@ FROM (
 )
 """
 
+SHARED_FOCUS_WINDOWS = """
+SELECT DISTINCT row_id, subject, stack_class, focus_class + 3 AS specialist_class
+FROM scored_windows JOIN specialist_scores USING (row_id)
+WHERE model = 'residual_focal' AND epoch = 1 AND stack_class IN (4, 5) AND focus_class IN (1, 2)
+"""
+
 DISAGREEMENTS = """
 WITH cells AS (
     SELECT DISTINCT model, epoch, unnest([4, 4, 5, 5]) AS stack_class,

@@ -76,6 +76,11 @@ def fold_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.score_summary(metrics.settled_folds(read_table(spark, data_dir, "fold_scores")))
 
 
+def fold_score_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the box-plot whiskers and outlier counts that expose models with unstable folds."""
+    return metrics.score_whiskers(metrics.settled_folds(read_table(spark, data_dir, "fold_scores")))
+
+
 def log_run_scores(
     spark: SparkSession, deliveries: Iterable[DataFrame], log_path: str, task: str = "archive"
 ) -> DataFrame:

@@ -43,17 +43,31 @@ FROM (
 )
 """
 
-FOLD_SCORE_SUMMARY = """
-WITH settled AS (
-    SELECT * FROM fold_scores WHERE isfinite(accuracy) AND accuracy BETWEEN 0 AND 1
-    QUALIFY row_number() OVER (
-        PARTITION BY run_id, model, repeat_no, fold_no ORDER BY finished_at DESC, accuracy DESC) = 1
-)
+SETTLED_FOLDS = """
+SELECT * FROM fold_scores WHERE isfinite(accuracy) AND accuracy BETWEEN 0 AND 1
+QUALIFY row_number() OVER (
+    PARTITION BY run_id, model, repeat_no, fold_no ORDER BY finished_at DESC, accuracy DESC) = 1
+"""
+
+FOLD_SCORE_SUMMARY = f"""
 SELECT run_id, model, count(*) AS folds, avg(accuracy) AS mean_accuracy,
        min(accuracy) AS min_accuracy, quantile_cont(accuracy, 0.25) AS lower_quartile,
        quantile_cont(accuracy, 0.5) AS median_accuracy,
        quantile_cont(accuracy, 0.75) AS upper_quartile, max(accuracy) AS max_accuracy
-FROM settled GROUP BY run_id, model
+FROM ({SETTLED_FOLDS}) GROUP BY run_id, model
+"""
+
+FOLD_SCORE_WHISKERS = f"""
+SELECT run_id, model,
+       least(q1, list_min([a FOR a IN scores IF a >= q1 - reach])) AS lower_whisker,
+       greatest(q3, list_max([a FOR a IN scores IF a <= q3 + reach])) AS upper_whisker,
+       len([a FOR a IN scores IF a < q1 - reach]) AS low_outliers,
+       len([a FOR a IN scores IF a > q3 + reach]) AS high_outliers
+FROM (
+    SELECT run_id, model, list(accuracy) AS scores, quantile_cont(accuracy, 0.25) AS q1,
+           quantile_cont(accuracy, 0.75) AS q3, 1.5 * (q3 - q1) + 1e-9 AS reach
+    FROM ({SETTLED_FOLDS}) GROUP BY run_id, model
+)
 """
 
 BEST_MODELS = f"""

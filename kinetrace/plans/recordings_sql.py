@@ -39,3 +39,12 @@ counted AS (
 SELECT *, balanced_segments / nullif(sum(balanced_segments) OVER (), 0) AS balanced_share
 FROM counted
 """
+
+STANDARDIZED_RECORDINGS = """
+SELECT record_name,
+       [if(deviation > 0, (value - mean) / deviation, 0) FOR value IN samples] AS signal
+FROM (
+    SELECT *, list_avg(samples) AS mean, list_stddev_pop(samples) AS deviation FROM ecg_signals
+    WHERE len(samples) > 0 AND list_count(samples) = len(samples)
+)
+"""

@@ -22,17 +22,21 @@ from kinetrace.sources.files import create_file
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _shipping = threading.Lock()
 _supplied_contexts: WeakSet = WeakSet()
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
-    """A session in UTC with adaptive execution on; ``settings`` add to or replace those."""
+    """A session in UTC that splits skewed joins and keeps stream state off the heap."""
     builder = SparkSession.builder.appName("kinetrace").config(
         map={
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+            "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
             **(settings or {}),
         }
     )

@@ -17,7 +17,7 @@ from kinetrace.operators.readings import FRAME_SIZE, FRAME_STEP, axes, is_valid_
 from kinetrace.session import ship_package
 from kinetrace.sources.outputs import JobOutput
 from kinetrace.sources.tables import FILES_PER_BATCH, stream_table
-from kinetrace.streaming.running import append_stream
+from kinetrace.streaming.running import append_stream, thin_copies
 
 # State is kept per subject and span of 2,048 ticks, so it is bounded however long a series is.
 SPAN_BITS = 11
@@ -80,9 +80,9 @@ def summarize_frames(samples: DataFrame, max_delay: str | None = None) -> DataFr
     ship_package(samples.sparkSession)
     tick = F.col("sample_no")
     spans = F.sequence(F.shiftright(tick - FRAME_STEP, SPAN_BITS), F.shiftright(tick, SPAN_BITS))
+    valid = thin_copies(samples.where(is_valid_reading()), ["subject", "sample_no"])
     readings = (
-        (samples.withWatermark("ts", max_delay) if max_delay else samples)
-        .where(is_valid_reading())
+        (valid.withWatermark("ts", max_delay) if max_delay else valid)
         .withColumn("span", F.explode(spans))
         .select(
             "subject",

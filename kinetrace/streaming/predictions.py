@@ -9,7 +9,7 @@ from kinetrace.operators import curves
 from kinetrace.operators.overrides import Specialist, corrections
 from kinetrace.sources.outputs import JobOutput
 from kinetrace.sources.tables import FILES_PER_BATCH, stream_table
-from kinetrace.streaming.running import append_stream, upsert_stream
+from kinetrace.streaming.running import append_stream, thin_copies, upsert_stream
 
 LIVE_SPECIALIST = Specialist("residual_focal", 19, 0.6)
 
@@ -31,7 +31,8 @@ def stream_confident_override(
     out = JobOutput.open(spark, output, "stream_confident_override")
     windows = stream_table(spark, window_inbox, "scored_windows", files_per_batch)
     scores = stream_table(spark, score_inbox, "specialist_scores", files_per_batch)
-    corrected = corrections(windows, scores, specialist)
+    own_scores = thin_copies(scores.where(specialist.wrote()), ["row_id"])
+    corrected = corrections(windows, own_scores, specialist)
     reported = corrected.select("row_id", "subject", "confidence", "final_class")
     return append_stream(reported, out, "corrections", interval)
 
@@ -51,7 +52,8 @@ def stream_training_monitor(
     """
     out = JobOutput.open(spark, output, "stream_training_monitor")
     judged = curves.judge_logits(stream_table(spark, inbox, "training_logits", files_per_batch))
-    usable, example = judged.where(F.col("prediction").isNotNull()), list(curves.EXAMPLE_KEY)
+    example = list(curves.EXAMPLE_KEY)
+    usable = thin_copies(judged.where(F.col("prediction").isNotNull()), example)
     if max_delay:
         timed = usable.withWatermark("logged_at", max_delay)
         distinct = timed.dropDuplicatesWithinWatermark(example)

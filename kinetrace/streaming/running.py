@@ -1,7 +1,10 @@
-"""How the streaming jobs are started and stopped."""
+"""What the streaming jobs share: thinning of copies, triggers and sinks."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,6 +12,19 @@ from kinetrace.sources.incremental import UpsertTable
 from kinetrace.sources.outputs import JobOutput
 
 
+def thin_copies(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop the copies that a task sees side by side, before the shuffle.
+
+    Stateful operators have no map-side combine, so a flood of one row would all go to one task.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+
+    return rows.mapInArrow(thinned, rows.schema)
+
+
 def run_stream(writer: DataStreamWriter, out: JobOutput, name: str, interval: str | None) -> None:
     """Process what has arrived and stop, or with an ``interval`` keep looking until stopped."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

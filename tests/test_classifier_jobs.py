@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from kinetrace.learners.presets import TREE_LIMITS
-from kinetrace.plans import classifiers, models, recognition, validation, windows_sql
+from kinetrace.plans import classifiers, flags, models, recognition, validation, windows_sql
 from tests import brute_force
 from tests.support import frame, matrix, nearest_mean_class, report, run_sql, text_lines, usable
 
@@ -154,6 +154,14 @@ def test_a_lone_subject_cannot_be_predicted(spark, make_tables):
     assert validation.cross_validate_by_subject(spark, folder).collect() == [(8, 0, 3, 0, 0.0)]
 
 
+def test_training_design_can_carry_predicted_flags(spark, data_dir):
+    predicted = frame(flags.out_of_fold_flags(spark, data_dir), "row_id")
+    design = frame(flags.predicted_flag_design(spark, data_dir), "row_id")
+    assert (predicted.true_flag == (usable(data_dir).label <= 3)).all()
+    assert (predicted.flag == predicted.true_flag).mean() > 0.97
+    assert (matrix(design.features)[:, 561] == predicted.flag).all()
+
+
 def test_models_share_their_folds(spark, data_dir):
     found = frame(validation.cross_validate_models(spark, data_dir), "model")
     assert len(found) == 6 * 2 * 10 and np.ptp(found.tested) <= 1

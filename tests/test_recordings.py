@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 from kinetrace.operators.inference import onnx_network, score_signals
 from kinetrace.operators.recordings import (
     FOUR_RHYTHMS,
+    RhythmTask,
     Segmenting,
-    assemble_recordings,
     cut_segments,
     measure_segments,
     network_inputs,
 )
 from kinetrace.plans import recordings, recordings_sql
-from kinetrace.sources import recording_files
 from kinetrace.sources.tables import read_table
 from tests import brute_force
 from tests.support import assert_matches_sql, frame, report
@@ -168,15 +167,23 @@ def test_recordings_are_assembled_from_files_by_name(spark, tmp_path):
     (tmp_path / "a.dat").write_bytes(b"head\x01")
     (tmp_path / "manifest").write_text("a\n\nb\nc\n")
     (tmp_path / "labels.csv").write_text("b,~\na,N\n")
-    entries = assemble_recordings(
-        recording_files.read_manifest(spark, str(tmp_path / "manifest")),
-        recording_files.read_signal_files(
-            spark, str(tmp_path), recording_files.raw_samples(4), "*.dat"
-        ),
-        recording_files.read_label_list(spark, str(tmp_path / "labels.csv")),
-    )
+    paths = (str(tmp_path / name) for name in ("manifest", "", "labels.csv", "store"))
+    entries = recordings.ingest_recording_files(spark, *paths, header_bytes=4)
     assert sorted(entries.collect()) == [
-        ("a", 1, "N", "bad_signal", None),
-        ("b", 3, "~", "ok", [1, -2, 32767]),
-        ("c", 4, None, "no_signal", None),
+        ("a", 1, "N", "bad_signal", None, None),
+        ("b", 3, "~", "ok", 3, 32766),
+        ("c", 4, None, "no_signal", None, None),
     ]
+    balance = recordings.recording_class_balance(spark, str(tmp_path / "store"))
+    assert balance.where("rhythm = '~'").first().too_short == 1
+
+
+def test_evaluation_recordings_can_keep_the_common_stride(spark, tiny_dir):
+    def test_everything(catalogue):
+        return catalogue.withColumn("subset", F.lit("test"))
+
+    dense = RhythmTask({}, {0: 10}, other=0)
+    segments = recordings.prepare_segments(
+        spark, tiny_dir, None, dense, test_everything, balance_all=False
+    )
+    assert {row.start_pos % 500 for row in segments.collect()} == {0}
