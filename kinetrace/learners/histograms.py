@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 from kinetrace.functions.matrices import scramble, slices
 from kinetrace.learners.training_set import TrainingSet
-from kinetrace.operators.blocks import Block, Blocks
+from kinetrace.operators.blocks import Block, Blocks, partitions_for
 
 BINS = 32
 HISTOGRAM_BYTES = 64 << 20
@@ -44,7 +46,9 @@ def binned(data: TrainingSet) -> Blocks:
     def rebin(block: Block) -> Block:
         return block | {"features": to_bins(block["features"], edges)}
 
-    return data.shared("binned", lambda: data.shuffled().map(rebin).cached())
+    # Bytes need fewer partitions than doubles, and every partition costs a histogram per pass.
+    partitions = partitions_for(data.rows, data.size, data.width // 8)
+    return data.shared("binned", lambda: data.shuffled().coalesce(partitions).map(rebin).cached())
 
 
 def candidate_features(keys: np.ndarray, width: int, count: int | None) -> np.ndarray:
@@ -70,3 +74,42 @@ def histograms(
         span = totals[own[0] : own[-1] + 1].reshape(-1)
         span += np.bincount(cells.ravel(), np.repeat(weights[part], count), len(span))
     return totals
+
+
+class Cuts(NamedTuple):
+    """Per node, its best candidate feature, last bin on the left and gain; 0 if no cut helps.
+
+    ``sides`` is 2 x slots: the weight that each slot sends left and right.
+    """
+
+    candidate: np.ndarray
+    cut: np.ndarray
+    gain: np.ndarray
+    sides: np.ndarray
+
+
+def _x_log_x(values: np.ndarray) -> np.ndarray:
+    return values * np.log(np.maximum(values, 1))
+
+
+def entropy_cuts(totals: np.ndarray, owners: np.ndarray, min_leaf: int) -> Cuts:
+    """The cuts that lower entropy most. Slot ``s`` of ``totals`` is a class of ``owners[s]``."""
+    nodes, counts = np.arange(owners[-1] + 1), totals[:, :, 0].sum(axis=1)
+    # Single precision is accurate enough for all but the largest nodes, and much faster.
+    dtype = np.float32 if counts.max() < 2**16 else np.float64
+    per_node = (owners == nodes[:, None]).astype(dtype)
+    below = (np.tri(BINS, dtype=dtype) @ totals.astype(dtype)).reshape(len(totals), -1)
+    above = counts[:, None].astype(dtype) - below
+    left, right = per_node @ below, per_node @ above
+    entropy = _x_log_x(left) + _x_log_x(right) - per_node @ (_x_log_x(below) + _x_log_x(above))
+    uncut = entropy[:, -1]
+    gains = np.where(np.minimum(left, right) >= min_leaf, uncut[:, None] - entropy, 0)
+
+    best = gains.argmax(axis=1)
+    cut, candidate = np.divmod(best, totals.shape[2])
+    # Where empty bins follow the best cut, the middle of that gap generalises best.
+    same_rows = left.reshape(len(nodes), BINS, -1)[nodes, :, candidate] == left[nodes, best, None]
+    cut += (same_rows.sum(axis=1) - 1) // 2
+    gain = np.where(gains[nodes, best] > 1e-5 * uncut + 1e-4, gains[nodes, best], 0)
+    chosen = np.arange(len(owners)), best[owners]
+    return Cuts(candidate, cut, gain, np.stack([below[chosen], above[chosen]]))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from kinetrace.functions.randomness import DEFAULT_SEED, random_long
 from kinetrace.operators.blocks import Block, Blocks, partitions_for
+from kinetrace.operators.joins import attach
 from kinetrace.operators.metrics import per_class
 from kinetrace.operators.splits import assign_folds
 from kinetrace.session import materialize
@@ -114,13 +115,15 @@ class Folds(TrainingSet):
         cls, rows: DataFrame, count: int = 10, repeats: int = 1, seed: int = DEFAULT_SEED
     ) -> Folds:
         """Deal ``rows`` into random class-balanced folds."""
-        assigned = assign_folds(rows, count, repeats, seed=seed)
+        assigned = assign_folds(
+            materialize(rows.select("row_id", "label")), count, repeats, seed=seed
+        )
         by_repeat = (
             F.max(F.when(F.col("repeat_no") == repeat, F.col("fold_no")))
             for repeat in range(repeats)
         )
         listed = assigned.groupBy("row_id").agg(F.array(*by_repeat).alias("folds"))
-        return cls(materialize(rows.join(listed, "row_id")), count, repeats)
+        return cls(materialize(attach(rows, listed)), count, repeats)
 
     @classmethod
     def given(cls, rows: DataFrame, count: int) -> Folds:

@@ -1,70 +1,24 @@
-"""Entropy trees and random forests, grown in the manner of PLANET (Panda et al. 2009).
-
-Large nodes are split from class histograms that Spark sums over all blocks. Once a node's rows fit
-into one task, they are shuffled there and its subtree is finished in memory. The trees of all fits
-grow in the same passes. Random choices are hashes of a node's path and of row ids, so a tree comes
-out the same wherever, and however often, its parts are computed.
-"""
+"""Entropy trees and random forests. The trees of all fits grow in the same passes."""
 
 from __future__ import annotations
 
-import heapq
 import math
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 
-from kinetrace.functions.matrices import scramble, slices
-from kinetrace.functions.randomness import DEFAULT_SEED, poisson_levels
+from kinetrace.functions.matrices import scramble
+from kinetrace.functions.randomness import DEFAULT_SEED
 from kinetrace.learners.base import MatrixClassifier
-from kinetrace.learners.histograms import (
-    BINS,
-    CELLS_AT_ONCE,
-    HISTOGRAM_BYTES,
-    bin_edges,
-    binned,
-    candidate_features,
-    histograms,
-    to_bins,
-)
+from kinetrace.learners.growth import Branches, Rules, grow_trees, new_roots
+from kinetrace.learners.histograms import bin_edges, binned, to_bins
 from kinetrace.learners.training_set import TrainingSet
-from kinetrace.operators import blocks
-from kinetrace.operators.blocks import PAYLOAD, Batches, Block, Blocks, parcel
 
-TASK_BYTES = 64 << 20
-PAIRS_AT_ONCE = 1 << 19
+TASK_BYTES = 128 << 20
 # On very large tables the smallest leaf grows with the table, which bounds the size of a model.
 MAX_LEAVES = 1 << 15
 LEAVES_AT_ONCE = 25_000_000
 
-# Yields parts of a frontier with their histograms, given all nodes and the frontier.
-HistogramSource = Callable[[np.ndarray, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]
-
-
-def _new_nodes(count: int, classes: int) -> np.ndarray:
-    """Node records. ``left`` is 0 for a leaf; otherwise the right child follows the left."""
-    split = [("left", "i4"), ("feature", "i4"), ("cut", "u1"), ("gain", "f4")]
-    origin = [("tree", "i4"), ("key", "i8"), ("depth", "i2"), ("counts", "f4", (classes,))]
-    return np.zeros(count, split + origin)
-
-
-def _descend(splits, bins: np.ndarray, rows: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """The leaf that each of ``rows`` reaches from its ``start`` node."""
-    left, feature, cut = splits
-    leaves = start.astype(np.intp)
-    moving = np.flatnonzero(left[leaves])
-    while len(moving):
-        at = leaves[moving]
-        at = left[at] + (bins.take(rows[moving] * bins.shape[1] + feature[at]) > cut[at])
-        leaves[moving] = at
-        moving = moving[left[at] > 0]
-    return leaves
-
-
-def _splits(nodes: np.ndarray) -> tuple[np.ndarray, ...]:
-    return tuple(np.ascontiguousarray(nodes[name]) for name in ("left", "feature", "cut"))
-
 
 @dataclass(frozen=True)
 class ForestScorer:
@@ -72,13 +26,13 @@ class ForestScorer:
 
     edges: np.ndarray
     trees: int
-    splits: tuple[np.ndarray, ...]
+    branches: Branches
     counts: np.ndarray
 
     def leaves(self, features: np.ndarray) -> np.ndarray:
         """Trees x rows: the node number of each row's leaf."""
         roots, rows = np.indices((self.trees, len(features))).reshape(2, -1)
-        leaves = _descend(self.splits, to_bins(features, self.edges), rows, roots)
+        leaves = self.branches.descend(to_bins(features, self.edges), rows, roots)
         return leaves.reshape(self.trees, -1)
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
@@ -87,205 +41,6 @@ class ForestScorer:
         return counts.mean(axis=0).round(12)
 
 
-def _x_log_x(values: np.ndarray) -> np.ndarray:
-    return values * np.log(np.maximum(values, 1))
-
-
-@dataclass(frozen=True)
-class _Grower:
-    """The rules by which trees grow. Tree ``t`` learns from the rows of fit ``fit_of[t]``."""
-
-    fit_of: np.ndarray
-    seeds: np.ndarray
-    width: int
-    candidates: int
-    max_depth: int
-    min_leaf: int
-    max_leaves: int | None
-    bootstrap: bool
-
-    def members(self, block: Block, trees: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Row, tree and weight of every row that one of ``trees`` learns from."""
-        weights = block["weights"].T[self.fit_of[trees]]
-        if self.bootstrap:
-            draws = scramble(self.seeds[trees, None], block["row_id"]) * 2.0**-63
-            rates, weights = weights, np.zeros_like(weights)
-            for rate in range(1, rates.max(initial=0) + 1):
-                weights[rates == rate] = np.searchsorted(poisson_levels(rate), draws[rates == rate])
-        places, rows = np.nonzero(weights)
-        return rows, trees[places], weights[places, rows].astype(float)
-
-    def tally(self, block: Block, nodes: np.ndarray, members: tuple, step: int) -> Iterator:
-        """Histograms for ``step`` of ``nodes`` at a time, one slot per node and class in it.
-
-        ``members`` gives the row, the place in ``nodes`` and the weight of each contribution.
-        """
-        rows, places, weights = members
-        present = nodes["counts"] > 0
-        slots = (np.cumsum(present) - 1).reshape(present.shape)[places, block["target"][rows]]
-        order = np.argsort(slots)
-        rows, slots, weights = rows[order], slots[order], weights[order]
-        owners = np.nonzero(present)[0]
-        for part in slices(len(nodes), step):
-            first, last = np.searchsorted(owners, [part.start, part.stop])
-            own = slice(*np.searchsorted(slots, [first, last]))
-            features = candidate_features(nodes["key"][part], self.width, self.candidates)
-            by_slot = features[owners[first:last] - part.start]
-            yield histograms(
-                block["features"], rows[own], slots[own] - first, weights[own], by_slot
-            )
-
-    def grow(self, nodes: np.ndarray, frontier: np.ndarray, source: HistogramSource):
-        """Split the ``frontier`` by one level. Returns all nodes and the next frontier."""
-        levels, size = [nodes], len(nodes)
-        for part, totals in source(nodes, frontier):
-            nodes[part], children = self._split(nodes[part], totals, size)
-            levels.append(children)
-            size += len(children)
-        grown = np.concatenate(levels)
-        children = grown[len(nodes) :]
-        mixed = np.count_nonzero(children["counts"], axis=1) > 1
-        roomy = children["counts"].sum(axis=1) >= 2 * self.min_leaf
-        frontier = len(nodes) + np.flatnonzero(mixed & roomy & (children["depth"] < self.max_depth))
-        return grown, np.intersect1d(frontier, self.prune(grown)) if self.max_leaves else frontier
-
-    def _split(self, nodes: np.ndarray, totals: np.ndarray, first_child: int):
-        owners, targets = np.nonzero(nodes["counts"] > 0)
-        counts = totals[:, :, 0].sum(axis=1)
-        # Single precision is exact for the counts of all but the largest nodes, and much faster.
-        dtype = np.float32 if counts.max() < 2**16 else np.float64
-        per_node = (owners == np.arange(len(nodes))[:, None]).astype(dtype)
-        below = (np.tri(BINS, dtype=dtype) @ totals.astype(dtype)).reshape(len(totals), -1)
-        above = counts[:, None].astype(dtype) - below
-        left, right = per_node @ below, per_node @ above
-        entropy = _x_log_x(left) + _x_log_x(right) - per_node @ (_x_log_x(below) + _x_log_x(above))
-        gains = np.where(np.minimum(left, right) >= self.min_leaf, entropy[:, -1:] - entropy, 0)
-
-        best, gain = gains.argmax(axis=1), gains.max(axis=1)
-        cuts, choices = np.divmod(best, totals.shape[2])
-        everyone = np.arange(len(nodes))
-        # Where empty bins follow the best cut, the middle of that gap generalises best.
-        ladder = left.reshape(len(nodes), BINS, -1)[everyone, :, choices]
-        nodes["cut"] = cuts + (
-            np.count_nonzero(ladder == left[everyone, best, None], axis=1) - 1
-        ) // 2
-        features = candidate_features(nodes["key"], self.width, self.candidates)
-        nodes["feature"], nodes["gain"] = features[everyone, choices], gain
-        # An unlucky bootstrap can leave a root empty; it then keeps the counts of the whole fit.
-        drawn = left[owners, -1] > 0
-        nodes["counts"][owners[drawn], targets[drawn]] = counts[drawn]
-
-        children = np.repeat(nodes, 2).reshape(-1, 2)
-        children["key"] = scramble(children["key"], [-1, -2])
-        children["depth"] = children["depth"] + 1
-        for side, shares in enumerate((below, above)):
-            children["counts"][owners, side, targets] = shares[np.arange(len(owners)), best[owners]]
-        parents = np.flatnonzero(gain > 1e-5 * entropy[:, -1] + 1e-4)
-        nodes["left"][parents] = first_child + 2 * np.arange(len(parents))
-        return nodes, children[parents].ravel()
-
-    def prune(self, nodes: np.ndarray) -> list[int]:
-        """Keep the splits that best-first growth makes within ``max_leaves``; return the leaves."""
-        left, gain = nodes["left"], nodes["gain"]
-        leaves = []
-        for root in range(left[left > 0].min(initial=len(nodes))):
-            waiting = [(not left[root], -gain[root], root)]
-            while len(waiting) < self.max_leaves and not waiting[0][0]:
-                parent = heapq.heappop(waiting)[2]
-                for child in (left[parent], left[parent] + 1):
-                    heapq.heappush(waiting, (not left[child], -gain[child], child))
-            leaves += [node for *_, node in waiting]
-        left[leaves] = 0
-        return leaves
-
-    def finish(self, block: Block, roots: np.ndarray, members: tuple) -> np.ndarray:
-        """Grow the subtrees of ``roots`` to the end, from a block that holds all their rows."""
-        rows, at, weights = members
-        step = max(1, CELLS_AT_ONCE // (3 * BINS * self.candidates))
-
-        def source(nodes: np.ndarray, frontier: np.ndarray) -> Iterator:
-            nonlocal rows, at, weights
-            rows, places, weights = _reaching(frontier, _splits(nodes), block, (rows, at, weights))
-            at = frontier[places]
-            totals = self.tally(block, nodes[frontier], (rows, places, weights), step)
-            return zip((frontier[part] for part in slices(len(frontier), step)), totals)
-
-        nodes, frontier = roots, np.arange(len(roots))
-        while len(frontier):
-            nodes, frontier = self.grow(nodes, frontier, source)
-        return nodes
-
-
-def _reaching(targets: np.ndarray, splits: tuple, block: Block, members: tuple) -> tuple:
-    """The ``members`` that descend to one of the nodes ``targets``, with its place among them."""
-    rows, start, weights = members
-    place_of = np.full(len(splits[0]), -1)
-    place_of[targets] = np.arange(len(targets))
-    places = place_of[_descend(splits, block["features"], rows, start)]
-    kept = np.flatnonzero(places >= 0)
-    return rows[kept], places[kept], weights[kept]
-
-
-def _summed_histograms(grower: _Grower, data: Blocks) -> HistogramSource:
-    """Histograms of large nodes, as many per pass over the table as the memory budget allows."""
-
-    def total(splits: tuple, targets: np.ndarray, opened: np.ndarray) -> np.ndarray:
-        def of_block(block: Block) -> np.ndarray:
-            members = grower.members(block, np.unique(opened["tree"]))
-            reached = _reaching(targets, splits, block, members)
-            return next(grower.tally(block, opened, reached, len(opened)))
-
-        return data.total(of_block, HISTOGRAM_BYTES)
-
-    def source(nodes: np.ndarray, frontier: np.ndarray) -> Iterator:
-        splits, node_bytes = _splits(nodes), 8 * BINS * grower.candidates * nodes["counts"].shape[1]
-        by_tree = frontier[np.argsort(nodes["tree"][frontier], kind="stable")]
-        for part in slices(len(by_tree), max(1, min(HISTOGRAM_BYTES // node_bytes, 1024))):
-            yield by_tree[part], total(splits, by_tree[part], nodes[by_tree[part]])
-
-    return source
-
-
-def _finish_in_tasks(
-    grower: _Grower, data: Blocks, nodes: np.ndarray, small: np.ndarray, group_of: np.ndarray
-) -> np.ndarray:
-    """Send the rows of each group of ``small`` nodes to one task, and graft what grows there."""
-    splits, roots, groups = _splits(nodes), nodes[small], int(group_of[-1]) + 1
-
-    def batches(block: Block, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, tuple]]:
-        """Some of the ``wanted`` roots at a time, with the block's rows that reach them."""
-        tree_of = roots["tree"][wanted]
-        trees = np.unique(tree_of)
-        for part in slices(len(trees), max(1, PAIRS_AT_ONCE // len(block["row_id"]))):
-            own, members = wanted[np.isin(tree_of, trees[part])], grower.members(block, trees[part])
-            yield own, _reaching(small[own], splits, block, members)
-
-    def address(block: Block) -> Batches:
-        if not roots["depth"].any():
-            return (parcel(block, group=group) for group in range(groups))
-        size, reached = len(block["row_id"]), batches(block, np.arange(len(roots)))
-        codes = [group_of[own[places]] * size + rows for own, (rows, places, _) in reached]
-        addresses, rows = np.divmod(np.unique(np.concatenate(codes)), size)
-        distinct, starts = np.unique(addresses, return_index=True)
-        shipments = zip(distinct, np.split(rows, starts[1:]))
-        return (parcel(blocks.take(block, own), group=group) for group, own in shipments)
-
-    def finish(group: int, parts: list[Block]) -> Batches:
-        block = blocks.stack(parts)
-        for own, members in batches(block, np.flatnonzero(group_of == group)):
-            yield parcel((small[own], grower.finish(block, roots[own], members)))
-
-    parcels = data.rows(address, "group long, payload binary")
-    grown = blocks.in_groups(parcels, groups, finish, PAYLOAD).toArrow()
-    pieces, size = [nodes], len(nodes)
-    for targets, subtrees in blocks.unpack(grown.to_batches()):
-        subtrees["left"][subtrees["left"] > 0] += size - len(targets)
-        nodes[targets] = subtrees[: len(targets)]
-        pieces.append(subtrees[len(targets) :])
-        size += len(pieces[-1])
-    return np.concatenate(pieces)
-
-
 @dataclass(eq=False)
 class RandomForest(MatrixClassifier):
     """Entropy trees, each on its own bootstrap sample, with features binned by quantile.
@@ -311,7 +66,7 @@ class RandomForest(MatrixClassifier):
 
     def scorers(self, data: TrainingSet, fits: list[int]) -> list[ForestScorer]:
         fit_of = np.repeat(fits, self.trees)
-        grower = _Grower(
+        rules = Rules(
             fit_of=fit_of,
             seeds=scramble(scramble(fit_of, self.seed), np.arange(len(fit_of)) % self.trees),
             width=data.width,
@@ -321,41 +76,18 @@ class RandomForest(MatrixClassifier):
             max_leaves=self.max_leaves,
             bootstrap=self.bootstrap,
         )
-        nodes = _new_nodes(len(fit_of), len(data.classes))
-        nodes["tree"], nodes["key"] = np.arange(len(nodes)), grower.seeds
-        nodes["counts"] = data.counts[fit_of]
-        nodes = self._grown(grower, data, nodes)
-        if self.max_leaves:
-            grower.prune(nodes)
+        row_bytes = data.width + 4 * len(data.counts) + 16
+        task_rows = self.task_rows or TASK_BYTES // row_bytes
+        roots = new_roots(rules.seeds, data.counts[fit_of])
+        nodes = grow_trees(rules, binned(data), data.size, roots, task_rows)
         owner = fit_of[nodes["tree"]]
         return [self._scorer(nodes, np.flatnonzero(owner == fit), bin_edges(data)) for fit in fits]
 
-    def _grown(self, grower: _Grower, data: TrainingSet, nodes: np.ndarray) -> np.ndarray:
-        task_rows = self.task_rows or TASK_BYTES // (data.width + 128)
-        source = _summed_histograms(grower, binned(data))
-        frontier, small = np.arange(len(nodes)), np.arange(0)
-        while len(frontier):
-            fits = np.minimum(nodes["counts"][frontier].sum(axis=1), data.size) <= task_rows
-            small = np.append(small, frontier[fits])
-            nodes, frontier = grower.grow(nodes, frontier[~fits], source)
-        if self.max_leaves:
-            small = np.intersect1d(small, grower.prune(nodes))
-        if not len(small):
-            return nodes
-
-        small = small[np.argsort(nodes["tree"][small], kind="stable")]
-        if data.size <= task_rows:
-            load = np.arange(len(small)) * data.spark.sparkContext.defaultParallelism // len(small)
-        else:
-            load = np.cumsum(nodes["counts"][small].sum(axis=1), dtype=float) // task_rows
-        group_of = np.unique(load, return_inverse=True)[1]
-        return _finish_in_tasks(grower, binned(data), nodes, small, group_of)
-
     def _scorer(self, nodes: np.ndarray, kept: np.ndarray, edges: np.ndarray) -> ForestScorer:
         own = nodes[kept]
         own["left"] = np.searchsorted(kept, own["left"])
         counts = own["counts"].astype(np.min_scalar_type(int(own["counts"].max())))
-        return ForestScorer(edges, self.trees, _splits(own), counts)
+        return ForestScorer(edges, self.trees, Branches.of(own), counts)
 
 
 @dataclass(eq=False)

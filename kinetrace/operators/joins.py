@@ -1,4 +1,4 @@
-"""Joins on keys of which one may hold a large share of all rows."""
+"""Joins that attach a few narrow columns to wide rows and keep those spread over all tasks."""
 
 from __future__ import annotations
 
@@ -12,6 +12,16 @@ SALT = "_salt"
 SALTS_PER_TASK = 8
 
 
+def attach(rows: DataFrame, facts: DataFrame, key: str = "row_id") -> DataFrame:
+    """Join ``facts`` to ``rows`` by their unique ``key``.
+
+    Feature vectors compress well, so that Spark would misjudge them as small, and broadcast them
+    or leave them in few tasks. The shuffle asked for here is the one a large join needs anyway.
+    """
+    spread = rows.repartition(shuffle_partitions(rows.sparkSession), key)
+    return spread.join(facts.hint("shuffle_hash"), key)
+
+
 def salted_join(
     rows: DataFrame, facts: DataFrame, key: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:
@@ -20,7 +30,8 @@ def salted_join(
     A key's rows are scattered by the column ``spread_by``. Its fact is copied only to the salts
     that occur, so rare keys cost nothing extra.
     """
-    salts = F.lit(SALTS_PER_TASK * shuffle_partitions(rows.sparkSession))
-    salted = rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), salts))
+    tasks = shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), F.lit(SALTS_PER_TASK * tasks)))
     copies = salted.select(key, SALT).distinct().join(facts, key)
-    return salted.join(copies, [key, SALT], how).drop(SALT)
+    spread = salted.repartition(tasks, key, SALT)
+    return spread.join(copies.hint("shuffle_hash"), [key, SALT], how).drop(SALT)

@@ -17,8 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinetrace.functions.matrices import scramble, slices, squared_distances, to_matrix
-from kinetrace.functions.randomness import DEFAULT_SEED, uniform
+from kinetrace.functions.matrices import scramble, slices, squared_distances
 from kinetrace.operators.blocks import (
     Batches,
     Block,
@@ -29,6 +28,7 @@ from kinetrace.operators.blocks import (
     stack,
     take,
 )
+from kinetrace.operators.cells import Cells, sample_vectors
 from kinetrace.session import materialize, together
 
 # Distances this close are equal; the lower row id then comes first.
@@ -39,7 +39,6 @@ TILE_BYTES = 32 << 20
 CENTRE_BYTES = 64 << 20
 MAX_CELLS = 16_384
 MIN_CELLS = 16
-GRID_BITS = 18
 QUERIES_AT_ONCE = 256
 CALIBRATION_QUERIES = 256
 
@@ -64,108 +63,6 @@ ANY_POINT = Scope()
 OTHER_POINTS = Scope(different="row_id")
 
 
-def sample_vectors(
-    rows: DataFrame, size: int, count: int, purpose: str, seed: int = DEFAULT_SEED
-) -> np.ndarray:
-    """The features of ``count`` seeded random rows out of ``size``, as a matrix."""
-    drawn = rows.select("features", uniform(seed, purpose, "row_id").alias("draw"))
-    # Thinning first keeps every partition from sending ``count`` candidates to the final sort.
-    thinned = drawn.where(F.col("draw") < (2 * count + 100) / size)
-    return to_matrix(thinned.orderBy("draw").limit(count).toArrow()["features"])
-
-
-@dataclass(frozen=True)
-class _Centres:
-    """Cell centres on a fine grid.
-
-    Rows are snapped to the same grid, which makes the matrix product exact. So a row halfway
-    between two centres lands in the same cell in every pass, whatever rows share its block.
-    """
-
-    points: np.ndarray
-    step: float
-
-    @classmethod
-    def at(cls, points: np.ndarray) -> _Centres:
-        """Centres as near to ``points`` as the grid allows."""
-        step = 2.0 ** (np.frexp(np.abs(points).max())[1] - GRID_BITS)
-        return cls(np.rint(points / step) * step, step)
-
-    def squares(self, vectors: np.ndarray) -> np.ndarray:
-        """Rows x cells: squared distances."""
-        return squared_distances(np.rint(vectors / self.step) * self.step, self.points)
-
-    def census(self, points: Blocks) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The sum, the number and the largest distance of each cell's points."""
-
-        def of_block(block: Block):
-            squares = self.squares(block["features"])
-            cells, radii = squares.argmin(axis=1), np.zeros(len(self.points))
-            members = cells == np.arange(len(self.points))[:, None]
-            np.maximum.at(radii, cells, np.sqrt(squares.min(axis=1)))
-            return members.astype(float) @ block["features"], members.sum(axis=1), radii
-
-        def merge(one, other):
-            return one[0] + other[0], one[1] + other[1], np.maximum(one[2], other[2])
-
-        return points.total(of_block, self.points.nbytes, merge)
-
-
-@dataclass(frozen=True)
-class _Cells:
-    centres: _Centres
-    sizes: np.ndarray
-    radii: np.ndarray
-
-    @classmethod
-    def around(cls, points: Blocks, seeds: np.ndarray, refinements: int = 2) -> _Cells:
-        """Refine ``seeds`` by k-means, and measure the cells they give."""
-        centres = _Centres.at(seeds)
-        for _ in range(refinements):
-            sums, sizes, _ = centres.census(points)
-            centres = _Centres.at(sums[sizes > 0] / sizes[sizes > 0, None])
-        return cls(centres, *centres.census(points)[1:])
-
-    def nearest(self, block: Block, probes: int = 1) -> np.ndarray:
-        """Rows x cells: whether the cell is among the row's ``probes`` nearest."""
-        squares = self.centres.squares(block["features"])
-        if probes == 1:
-            return squares.argmin(axis=1)[:, None] == np.arange(len(self.sizes))
-        return squares <= np.partition(squares, probes - 1)[:, probes - 1, None]
-
-    def within_reach(self, block: Block) -> np.ndarray:
-        """Rows x cells: whether the cell can hold a point within the row's ``reach``.
-
-        A cell lies inside a ball around its centre, and beyond the plane halfway between that
-        centre and the one nearest to the row.
-        """
-        squares = self.centres.squares(block["features"])
-        spans = np.sqrt(self.centres.squares(self.centres.points[squares.argmin(axis=1)]))
-        slack = TIE + 2 * self.centres.step * np.sqrt(block["features"].shape[1])
-        to_plane = (squares - squares.min(axis=1, keepdims=True)) / (2 * (spans + slack))
-        gap = np.maximum(np.sqrt(squares) - self.radii, to_plane)
-        return gap <= block["reach"][:, None] + slack
-
-    def probes_for(self, recall: float, sample: np.ndarray, points: Blocks, k: int) -> int:
-        """How many cells a query must visit, judged by the true neighbours of a ``sample``."""
-
-        def closest(*found):
-            squares, cells = (np.hstack(parts) for parts in zip(*found))
-            best = squares.argsort(kind="stable")[:, : k + 1]
-            return np.take_along_axis(squares, best, 1), np.take_along_axis(cells, best, 1)
-
-        def search(block: Block):
-            squares = squared_distances(sample, block["features"])
-            cells = self.centres.squares(block["features"]).argmin(axis=1)
-            return closest((squares, np.broadcast_to(cells, squares.shape)))
-
-        _, cells = points.total(search, combine=closest)
-        # The nearest point may be the query itself, which would flatter the estimate.
-        ranks = self.centres.squares(sample).argsort().argsort()
-        needed = np.take_along_axis(ranks, cells[:, -k:], 1) + 1
-        return int(np.quantile(needed, recall, method="higher"))
-
-
 def _best_pairs(squares: np.ndarray, queries: Block, points: Block, k: int):
     """Query index, point index and distance of each query's k nearest points in a tile."""
     blur = 1e-6 * np.einsum("ij,ij->i", queries["features"], queries["features"])
@@ -207,7 +104,7 @@ class _Search:
     k: int
     scopes: Sequence[Scope]
     carry: Sequence[str]
-    cells: _Cells
+    cells: Cells
     tile_rows: int
 
     def visit(
@@ -278,15 +175,16 @@ def _without_surplus_copies(points: DataFrame, copies: int) -> tuple[DataFrame,
 
     Of many identical points only those with the lowest ids can be anybody's neighbour.
     """
-    identity = [name for name in points.columns if name != "row_id"]
+    content = [name for name in points.columns if name != "row_id"]
     count, crowd, width = (
-        points.groupBy(F.xxhash64(*identity), F.size("features").alias("width"))
+        points.groupBy(F.xxhash64(*content), F.size("features").alias("width"))
         .count()
         .agg(F.sum(F.least("count", F.lit(copies))), F.max("count"), F.max("width"))
         .first()
     )
     if count and crowd > copies:
-        place = F.row_number().over(Window.partitionBy(*identity).orderBy("row_id"))
+        fingerprint = [F.xxhash64(F.lit(half), *content) for half in range(2)]
+        place = F.row_number().over(Window.partitionBy(*fingerprint).orderBy("row_id"))
         points = points.withColumn("_copy", place).where(F.col("_copy") <= copies).drop("_copy")
         points = materialize(points)
     return points, count or 0, width
@@ -330,11 +228,11 @@ def nearest_neighbours(
     cell_rows = max(1, tile_rows // (2 if recall == 1 else 8))
     cell_count = min(size // cell_rows, MAX_CELLS, CENTRE_BYTES // (8 * width))
     if cell_count < MIN_CELLS:
-        whole = _Cells(_Centres.at(np.zeros((1, width))), np.array([size]), np.array([np.inf]))
+        whole = Cells.single(size, width)
         search = _Search(k, scopes, carry, whole, tile_rows)
         return _ranked(search.visit(asking, offered, whole.nearest, np.array([asked])), k)
 
-    cells = _Cells.around(offered, sample_vectors(points, size, cell_count, "centres"))
+    cells = Cells.around(offered, sample_vectors(points, size, cell_count, "centres"))
     search, probes = _Search(k, scopes, carry, cells, tile_rows), 1
     if recall < 1:
         sample = sample_vectors(queries, asked, CALIBRATION_QUERIES, "calibration")
@@ -351,7 +249,7 @@ def nearest_neighbours(
         return near
 
     def further(block: Block) -> np.ndarray:
-        return cells.within_reach(block) & ~probed(block)
+        return cells.within_reach(block, block["reach"] + TIE) & ~probed(block)
 
     far = search.visit(blocks_of(unsettled, asked), offered, further)
     return _ranked(near.drop("rank_no").unionByName(far), k)

@@ -35,6 +35,7 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
             "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
             **(settings or {}),

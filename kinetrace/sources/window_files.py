@@ -32,12 +32,11 @@ def parse_window_lines(lines: DataFrame, width: int = FEATURE_COUNT) -> DataFram
 
     Every non-blank body line comes back once, with a ``status`` of 'ok', 'bad_header',
     'bad_width' or 'bad_value'. Only 'ok' lines have ``subject``, ``features`` and, in labelled
-    files, ``activity``. Lines are parsed where the shuffle on their own key puts them, so a long
-    file is spread over all tasks.
+    files, ``activity``. A long file is spread over all tasks.
     """
-    headed = salted_join(lines, _leading_fields(lines, width), "file_name", "line_no", "left")
     filled = (F.col("line_no") > 1) & F.col("line").rlike(r"\S")
-    body = headed.where(filled).dropDuplicates(["file_name", "line_no"])
+    distinct = lines.where(filled).dropDuplicates(["file_name", "line_no"])
+    body = salted_join(distinct, _leading_fields(lines, width), "file_name", "line_no", "left")
     lead = F.col("lead")
     split = (
         body.withColumn("text", F.regexp_replace("line", r"\r\z", ""))
