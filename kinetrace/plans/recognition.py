@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,16 @@ from kinetrace.plans.recordings import recording_tables
 from kinetrace.session import materialize
 from kinetrace.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
+
+def _predict(classifier: Classifier, known: DataFrame, rows: DataFrame, first: int) -> DataFrame:
+    """Classify ``rows`` after learning from ``known``; without any, all tie and ``first`` wins."""
+    if known.isEmpty():
+        log.warning("nothing is labelled outside the holdout, so every prediction is %d", first)
+        return rows.withColumn("prediction", F.lit(first))
+    return classifier.fit(known).transform(rows)
+
 
 def classify_raw_sensor_frames(
     spark: SparkSession,
@@ -42,8 +54,8 @@ def classify_raw_sensor_frames(
     keyed = frames.withColumn("row_id", F.xxhash64("subject", "frame_no"))
     split = materialize(salted_join(keyed, subjects, "subject", "frame_no"))
     known = split.where(~F.col("held_out") & F.col("label").isNotNull())
-    model = (classifier or RandomForest(trees=100, seed=seed)).fit(known)
-    return model.transform(split).select("subject", "frame_no", "label", "held_out", "prediction")
+    predicted = _predict(classifier or RandomForest(trees=100, seed=seed), known, split, first=1)
+    return predicted.select("subject", "frame_no", "label", "held_out", "prediction")
 
 
 def recording_rhythm_classifier(
@@ -70,10 +82,9 @@ def recording_rhythm_classifier(
         return measure_segments(keyed, rhythm_measures, segmenting)
 
     own_stride = FOUR_RHYTHMS.stride("label", segmenting.stride)
-    balanced = described(split.where(~F.col("held_out")), own_stride)
-    model = (classifier or RandomForest(trees=50, min_leaf=5, seed=seed)).fit(materialize(balanced))
-    votes = majority_vote(
-        model.transform(described(split)), by=["record_name", "label", "held_out"]
-    )
+    balanced = materialize(described(split.where(~F.col("held_out")), own_stride))
+    classifier = classifier or RandomForest(trees=50, min_leaf=5, seed=seed)
+    ballots = _predict(classifier, balanced, described(split), first=0)
+    votes = majority_vote(ballots, by=["record_name", "label", "held_out"])
     counts = {name: F.col(name).cast("int") for name in ("voters", "votes")}
     return votes.withColumns(counts).withColumnRenamed("voters", "segments")

@@ -225,3 +225,18 @@ def test_rhythms_are_recognised_by_the_vote_of_segments(spark, large_dir):
     assert found.held_out.sum() == math.ceil(len(found) / 10)
     assert found.votes.between(found.segments / 4, found.segments).all()
     assert held_out_accuracy(found) > 0.8
+
+
+@pytest.mark.parametrize(
+    "job", [recognition.classify_raw_sensor_frames, recognition.recording_rhythm_classifier]
+)
+def test_no_usable_signal_gives_no_rows(spark, empty_dir, job):
+    assert job(spark, empty_dir).isEmpty()
+
+
+def test_a_lone_recording_is_held_out_and_gets_the_first_class(spark, make_tables):
+    folder = make_tables(
+        ecg_signals=[("a", [1, 2] * 2000)], ecg_manifest=[(1, "a")], ecg_labels=[("a", 1, "O")]
+    )
+    found = recognition.recording_rhythm_classifier(spark, folder).collect()
+    assert found == [("a", 2, True, 2, 0, 2)]
