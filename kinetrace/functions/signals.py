@@ -17,6 +17,13 @@ BANDS = [
 ]
 
 
+def moving_median(values: np.ndarray) -> np.ndarray:
+    """Three-point moving median; the two ends keep their values."""
+    left, right, smoothed = values[..., :-2], values[..., 2:], values.copy()
+    smoothed[..., 1:-1] = values[..., 1:-1].clip(np.minimum(left, right), np.maximum(left, right))
+    return smoothed
+
+
 def settling_ticks(corner: float) -> int:
     """After how many samples a low-pass has forgotten its past, to double precision."""
     warped = math.tan(math.pi * corner / SAMPLE_RATE) * complex(-0.5, math.sqrt(0.75))

@@ -10,15 +10,15 @@ reaches across the end of a stretch.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinetrace.functions.arrays import all_of, is_finite, magnitude, quotient
-from kinetrace.functions.signals import SAMPLE_RATE, low_pass, settling_ticks
+from kinetrace.functions.signals import SAMPLE_RATE, low_pass, moving_median, settling_ticks
 from kinetrace.session import ship_package
 
 MIN_TILE_BITS = 11
@@ -76,59 +76,49 @@ def _tiles(samples: DataFrame, fields: Sequence[str], before: int, after: int) -
     )
 
 
-def _rewrite(tiles: DataFrame, rule: Callable[[Column, Column], Column]) -> DataFrame:
-    return tiles.withColumn("readings", F.transform("readings", rule))
-
-
-def _own_readings(tiles: DataFrame) -> DataFrame:
+def _unpacked(tiles: DataFrame, columns: Mapping[str, Column] | None = None) -> DataFrame:
+    """One row per reading. ``columns`` are added while the margins are still there."""
     rows = tiles.select("subject", "first_tick", "last_tick", F.inline_outer("readings"))
-    return rows.where(_in_tile(F.col("sample_no"))).drop("first_tick", "last_tick")
-
-
-def _despiked(tiles: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
-    def smoothed(own: Column, place: Column) -> Column:
-        left, right = F.get("readings", place - 1), F.get("readings", place + 1)
-        medians = (
-            F.greatest(
-                F.least(left[name], own[name]),
-                F.least(F.greatest(left[name], own[name]), right[name]),
-            ).alias(name)
-            for name in CHANNELS
-        )
-        kept = (own[name].alias(name) for name in ("sample_no", *carried))
-        flanked = right["sample_no"] - left["sample_no"] == 2
-        return F.when(flanked, F.struct(*kept, *medians)).otherwise(own)
+    own = rows.withColumns(columns or {}).where(_in_tile(F.col("sample_no")))
+    return own.drop("first_tick", "last_tick")
 
-    return _rewrite(tiles, smoothed)
+
+def _adjacent(ticks: int) -> Column:
+    """The channels of the reading so many ticks later; null if it is missing or invalid."""
+    tile = Window.partitionBy("subject", "first_tick").orderBy("sample_no")
+    present = F.lead("sample_no", ticks).over(tile) == F.col("sample_no") + ticks
+    return F.when(
+        present, F.struct(*(F.lead(name, ticks).over(tile).alias(name) for name in CHANNELS))
+    )
 
 
 def despike(samples: DataFrame) -> DataFrame:
     """Three-point moving median of every channel; the ends of a stretch keep their values."""
-    return _own_readings(_despiked(_tiles(samples, CHANNELS, before=1, after=1)))
+
+    def median(channel: str) -> Column:
+        left, own, right = F.col("earlier")[channel], F.col(channel), F.col("later")[channel]
+        middle = F.greatest(F.least(left, own), F.least(F.greatest(left, own), right))
+        return F.when(left.isNotNull() & right.isNotNull(), middle).otherwise(own)
+
+    tiles = _tiles(samples, CHANNELS, before=1, after=1)
+    readings = _unpacked(tiles, {"earlier": _adjacent(-1), "later": _adjacent(1)})
+    return readings.select("subject", "sample_no", *(median(name).alias(name) for name in CHANNELS))
 
 
 def jerks_and_magnitudes(samples: DataFrame, rate: float = SAMPLE_RATE) -> DataFrame:
     """Per reading and sensor: the three-axis magnitude, and the change per second and its norm."""
 
-    def with_change(own: Column, place: Column) -> Column:
-        previous = F.get("readings", place - 1)
-        adjacent = F.when(own["sample_no"] - previous["sample_no"] == 1, previous)
-        return F.struct(
-            own["sample_no"].alias("sample_no"), own.alias("now"), adjacent.alias("was")
-        )
-
     def sensor_row(sensor: str) -> Column:
-        values = [F.col("now")[name] for name in axes(sensor)]
-        jerks = [(F.col("now")[name] - F.col("was")[name]) * rate for name in axes(sensor)]
+        jerks = [(F.col(name) - F.col("earlier")[name]) * rate for name in axes(sensor)]
         return F.struct(
             F.lit(sensor).alias("sensor"),
-            magnitude(*values).alias("magnitude"),
+            magnitude(*axes(sensor)).alias("magnitude"),
             *(jerk.alias(name) for jerk, name in zip(jerks, axes("jerk"))),
             magnitude(*jerks).alias("jerk_magnitude"),
         )
 
-    pairs = _own_readings(_rewrite(_tiles(samples, CHANNELS, before=1, after=0), with_change))
-    return pairs.select("subject", "sample_no", F.inline(F.array(*map(sensor_row, SENSORS))))
+    readings = _unpacked(_tiles(samples, CHANNELS, before=1, after=0), {"earlier": _adjacent(-1)})
+    return readings.select("subject", "sample_no", F.inline(F.array(*map(sensor_row, SENSORS))))
 
 
 def _motion_tiles(samples: DataFrame, median: bool, denoise: bool, after: int) -> DataFrame:
@@ -140,10 +130,9 @@ def _motion_tiles(samples: DataFrame, median: bool, denoise: bool, after: int) -
     ship_package(samples.sparkSession)
     run_up = settling_ticks(GRAVITY_CORNER_HZ) + settling_ticks(NOISE_CORNER_HZ)
     tiles = _tiles(samples, ["activity", *CHANNELS], run_up, after + median)
-    if median:
-        tiles = _despiked(tiles, ["activity"])
 
     def separate(stretch: np.ndarray) -> np.ndarray:
+        stretch = moving_median(stretch) if median else stretch
         acc, gyro = np.split(low_pass(stretch, NOISE_CORNER_HZ) if denoise else stretch, 2)
         gravity = low_pass(acc, GRAVITY_CORNER_HZ)
         return np.vstack([acc - gravity, gravity, gyro])
@@ -168,7 +157,7 @@ def _motion_tiles(samples: DataFrame, median: bool, denoise: bool, after: int) -
 
 def gravity_and_body(samples: DataFrame) -> DataFrame:
     """Per reading, denoised acceleration split into slow gravity and the body's own motion."""
-    readings = _own_readings(_motion_tiles(samples, median=False, denoise=True, after=0))
+    readings = _unpacked(_motion_tiles(samples, median=False, denoise=True, after=0))
     return readings.select("subject", "sample_no", *axes("gravity", "body"))
 
 
