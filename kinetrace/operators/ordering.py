@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kinetrace.functions.arrays import long_array
 from kinetrace.operators.joins import salted_join
-from kinetrace.session import shuffle_partitions
+from kinetrace.session import materialize, shuffle_partitions
 
 CHUNK = "_chunk"
 CHUNKS_PER_TASK = 4
@@ -87,18 +87,22 @@ def running_totals(
 
 
 def number_all_rows(
-    rows: DataFrame, order: Sequence[Column | str], chunk: Column, name: str
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    chunk: Column,
+    name: str,
+    weight: Column | int = 1,
 ) -> tuple[DataFrame, int]:
-    """Number a whole table from 1, and return it with its row count.
+    """Count through a whole table, by an integer ``weight`` per row; return it and the total.
 
     ``chunk`` comes from ``range_chunks`` or ``hash_chunks``, so at most 65,536 sizes are fetched.
     """
-    chunked = rows.withColumn(CHUNK, chunk)
-    sizes = dict(chunked.groupBy(CHUNK).count().collect())
+    chunked, count = rows.withColumn(CHUNK, chunk), F.sum(F.lit(weight))
+    sizes = dict(chunked.groupBy(CHUNK).agg(count).collect())
     starts = [0, *accumulate(sizes.get(part, 0) for part in range(max(sizes, default=0) + 1))]
-    place = F.row_number().over(Window.partitionBy(CHUNK).orderBy(*order))
-    numbered = chunked.withColumn(name, F.get(long_array(starts), F.col(CHUNK)) + place)
-    return numbered.drop(CHUNK), starts[-1]
+    so_far = Window.partitionBy(CHUNK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    place = F.get(long_array(starts), F.col(CHUNK)) + count.over(so_far)
+    return chunked.withColumn(name, place).drop(CHUNK), starts[-1]
 
 
 def number_rows(
@@ -120,8 +124,8 @@ def number_rows(
 
 def number_in_groups(rows: DataFrame, group: str, order: str, name: str) -> DataFrame:
     """Number a whole table from 1 by the integer columns ``group`` and then ``order``."""
-    sizes = rows.groupBy(group).agg(F.count("*").alias("_size"))
-    ends = running_totals(sizes, [], [group], range_chunks(sizes, group), {"_end": F.col("_size")})
+    sizes = materialize(rows.groupBy(group).agg(F.count("*").alias("_size")))
+    ends, _ = number_all_rows(sizes, [group], range_chunks(sizes, group), "_end", F.col("_size"))
     return (
         salted_join(number_rows(rows, order, name, [group]), ends, group, order)
         .withColumn(name, F.col(name) + F.col("_end") - F.col("_size"))

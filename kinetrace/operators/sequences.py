@@ -101,7 +101,7 @@ def smooth(
         for first in range(1 - max_length, 1):
             for last in range(first + max_length):
                 outer = at(first - 1)
-                run = (at(offset) == at(0) for offset in range(first, last + 1))
+                run = (at(offset) == at(0) for offset in range(first, last + 1) if offset)
                 sides = ((at(first - gap) == outer) & (at(last + gap) == outer) for gap in flank)
                 repairs.append(F.when(all_of([*run, *sides]), outer))
         return {name: F.coalesce(*repairs, at(0))}

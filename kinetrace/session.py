@@ -22,26 +22,31 @@ from kinetrace.sources.files import create_file
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _shipping = threading.Lock()
 _supplied_contexts: WeakSet = WeakSet()
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
-    """A session in UTC that splits skewed joins and keeps stream state off the heap."""
+    """A session with ``settings``, and ``DEFAULT_SETTINGS`` where the cluster has none."""
     builder = SparkSession.builder.appName("kinetrace").config(
-        map={
-            "spark.sql.session.timeZone": "UTC",
-            "spark.sql.adaptive.enabled": "true",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-            "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
-            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-            "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
-            **(settings or {}),
-        }
+        map={"spark.cleaner.referenceTracking.cleanCheckpoints": "true", **(settings or {})}
     )
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for name, value in DEFAULT_SETTINGS.items():
+        if not configured.contains(name) and name not in (settings or {}):
+            spark.conf.set(name, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
