@@ -227,7 +227,7 @@ def nearest_neighbours(
     tile_rows = tile_rows or TILE_BYTES // (8 * max(width, 256))
     cell_rows = max(1, tile_rows // (2 if recall == 1 else 8))
     cell_count = min(size // cell_rows, MAX_CELLS, CENTRE_BYTES // (8 * width))
-    if cell_count < MIN_CELLS:
+    if cell_count < MIN_CELLS or size * asked < MIN_CELLS * tile_rows**2:
         whole = Cells.single(size, width)
         search = _Search(k, scopes, carry, whole, tile_rows)
         return _ranked(search.visit(asking, offered, whole.nearest, np.array([asked])), k)
