@@ -111,7 +111,7 @@ class Classifier(Estimator):
     def cross_fit(self, folds: Folds, refit: bool = False) -> CrossFit:
         """Score every row with a model that never saw its fold."""
         fits = folds.testable()
-        models = self.fit_all(folds, fits + [folds.full] * refit)
+        models = self.fit_all(folds, [*fits, folds.full] if refit else fits)
         verdicts = [folds.spark.createDataFrame([], HELD_OUT).limit(0)]
         for fit, model in zip(fits, models):
             repeat, fold = divmod(fit, folds.count)
@@ -160,7 +160,8 @@ class MatrixClassifier(Classifier):
             full = models.pop(folds.full, None)
             return CrossFit(materialize(_held_out_verdicts(folds, models)), full)
 
-        done = self._in_groups(folds, folds.testable() + [folds.full] * refit, fit_and_test)
+        fits = folds.testable()
+        done = self._in_groups(folds, [*fits, folds.full] if refit else fits, fit_and_test)
         if not done:
             return CrossFit(folds.spark.createDataFrame([], HELD_OUT), None)
         return CrossFit(reduce(DataFrame.union, (part.held_out for part in done)), done[-1].model)

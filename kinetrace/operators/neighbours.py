@@ -42,6 +42,9 @@ MIN_CELLS = 16
 QUERIES_AT_ONCE = 256
 CALIBRATION_QUERIES = 256
 
+# From a block, the rows x cells table of which row goes to which cell.
+Marks = Callable[[Block], np.ndarray]
+
 
 @dataclass(frozen=True)
 class Scope:
@@ -99,6 +102,44 @@ def _ranked(pairs: DataFrame, k: int) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class _Tiling:
+    """Per cell, a grid of ``down`` parts of queries by ``across`` parts of points.
+
+    Its tiles are numbered row by row from ``first``. A cell without visitors has none.
+    """
+
+    down: np.ndarray
+    across: np.ndarray
+    first: np.ndarray
+
+    @classmethod
+    def of(cls, visitors: np.ndarray, sizes: np.ndarray, tile_rows: int, cores: int) -> _Tiling:
+        """Tiles of at most ``tile_rows`` a side, or smaller if they would not occupy all cores."""
+        fair_side = int(np.sqrt(visitors.astype(float) @ sizes / cores))
+        side = min(tile_rows, fair_side * 5 // 4 + 1)
+        down, across = -(-visitors // side), -(-sizes // side)
+        return cls(down, across, np.cumsum(down * across) - down * across)
+
+    def scatter(self, blocks: Blocks, marks: Marks, is_query: bool) -> DataFrame:
+        """Address each row to one line of the grid of every cell that ``marks`` gives it."""
+
+        def parcels(block: Block) -> Batches:
+            marked, draws = marks(block), scramble(block["row_id"])
+            for cell in np.flatnonzero(marked.any(axis=0) & (self.down * self.across > 0)):
+                down, across = self.down[cell], self.across[cell]
+                rows = np.flatnonzero(marked[:, cell])
+                starts = draws[rows] % down * across if is_query else draws[rows] % across
+                step, tiles = (1, across) if is_query else (across, down)
+                for start in np.unique(starts):
+                    content = is_query, take(block, rows[starts == start])
+                    yield parcel(content, start=self.first[cell] + start, step=step, tiles=tiles)
+
+        addressed = blocks.rows(parcels, "start long, step long, tiles long, payload binary")
+        line = F.sequence("start", F.col("start") + (F.col("tiles") - 1) * F.col("step"), "step")
+        return addressed.select(F.explode(line).alias("group"), "payload")
+
+
 @dataclass(frozen=True)
 class _Search:
     k: int
@@ -108,40 +149,17 @@ class _Search:
     tile_rows: int
 
     def visit(
-        self,
-        queries: Blocks,
-        points: Blocks,
-        targets: Callable[[Block], np.ndarray],
-        visitors: np.ndarray | None = None,
+        self, queries: Blocks, points: Blocks, targets: Marks, visitors: np.ndarray | None = None
     ) -> DataFrame:
         """Each query's best points in every tile of the cells that ``targets`` marks for it."""
-        cells = self.cells
         if visitors is None:
             visitors = queries.total(lambda block: targets(block).sum(axis=0))
-        # Tiles shrink below their bound when there would be too few to occupy the cluster.
         cores = queries.source.sparkSession.sparkContext.defaultParallelism
-        fair_side = int(np.sqrt(visitors.astype(float) @ cells.sizes / cores))
-        side = min(self.tile_rows, fair_side * 5 // 4 + 1)
-        down, across = (np.maximum(-(-rows // side), 1) for rows in (visitors, cells.sizes))
-        first = np.cumsum(down * across) - down * across
-
-        def scatter(block: Block, marks: np.ndarray, is_query: bool) -> Batches:
-            draws = scramble(block["row_id"])
-            for cell in np.flatnonzero(marks.any(axis=0)):
-                rows = np.flatnonzero(marks[:, cell])
-                own, other = (down[cell], across[cell]) if is_query else (across[cell], down[cell])
-                stride, step = (other, 1) if is_query else (1, own)
-                parts = draws[rows] % own
-                for part in np.unique(parts):
-                    content = is_query, take(block, rows[parts == part])
-                    yield parcel(content, start=first[cell] + part * stride, step=step, tiles=other)
-
-        schema = "start long, step long, tiles long, payload binary"
-        asking = queries.rows(lambda block: scatter(block, targets(block), True), schema)
-        offered = points.rows(lambda block: scatter(block, cells.nearest(block), False), schema)
-        tiles = F.sequence("start", F.col("start") + (F.col("tiles") - 1) * F.col("step"), "step")
-        parcels = asking.union(offered).select(F.explode(tiles).alias("group"), "payload")
-        return in_groups(parcels, int(down @ across), self._answer, _pair_schema(self.carry))
+        tiling = _Tiling.of(visitors, self.cells.sizes, self.tile_rows, cores)
+        asking = tiling.scatter(queries, targets, is_query=True)
+        offered = tiling.scatter(points, self.cells.nearest, is_query=False)
+        tiles = int(tiling.down @ tiling.across)
+        return in_groups(asking.union(offered), tiles, self._answer, _pair_schema(self.carry))
 
     def _answer(self, _: int, contents: list[tuple[bool, Block]]) -> Iterator[pa.RecordBatch]:
         sides = [[block for is_query, block in contents if is_query == side] for side in (1, 0)]

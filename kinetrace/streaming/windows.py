@@ -34,7 +34,8 @@ def _lag_batch(arrived: DataFrame, batch: int, lagged: BatchTable, history: Upse
     )
     series = windows.withColumn("is_new", F.lit(True)).unionByName(remembered).persist()
     try:
-        designs = lag_features(series, ["row_id", "features"], LAGS).where("is_new").select(
+        with_lags = lag_features(series, ["row_id", "features"], LAGS)
+        designs = with_lags.where("is_new").select(
             "row_id",
             "subject",
             F.col("row_id_lag1").alias("lag1_row_id"),

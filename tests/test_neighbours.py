@@ -56,6 +56,13 @@ def test_pruned_search_is_exact_with_ties_copies_and_a_tiny_class(spark):
     assert list(zip(found.row_id, found.scope, found.neighbour_id)) == expected
 
 
+def test_search_among_far_apart_clusters_needs_no_second_visit(spark):
+    vectors = np.repeat(np.arange(40.0), 3)[:, None] * 100
+    rows = table(spark, vectors, [0] * len(vectors))
+    found = frame(nearest_neighbours(rows, rows, 2, [OTHER_POINTS], tile_rows=8), "row_id")
+    assert len(found) == 2 * len(vectors) and (found.row_id // 3 == found.neighbour_id // 3).all()
+
+
 def test_nearly_equal_distances_tie_and_the_lower_id_wins(spark):
     points = table(spark, np.array([[1 + 8e-10], [1.0], [1 - 1e-8], [1 + 1e-8]]), [0] * 4)
     query = table(spark, np.zeros((1, 1)), [0])
