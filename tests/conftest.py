@@ -57,7 +57,10 @@ def write_rows(spark):
         schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
         path.parent.mkdir(parents=True, exist_ok=True)
         records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-        pq.write_table(pa.Table.from_pylist(records, schema), path, row_group_size=5000)
+        # A running stream must not see the file before it is whole.
+        hidden = path.with_name(f".{path.name}")
+        pq.write_table(pa.Table.from_pylist(records, schema), hidden, row_group_size=5000)
+        hidden.rename(path)
 
     return write
 

@@ -1,5 +1,8 @@
 """Streams give their batch result whatever the deliveries, with a restart after each one."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -117,3 +120,22 @@ def test_training_metrics_count_repeated_rows_once(spark, odd_dir, deliveries, o
     expected = frame(evaluation.epoch_losses(spark, odd_dir).where("used > 0"), *key)
     assert found[key].equals(expected[key])
     np.testing.assert_allclose(found.focal_loss, expected.focal_loss)
+
+
+def test_a_stream_with_an_interval_keeps_running_until_stopped(spark, odd_dir, deliveries, output):
+    arrivals = deliveries("training_logits")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(
+            predictions.stream_training_monitor, spark, next(arrivals), output, interval="1 second"
+        )
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            for _ in arrivals:
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    used = evaluation.epoch_losses(spark, odd_dir).agg(F.sum("used")).first()
+    assert running.result().agg(F.sum("used")).first() == used
