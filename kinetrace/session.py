@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import io
 import math
-import tempfile
 import threading
 import uuid
 import zipfile
@@ -17,7 +16,7 @@ from weakref import WeakSet
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from kinetrace.sources.files import create_file
+from kinetrace.sources.files import create_file, full_uri
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -57,14 +56,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session without that setting falls back to a temporary folder.
+    Where that is unset, the scratch area of the session's own file system serves instead.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        scratch = context._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
+        folder = full_uri(spark, f"{scratch}/kinetrace")
+        if folder.startswith("file:") and not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="kinetrace-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -24,6 +24,22 @@ def complete_children(spark: SparkSession, folder: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in storage.globStatus(markers) or []]
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, as tasks on other machines need it."""
+    storage, location = _locate(spark, path)
+    return storage.makeQualified(location).toString()
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
+    storage, location = _locate(spark, path)
+    stream = storage.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
 def create_file(spark: SparkSession, path: str, content: bytes) -> str:
     """Write a new file, failing if it exists, and return its full URI."""
     storage, location = _locate(spark, path)
@@ -32,4 +48,4 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> str:
         stream.write(bytearray(content))
     finally:
         stream.close()
-    return storage.makeQualified(location).toString()
+    return full_uri(spark, path)
