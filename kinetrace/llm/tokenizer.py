@@ -27,6 +27,8 @@ MAX_CACHED_BYTES = 1 << 24
 CHARACTERS_PER_CALL = 1 << 14
 
 PIECE_STARTS = " ,.!?;:\n"
+# Two signs among the accented letters, and a letter whose lower case ends in a combining mark.
+NO_WORD_ENDS = "×÷İ"
 ALPHANUMERIC = np.array([bytes([value]).isalnum() for value in range(256)])
 # The patterns of the word-level tokenizer: white space, and contractions, words, digits, symbols.
 KNOWN_PATTERNS = (r"\s+", r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
@@ -62,9 +64,10 @@ def _piece_cuts(text: TextBytes) -> np.ndarray:
     # The bytes C3 to C9 open the accented Latin letters and D0, D1 the Cyrillic ones.
     lead, last = data[np.maximum(places - 2, 0)], data[places - 1]
     letter = ((lead >= 0xC3) & (lead <= 0xC9)) | (lead == 0xD0) | (lead == 0xD1)
-    arithmetic = (lead == 0xC3) & ((last == 0x97) | (last == 0xB7))
+    for first, second in map(str.encode, NO_WORD_ENDS):
+        letter &= (lead != first) | (last != second)
     cut = np.zeros(len(data) + 1, np.bool_)
-    cut[places[ALPHANUMERIC[last] | (letter & ~arithmetic)]] = True
+    cut[places[ALPHANUMERIC[last] | letter]] = True
     cut[text.borders] = True
     return np.flatnonzero(cut)
 
