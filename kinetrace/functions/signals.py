@@ -24,6 +24,14 @@ def moving_median(values: np.ndarray) -> np.ndarray:
     return smoothed
 
 
+def jerk(values: np.ndarray) -> np.ndarray:
+    """Change per second since the sample before; the first sample takes the change to the next."""
+    if values.shape[-1] < 2:
+        return np.zeros_like(values)
+    changes = np.diff(values) * SAMPLE_RATE
+    return np.concatenate([changes[..., :1], changes], axis=-1)
+
+
 def settling_ticks(corner: float) -> int:
     """After how many samples a low-pass has forgotten its past, to double precision."""
     warped = math.tan(math.pi * corner / SAMPLE_RATE) * complex(-0.5, math.sqrt(0.75))
@@ -135,10 +143,11 @@ def spectral_measures(values: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
-def gravity_angles(body: np.ndarray, gravity: np.ndarray, gyro: np.ndarray):
+def gravity_angles(body: np.ndarray, gravity: np.ndarray, gyro: np.ndarray, **jerks: np.ndarray):
     """Angles in radians between mean gravity and the motion vectors and device axes.
 
-    Each argument is shaped frames x 3 axes x time.
+    Each argument is shaped frames x 3 axes x time. Unless ``body_jerk`` and ``gyro_jerk`` are
+    given, a mean jerk is the change from a frame's first sample to its last.
     """
     down = gravity.mean(axis=-1)
     vectors = {
@@ -147,6 +156,7 @@ def gravity_angles(body: np.ndarray, gravity: np.ndarray, gyro: np.ndarray):
         "gyro": gyro.mean(axis=-1),
         "gyro_jerk": gyro[..., -1] - gyro[..., 0],
         **dict(zip("xyz", np.eye(3))),
+        **{name: signal.mean(axis=-1) for name, signal in jerks.items()},
     }
     angles = {}
     for name, vector in vectors.items():

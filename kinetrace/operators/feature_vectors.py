@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from kinetrace.functions import signals
 from kinetrace.operators.measures import measure_signals
-from kinetrace.operators.readings import FRAME_SIZE, MOTION_CHANNELS
+from kinetrace.operators.readings import FRAME_SIZE, axes
 
+TIME_SIGNALS = ("body", "gravity", "body_jerk", "gyro", "gyro_jerk")
 SPECTRAL_SIGNALS = (
     "body",
     "body_jerk",
@@ -71,19 +72,9 @@ def _in_frequency(signal: np.ndarray) -> Features:
 
 
 def _all_features(motion: np.ndarray) -> Features:
-    body, gravity, gyro = np.split(motion, 3, axis=1)
-
-    def jerk(signal: np.ndarray) -> np.ndarray:
-        return np.diff(signal, prepend=signal[..., :1]) * signals.SAMPLE_RATE
-
-    series = {
-        "body": body,
-        "gravity": gravity,
-        "body_jerk": jerk(body),
-        "gyro": gyro,
-        "gyro_jerk": jerk(gyro),
-    }
-    for name, signal in list(series.items()):
+    vectors = dict(zip(TIME_SIGNALS, np.split(motion, len(TIME_SIGNALS), axis=1)))
+    series = dict(vectors)
+    for name, signal in vectors.items():
         series[f"{name}_magnitude"] = np.linalg.norm(signal, axis=1, keepdims=True)
     for name, signal in series.items():
         for measure, values in _in_time(signal):
@@ -91,22 +82,22 @@ def _all_features(motion: np.ndarray) -> Features:
     for name in SPECTRAL_SIGNALS:
         for measure, values in _in_frequency(series[name]):
             yield f"spectrum.{name}.{measure}", values
-    yield from signals.gravity_angles(body, gravity, gyro).items()
+    yield from signals.gravity_angles(**vectors).items()
 
 
 def feature_names() -> list[str]:
     """What F1 to F561 measure, in order."""
-    return [name for name, _ in _all_features(np.zeros((1, len(MOTION_CHANNELS), FRAME_SIZE)))]
+    return [name for name, _ in _all_features(np.zeros((1, 3 * len(TIME_SIGNALS), FRAME_SIZE)))]
 
 
 def feature_vectors(motion: DataFrame) -> DataFrame:
-    """Replace the channels of motion frames by their ``features``; undefined ones are 0."""
+    """Replace the channels of motion frames with jerks by their ``features``; undefined ones are 0."""
 
     def vectors(*channels: np.ndarray) -> dict[str, np.ndarray]:
         columns = [values for _, values in _all_features(np.stack(channels, axis=1))]
         return {"features": np.nan_to_num(np.stack(columns, axis=1))}
 
-    return measure_signals(motion, MOTION_CHANNELS, vectors, FRAME_SIZE)
+    return measure_signals(motion, axes(*TIME_SIGNALS), vectors, FRAME_SIZE)
 
 
 def feature_ranges(windows: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinetrace.functions.arrays import all_of, is_finite, magnitude, quotient
-from kinetrace.functions.signals import SAMPLE_RATE, low_pass, moving_median, settling_ticks
+from kinetrace.functions.signals import SAMPLE_RATE, jerk, low_pass, moving_median, settling_ticks
 from kinetrace.session import ship_package
 
 MIN_TILE_BITS = 11
@@ -36,6 +36,7 @@ def axes(*signals: str) -> list[str]:
 SENSORS = ("acc", "gyro")
 CHANNELS = axes(*SENSORS)
 MOTION_CHANNELS = axes("body", "gravity", "gyro")
+MOTION_AND_JERKS = [*MOTION_CHANNELS, *axes("body_jerk", "gyro_jerk")]
 
 
 def is_valid_reading() -> Column:
@@ -113,7 +114,7 @@ def jerks_and_magnitudes(samples: DataFrame, rate: float = SAMPLE_RATE) -> DataF
         return F.struct(
             F.lit(sensor).alias("sensor"),
             magnitude(*axes(sensor)).alias("magnitude"),
-            *(jerk.alias(name) for jerk, name in zip(jerks, axes("jerk"))),
+            *(change.alias(name) for change, name in zip(jerks, axes("jerk"))),
             magnitude(*jerks).alias("jerk_magnitude"),
         )
 
@@ -121,8 +122,10 @@ def jerks_and_magnitudes(samples: DataFrame, rate: float = SAMPLE_RATE) -> DataF
     return readings.select("subject", "sample_no", F.inline(F.array(*map(sensor_row, SENSORS))))
 
 
-def _motion_tiles(samples: DataFrame, median: bool, denoise: bool, after: int) -> DataFrame:
-    """Tiles of body motion, gravity and rotation.
+def _motion_tiles(
+    samples: DataFrame, median: bool, denoise: bool, after: int, jerks: bool = False
+) -> DataFrame:
+    """Tiles of body motion, gravity and rotation, and with ``jerks`` their rates of change.
 
     The filters are recursive, but their memory fades. A tile starts them early enough for what
     came before to fall below floating-point precision, and so matches one pass over the stretch.
@@ -130,12 +133,14 @@ def _motion_tiles(samples: DataFrame, median: bool, denoise: bool, after: int) -
     ship_package(samples.sparkSession)
     run_up = settling_ticks(GRAVITY_CORNER_HZ) + settling_ticks(NOISE_CORNER_HZ)
     tiles = _tiles(samples, ["activity", *CHANNELS], run_up, after + median)
+    names = MOTION_AND_JERKS if jerks else MOTION_CHANNELS
 
     def separate(stretch: np.ndarray) -> np.ndarray:
         stretch = moving_median(stretch) if median else stretch
         acc, gyro = np.split(low_pass(stretch, NOISE_CORNER_HZ) if denoise else stretch, 2)
         gravity = low_pass(acc, GRAVITY_CORNER_HZ)
-        return np.vstack([acc - gravity, gravity, gyro])
+        changes = [jerk(acc - gravity), jerk(gyro)] if jerks else []
+        return np.vstack([acc - gravity, gravity, gyro, *changes])
 
     def filtered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,12 +149,12 @@ def _motion_tiles(samples: DataFrame, median: bool, denoise: bool, after: int) -
                 gaps = np.flatnonzero(np.diff(ticks) != 1) + 1
                 motion = np.hstack([separate(part) for part in np.hsplit(np.array(channels), gaps)])
                 readings = pa.StructArray.from_arrays(
-                    [ticks, activity, *motion], ["sample_no", "activity", *MOTION_CHANNELS]
+                    [ticks, activity, *motion], ["sample_no", "activity", *names]
                 )
                 column = pa.ListArray.from_arrays([0, len(readings)], readings)
                 yield batch.slice(row, 1).set_column(2, "readings", column)
 
-    fields = ", ".join(f"{name} double" for name in MOTION_CHANNELS)
+    fields = ", ".join(f"{name} double" for name in names)
     readings_type = f"array<struct<sample_no bigint, activity int, {fields}>>"
     schema = f"subject bigint, first_tick bigint, readings {readings_type}, last_tick bigint"
     return tiles.mapInArrow(filtered, schema)
@@ -188,13 +193,15 @@ def raw_frames(
     return _frames(_tiles(samples, fields, before=0, after=size - 1), fields, size, step)
 
 
-def motion_frames(samples: DataFrame, clean: bool = True) -> DataFrame:
+def motion_frames(samples: DataFrame, clean: bool = True, jerks: bool = False) -> DataFrame:
     """Frames of ``activity`` codes and of body, gravity and gyro channels.
 
-    With ``clean``, a moving median and the noise filter run before gravity is separated.
+    With ``clean``, a moving median and the noise filter run before gravity is separated. With
+    ``jerks``, whole stretches are differentiated first, so a frame's first jerk is a real one.
     """
-    tiles = _motion_tiles(samples, median=clean, denoise=clean, after=FRAME_SIZE - 1)
-    return _frames(tiles, ["activity", *MOTION_CHANNELS], FRAME_SIZE, FRAME_STEP)
+    tiles = _motion_tiles(samples, median=clean, denoise=clean, after=FRAME_SIZE - 1, jerks=jerks)
+    names = MOTION_AND_JERKS if jerks else MOTION_CHANNELS
+    return _frames(tiles, ["activity", *names], FRAME_SIZE, FRAME_STEP)
 
 
 def commonest(codes: Column | str) -> Column:

@@ -48,7 +48,8 @@ def classify_raw_sensor_frames(
     """Recognise the seven classes from raw readings, with a fifth of the subjects held out."""
     samples = read_table(spark, data_dir, "sensor_samples")
     annotated = samples.withColumn("activity", F.when(is_activity("activity"), F.col("activity")))
-    labelled = motion_frames(annotated).withColumn("label", collapse_labels(commonest("activity")))
+    motion = motion_frames(annotated, jerks=True)
+    labelled = motion.withColumn("label", collapse_labels(commonest("activity")))
     frames = materialize(feature_vectors(labelled.drop("activity")))
     subjects = materialize(hold_out(frames.select("subject").distinct(), key="subject", seed=seed))
     keyed = frames.withColumn("row_id", F.xxhash64("subject", "frame_no"))

@@ -95,22 +95,27 @@ def sensor_window_table(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def extract_window_features(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, ranges_path: str | None = None
 ) -> DataFrame:
     """Turn raw readings into a labelled table of 561 features per frame, each from -1 to 1.
 
     The table ``feature_windows`` has the columns of ``train_windows`` and ``frame_no``, so the
     training jobs can read it. ``feature_ranges`` names each feature and keeps the range it was
-    scaled from.
+    scaled from. Pass that table as ``ranges_path`` to put new readings on the training scale; they
+    may then lie beyond -1 and 1.
     """
     out = JobOutput.open(spark, output, "extract_window_features")
-    frames = motion_frames(_samples(spark, data_dir)).withColumn("activity", commonest("activity"))
-    unscaled = materialize(feature_vectors(frames))
-    name = F.split_part(F.lit(" ".join(feature_names())), F.lit(" "), "feature_no")
+    frames = motion_frames(_samples(spark, data_dir), jerks=True)
+    unscaled = materialize(feature_vectors(frames.withColumn("activity", commonest("activity"))))
+
+    def scale() -> DataFrame:
+        if ranges_path:
+            return spark.read.parquet(ranges_path)
+        name = F.split_part(F.lit(" ".join(feature_names())), F.lit(" "), "feature_no")
+        return out.table("feature_ranges", feature_ranges(unscaled).withColumn("name", name))
+
     ranges, numbered = together(
-        spark,
-        lambda: out.table("feature_ranges", feature_ranges(unscaled).withColumn("name", name)),
-        lambda: number_in_groups(unscaled, "subject", "frame_no", "row_id"),
+        spark, scale, lambda: number_in_groups(unscaled, "subject", "frame_no", "row_id")
     )
     windows = numbered.select("row_id", "subject", "frame_no", "activity", "features")
     return out.table("feature_windows", scale_features(windows, ranges))

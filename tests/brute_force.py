@@ -87,6 +87,79 @@ def logistic_regression(train: np.ndarray, labels: np.ndarray, test: np.ndarray)
     raise AssertionError("Newton's method did not converge")
 
 
+def boosted_scores(cuts: np.ndarray, truth: np.ndarray, stages: int, depth: int = 3) -> np.ndarray:
+    """Gradient boosting, one tree after another; ``cuts`` lists every way to part the rows."""
+    cuts = np.vstack([cuts, np.ones(len(truth), bool)])
+
+    def tree(rows: np.ndarray, slopes: np.ndarray, bends: np.ndarray, levels: int) -> np.ndarray:
+        if not levels:
+            return rows * slopes[rows].sum() / (bends[rows].sum() + 1)
+        gains = sum((own @ slopes) ** 2 / (own @ bends + 1) for own in (rows & cuts, rows & ~cuts))
+        best = cuts[gains.argmax()]
+        return sum(tree(rows & side, slopes, bends, levels - 1) for side in (best, ~best))
+
+    margins, everyone = np.tile(np.log(truth.mean(axis=0)), (len(truth), 1)), cuts[-1]
+    for _ in range(stages):
+        for own, chances in enumerate(softmax(margins).T):
+            slopes, bends = truth[:, own] - chances, chances * (1 - chances)
+            margins[:, own] += 0.1 * tree(everyone, slopes, bends, depth)
+    return softmax(margins)
+
+
+def svm_dual_value(kernel: np.ndarray, sides: np.ndarray) -> float:
+    """A lower bound on the objective with C = 1, by steps on the most violating pair."""
+    signed, errors = np.zeros(len(sides)), sides.copy()
+    low, high = np.minimum(sides, 0), np.maximum(sides, 0)
+    while True:
+        up = np.where(signed < high, errors, -np.inf).argmax()
+        down = np.where(signed > low, errors, np.inf).argmin()
+        if errors[up] - errors[down] < 1e-3:
+            return sides @ signed - signed @ kernel @ signed / 2
+        bend = max(kernel[up, up] + kernel[down, down] - 2 * kernel[up, down], 1e-12)
+        room = min(high[up] - signed[up], signed[down] - low[down])
+        step = min((errors[up] - errors[down]) / bend, room)
+        signed[[up, down]] += step, -step
+        errors -= step * (kernel[up] - kernel[down])
+
+
+def window_features(motion: np.ndarray) -> list[float]:
+    """The 561 features of one frame of ticks x (body, gravity, body jerk, gyro, gyro jerk) axes."""
+
+    def entropy(values):
+        shares = values[values != 0] ** 2 / (values @ values)
+        return -shares @ np.log(shares)
+
+    def distribution(axes):
+        first = (np.mean, np.std, lambda v: np.median(np.abs(v - np.median(v))), np.max, np.min)
+        last = (lambda v: v @ v / len(v), lambda v: np.ptp(np.quantile(v, [0.25, 0.75])), entropy)
+        area = np.abs(axes).sum(axis=0).mean()
+        return [*(f(v) for f in first for v in axes), area, *(f(v) for f in last for v in axes)]
+
+    def in_time(axes):
+        pairs = np.corrcoef(axes)[[0, 0, 1], [1, 2, 2]] if len(axes) == 3 else []
+        return [*distribution(axes), *(term for values in axes for term in burg(values)), *pairs]
+
+    def in_frequency(axes):
+        bins = np.arange(1, 65)
+        spectra = np.abs(axes @ np.exp(-2j * np.pi * np.outer(np.arange(128), bins) / 128))
+        standard = [(v - v.mean()) / v.std() for v in spectra]
+        shape = [moment for v in standard for moment in (np.mean(v**3), np.mean(v**4) - 3)]
+        bands = [(low, size) for size in (8, 16, 24) for low in range(0, 65 - size, size)]
+        energies = [np.mean(v[low : low + size] ** 2) for v in spectra for low, size in bands]
+        centres = spectra @ bins / spectra.sum(axis=1) * 50 / 128
+        peaks = bins[spectra.argmax(axis=1)]
+        return [*distribution(spectra), *peaks, *centres, *shape, *energies * (len(axes) == 3)]
+
+    body, gravity, body_jerk, gyro, gyro_jerk = vectors = np.split(motion.T, 5)
+    lengths = [np.linalg.norm(axes, axis=0)[None] for axes in vectors]
+    found = [value for axes in (*vectors, *lengths) for value in in_time(axes)]
+    for axes in (body, body_jerk, gyro, lengths[0], *lengths[2:]):
+        found += in_frequency(axes)
+    down = gravity.mean(axis=1) / np.linalg.norm(gravity.mean(axis=1))
+    means = [axes.mean(axis=1) for axes in (body, body_jerk, gyro, gyro_jerk)]
+    return found + [np.arccos(down @ own / np.linalg.norm(own)) for own in (*means, *np.eye(3))]
+
+
 def network_logits(weights, name: str, signal: np.ndarray) -> np.ndarray:
     units = weights[weights.network == name].sort_values("unit_no")
     conv, dense = units[units.layer == "conv"], units[units.layer == "dense"]

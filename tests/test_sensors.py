@@ -1,5 +1,6 @@
 """Filters and frame features against direct, one-series-at-a-time calculations."""
 
+from datetime import datetime
 from functools import cache
 
 import numpy as np
@@ -8,7 +9,7 @@ import pandas as pd
 from kinetrace.operators.feature_vectors import feature_names
 from kinetrace.operators.readings import CHANNELS, axes
 from kinetrace.plans import sensors
-from tests.brute_force import burg, butterworth
+from tests.brute_force import burg, butterworth, window_features
 from tests.support import frame, matrix, report
 
 
@@ -185,3 +186,38 @@ def test_full_feature_table_is_scaled_and_can_be_unscaled(spark, any_dir, tmp_pa
         unscaled["spectrum.body.mean_value_z"],
         np.abs(np.fft.rfft(motion[..., 2]))[:, 1:].mean(axis=1),
     )
+
+
+def made_up_readings(ticks, size):
+    values, moment = np.random.default_rng(0).normal(0.3, size, (len(ticks), 6)), datetime(2020, 1, 1)
+    return [(1, tick, moment, moment, 4, *own) for tick, own in zip(ticks, values.tolist())]
+
+
+def unscaled_features(result, folder):
+    ranges = pd.read_parquet(folder / "feature_ranges").sort_values("feature_no")
+    shares = (matrix(frame(result, "frame_no").features) + 1) / 2
+    return shares * (ranges.high - ranges.low).to_numpy() + ranges.low.to_numpy()
+
+
+def test_all_features_match_a_calculation_per_stretch_and_a_stored_scale_is_reused(
+    spark, make_tables, tmp_path
+):
+    def with_jerks(values):
+        body, gravity, gyro = np.split(cleaned(values), 3, axis=1)
+        later = np.maximum(np.arange(len(values)), 1)
+        body_jerk, gyro_jerk = (50 * (own[later] - own[later - 1]) for own in (body, gyro))
+        return np.hstack([body, gravity, body_jerk, gyro, gyro_jerk])
+
+    # One stretch begins with a frame, and the other runs across the tile border at 8192.
+    ticks = [*range(640, 900), *range(7990, 8400)]
+    for size, ranges_path in ((1.0, None), (3.0, str(tmp_path / "feature_ranges"))):
+        folder = make_tables(sensor_samples=made_up_readings(ticks, size))
+        result = sensors.extract_window_features(spark, folder, str(tmp_path), ranges_path)
+        expected = list(map(window_features, frames(folder, with_jerks)))
+        np.testing.assert_allclose(unscaled_features(result, tmp_path), expected, 1e-6, 1e-6)
+    assert np.abs(matrix(frame(result, "frame_no").features)).max() > 1
+
+
+def test_no_feature_is_constant(spark, data_dir):
+    found = frame(sensors.extract_window_features(spark, data_dir), "row_id")
+    assert np.ptp(matrix(found.features), axis=0).min() > 1.99
