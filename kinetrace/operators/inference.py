@@ -12,13 +12,15 @@ from collections.abc import Callable
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.ml.functions import predict_batch_udf
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from kinetrace.functions.arrays import is_finite_vector
 from kinetrace.functions.scores import top_class, top_probability
 from kinetrace.operators.recordings import RAW_SEGMENT, standardized
+from kinetrace.sources.files import read_file
+from kinetrace.sources.tables import read_table
 
 Loader = Callable[[], Callable[[np.ndarray], np.ndarray]]
 
@@ -81,13 +83,12 @@ def convolutional_network(weights: DataFrame, name: str, stride: int = 2) -> Loa
 
     (kernels, kernel_bias), (dense, dense_bias) = layer("conv"), layer("dense")
 
-    def logits_of(signal: np.ndarray) -> np.ndarray:
-        patches = sliding_window_view(signal, kernels.shape[1])[::stride]
-        responses = kernels @ np.ascontiguousarray(patches.T) + kernel_bias[:, None]
-        return dense @ np.maximum(responses, 0).mean(axis=1) + dense_bias
-
     def predict(batch: np.ndarray) -> np.ndarray:
-        return np.array([logits_of(signal) for signal in batch[:, 0]])
+        patches = sliding_window_view(batch[:, 0], kernels.shape[1], axis=1)[:, ::stride]
+        responses = kernels @ np.ascontiguousarray(patches.swapaxes(1, 2))
+        # max(x + b, 0) is max(x, -b) + b, which spares a pass over the responses.
+        pooled = np.maximum(responses, -kernel_bias[:, None], out=responses).mean(axis=2)
+        return np.vecdot((pooled + kernel_bias)[:, None], dense) + dense_bias
 
     return lambda: predict
 
@@ -105,3 +106,10 @@ def onnx_network(model: bytes) -> Loader:
         return lambda batch: session.run(None, {feed: batch.astype(np.float32)})[0].astype(float)
 
     return load
+
+
+def stored_network(spark: SparkSession, data_dir: str, network: str) -> Loader:
+    """The ``.onnx`` file at the path ``network``, or else that network of ``network_weights``."""
+    if network.endswith(".onnx"):
+        return onnx_network(read_file(spark, network))
+    return convolutional_network(read_table(spark, data_dir, "network_weights"), network)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+MAX_FILE_BYTES = 1 << 29
 
 
 def _locate(spark: SparkSession, path: str):
@@ -12,10 +13,15 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
+    storage, location = _locate(spark, path)
+    return storage.exists(location)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write into ``folder`` ran to its end."""
-    storage, marker = _locate(spark, f"{folder}/{SUCCESS_MARKER}")
-    return storage.exists(marker)
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
 def complete_children(spark: SparkSession, folder: str) -> list[str]:
@@ -31,8 +37,10 @@ def full_uri(spark: SparkSession, path: str) -> str:
 
 
 def read_file(spark: SparkSession, path: str) -> bytes:
-    """The content of one small file."""
+    """The content of one file of at most ``MAX_FILE_BYTES``."""
     storage, location = _locate(spark, path)
+    if storage.getFileStatus(location).getLen() > MAX_FILE_BYTES:
+        raise ValueError(f"{path} is too large to be read in one piece")
     stream = storage.open(location)
     try:
         return bytes(stream.readAllBytes())

@@ -187,3 +187,13 @@ def test_evaluation_recordings_can_keep_the_common_stride(spark, tiny_dir):
         spark, tiny_dir, None, dense, test_everything, balance_all=False
     )
     assert {row.start_pos % 500 for row in segments.collect()} == {0}
+
+
+@pytest.mark.parametrize("job", PREPARATIONS)
+def test_size_stride_and_test_share_can_be_chosen(spark, data_dir, tmp_path, job):
+    result = job(spark, data_dir, str(tmp_path), size=100, stride=4200, test_share=0.5)
+    found = frame(result, "record_name", "start_pos")
+    assert set(pd.read_parquet(tmp_path / "segments").signal.map(len)) == {100}
+    for name, own in found[found.label == 0].groupby("record_name"):
+        assert list(own.start_pos) == list(range(0, len(standardised(data_dir)[name]) - 100, 4200))
+    assert 0.4 < (found.drop_duplicates("record_name").subset == "test").mean() < 0.65
