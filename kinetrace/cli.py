@@ -6,6 +6,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from kinetrace.plans import (
     classifiers,
@@ -56,16 +57,16 @@ def _options(job: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(job).parameters.values())[1:]
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable]:
     """The public functions that take a session and need nothing but text and numbers besides."""
     return {
         name: job
-        for module in JOB_MODULES
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job)
         and job.__module__ == module.__name__
         and not name.startswith("_")
-        and next(iter(inspect.signature(job).parameters)) == "spark"
+        and next(iter(inspect.signature(job).parameters), None) == "spark"
         and all(
             option.annotation in OPTION_TYPES or option.default is not option.empty
             for option in _options(job)
@@ -73,11 +74,11 @@ def jobs() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """One subcommand per job. Required parameters are positional, the others are options."""
     parser = argparse.ArgumentParser(prog="kinetrace", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         manual = inspect.getdoc(job)
         summary = manual.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=manual)
@@ -96,9 +97,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run the chosen job, then save its result or show the first rows."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules).parse_args(argv))
     job, save = arguments.pop("job"), arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("kinetrace").setLevel(logging.INFO)
