@@ -23,15 +23,22 @@ def attach(rows: DataFrame, facts: DataFrame, key: str = "row_id") -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, facts: DataFrame, key: str, spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    facts: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Attach ``facts``, one row per ``key``, to ``rows`` without gathering a key in one task.
 
     A key's rows are scattered by the column ``spread_by``. Its fact is copied only to the salts
-    that occur, so rare keys cost nothing extra.
+    that occur, so rare keys cost nothing extra. ``keys_from`` may be a cheaper table that has
+    those two columns of ``rows``.
     """
     tasks = shuffle_partitions(rows.sparkSession)
-    salted = rows.withColumn(SALT, F.pmod(F.xxhash64(spread_by), F.lit(SALTS_PER_TASK * tasks)))
-    copies = salted.select(key, SALT).distinct().join(facts, key)
-    spread = salted.repartition(tasks, key, SALT)
+    salt = F.pmod(F.xxhash64(spread_by), F.lit(SALTS_PER_TASK * tasks))
+    wanted = (rows if keys_from is None else keys_from).select(key, salt.alias(SALT))
+    copies = wanted.distinct().join(facts, key)
+    spread = rows.withColumn(SALT, salt).repartition(tasks, key, SALT)
     return spread.join(copies.hint("shuffle_hash"), [key, SALT], how).drop(SALT)
