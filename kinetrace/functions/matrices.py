@@ -34,7 +34,7 @@ def slices(length: int, step: int) -> Iterator[slice]:
 
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances between the rows of two matrices, by one matrix product."""
-    squares = left @ (-2 * right.T)
+    squares = (-2 * left) @ right.T
     squares += np.einsum("ij,ij->i", left, left)[:, None]
     squares += np.einsum("ij,ij->i", right, right)
     return np.maximum(squares, 0, out=squares)

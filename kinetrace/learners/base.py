@@ -8,7 +8,7 @@ class with the highest score or the smallest of those that tie.
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinetrace.functions.matrices import slices, to_matrix, to_vectors
-from kinetrace.learners.training_set import Folds, TrainingSet
+from kinetrace.learners.folds import Folds
+from kinetrace.learners.training_set import Examples, Sample, TrainingSet, single_precision
 from kinetrace.operators.blocks import Batches, Block
 from kinetrace.session import concurrently, materialize, ship_package
 
@@ -27,6 +28,7 @@ Scorer = Callable[[np.ndarray], np.ndarray]
 
 ROWS_AT_ONCE = 256
 CONCURRENT_GROUPS = 4
+MODEL_BYTES_AT_ONCE = 200 << 20
 VERDICT = "scores array<double>, prediction int"
 HELD_OUT = f"row_id long, repeat_no int, fold_no int, label int, {VERDICT}"
 
@@ -86,17 +88,6 @@ class MatrixModel(ClassifierModel):
         return dataset.withColumns({name: verdict[name] for name in ("scores", "prediction")})
 
 
-@dataclass(frozen=True)
-class CrossFit:
-    """Each row's verdict, per repeat, from the model that did not see its fold.
-
-    ``model`` is the one fitted to all rows, if that was asked for.
-    """
-
-    held_out: DataFrame
-    model: Model | None
-
-
 @dataclass(eq=False)
 class Classifier(Estimator):
     """An estimator that can also fit many weightings of a table, by default one after another."""
@@ -108,20 +99,19 @@ class Classifier(Estimator):
         """One model for each of ``fits``."""
         return concurrently(data.spark, lambda fit: self.fit(data.rows_of(fit)), fits, threads=2)
 
-    def cross_fit(self, folds: Folds, refit: bool = False) -> CrossFit:
-        """Score every row with a model that never saw its fold."""
+    def cross_fit(self, folds: Folds) -> DataFrame:
+        """The verdict on every row of each fit that left it out: per repeat, that of its fold."""
         fits = folds.testable()
-        models = self.fit_all(folds, [*fits, folds.full] if refit else fits)
+        models = self.fit_all(folds, fits)
         verdicts = [folds.spark.createDataFrame([], HELD_OUT).limit(0)]
         for fit, model in zip(fits, models):
-            repeat, fold = divmod(fit, folds.count)
-            tested = model.transform(folds.rows.where(F.col("folds")[repeat] == fold))
+            repeat, fold = divmod(fit, folds.per_repeat)
+            tested = model.transform(folds.rows.where(F.col("weights")[fit] == 0))
             scores = model.scores_for(folds.classes)
             verdicts.append(
                 tested.select("row_id", F.lit(repeat), F.lit(fold), "label", scores, "prediction")
             )
-        held_out = materialize(reduce(DataFrame.union, verdicts))
-        return CrossFit(held_out, models[-1] if refit else None)
+        return materialize(reduce(DataFrame.union, verdicts))
 
 
 @dataclass(eq=False)
@@ -129,13 +119,17 @@ class MatrixClassifier(Classifier):
     """A classifier that learns from totals over blocks, for many fits in the same passes."""
 
     @abstractmethod
-    def scorers(self, data: TrainingSet, fits: list[int]) -> list[Scorer]:
+    def scorers(self, data: Examples, fits: list[int]) -> list[Scorer]:
         """Learn the scoring function of each of ``fits``."""
 
-    def fits_at_once(self, data: TrainingSet) -> int:
+    def fits_at_once(self, data: Examples) -> int:
         """How many fits can share a pass before their totals or models grow too large."""
         return 32
 
+    def model_bytes(self, data: Examples) -> int:
+        """About how large one fitted model can get."""
+        return 8 * data.width * (2 * len(data.classes) + 32)
+
     def _fit(self, dataset: DataFrame) -> MatrixModel:
         with TrainingSet(dataset) as data:
             return self._models(data, [0])[0]
@@ -154,21 +148,43 @@ class MatrixClassifier(Classifier):
         groups = self._in_groups(data, fits, lambda group: self._models(data, group))
         return [model for group in groups for model in group]
 
-    def cross_fit(self, folds: Folds, refit: bool = False) -> CrossFit:
-        def fit_and_test(group: list[int]) -> CrossFit:
+    def cross_fit(self, folds: Folds) -> DataFrame:
+        def fit_and_test(group: list[int]) -> DataFrame:
             models = dict(zip(group, self._models(folds, group)))
-            full = models.pop(folds.full, None)
-            return CrossFit(materialize(_held_out_verdicts(folds, models)), full)
+            return materialize(_held_out_verdicts(folds, models))
 
-        fits = folds.testable()
-        done = self._in_groups(folds, [*fits, folds.full] if refit else fits, fit_and_test)
-        if not done:
-            return CrossFit(folds.spark.createDataFrame([], HELD_OUT), None)
-        return CrossFit(reduce(DataFrame.union, (part.held_out for part in done)), done[-1].model)
+        verdicts = self._in_groups(folds, folds.testable(), fit_and_test)
+        return reduce(DataFrame.union, verdicts or [folds.spark.createDataFrame([], HELD_OUT)])
+
+
+@dataclass(eq=False)
+class Sampled(MatrixClassifier):
+    """Fit ``base`` to a seeded sample of at most ``max_rows`` labelled rows; all rows get scored.
+
+    Each fit then runs within a task, and many of them side by side. That is the way to make
+    hundreds of fits of a learner whose totals, summed over a table, would outweigh the rows.
+    """
+
+    base: MatrixClassifier
+    max_rows: int
+
+    def fits_at_once(self, data: Examples) -> int:
+        return MODEL_BYTES_AT_ONCE // self.base.model_bytes(data)
+
+    def scorers(self, data: TrainingSet, fits: list[int]) -> list[Scorer]:
+        base, classes = self.base, data.classes
+        tasks = min(len(fits), data.spark.sparkContext.defaultParallelism)
+
+        def fit_share(task: int, block: Block) -> Iterator[tuple[int, Scorer]]:
+            for fit in fits[task::tasks]:
+                yield fit, base.scorers(Sample(block, fit, classes), [0])[0]
+
+        fitted = dict(data.on_samples(tasks, self.max_rows, fit_share, single_precision))
+        return [fitted[fit] for fit in fits]
 
 
 def _held_out_verdicts(folds: Folds, models: Mapping[int, MatrixModel]) -> DataFrame:
-    count, classes = folds.count, folds.classes
+    count, classes = folds.per_repeat, folds.classes
 
     def verdicts(block: Block) -> Batches:
         for fit, model in models.items():

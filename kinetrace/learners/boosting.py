@@ -1,7 +1,7 @@
 """Gradient boosting and AdaBoost from histograms that Spark sums over binned blocks.
 
-Tasks keep no state. Each pass recomputes its rows' scores from the small trees so far, which costs
-less than rewriting the table, lets no lineage build up and makes a lost executor harmless.
+Every split considers all features. The 32 bins of each are placed by a seeded sample of at most
+``edge_rows`` rows. Tasks keep no state, so a lost executor is harmless.
 """
 
 from __future__ import annotations
@@ -11,22 +11,25 @@ from functools import partial
 
 import numpy as np
 
-from kinetrace.functions.matrices import scramble, softmax_rows
-from kinetrace.functions.randomness import DEFAULT_SEED
+from kinetrace.functions.matrices import slices, softmax_rows
 from kinetrace.learners.base import MatrixClassifier
 from kinetrace.learners.histograms import (
     BINS,
+    EDGE_ROWS,
     HISTOGRAM_BYTES,
+    bin_cells,
     bin_edges,
     binned,
-    candidate_features,
-    histograms,
+    full_histogram,
     to_bins,
 )
-from kinetrace.learners.training_set import TrainingSet
-from kinetrace.operators.blocks import Block
+from kinetrace.learners.training_set import Examples
+from kinetrace.operators.blocks import Block, Blocks
 
 LEAF_PENALTY = 1.0
+STAGES_PER_CHECKPOINT = 17
+# Gradients are rounded to multiples of this, which makes their sums exact in any order.
+GRAIN = 2.0**-24
 
 
 def _places(columns: np.ndarray, feature: np.ndarray, cut: np.ndarray, depth: int) -> np.ndarray:
@@ -34,39 +37,37 @@ def _places(columns: np.ndarray, feature: np.ndarray, cut: np.ndarray, depth: in
 
     ``columns`` is features x rows of bins; ``feature`` and ``cut`` list nodes level by level.
     """
-    places = np.zeros((len(feature), columns.shape[1]), np.uint8)
+    trees, rows = np.ogrid[: len(feature), : columns.shape[1]]
+    places = np.zeros((len(feature), columns.shape[1]), np.intp)
     for level in range(depth):
-        right = np.zeros(places.shape, bool)
-        for place, node in enumerate(range(2**level - 1, 2 ** (level + 1) - 1)):
-            right |= (places == place) & (columns[feature[:, node]] > cut[:, node, None])
-        places += places + right
+        nodes = places + (2**level - 1)
+        places += places + (columns[feature[trees, nodes], rows] > cut[trees, nodes])
     return places
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Sums of regression trees; the arrays are shaped stages x outputs x nodes."""
+    """Regression trees; the arrays are shaped stages x outputs x nodes."""
 
-    start: np.ndarray
     feature: np.ndarray
     cut: np.ndarray
     value: np.ndarray
 
-    def logits(self, columns: np.ndarray, stages: int) -> np.ndarray:
-        """Outputs x rows: the sum of the first ``stages`` trees."""
+    def __getitem__(self, index) -> BoostedTrees:
+        return BoostedTrees(self.feature[index], self.cut[index], self.value[index])
+
+    def total(self, bins: np.ndarray) -> np.ndarray:
+        """Rows x outputs: the sum of all stages."""
         outputs, leaves = self.value.shape[1:]
-        depth = leaves.bit_length() - 1
-        first_leaf = np.arange(outputs)[:, None] * leaves
-        total = np.repeat(self.start[:, None], columns.shape[1], axis=1)
-        for feature, cut, value in zip(self.feature[:stages], self.cut, self.value):
-            total += value.take(first_leaf + _places(columns, feature, cut, depth))
-        return total
+        total = np.zeros((outputs, len(bins)))
+        for feature, cut, value in zip(self.feature, self.cut, self.value):
+            places = _places(bins.T, feature, cut, leaves.bit_length() - 1)
+            total += np.take_along_axis(value, places, axis=1)
+        return total.T
 
-    def outputs(self, own: slice) -> BoostedTrees:
-        """The trees of some outputs."""
-        return BoostedTrees(
-            self.start[own], self.feature[:, own], self.cut[:, own], self.value[:, own]
-        )
+    def advance(self, start: np.ndarray, block: Block) -> Block:
+        """The block with these trees added to its ``margins``, which begin at ``start``."""
+        return block | {"margins": block.get("margins", start) + self.total(block["features"])}
 
 
 @dataclass(frozen=True)
@@ -74,88 +75,105 @@ class BoostedScorer:
     """Class probabilities from one sum of trees per class."""
 
     edges: np.ndarray
+    start: np.ndarray
     trees: BoostedTrees
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
-        columns = np.ascontiguousarray(to_bins(features, self.edges).T)
-        return softmax_rows(self.trees.logits(columns, len(self.trees.value)).T.astype(float))
+        return softmax_rows(self.start + self.trees.total(to_bins(features, self.edges)))
+
+
+def _gradient_sums(
+    start: np.ndarray, recent: BoostedTrees, fits: list[int], level: int, wanted: np.ndarray, block
+) -> np.ndarray:
+    """Outputs x ``wanted`` nodes x features x bins, for a level of the last of ``recent`` trees.
+
+    The real parts sum gradients and the imaginary parts curvatures, both in one scatter.
+    """
+    bins, margins = block["features"], recent[:-1].advance(start, block)["margins"]
+    chances = softmax_rows(margins.reshape(len(bins), len(fits), -1))
+    truth = block["target"][:, None, None] == np.arange(chances.shape[2])
+    terms = np.rint((truth - chances + 1j * chances * (1 - chances)) / GRAIN) * GRAIN
+    terms = (terms * block["weights"][:, fits, None]).reshape(len(bins), -1).T
+    places, cells = _places(bins.T, recent.feature[-1], recent.cut[-1], level), bin_cells(bins)
+    sums = np.empty((*wanted.shape, bins.shape[1], BINS), complex)
+    for (output, slot), node in np.ndenumerate(wanted):
+        rows = np.flatnonzero((places[output] == node) & (terms[output] != 0))
+        np.cumsum(full_histogram(cells, rows, terms[output]), axis=1, out=sums[output, slot])
+    return sums
+
+
+def _best_cut(below: np.ndarray) -> tuple[int, int]:
+    """The feature and bin after which a split gains most, given the sums up to each bin."""
+    whole, left = below[0, -1].imag + 2 * LEAF_PENALTY, below.imag + LEAF_PENALTY
+    # Both sides' squared gradient over curvature, less a constant and times another.
+    gains = below.real - left * (below[0, -1].real / whole)
+    gains *= gains
+    left *= whole - left
+    gains /= left
+    return divmod(gains.argmax(), BINS)
 
 
 @dataclass(eq=False)
 class GradientBoosting(MatrixClassifier):
     """Boosted trees under multiclass log loss, with Newton steps in the leaves (Friedman 2001).
 
-    Growth is pipelined: one pass adds a level to each of ``depth`` successive trees, so 50 trees
-    of depth 3 take 52 passes instead of 150. Upper splits thus rest on gradients up to two stages
-    old; the last splits and all leaf values use current ones. Each pass draws
-    ``features_per_split`` candidate features, or takes all if that is None.
+    Each level of a stage is one pass. It counts only the lighter of two siblings, as the other is
+    their parent less that one. Margins are stored with the blocks and checkpointed every few
+    stages, so a pass replays only the trees since then.
     """
 
     stages: int = 50
     depth: int = 3
     learning_rate: float = 0.1
-    features_per_split: int | None = 64
-    seed: int = DEFAULT_SEED
+    edge_rows: int = EDGE_ROWS
 
-    def _fit_bytes(self, data: TrainingSet) -> int:
-        candidates = self.features_per_split or data.width
-        return 8 * 2**self.depth * len(data.classes) * BINS * candidates
+    def _fit_bytes(self, data: Examples) -> int:
+        return 8 * 2**self.depth * len(data.classes) * BINS * data.width
 
-    def fits_at_once(self, data: TrainingSet) -> int:
+    def fits_at_once(self, data: Examples) -> int:
         return HISTOGRAM_BYTES // self._fit_bytes(data)
 
-    def scorers(self, data: TrainingSet, fits: list[int]) -> list[BoostedScorer]:
+    def scorers(self, data: Examples, fits: list[int]) -> list[BoostedScorer]:
         if not 1 <= self.depth <= 8:
             raise ValueError("boosted trees must be 1 to 8 levels deep")
         counts = data.counts[fits]
         with np.errstate(divide="ignore"):
-            start = np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32).ravel()
+            start = np.log(counts / counts.sum(axis=1, keepdims=True)).ravel()
         shape = (self.stages, len(start), 2**self.depth)
-        trees = BoostedTrees(start, *(np.zeros(shape, dtype) for dtype in ("i4", "u1", "f4")))
-        passes = np.arange(self.stages + self.depth - 1)
-        draws = candidate_features(scramble(passes, self.seed), data.width, self.features_per_split)
-        for number, features in zip(passes, draws):
-            levels = [level for level in range(self.depth) if 0 <= number - level < self.stages]
-            growing = [(number - level, level) for level in levels]
-            finished = max(number - self.depth + 1, 0)
-            sums = partial(self._gradient_sums, trees, finished, growing, features, fits)
-            totals = binned(data).total(sums, self._fit_bytes(data) * len(fits))
-            for (stage, level), below in zip(growing, totals):
-                self._split(trees, stage, level, features, below)
-        classes = len(data.classes)
-        parts = (slice(first, first + classes) for first in range(0, len(start), classes))
-        return [BoostedScorer(bin_edges(data), trees.outputs(part)) for part in parts]
-
-    @staticmethod
-    def _gradient_sums(trees, finished, growing, features, fits, block: Block) -> tuple:
-        """Per growing level: gradient and curvature x outputs x nodes x (cut, feature) pairs."""
-        bins, size = block["features"], len(block["target"])
-        columns = np.ascontiguousarray(bins.T)
-        chances = softmax_rows(trees.logits(columns, finished).reshape(len(fits), -1, size), axis=1)
-        truth = block["target"] == np.arange(chances.shape[1])[:, None]
-        weights = block["weights"].T[fits, None].astype(np.float32)
-        terms = np.stack([(truth - chances) * weights, chances * (1 - chances) * weights])
-        goes_left = bins[:, None, features] <= np.arange(BINS, dtype=np.uint8)[:, None]
-        goes_left = goes_left.reshape(size, -1).astype(np.float32)
-
-        def of_level(stage: int, level: int) -> np.ndarray:
-            places = _places(columns, trees.feature[stage], trees.cut[stage], level)
-            inside = places[:, None] == np.arange(2**level, dtype=np.uint8)[:, None]
-            by_node = terms.reshape(2, -1, 1, size) * inside
-            return (by_node.reshape(-1, size) @ goes_left).reshape(*by_node.shape[:3], -1)
-
-        return tuple(of_level(stage, level) for stage, level in growing)
-
-    def _split(self, trees: BoostedTrees, stage: int, level: int, features, below) -> None:
-        gradient, curvature = np.stack([below, below[..., -1:] - below], axis=1)
-        steps = gradient / (np.maximum(curvature, 0) + LEAF_PENALTY)
-        best = (gradient * steps).sum(axis=0).argmax(axis=-1)
-        nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
-        trees.cut[stage, :, nodes] = best // len(features)
-        trees.feature[stage, :, nodes] = features[best % len(features)]
-        if level == self.depth - 1:
-            chosen = np.take_along_axis(steps, best[None, ..., None], axis=-1)[..., 0]
-            trees.value[stage] = self.learning_rate * np.dstack(chosen).reshape(len(best), -1)
+        trees = BoostedTrees(*(np.zeros(shape, dtype) for dtype in ("i4", "u1", "f8")))
+        blocks, size = binned(data, self.edge_rows), self._fit_bytes(data) * len(fits)
+        for span in slices(self.stages, STAGES_PER_CHECKPOINT):
+            for stage in range(span.start, span.stop):
+                self._grow_stage(blocks, size, start, trees[span.start : stage + 1], fits)
+            superseded = blocks
+            if span.stop < self.stages:
+                blocks = blocks.map(partial(trees[span].advance, start)).cached(checkpoint=True)
+            if span.start:
+                superseded.release()
+        edges, outputs = bin_edges(data, self.edge_rows), slices(len(start), len(data.classes))
+        return [BoostedScorer(edges, start[own], trees[:, own]) for own in outputs]
+
+    def _grow_stage(
+        self, blocks: Blocks, size: int, start: np.ndarray, recent: BoostedTrees, fits: list[int]
+    ) -> None:
+        """Fill in the last of the ``recent`` trees, for every output."""
+        stage, wanted, parents = recent[-1], np.zeros((len(start), 1), int), {}
+        for level in range(self.depth):
+            counted = blocks.total(partial(_gradient_sums, start, recent, fits, level, wanted), size)
+            sums = {}
+            for (output, slot), node in np.ndenumerate(wanted):
+                sums[output, node] = counted[output, slot]
+                if level:
+                    parents[output, slot] -= counted[output, slot]
+                    sums[output, node ^ 1] = parents[output, slot]
+            wanted, parents = np.zeros((len(start), 2**level), int), sums
+            for (output, node), below in sums.items():
+                place, best = (output, 2**level - 1 + node), _best_cut(below)
+                stage.feature[place], stage.cut[place] = best
+                sides = np.array([below[best], below[0, -1] - below[best]])
+                wanted[output, node] = 2 * node + sides.imag.argmin()
+                steps = sides.real / (sides.imag + LEAF_PENALTY)
+                stage.value[output, 2 * node : 2 * node + 2] = self.learning_rate * steps
 
 
 @dataclass(frozen=True)
@@ -191,54 +209,50 @@ class AdaBoost(MatrixClassifier):
 
     stages: int = 50
     learning_rate: float = 1.0
-    features_per_split: int | None = None
-    seed: int = DEFAULT_SEED
+    edge_rows: int = EDGE_ROWS
 
-    def _fit_bytes(self, data: TrainingSet) -> int:
-        return 8 * len(data.classes) * BINS * (self.features_per_split or data.width)
+    def _fit_bytes(self, data: Examples) -> int:
+        return 8 * len(data.classes) * BINS * data.width
 
-    def fits_at_once(self, data: TrainingSet) -> int:
+    def fits_at_once(self, data: Examples) -> int:
         return HISTOGRAM_BYTES // self._fit_bytes(data)
 
-    def scorers(self, data: TrainingSet, fits: list[int]) -> list[StumpScorer]:
+    def scorers(self, data: Examples, fits: list[int]) -> list[StumpScorer]:
         shape, fitted = (self.stages, 2, len(data.classes)), data.counts[fits] > 0
         models = {
             fit: Stumps(np.zeros(self.stages, "i4"), np.zeros(self.stages, "u1"), np.zeros(shape))
             for fit in fits
         }
         log_totals = np.zeros(len(fits))
-        keys = scramble(np.arange(self.stages), self.seed)
-        draws = candidate_features(keys, data.width, self.features_per_split)
-        for stage, features in enumerate(draws):
-            weigh = partial(self._weighted_histograms, models, log_totals, features)
-            totals = binned(data).total(weigh, self._fit_bytes(data) * len(fits))
+        for stage in range(self.stages):
+            weigh = partial(self._weighted_histograms, models, log_totals)
+            totals = binned(data, self.edge_rows).total(weigh, self._fit_bytes(data) * len(fits))
             for stumps, total, known in zip(models.values(), totals, fitted):
-                self._add_stump(stumps, stage, features, total[known] / total.sum(), known)
+                self._add_stump(stumps, stage, total[known], known)
             log_totals = log_totals + np.log([total.sum() for total in totals])
-        return [StumpScorer(bin_edges(data), *each) for each in zip(models.values(), fitted)]
+        edges = bin_edges(data, self.edge_rows)
+        return [StumpScorer(edges, *each) for each in zip(models.values(), fitted)]
 
-    def _weighted_histograms(self, models, log_totals, features, block: Block) -> tuple:
-        by_class = np.argsort(block["target"])
+    def _weighted_histograms(self, models, log_totals, block: Block) -> tuple:
+        cells, targets = bin_cells(block["features"]), block["target"]
 
         def of_fit(fit: int, log_total: float) -> np.ndarray:
-            rows = by_class[block["weights"][by_class, fit] > 0]
-            targets, votes = block["target"][rows], models[fit].tally(block["features"])
+            votes, counts = models[fit].tally(block["features"]), block["weights"][:, fit]
             # Dividing by the previous total keeps the weights within floating-point range.
-            boost = np.exp(-self.learning_rate * votes[rows, targets] - log_total)
-            by_slot = np.tile(features, (votes.shape[1], 1))
-            weights = block["weights"][rows, fit] * boost
-            return histograms(block["features"], rows, targets, weights, by_slot)
+            exponents = -self.learning_rate * votes[np.arange(len(votes)), targets] - log_total
+            weights = counts * np.exp(np.where(counts > 0, exponents, 0))
+            members = (np.flatnonzero(counts * (targets == own)) for own in range(votes.shape[1]))
+            return np.stack([full_histogram(cells, rows, weights) for rows in members])
 
         return tuple(map(of_fit, models, log_totals))
 
     @staticmethod
-    def _add_stump(stumps: Stumps, stage: int, features, total, known) -> None:
-        below = total.cumsum(axis=1)[:, :-1]
-        above = total[:, ::-1].cumsum(axis=1)[:, -2::-1]
-        sides = np.stack([below, above]).reshape(2, len(total), -1)
-        shares = sides / np.maximum(sides.sum(axis=1, keepdims=True), np.finfo(float).tiny)
-        best = (sides * shares).sum(axis=(0, 1)).argmax()
-        stumps.cut[stage] = best // len(features)
-        stumps.feature[stage] = features[best % len(features)]
-        logs = np.log(np.maximum(shares[:, :, best], np.finfo(float).eps))
+    def _add_stump(stumps: Stumps, stage: int, total: np.ndarray, known: np.ndarray) -> None:
+        goes_right = np.tri(BINS, BINS - 1, -1)
+        sides = [total @ (1 - goes_right), total @ goes_right]
+        masses = [np.maximum(side.sum(axis=0), np.finfo(float).tiny) for side in sides]
+        purity = sum(np.einsum("kfb,kfb->fb", side, side) / mass for side, mass in zip(sides, masses))
+        best = stumps.feature[stage], stumps.cut[stage] = divmod(purity.argmax(), BINS - 1)
+        shares = [side[:, *best] / mass[best] for side, mass in zip(sides, masses)]
+        logs = np.log(np.maximum(shares, np.finfo(float).eps))
         stumps.votes[stage][:, known] = logs - logs.mean(axis=1, keepdims=True)

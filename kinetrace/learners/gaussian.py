@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kinetrace.functions.matrices import softmax_rows, to_matrix
 from kinetrace.learners.base import MatrixClassifier, MatrixModel
 from kinetrace.learners.linear import SoftmaxScorer
-from kinetrace.learners.training_set import TrainingSet
+from kinetrace.learners.training_set import Examples
 from kinetrace.operators.blocks import Block
 
 SCATTER_BYTES = 64 << 20
@@ -31,7 +31,7 @@ class Moments:
     squares: np.ndarray
 
     @classmethod
-    def per_class(cls, data: TrainingSet) -> Moments:
+    def per_class(cls, data: Examples) -> Moments:
         """Moments shaped fits x classes x features, from one scan."""
         shape = (*data.counts.shape, data.width)
 
@@ -140,7 +140,7 @@ class GaussianNaiveBayes(MatrixClassifier):
 
     smoothing: float = 1e-9
 
-    def scorers(self, data: TrainingSet, fits: list[int]) -> list[IndependentNormals]:
+    def scorers(self, data: Examples, fits: list[int]) -> list[IndependentNormals]:
         def scorer(classes: Moments) -> IndependentNormals:
             floor = self.smoothing * (classes.pooled().variances.max() or 1.0)
             return IndependentNormals(classes.log_priors, classes.means, classes.variances + floor)
@@ -162,10 +162,10 @@ class LinearDiscriminant(MatrixClassifier):
 
     cutoff: float = 1e-10
 
-    def fits_at_once(self, data: TrainingSet) -> int:
+    def fits_at_once(self, data: Examples) -> int:
         return SCATTER_BYTES // (8 * data.width**2)
 
-    def scorers(self, data: TrainingSet, fits: list[int]) -> list[SoftmaxScorer]:
+    def scorers(self, data: Examples, fits: list[int]) -> list[SoftmaxScorer]:
         moments = Moments.per_class(data)[fits]
 
         def scatters(block: Block) -> tuple[np.ndarray, ...]:
@@ -174,10 +174,8 @@ class LinearDiscriminant(MatrixClassifier):
                 _scatter(block, weights[f], means) for f, means in zip(fits, moments.means)
             )
 
-        def solve(totals: tuple[np.ndarray, ...]) -> list[SoftmaxScorer]:
-            return [self._solve(moments[place], scatter) for place, scatter in enumerate(totals)]
-
-        return data.scan().total(scatters, 8 * data.width**2 * len(fits), finish=solve)
+        totals = data.scan().total(scatters, 8 * data.width**2 * len(fits))
+        return [self._solve(moments[place], scatter) for place, scatter in enumerate(totals)]
 
     def _solve(self, classes: Moments, scatter: np.ndarray) -> SoftmaxScorer:
         freedom = max(classes.counts.sum() - np.count_nonzero(classes.counts), 1)
@@ -196,13 +194,16 @@ class QuadraticDiscriminant(MatrixClassifier):
 
     ridge: float = 0.1
 
-    def fits_at_once(self, data: TrainingSet) -> int:
+    def fits_at_once(self, data: Examples) -> int:
         return 1
 
-    def scorers(self, data: TrainingSet, fits: list[int]) -> list[CorrelatedNormals]:
+    def model_bytes(self, data: Examples) -> int:
+        return 8 * data.width**2 * len(data.classes)
+
+    def scorers(self, data: Examples, fits: list[int]) -> list[CorrelatedNormals]:
         return [self._scorer(data, fit) for fit in fits]
 
-    def _scorer(self, data: TrainingSet, fit: int) -> CorrelatedNormals:
+    def _scorer(self, data: Examples, fit: int) -> CorrelatedNormals:
         classes = Moments.per_class(data)[fit]
 
         def scatters(block: Block) -> np.ndarray:

@@ -1,9 +1,8 @@
-"""Growing many trees over a distributed table, in the manner of PLANET (Panda et al. 2009).
+"""Growing many trees level by level from class histograms.
 
-Large nodes are split from class histograms that Spark sums over all blocks. Once a node's rows fit
-into one task, they are shuffled there and its subtree is finished in memory. Random choices are
-hashes of a node's path and of row ids, so a tree comes out the same wherever, and however often,
-its parts are computed.
+``grow_over_table`` has Spark sum the histograms where the rows lie, in the manner of PLANET (Panda
+et al. 2009), and ``grow_on_sample`` counts them from rows that a task holds. Random choices are
+hashes of a node's path and of row ids, so a tree comes out the same either way, and on any retry.
 """
 
 from __future__ import annotations
@@ -26,17 +25,15 @@ from kinetrace.learners.histograms import (
     entropy_cuts,
     histograms,
 )
-from kinetrace.operators import blocks
-from kinetrace.operators.blocks import PAYLOAD, Batches, Block, Blocks, parcel
+from kinetrace.operators.blocks import Block, Blocks
 
-MEMBERS_AT_ONCE = 1 << 19
 MAX_NODES_PER_PASS = 1024
 
 
 def new_roots(seeds: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """One node record per tree. ``key`` seeds the node's choices; ``counts`` are per class."""
-    split = [("left", "i4"), ("feature", "i4"), ("cut", "u1"), ("gain", "f4")]
-    origin = [("tree", "i4"), ("key", "i8"), ("depth", "i2"), ("counts", "f4", counts.shape[1:])]
+    split = [("left", "i4"), ("feature", "i4"), ("cut", "u1"), ("gain", "f8")]
+    origin = [("tree", "i4"), ("key", "i8"), ("depth", "i2"), ("counts", "f8", counts.shape[1:])]
     roots = np.zeros(len(seeds), split + origin)
     roots["tree"], roots["key"], roots["counts"] = np.arange(len(seeds)), seeds, counts
     return roots
@@ -175,25 +172,12 @@ class Rules:
         return np.intersect1d(frontier, leaves)
 
 
-def grow_trees(rules: Rules, data: Blocks, size: int, nodes: np.ndarray, task_rows: int):
-    """Grow the roots ``nodes`` on ``size`` binned rows. No task gets over twice ``task_rows``."""
-    frontier, small = np.arange(len(nodes)), np.arange(0)
+def grow_over_table(rules: Rules, data: Blocks, nodes: np.ndarray) -> np.ndarray:
+    """Grow the roots ``nodes`` to the end, by passes over all binned rows that move none."""
+    frontier = np.arange(len(nodes))
     while len(frontier):
-        fits_a_task = np.minimum(nodes["counts"][frontier].sum(axis=1), size) <= task_rows
-        small = np.append(small, frontier[fits_a_task])
-        tallies = _summed_tallies(rules, data, nodes, _by_tree(nodes, frontier[~fits_a_task]))
+        tallies = _summed_tallies(rules, data, nodes, _by_tree(nodes, frontier))
         nodes, frontier = rules.add_level(nodes, tallies)
-
-    small = _by_tree(nodes, rules.prune(nodes, small))
-    if not len(small):
-        return nodes
-    if size <= task_rows:
-        cores = data.source.sparkSession.sparkContext.defaultParallelism
-        load = np.arange(len(small)) * cores // len(small)
-    else:
-        load = np.cumsum(nodes["counts"][small].sum(axis=1), dtype=float) // task_rows
-    nodes = _finish_in_tasks(rules, data, nodes, small, np.unique(load, return_inverse=True)[1])
-    rules.prune(nodes, small)
     return nodes
 
 
@@ -216,9 +200,10 @@ def _summed_tallies(rules: Rules, data: Blocks, nodes: np.ndarray, large: np.nda
         yield targets, data.total(statistic, node_bytes * len(targets))
 
 
-def _subtrees(rules: Rules, block: Block, nodes: np.ndarray, members: Members) -> np.ndarray:
-    """Grow ``nodes`` to the end, from a block that holds all their rows."""
+def grow_on_sample(rules: Rules, block: Block, nodes: np.ndarray) -> np.ndarray:
+    """Grow the roots ``nodes`` to the end, from a block that holds all their rows."""
     step, frontier = max(1, CELLS_AT_ONCE // (3 * BINS * rules.candidates)), np.arange(len(nodes))
+    members = rules.members(block, frontier)
     while len(frontier):
         placed = Branches.of(nodes).reaching(frontier, block, members)
         members = placed._replace(nodes=frontier[placed.nodes])
@@ -226,43 +211,3 @@ def _subtrees(rules: Rules, block: Block, nodes: np.ndarray, members: Members) -
         tallies = rules.tally(block, nodes[frontier], placed, step)
         nodes, frontier = rules.add_level(nodes, zip(parts, tallies))
     return nodes
-
-
-def _finish_in_tasks(
-    rules: Rules, data: Blocks, nodes: np.ndarray, small: np.ndarray, group_of: np.ndarray
-) -> np.ndarray:
-    """Send the rows of each group of ``small`` nodes to one task, and graft what grows there."""
-    branches, roots, groups = Branches.of(nodes), nodes[small], int(group_of[-1]) + 1
-
-    def batches(block: Block, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, Members]]:
-        """Some of the ``wanted`` roots at a time, with the block's rows that reach them."""
-        tree_of = roots["tree"][wanted]
-        trees = np.unique(tree_of)
-        for part in slices(len(trees), max(1, MEMBERS_AT_ONCE // len(block["row_id"]))):
-            own = wanted[np.isin(tree_of, trees[part])]
-            yield own, branches.reaching(small[own], block, rules.members(block, trees[part]))
-
-    def address(block: Block) -> Batches:
-        if not roots["depth"].any():
-            return (parcel(block, group=group) for group in range(groups))
-        size, reached = len(block["row_id"]), batches(block, np.arange(len(roots)))
-        codes = [group_of[own[members.nodes]] * size + members.rows for own, members in reached]
-        addresses, rows = np.divmod(np.unique(np.concatenate(codes)), size)
-        distinct, starts = np.unique(addresses, return_index=True)
-        shipments = zip(distinct, np.split(rows, starts[1:]))
-        return (parcel(blocks.take(block, own), group=group) for group, own in shipments)
-
-    def finish(group: int, parts: list[Block]) -> Batches:
-        block = blocks.stack(parts)
-        for own, members in batches(block, np.flatnonzero(group_of == group)):
-            yield parcel((small[own], _subtrees(rules, block, roots[own], members)))
-
-    parcels = data.rows(address, "group long, payload binary")
-    grown = blocks.in_groups(parcels, groups, finish, PAYLOAD).toArrow()
-    pieces, size = [nodes], len(nodes)
-    for targets, subtrees in blocks.unpack(grown.to_batches()):
-        subtrees["left"][subtrees["left"] > 0] += size - len(targets)
-        nodes[targets] = subtrees[: len(targets)]
-        pieces.append(subtrees[len(targets) :])
-        size += len(pieces[-1])
-    return np.concatenate(pieces)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
 from kinetrace.functions.matrices import scramble, slices
-from kinetrace.learners.training_set import TrainingSet
-from kinetrace.operators.blocks import Block, Blocks, partitions_for
+from kinetrace.learners.training_set import Examples
+from kinetrace.operators.blocks import Block, Blocks
 
 BINS = 32
+EDGE_ROWS = 1024
 HISTOGRAM_BYTES = 64 << 20
-CELLS_AT_ONCE = 1 << 17
+CELLS_AT_ONCE = 1 << 16
 
 
 def to_bins(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -23,37 +25,44 @@ def to_bins(features: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return bins
 
 
-def bin_edges(data: TrainingSet) -> np.ndarray:
-    """Quantiles of every feature, averaged over the blocks, which are random samples."""
+def bin_edges(data: Examples, edge_rows: int) -> np.ndarray:
+    """Quantiles of every feature in a seeded sample of at most ``edge_rows`` rows."""
 
-    def quantiles(block: Block) -> np.ndarray:
-        ordered = np.sort(block["features"].T)
+    def build() -> np.ndarray:
+        ordered = np.sort(data.sample_features(edge_rows).T.astype(np.float32, order="C"))
         places = np.arange(1, BINS) * ordered.shape[1] // BINS
         between = ordered[:, np.maximum(places - 1, 0)].astype(float) + ordered[:, places]
-        return between.T * (ordered.shape[1] / 2)
+        return np.ascontiguousarray(between.T / 2, np.float32)
+
+    return data.shared(f"edges:{edge_rows}", build)
 
-    def build() -> np.ndarray:
-        total = data.shuffled().total(quantiles, 8 * BINS * data.width)
-        return np.ascontiguousarray(total / data.size, np.float32)
 
-    return data.shared("edges", build)
+def rebin(edges: np.ndarray, block: Block) -> Block:
+    """The block with one byte per feature."""
+    return block | {"features": to_bins(block["features"], edges)}
 
 
-def binned(data: TrainingSet) -> Blocks:
+def binned(data: Examples, edge_rows: int) -> Blocks:
     """Cached blocks with one byte per feature."""
-    edges = bin_edges(data)
+    change = partial(rebin, bin_edges(data, edge_rows))
+    return data.shared(f"binned:{edge_rows}", lambda: data.compact().map(change).cached())
+
+
+def bin_cells(bins: np.ndarray) -> np.ndarray:
+    """Each value's place in a flat histogram of features x bins."""
+    return bins + np.arange(bins.shape[1]) * BINS
 
-    def rebin(block: Block) -> Block:
-        return block | {"features": to_bins(block["features"], edges)}
 
-    # Bytes need fewer partitions than doubles, and every partition costs a histogram per pass.
-    partitions = partitions_for(data.rows, data.size, data.width // 8)
-    return data.shared("binned", lambda: data.shuffled().coalesce(partitions).map(rebin).cached())
+def full_histogram(cells: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Features x bins: the sum of ``weights``, one for each row of ``cells``, over ``rows``."""
+    totals = np.zeros(cells.shape[1] * BINS, weights.dtype)
+    for part in slices(len(rows), max(1, CELLS_AT_ONCE // (4 * cells.shape[1]))):
+        np.add.at(totals, cells[rows[part]].ravel(), weights[rows[part]].repeat(cells.shape[1]))
+    return totals.reshape(-1, BINS)
 
 
-def candidate_features(keys: np.ndarray, width: int, count: int | None) -> np.ndarray:
+def candidate_features(keys: np.ndarray, width: int, count: int) -> np.ndarray:
     """For each key, ``count`` distinct random features, one from each stretch of the vector."""
-    count = min(count or width, width)
     bounds = np.arange(count + 1) * width // count
     return bounds[:-1] + scramble(keys[:, None], np.arange(count)) % np.diff(bounds)
 
@@ -95,21 +104,21 @@ def _x_log_x(values: np.ndarray) -> np.ndarray:
 def entropy_cuts(totals: np.ndarray, owners: np.ndarray, min_leaf: int) -> Cuts:
     """The cuts that lower entropy most. Slot ``s`` of ``totals`` is a class of ``owners[s]``."""
     nodes, counts = np.arange(owners[-1] + 1), totals[:, :, 0].sum(axis=1)
-    # Single precision is accurate enough for all but the largest nodes, and much faster.
-    dtype = np.float32 if counts.max() < 2**16 else np.float64
-    per_node = (owners == nodes[:, None]).astype(dtype)
-    below = (np.tri(BINS, dtype=dtype) @ totals.astype(dtype)).reshape(len(totals), -1)
-    above = counts[:, None].astype(dtype) - below
+    per_node = (owners == nodes[:, None]).astype(float)
+    below = (np.tri(BINS) @ totals).reshape(len(totals), -1)
+    above = counts[:, None] - below
     left, right = per_node @ below, per_node @ above
     entropy = _x_log_x(left) + _x_log_x(right) - per_node @ (_x_log_x(below) + _x_log_x(above))
     uncut = entropy[:, -1]
     gains = np.where(np.minimum(left, right) >= min_leaf, uncut[:, None] - entropy, 0)
 
-    best = gains.argmax(axis=1)
+    # Gains that differ by rounding alone tie, and the first of them wins.
+    noise = 1e-12 * (1 + _x_log_x(left[:, -1]))
+    best = (gains >= (gains.max(axis=1) - noise)[:, None]).argmax(axis=1)
     cut, candidate = np.divmod(best, totals.shape[2])
     # Where empty bins follow the best cut, the middle of that gap generalises best.
     same_rows = left.reshape(len(nodes), BINS, -1)[nodes, :, candidate] == left[nodes, best, None]
     cut += (same_rows.sum(axis=1) - 1) // 2
-    gain = np.where(gains[nodes, best] > 1e-5 * uncut + 1e-4, gains[nodes, best], 0)
+    gain = np.where(gains[nodes, best] > noise, gains[nodes, best], 0)
     chosen = np.arange(len(owners)), best[owners]
     return Cuts(candidate, cut, gain, np.stack([below[chosen], above[chosen]]))

@@ -7,48 +7,63 @@ a *fit*, and every row carries its weight in all of them, so one pass over the d
 from __future__ import annotations
 
 import threading
+from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Self, TypeVar
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.functions.randomness import DEFAULT_SEED, random_long
-from kinetrace.operators.blocks import Block, Blocks, partitions_for
-from kinetrace.operators.joins import attach
+from kinetrace.functions.matrices import slices
+from kinetrace.functions.randomness import DEFAULT_SEED, random_long, uniform
+from kinetrace.operators.blocks import (
+    PAYLOAD,
+    Batches,
+    Block,
+    Blocks,
+    HeldBlocks,
+    TableBlocks,
+    block_rows,
+    in_groups,
+    parcel,
+    partitions_for,
+    stack,
+    take,
+    unpack,
+)
+from kinetrace.operators.cells import sample_vectors
 from kinetrace.operators.metrics import per_class
-from kinetrace.operators.splits import assign_folds
-from kinetrace.session import materialize
+from kinetrace.session import materialize, shared_folder
 
 Value = TypeVar("Value")
+SampleWork = Callable[[int, Block], Iterable[Value]]
+Change = Callable[[Block], Block]
 
+SAMPLING = "sample"
 
-class TrainingSet:
-    """Rows with ``row_id``, an integer ``label`` and ``features``, under one weight per fit.
 
-    Blocks hold ``row_id``, ``features``, ``weights`` (rows x fits) and ``target``, the label's
-    index in ``classes``. Use the set as a context manager, so that its caches are freed.
+def single_precision(block: Block) -> Block:
+    """The block with features of half the size."""
+    return block | {"features": block["features"].astype(np.float32, copy=False)}
+
+
+def _lowest_draws(block: Block, start: float, count: int) -> Block:
+    """The ``count`` rows whose draws come first from ``start`` on, in an order that is theirs."""
+    return take(block, np.argsort((block["draw"] - start) % 1, kind="stable")[:count])
+
+
+class Examples(ABC):
+    """What a learner sees of its rows.
+
+    Blocks hold ``row_id``, ``features``, ``weights`` (rows x fits), ``target`` (the label's index
+    in ``classes``), and a uniform ``draw`` and a random ``lot`` that follow from the id. ``counts``
+    is fits x classes. Use the examples as a context manager, so that their caches are freed.
     """
 
-    def __init__(self, rows: DataFrame, weights: Sequence[Column] | None = None):
-        weights = [weight.cast("int") for weight in weights or [F.lit(1)]]
-        self.spark = rows.sparkSession
-        self.rows = rows.withColumn("weights", F.array(*weights))
-        census = per_class(
-            rows,
-            F.count("*").alias("size"),
-            F.max(F.size("features")).alias("width"),
-            F.array(*map(F.sum, weights)).alias("counts"),
-        )
-        if not census:
-            raise ValueError("there are no rows to learn from")
-        self.classes = np.array([row.label for row in census], np.int32)
-        self.counts = np.array([row.counts for row in census], float).T
-        self.size = sum(row.size for row in census)
-        self.width = max(row.width or 0 for row in census)
-        self.partitions = partitions_for(rows, self.size, self.width)
+    def __init__(self, classes: np.ndarray, counts: np.ndarray, size: int, width: int):
+        self.classes, self.counts, self.size, self.width = classes, counts, size, width
         self._shared: dict[str, object] = {}
         self._locks: dict[str, threading.Lock] = defaultdict(threading.Lock)
 
@@ -67,69 +82,154 @@ class TrainingSet:
                 self._shared[name] = build()
             return self._shared[name]
 
+    @abstractmethod
+    def scan(self) -> Blocks:
+        """Double-precision blocks, for learners that need one pass."""
+
+    @abstractmethod
+    def compact(self) -> Blocks:
+        """Cached single-precision blocks, for learners that iterate."""
+
+    @abstractmethod
+    def shards(self, count: int, share: float = 1.0) -> Blocks:
+        """As ``compact``: a random ``share`` of the rows, dealt by id to ``count`` partitions."""
+
+    @abstractmethod
+    def sample_features(self, count: int) -> np.ndarray:
+        """The features of at most ``count`` random rows, however the table is partitioned."""
+
+    @abstractmethod
+    def on_samples(
+        self, tasks: int, max_rows: int, work: SampleWork, prepare: Change, samples: int = 1
+    ) -> list[Value]:
+        """All that ``work`` yields in so many ``tasks``, each given at most ``max_rows`` rows.
+
+        Task ``t`` gets the random sample ``t % samples``. The samples overlap as little as the
+        number of rows allows. ``prepare`` shrinks blocks before they travel.
+        """
+
+
+class TrainingSet(Examples):
+    """A table of ``row_id``, an integer ``label`` and ``features``, under one weight per fit."""
+
+    def __init__(self, rows: DataFrame, weights: Sequence[Column] | Column | None = None):
+        if not isinstance(weights, Column):
+            weights = F.array(*(weight.cast("int") for weight in weights or [F.lit(1)]))
+        self.spark = rows.sparkSession
+        self.rows = rows.withColumn("weights", weights)
+        weighted = self.rows.select("label", F.size("features"), F.posexplode("weights"))
+        by_fit = weighted.toDF("label", "width", "fit", "weight").groupBy("label", "fit")
+        census = per_class(
+            by_fit.agg(F.count("*"), F.max("width"), F.sum("weight")).toDF(
+                "label", "fit", "size", "width", "weight"
+            ),
+            F.max("size").alias("size"),
+            F.max("width").alias("width"),
+            F.sort_array(F.collect_list(F.struct("fit", "weight")))["weight"].alias("counts"),
+        )
+        if not census:
+            raise ValueError("there are no rows to learn from")
+        super().__init__(
+            np.array([row.label for row in census], np.int32),
+            np.array([row.counts for row in census], float).T,
+            size=sum(row.size for row in census),
+            width=max(row.width or 0 for row in census),
+        )
+        self.partitions = partitions_for(rows, self.size, self.width)
+        shared_folder(self.spark)
+
     def rows_of(self, fit: int) -> DataFrame:
         """The rows of one fit as a plain table, each repeated by its weight."""
         copies = F.explode(F.array_repeat(F.lit(0), F.col("weights")[fit]))
         return self.rows.select("row_id", "label", "features", copies.alias("_copy")).drop("_copy")
 
-    def scan(self, where: Column | None = None) -> Blocks:
-        """Double-precision blocks straight from the table, for learners that need one pass."""
-        return self._blocks(self.rows if where is None else self.rows.where(where))
+    def scan(self, where: Column | None = None) -> TableBlocks:
+        return self._blocks(self.rows if where is None else self.rows.where(where), self.partitions)
 
-    def shuffled(self) -> Blocks:
-        """Cached single-precision blocks, each a random sample, for learners that iterate."""
+    def compact(self) -> Blocks:
+        # A table that fills the cluster is cached where it lies; a small one may be a single file.
+        if self.partitions <= self.spark.sparkContext.defaultParallelism:
+            return self.shards(self.partitions)
+        return self.shared("compact", lambda: self.scan().map(single_precision).cached())
 
+    def shards(self, count: int, share: float = 1.0) -> Blocks:
         def build() -> Blocks:
-            draw = random_long(DEFAULT_SEED, "blocks", "row_id", F.get("features", 0))
-            task = F.pmod(draw, F.lit(self.partitions)).cast("int")
-            rows = self.rows.repartitionById(self.partitions, task).sortWithinPartitions(draw)
-            return self._blocks(rows).map(_single_precision).cached(checkpoint=True)
+            drawn = self.rows.where(_draw() < share)
+            dealt = drawn.repartitionById(count, F.pmod(_lot(), F.lit(count)).cast("int"))
+            ordered = dealt.sortWithinPartitions("row_id")
+            return self._blocks(ordered, count).map(single_precision).cached()
+
+        return self.shared(f"shards:{count}:{share}", build)
+
+    def sample_features(self, count: int) -> np.ndarray:
+        return sample_vectors(self.rows, self.size, count, SAMPLING)
+
+    def on_samples(
+        self, tasks: int, max_rows: int, work: SampleWork, prepare: Change, samples: int = 1
+    ) -> list[Value]:
+        # Slightly more rows travel than are kept, so that chance leaves no sample short.
+        share = (max_rows + 6 * max_rows**0.5 + 20) / self.size
+        starts = np.arange(tasks) % samples / samples
+
+        def address(block: Block) -> Batches:
+            for task, start in enumerate(starts):
+                yield parcel(take(block, (block["draw"] - start) % 1 < share), group=task)
+
+        def run(task: int, parts: Iterator[Block]) -> Batches:
+            return map(parcel, work(task, _lowest_draws(stack(list(parts)), starts[task], max_rows)))
+
+        drawn = self.rows.where(_draw() % (1 / samples) < share)
+        if share * samples < 1:
+            drawn = self.shared(f"drawn:{samples}:{max_rows}", lambda: materialize(drawn))
+        blocks = self._blocks(drawn, self.partitions).map(prepare)
+        parcels = blocks.rows(address, "group long, payload binary")
+        return list(unpack(in_groups(parcels, tasks, run, PAYLOAD).toArrow().to_batches()))
+
+    def _blocks(self, rows: DataFrame, partitions: int) -> TableBlocks:
+        target = F.array_position(F.lit(self.classes.tolist()), F.col("label")) - 1
+        drawn = rows.withColumns({"target": target, "draw": _draw(), "lot": _lot()})
+        columns = drawn.select("row_id", "target", "draw", "lot", "weights", "features")
+        return TableBlocks.of(columns, self.width, partitions)
 
-        return self.shared("shuffled", build)
 
-    def _blocks(self, rows: DataFrame) -> Blocks:
-        target = F.array_position(F.lit(self.classes.tolist()), F.col("label")) - 1
-        columns = rows.select("row_id", target.alias("target"), "weights", "features")
-        return Blocks.of(columns, self.width, self.partitions)
+def _draw() -> Column:
+    return uniform(DEFAULT_SEED, SAMPLING, "row_id")
 
 
-def _single_precision(block: Block) -> Block:
-    return block | {"features": block["features"].astype(np.float32)}
+def _lot() -> Column:
+    return random_long(DEFAULT_SEED, "shards", "row_id")
 
 
-class Folds(TrainingSet):
-    """A training set for cross-validation. Its rows list their fold per repeat in ``folds``.
+class Sample(Examples):
+    """The rows that a task holds of one fit, as the examples of its only fit, number 0."""
 
-    Fit ``repeat * count + fold`` leaves that fold out. The last fit, ``full``, takes all rows.
-    """
+    def __init__(self, block: Block, fit: int, classes: np.ndarray):
+        weights = block["weights"][:, fit]
+        if not weights.any():
+            raise ValueError("the sample is too small to hold a row of every fit")
+        self.block = take(block | {"weights": weights[:, None]}, weights > 0)
+        counts = np.bincount(block["target"], weights, len(classes))
+        super().__init__(classes, counts[None], *self.block["features"].shape)
 
-    def __init__(self, rows: DataFrame, count: int, repeats: int = 1):
-        weights = [
-            F.col("folds")[repeat] != fold for repeat in range(repeats) for fold in range(count)
-        ]
-        super().__init__(rows, [*weights, F.lit(1)])
-        self.count, self.repeats, self.full = count, repeats, len(weights)
-
-    @classmethod
-    def stratified(
-        cls, rows: DataFrame, count: int = 10, repeats: int = 1, seed: int = DEFAULT_SEED
-    ) -> Folds:
-        """Deal ``rows`` into random class-balanced folds."""
-        assigned = assign_folds(
-            materialize(rows.select("row_id", "label")), count, repeats, seed=seed
-        )
-        by_repeat = (
-            F.max(F.when(F.col("repeat_no") == repeat, F.col("fold_no")))
-            for repeat in range(repeats)
-        )
-        listed = assigned.groupBy("row_id").agg(F.array(*by_repeat).alias("folds"))
-        return cls(materialize(attach(rows, listed)), count, repeats)
+    def _cut(self, block: Block) -> list[Block]:
+        return [take(block, part) for part in slices(len(block["target"]), block_rows(self.width))]
+
+    def scan(self) -> Blocks:
+        return self.compact().map(lambda own: own | {"features": own["features"].astype(float)})
+
+    def compact(self) -> Blocks:
+        return HeldBlocks([self._cut(self.block)])
+
+    def shards(self, count: int, share: float = 1.0) -> Blocks:
+        owners = np.where(self.block["draw"] < share, self.block["lot"] % count, -1)
+        return HeldBlocks([self._cut(take(self.block, owners == own)) for own in range(count)])
 
-    @classmethod
-    def given(cls, rows: DataFrame, count: int) -> Folds:
-        """Take the folds from the rows' own ``fold_no``."""
-        return cls(materialize(rows.withColumn("folds", F.array("fold_no"))), count)
+    def sample_features(self, count: int) -> np.ndarray:
+        return _lowest_draws(self.block, 0, count)["features"].astype(float)
 
-    def testable(self) -> list[int]:
-        """The fits that have both rows to learn from and rows left out."""
-        return [fit for fit in range(self.full) if 0 < self.counts[fit].sum() < self.size]
+    def on_samples(
+        self, tasks: int, max_rows: int, work: SampleWork, prepare: Change, samples: int = 1
+    ) -> list[Value]:
+        prepared = prepare(self.block)
+        own = (_lowest_draws(prepared, task % samples / samples, max_rows) for task in range(tasks))
+        return [value for task, block in enumerate(own) for value in work(task, block)]

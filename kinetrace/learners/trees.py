@@ -1,101 +1,158 @@
-"""Entropy trees and random forests. The trees of all fits grow in the same passes."""
+"""Entropy trees and random forests, on features binned by quantile."""
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
-from kinetrace.functions.matrices import scramble
+from kinetrace.functions.matrices import scramble, slices
 from kinetrace.functions.randomness import DEFAULT_SEED
-from kinetrace.learners.base import MatrixClassifier
-from kinetrace.learners.growth import Branches, Rules, grow_trees, new_roots
-from kinetrace.learners.histograms import bin_edges, binned, to_bins
-from kinetrace.learners.training_set import TrainingSet
+from kinetrace.learners.base import MODEL_BYTES_AT_ONCE, MatrixClassifier
+from kinetrace.learners.growth import Branches, Rules, grow_on_sample, grow_over_table, new_roots
+from kinetrace.learners.histograms import BINS, EDGE_ROWS, bin_edges, binned, rebin, to_bins
+from kinetrace.learners.training_set import Examples
+from kinetrace.operators.blocks import Block
 
-TASK_BYTES = 128 << 20
-# On very large tables the smallest leaf grows with the table, which bounds the size of a model.
-MAX_LEAVES = 1 << 15
-LEAVES_AT_ONCE = 25_000_000
+MEMBERS_AT_ONCE = 1 << 19
+NODE_BYTES = 10
 
 
 @dataclass(frozen=True)
-class ForestScorer:
-    """The mean over trees of the class shares in a row's leaf. The first nodes are the roots."""
+class Grove:
+    """Some trees, whose roots come first. A node's ``outcome`` is its row of class ``shares``."""
 
-    edges: np.ndarray
     trees: int
     branches: Branches
-    counts: np.ndarray
+    outcome: np.ndarray
+    shares: np.ndarray
 
-    def leaves(self, features: np.ndarray) -> np.ndarray:
+    @classmethod
+    def of(cls, nodes: np.ndarray, kept: np.ndarray) -> Grove:
+        """The whole trees that the ``kept`` ones among ``nodes`` form."""
+        own = nodes[kept]
+        own["left"] = np.searchsorted(kept, own["left"])
+        counts, classes = own["counts"], own["counts"].shape[1]
+        # Most leaves are pure, and share the row of their class.
+        mixed = (own["left"] == 0) & (np.count_nonzero(counts, axis=1) > 1)
+        shares = np.vstack([np.eye(classes), counts[mixed] / counts[mixed].sum(axis=1)[:, None]])
+        outcome = np.where(mixed, classes - 1 + np.cumsum(mixed), counts.argmax(axis=1))
+        roots = int(np.count_nonzero(own["depth"] == 0))
+        return cls(roots, Branches.of(own), outcome.astype(np.min_scalar_type(len(shares))), shares)
+
+    def leaves(self, bins: np.ndarray) -> np.ndarray:
         """Trees x rows: the node number of each row's leaf."""
-        roots, rows = np.indices((self.trees, len(features))).reshape(2, -1)
-        leaves = self.branches.descend(to_bins(features, self.edges), rows, roots)
-        return leaves.reshape(self.trees, -1)
+        roots, rows = np.indices((self.trees, len(bins))).reshape(2, -1)
+        return self.branches.descend(bins, rows, roots).reshape(self.trees, -1)
+
+
+@dataclass(frozen=True)
+class ForestScorer:
+    """The mean over trees of the class shares in a row's leaf."""
+
+    edges: np.ndarray
+    groves: list[Grove]
+
+    def leaves(self, features: np.ndarray) -> np.ndarray:
+        """Trees x rows: the node number of each row's leaf within its grove."""
+        return np.vstack([own.leaves(to_bins(features, self.edges)) for own in self.groves])
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
-        counts = self.counts[self.leaves(features)].astype(float)
-        counts /= counts @ np.ones((counts.shape[2], 1))
-        return counts.mean(axis=0).round(12)
+        bins = to_bins(features, self.edges)
+        votes = (own.shares[own.outcome[own.leaves(bins)]].sum(axis=0) for own in self.groves)
+        return (sum(votes) / sum(own.trees for own in self.groves)).round(12)
 
 
-@dataclass(eq=False)
-class RandomForest(MatrixClassifier):
-    """Entropy trees, each on its own bootstrap sample, with features binned by quantile.
+@dataclass(eq=False, kw_only=True)
+class _Trees(MatrixClassifier):
+    """Limits of a tree. With ``max_leaves``, the splits that gain most are made first.
 
-    ``features_per_split`` defaults to the square root of their number. With ``max_leaves``, the
-    splits that gain most are made first. ``task_rows`` overrides how many rows a task may hold.
+    The 32 bins of each feature are placed by a seeded sample of at most ``edge_rows`` rows.
     """
 
-    trees: int = 200
     max_depth: int = 64
     min_leaf: int = 1
     max_leaves: int | None = None
     features_per_split: int | None = None
-    bootstrap: bool = True
+    edge_rows: int = EDGE_ROWS
     seed: int = DEFAULT_SEED
-    task_rows: int | None = field(default=None, repr=False)
 
-    def fits_at_once(self, data: TrainingSet) -> int:
-        return LEAVES_AT_ONCE // (self.trees * min(data.size, self.max_leaves or MAX_LEAVES))
-
-    def _candidates(self, width: int) -> int:
-        return min(self.features_per_split or round(math.sqrt(width)), width)
-
-    def scorers(self, data: TrainingSet, fits: list[int]) -> list[ForestScorer]:
-        fit_of = np.repeat(fits, self.trees)
-        rules = Rules(
-            fit_of=fit_of,
-            seeds=scramble(scramble(fit_of, self.seed), np.arange(len(fit_of)) % self.trees),
-            width=data.width,
-            candidates=self._candidates(data.width),
+    def _rules(self, width: int, fits: np.ndarray, numbers: np.ndarray, random: bool) -> Rules:
+        """For the trees of these ``numbers`` in these ``fits``."""
+        usual = round(math.sqrt(width)) if random else width
+        return Rules(
+            fit_of=fits,
+            seeds=scramble(scramble(fits, self.seed), numbers),
+            width=width,
+            candidates=min(self.features_per_split or usual, width),
             max_depth=self.max_depth,
-            min_leaf=max(self.min_leaf, math.ceil(data.size / MAX_LEAVES)),
+            min_leaf=self.min_leaf,
             max_leaves=self.max_leaves,
-            bootstrap=self.bootstrap,
+            bootstrap=random,
         )
-        row_bytes = data.width + 4 * len(data.counts) + 16
-        task_rows = self.task_rows or TASK_BYTES // row_bytes
-        roots = new_roots(rules.seeds, data.counts[fit_of])
-        nodes = grow_trees(rules, binned(data), data.size, roots, task_rows)
-        owner = fit_of[nodes["tree"]]
-        return [self._scorer(nodes, np.flatnonzero(owner == fit), bin_edges(data)) for fit in fits]
-
-    def _scorer(self, nodes: np.ndarray, kept: np.ndarray, edges: np.ndarray) -> ForestScorer:
-        own = nodes[kept]
-        own["left"] = np.searchsorted(kept, own["left"])
-        counts = own["counts"].astype(np.min_scalar_type(int(own["counts"].max())))
-        return ForestScorer(edges, self.trees, Branches.of(own), counts)
+
+    def _tree_bytes(self, rows: int) -> int:
+        leaves = min(rows // self.min_leaf + 1, 2**self.max_depth, self.max_leaves or rows)
+        return 2 * leaves * NODE_BYTES
+
+
+@dataclass(eq=False)
+class DecisionTree(_Trees):
+    """A single entropy tree that sees all rows and by default considers all features.
+
+    Every level is one pass over the table. On a large one, limit its leaves or its depth.
+    """
+
+    def model_bytes(self, data: Examples) -> int:
+        return self._tree_bytes(data.size) + 4 * BINS * data.width
+
+    def scorers(self, data: Examples, fits: list[int]) -> list[ForestScorer]:
+        rules = self._rules(data.width, np.array(fits), np.zeros(len(fits)), random=False)
+        roots = new_roots(rules.seeds, data.counts[fits])
+        nodes = grow_over_table(rules, binned(data, self.edge_rows), roots)
+        trees = (Grove.of(nodes, np.flatnonzero(nodes["tree"] == own)) for own in range(len(fits)))
+        return [ForestScorer(bin_edges(data, self.edge_rows), [tree]) for tree in trees]
 
 
 @dataclass(eq=False)
-class DecisionTree(RandomForest):
-    """A single entropy tree that sees all rows and considers all features."""
+class RandomForest(_Trees):
+    """Entropy trees, each on its own bootstrap of at most ``max_rows`` labelled rows.
 
-    trees: int = field(default=1, init=False, repr=False)
-    bootstrap: bool = field(default=False, init=False, repr=False)
+    A fully grown tree is as large as its sample, so ``max_rows`` is what bounds the model. The
+    trees are dealt to so many ``samples`` of the table, disjoint where it is large enough, and
+    each sample's trees grow in a task of their own. A row thus travels once per sample that has it,
+    at one byte per feature. ``features_per_split`` defaults to the square root of their number.
+    """
 
-    def _candidates(self, width: int) -> int:
-        return min(self.features_per_split or width, width)
+    trees: int = 200
+    max_rows: int = 1 << 16
+    samples: int = 8
+
+    def model_bytes(self, data: Examples) -> int:
+        return self.trees * self._tree_bytes(min(data.size, self.max_rows)) + 4 * BINS * data.width
+
+    def fits_at_once(self, data: Examples) -> int:
+        return MODEL_BYTES_AT_ONCE // self.model_bytes(data)
+
+    def scorers(self, data: Examples, fits: list[int]) -> list[ForestScorer]:
+        edges, tasks = bin_edges(data, self.edge_rows), min(self.samples, self.trees)
+        grow = partial(self._groves, data.counts, fits)
+        grown = data.on_samples(tasks, self.max_rows, grow, partial(rebin, edges), samples=tasks)
+        grown.sort(key=lambda found: found[:2])
+        return [ForestScorer(edges, [g for own, _, g in grown if own == fit]) for fit in fits]
+
+    def _groves(
+        self, counts: np.ndarray, fits: list[int], task: int, block: Block
+    ) -> Iterator[tuple[int, int, Grove]]:
+        """A task's trees of all fits, as groves with their fit and their first tree's number."""
+        rows, width = block["features"].shape
+        numbers, owners = map(np.ravel, np.meshgrid(range(task, self.trees, self.samples), fits))
+        for part in slices(len(owners), max(1, MEMBERS_AT_ONCE // rows)):
+            rules = self._rules(width, owners[part], numbers[part], random=True)
+            nodes = grow_on_sample(rules, block, new_roots(rules.seeds, counts[rules.fit_of]))
+            for fit, first in zip(*np.unique(rules.fit_of, return_index=True)):
+                kept = np.flatnonzero(rules.fit_of[nodes["tree"]] == fit)
+                yield fit, numbers[part][first], Grove.of(nodes, kept)

@@ -6,32 +6,34 @@ shuffles the blocks; a task holds a few at a time, and only model-sized totals a
 
 from __future__ import annotations
 
+import math
 import pickle
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
+from itertools import chain, groupby, islice
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
 from kinetrace.functions.matrices import slices, to_matrix
-from kinetrace.session import materialize, ship_package, shuffle_partitions
+from kinetrace.session import ship_package, shuffle_partitions
 
 Block = dict[str, np.ndarray]
 Batches = Iterator[pa.RecordBatch]
+Statistics = Callable[[Iterator[Block]], Iterable]
 
 BLOCK_BYTES = 8 << 20
 PARTITION_BYTES = 256 << 20
 MERGE_BYTES = 256 << 20
 MAX_FAN_IN = 128
-INLINE_BYTES = 512 << 10
 
 PAYLOAD = StructType().add("payload", BinaryType())
 
@@ -62,6 +64,11 @@ def add(left, right):
     return tuple(map(add, left, right)) if isinstance(left, tuple) else left + right
 
 
+def block_rows(width: int) -> int:
+    """How many vectors of ``width`` make a block."""
+    return max(1, BLOCK_BYTES // (8 * max(width, 256)))
+
+
 def partitions_for(rows: DataFrame, count: int, width: int, min_rows: int = 1024) -> int:
     """Enough partitions to fit ``count`` vectors, and more while each still has real work."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -69,31 +76,74 @@ def partitions_for(rows: DataFrame, count: int, width: int, min_rows: int = 1024
 
 
 def in_groups(
-    parcels: DataFrame, groups: int, work: Callable[[int, list], Batches], schema: StructType | str
+    parcels: DataFrame,
+    groups: int,
+    work: Callable[[int, Iterator], Batches],
+    schema: StructType | str,
+    order: Sequence[str] = (),
 ) -> DataFrame:
-    """Run ``work`` on the payloads of each ``group``. The caller bounds the size of a group."""
+    """Stream the payloads of each ``group``, sorted by ``order``, through ``work``."""
     tasks = max(1, min(groups, 4 * shuffle_partitions(parcels.sparkSession)))
 
-    def run(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
-        yield from work(key[1].as_py(), list(unpack(batches)))
+    def run(batches: Batches) -> Batches:
+        pairs = (zip(batch["group"].to_pylist(), unpack([batch])) for batch in batches)
+        for group, own in groupby(chain.from_iterable(pairs), itemgetter(0)):
+            yield from work(group, map(itemgetter(1), own))
+
+    dealt = parcels.repartitionById(tasks, (F.col("group") % tasks).cast("int"))
+    return dealt.sortWithinPartitions("group", *order).mapInArrow(run, schema)
+
+
+class Blocks(ABC):
+    """Partitions of blocks, over which statistics can be summed."""
+
+    @abstractmethod
+    def map(self, change: Callable[[Block], Block]) -> Blocks:
+        """Blocks after ``change``, which may run whenever they are read."""
+
+    @abstractmethod
+    def cached(self, checkpoint: bool = False) -> Blocks:
+        """Keep the blocks for repeated passes, until ``release``; a checkpoint cuts lineage too."""
+
+    def release(self) -> None:
+        """Free what ``cached`` holds."""
+
+    @abstractmethod
+    def total_of_partitions(self, statistics: Statistics, size: int, combine: Callable = add):
+        """Combine what ``statistics`` yields, about ``size`` bytes, for each partition's blocks."""
+
+    def total(self, statistic: Callable[[Block], Any], size: int = 0, combine: Callable = add):
+        """Combine a ``statistic`` of about ``size`` bytes over all blocks, in one pass."""
+
+        def of_partition(blocks: Iterator[Block]) -> list:
+            values = map(statistic, blocks)
+            return [reduce(combine, values, first) for first in islice(values, 1)]
 
-    dealt = parcels.withColumn("task", (F.col("group") % tasks).cast("int"))
-    return dealt.repartitionById(tasks, "task").groupBy("task", "group").applyInArrow(run, schema)
+        return self.total_of_partitions(of_partition, size, combine)
+
+
+def _payloads(parcels: DataFrame) -> RDD:
+    return parcels.rdd.map(lambda row: pickle.loads(row.payload))
+
+
+def _tree_total(partials: RDD, size: int, combine: Callable):
+    """Reduce in a tree deep enough that no process receives more than ``MERGE_BYTES``."""
+    fan_in = min(max(MERGE_BYTES // max(size, 1), 2), MAX_FAN_IN)
+    depth = math.ceil(math.log(max(partials.getNumPartitions(), 2), fan_in))
+    return partials.treeReduce(combine, depth)
 
 
 @dataclass(frozen=True)
-class Blocks:
-    """A DataFrame of at most ``partitions`` partitions, and how a task turns it into blocks."""
+class TableBlocks(Blocks):
+    """A DataFrame, and how a task turns it into blocks."""
 
     source: DataFrame
-    partitions: int
-    decode: Callable[[Batches], Iterator[Block]] = unpack
+    decode: Callable[[Batches], Iterator[Block]]
 
     @classmethod
-    def of(cls, rows: DataFrame, width: int, partitions: int) -> Blocks:
+    def of(cls, rows: DataFrame, width: int, partitions: int) -> TableBlocks:
         """View numeric columns as vectors and array columns as matrices. Nothing is copied yet."""
         ship_package(rows.sparkSession)
-        step = max(1, BLOCK_BYTES // (8 * max(width, 256)))
 
         def dense(name: str, column: pa.Array) -> np.ndarray:
             if pa.types.is_list(column.type):
@@ -102,19 +152,14 @@ class Blocks:
 
         def decode(batches: Batches) -> Iterator[Block]:
             for batch in batches:
-                for part in slices(batch.num_rows, step):
+                for part in slices(batch.num_rows, block_rows(width)):
                     yield {name: dense(name, batch[name][part]) for name in batch.column_names}
 
-        return cls(rows.coalesce(partitions), partitions, decode)
+        return cls(rows.coalesce(partitions), decode)
 
-    def map(self, change: Callable[[Block], Block]) -> Blocks:
-        """Blocks after ``change``, which runs whenever they are read."""
+    def map(self, change: Callable[[Block], Block]) -> TableBlocks:
         decode = self.decode
-        return Blocks(self.source, self.partitions, lambda batches: map(change, decode(batches)))
-
-    def coalesce(self, partitions: int) -> Blocks:
-        """The same blocks in at most so many partitions."""
-        return Blocks(self.source.coalesce(partitions), partitions, self.decode)
+        return TableBlocks(self.source, lambda batches: map(change, decode(batches)))
 
     def rows(self, emit: Callable[[Block], Iterable[pa.RecordBatch]], schema) -> DataFrame:
         """The rows that ``emit`` makes of each block."""
@@ -126,75 +171,53 @@ class Blocks:
 
         return self.source.mapInArrow(emitted, schema)
 
-    def cached(self, checkpoint: bool = False) -> Blocks:
-        """Keep the blocks in executor memory for repeated passes, until ``release``."""
+    def cached(self, checkpoint: bool = False) -> CachedBlocks:
         packed = self.rows(lambda block: [parcel(block)], PAYLOAD)
-        return Blocks((materialize(packed) if checkpoint else packed).persist(), self.partitions)
+        return CachedBlocks(_payloads(packed)).cached(checkpoint)
 
-    def release(self) -> None:
-        """Free what ``cached`` holds."""
-        self.source.unpersist()
-
-    def total(
-        self,
-        statistic: Callable[[Block], Any],
-        size: int = 0,
-        combine: Callable = add,
-        finish: Callable | None = None,
-    ):
-        """Combine a ``statistic`` of about ``size`` bytes over all blocks, in one pass.
-
-        ``finish``, if given, turns the total into the result before it leaves the cluster.
-        """
-        return self.total_of_partitions(
-            lambda blocks: _folded(map(statistic, blocks), combine), size, combine, finish
+    def total_of_partitions(self, statistics: Statistics, size: int, combine: Callable = add):
+        decode = self.decode
+        partials = self.source.mapInArrow(
+            lambda batches: map(parcel, statistics(decode(batches))), PAYLOAD
         )
+        return _tree_total(_payloads(partials), size, combine)
+
+
+@dataclass(frozen=True)
+class CachedBlocks(Blocks):
+    """Blocks for learners that make many passes; as in MLlib, an RDD spares each one a plan."""
+
+    blocks: RDD
+
+    def map(self, change: Callable[[Block], Block]) -> CachedBlocks:
+        return CachedBlocks(self.blocks.map(change))
+
+    def cached(self, checkpoint: bool = False) -> CachedBlocks:
+        self.blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        if checkpoint:
+            self.blocks.checkpoint()
+        self.blocks.count()
+        return self
+
+    def release(self) -> None:
+        self.blocks.unpersist()
+
+    def total_of_partitions(self, statistics: Statistics, size: int, combine: Callable = add):
+        return _tree_total(self.blocks.mapPartitions(statistics), size, combine)
+
+
+@dataclass(frozen=True)
+class HeldBlocks(Blocks):
+    """The blocks of a bounded sample, in the memory of the task that fits a model to it."""
+
+    partitions: list[list[Block]]
+
+    def map(self, change: Callable[[Block], Block]) -> HeldBlocks:
+        return HeldBlocks([list(map(change, blocks)) for blocks in self.partitions])
+
+    def cached(self, checkpoint: bool = False) -> HeldBlocks:
+        return self
 
-    def total_of_partitions(
-        self,
-        statistics: Callable[[Iterator[Block]], Iterable],
-        size: int,
-        combine: Callable = add,
-        finish: Callable | None = None,
-    ):
-        """Combine what ``statistics`` yields for each partition's blocks.
-
-        Every task works on its own copy of ``statistics``. Partial results are merged in a tree,
-        so that no process receives more than ``MERGE_BYTES``, however many partitions there are.
-        """
-        decode, count = self.decode, self.partitions
-        fan_in = min(max(MERGE_BYTES // max(size, 1), 2), MAX_FAN_IN)
-
-        def merged(partials: DataFrame, tasks: int, last: Callable = lambda total: total):
-            def merge(batches: Batches) -> Batches:
-                return (parcel(last(total)) for total in _folded(unpack(batches), combine))
-
-            addressed = partials.withColumn("task", F.spark_partition_id() % tasks)
-            return addressed.repartitionById(tasks, "task").mapInArrow(merge, PAYLOAD)
-
-        with _sent(self.source, lambda batches: map(parcel, statistics(decode(batches)))) as task:
-            partials = self.source.mapInArrow(task, PAYLOAD)
-            while count > fan_in:
-                count = -(-count // fan_in)
-                partials = merged(partials, count)
-            totals = merged(partials, 1, finish) if finish else partials
-            return reduce(combine, unpack(totals.toArrow().to_batches()))
-
-
-@contextmanager
-def _sent(rows: DataFrame, task: Callable[[Batches], Batches]) -> Iterator[Callable]:
-    """``task`` as executors should call it: if large, from a broadcast that ends with the pass."""
-    packed = cloudpickle.dumps(task)
-    if len(packed) <= INLINE_BYTES:
-        yield lambda batches: pickle.loads(packed)(batches)
-        return
-    shared = rows.sparkSession.sparkContext.broadcast(packed)
-    try:
-        yield lambda batches: pickle.loads(shared.value)(batches)
-    finally:
-        shared.destroy()
-
-
-def _folded(values: Iterator, combine: Callable) -> list:
-    """The combination of ``values`` as a list of one, or of none if there are none."""
-    return [reduce(combine, values, first) for first in islice(values, 1)]
+    def total_of_partitions(self, statistics: Statistics, size: int, combine: Callable = add):
+        partials = (statistics(iter(blocks)) for blocks in self.partitions)
+        return reduce(combine, chain.from_iterable(partials))

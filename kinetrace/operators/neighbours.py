@@ -3,14 +3,18 @@
 Points are clustered into *cells*. A query first visits the cells nearest to it. An exact search
 then visits only those further cells that, by the triangle inequality, could still hold a closer
 point (Lu et al. 2012). A cell's points and its visitors are both split into bounded parts, so a
-crowded cell becomes many *tiles*. A tile is one matrix product and emits at most k rows per query.
+crowded cell becomes many *tiles*. A task holds a tile's points, streams its queries past them and
+emits at most k rows per query.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import astuple, dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +25,7 @@ from kinetrace.functions.matrices import scramble, slices, squared_distances
 from kinetrace.operators.blocks import (
     Batches,
     Block,
-    Blocks,
+    TableBlocks,
     in_groups,
     parcel,
     partitions_for,
@@ -35,7 +39,9 @@ from kinetrace.session import materialize, together
 TIE = 1e-9
 # Enough where near neighbours serve as well as the nearest; keeps the cost far below quadratic.
 GOOD_RECALL = 0.95
-TILE_BYTES = 32 << 20
+TILE_BYTES = 128 << 20
+# Queries are not held, so their number is limited only by how long a task should run.
+QUERIES_PER_POINT = 16
 CENTRE_BYTES = 64 << 20
 MAX_CELLS = 16_384
 MIN_CELLS = 16
@@ -48,10 +54,14 @@ Marks = Callable[[Block], np.ndarray]
 
 @dataclass(frozen=True)
 class Scope:
-    """Which points count for a query: those equal in column ``same`` and not in ``different``."""
+    """Which points count for a query: those equal in column ``same`` and not in ``different``.
+
+    Points with 0 in the column ``among`` count for no query.
+    """
 
     same: str | None = None
     different: str | None = None
+    among: str | None = None
 
     def restrict(self, squares: np.ndarray, queries: Block, points: Block) -> np.ndarray:
         """``squares`` with infinity for the pairs that do not count."""
@@ -59,7 +69,7 @@ class Scope:
             if column:
                 allowed = counts(queries[column][:, None], points[column])
                 squares = np.where(allowed, squares, np.inf)
-        return squares
+        return np.where(points[self.among], squares, np.inf) if self.among else squares
 
 
 ANY_POINT = Scope()
@@ -115,13 +125,14 @@ class _Tiling:
 
     @classmethod
     def of(cls, visitors: np.ndarray, sizes: np.ndarray, tile_rows: int, cores: int) -> _Tiling:
-        """Tiles of at most ``tile_rows`` a side, or smaller if they would not occupy all cores."""
-        fair_side = int(np.sqrt(visitors.astype(float) @ sizes / cores))
-        side = min(tile_rows, fair_side * 5 // 4 + 1)
-        down, across = -(-visitors // side), -(-sizes // side)
+        """Tiles of at most ``tile_rows`` points, or smaller if they would not occupy all cores."""
+        fair_area = visitors.astype(float) @ sizes / cores * 1.5
+        points = min(tile_rows, int(np.sqrt(fair_area)) + 1)
+        queries = min(QUERIES_PER_POINT * tile_rows, int(fair_area / points) + 1)
+        down, across = -(-visitors // queries), -(-sizes // points)
         return cls(down, across, np.cumsum(down * across) - down * across)
 
-    def scatter(self, blocks: Blocks, marks: Marks, is_query: bool) -> DataFrame:
+    def scatter(self, blocks: TableBlocks, marks: Marks, is_query: bool) -> DataFrame:
         """Address each row to one line of the grid of every cell that ``marks`` gives it."""
 
         def parcels(block: Block) -> Batches:
@@ -137,7 +148,8 @@ class _Tiling:
 
         addressed = blocks.rows(parcels, "start long, step long, tiles long, payload binary")
         line = F.sequence("start", F.col("start") + (F.col("tiles") - 1) * F.col("step"), "step")
-        return addressed.select(F.explode(line).alias("group"), "payload")
+        side = F.lit(is_query).alias("is_query")
+        return addressed.select(F.explode(line).alias("group"), side, "payload")
 
 
 @dataclass(frozen=True)
@@ -149,7 +161,11 @@ class _Search:
     tile_rows: int
 
     def visit(
-        self, queries: Blocks, points: Blocks, targets: Marks, visitors: np.ndarray | None = None
+        self,
+        queries: TableBlocks,
+        points: TableBlocks,
+        targets: Marks,
+        visitors: np.ndarray | None = None,
     ) -> DataFrame:
         """Each query's best points in every tile of the cells that ``targets`` marks for it."""
         if visitors is None:
@@ -158,16 +174,16 @@ class _Search:
         tiling = _Tiling.of(visitors, self.cells.sizes, self.tile_rows, cores)
         asking = tiling.scatter(queries, targets, is_query=True)
         offered = tiling.scatter(points, self.cells.nearest, is_query=False)
-        tiles = int(tiling.down @ tiling.across)
-        return in_groups(asking.union(offered), tiles, self._answer, _pair_schema(self.carry))
+        tiles, schema = int(tiling.down @ tiling.across), _pair_schema(self.carry)
+        return in_groups(asking.union(offered), tiles, self._answer, schema, order=["is_query"])
 
-    def _answer(self, _: int, contents: list[tuple[bool, Block]]) -> Iterator[pa.RecordBatch]:
-        sides = [[block for is_query, block in contents if is_query == side] for side in (1, 0)]
-        if not all(sides):
+    def _answer(self, _: int, contents: Iterator[tuple[bool, Block]]) -> Batches:
+        sides = ((side, map(itemgetter(1), own)) for side, own in groupby(contents, itemgetter(0)))
+        is_query, offered = next(sides)
+        if is_query:
             return
-        all_queries, points = map(stack, sides)
-        for part in slices(len(all_queries["row_id"]), QUERIES_AT_ONCE):
-            queries = take(all_queries, part)
+        points = stack(list(offered))
+        for queries in _rebatched(next(sides, (True, ()))[1]):
             squares = squared_distances(queries["features"], points["features"])
             for number, scope in enumerate(self.scopes):
                 allowed = scope.restrict(squares, queries, points)
@@ -183,6 +199,20 @@ class _Search:
                 )
 
 
+def _rebatched(blocks: Iterable[Block]) -> Iterator[Block]:
+    """The same rows, ``QUERIES_AT_ONCE`` at a time."""
+    waiting, rows = [], 0
+    for block in blocks:
+        waiting.append(block)
+        rows += len(block["row_id"])
+        if rows >= QUERIES_AT_ONCE:
+            gathered, ready = stack(waiting), rows - rows % QUERIES_AT_ONCE
+            yield from (take(gathered, part) for part in slices(ready, QUERIES_AT_ONCE))
+            waiting, rows = [take(gathered, slice(ready, None))], rows - ready
+    if rows:
+        yield stack(waiting)
+
+
 def _pair_schema(carry: Sequence[str]) -> str:
     carried = "".join(f", neighbour_{name} long" for name in carry)
     return f"row_id long, scope int, neighbour_id long, distance double{carried}"
@@ -226,7 +256,7 @@ def nearest_neighbours(
     neighbours is found, and near points fill the other places.
     """
     spark = queries.sparkSession
-    tags = {"row_id"} | {name for scope in scopes for name in (scope.same, scope.different) if name}
+    tags = {"row_id"} | {name for scope in scopes for name in astuple(scope) if name}
 
     def narrowed(rows: DataFrame, names: set[str]) -> DataFrame:
         return rows.select("features", *(F.col(name).cast("long") for name in sorted(names)))
@@ -238,14 +268,14 @@ def nearest_neighbours(
     if not size or not asked:
         return _ranked(spark.createDataFrame([], _pair_schema(carry)), k)
 
-    def blocks_of(rows: DataFrame, count: int) -> Blocks:
-        return Blocks.of(rows, width, partitions_for(rows, count, width, QUERIES_AT_ONCE))
+    def blocks_of(rows: DataFrame, count: int) -> TableBlocks:
+        return TableBlocks.of(rows, width, partitions_for(rows, count, width, QUERIES_AT_ONCE))
 
     offered, asking = blocks_of(points, size), blocks_of(queries, asked)
     tile_rows = tile_rows or TILE_BYTES // (8 * max(width, 256))
-    cell_rows = max(1, tile_rows // (2 if recall == 1 else 8))
-    cell_count = min(size // cell_rows, MAX_CELLS, CENTRE_BYTES // (8 * width))
-    if cell_count < MIN_CELLS or size * asked < MIN_CELLS * tile_rows**2:
+    wanted = size // max(1, tile_rows // 2) if recall == 1 else math.isqrt(size) // 2 + 1
+    cell_count = min(wanted, MAX_CELLS, CENTRE_BYTES // (8 * width))
+    if recall == 1 and (cell_count < MIN_CELLS or size * asked < MIN_CELLS * tile_rows**2):
         whole = Cells.single(size, width)
         search = _Search(k, scopes, carry, whole, tile_rows)
         return _ranked(search.visit(asking, offered, whole.nearest, np.array([asked])), k)

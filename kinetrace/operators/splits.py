@@ -58,6 +58,18 @@ def hold_out(
     return permuted.select(*rows.columns, held_out.alias("held_out"))
 
 
+def is_held_out(
+    keys: DataFrame, share: float = 0.2, key: str = "row_id", seed: int = DEFAULT_SEED
+) -> Column:
+    """What ``hold_out`` would mark, as a test on the key alone; wide rows need not move for it."""
+    draw = random_long(seed, "holdout", key)
+    picked = hold_out(keys.select(key), share, key, seed).where("held_out")
+    last = picked.agg(F.max(F.struct(draw, key))).first()[0]
+    if last is None:
+        return F.lit(False)
+    return (draw < last[0]) | ((draw == last[0]) & (F.col(key) <= last[1]))
+
+
 def split_subsets(
     rows: DataFrame,
     share: float = 0.2,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +12,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from kinetrace.functions.arrays import is_finite_vector
+from kinetrace.functions.arrays import is_finite_vector, quotient
 from kinetrace.functions.labels import SCHEMES, is_activity
 from kinetrace.functions.matrices import scramble
 from kinetrace.functions.randomness import DEFAULT_SEED, random_long
-from kinetrace.operators.ordering import over_series
+from kinetrace.operators.ordering import number_rows, over_series
 from kinetrace.session import ship_package
 from kinetrace.sources.tables import FEATURE_COUNT
 
@@ -110,20 +111,55 @@ def assemble_features(rows: DataFrame, columns: Sequence[str], name: str) -> Dat
     return rows.withColumn(name, F.concat(*(part.cast("array<double>") for part in parts)))
 
 
-def design_vectors(
-    windows: DataFrame,
-    columns: Sequence[str] = ("features", "flag"),
-    lags: int = 2,
-    leads: int = 0,
-    name: str = "design",
-    chunk: Column | None = None,
-) -> DataFrame:
-    """Add the model input: ``columns`` of the window, its predecessors and then its successors."""
-    suffixes = [f"lag{steps}" for steps in range(1, lags + 1)]
-    suffixes += [f"lead{steps}" for steps in range(1, leads + 1)]
-    shifted = [f"{column}_{suffix}" for suffix in suffixes for column in columns]
-    lagged = lag_features(windows, columns, lags, leads, chunk=chunk)
-    return assemble_features(lagged, [*columns, *shifted], name).drop(*shifted)
+@dataclass(frozen=True)
+class Design:
+    """What a model sees of a window: its features, perhaps its ``flag``, and those of neighbours."""
+
+    flag: bool = True
+    lags: int = 2
+    leads: int = 0
+
+    def __post_init__(self):
+        if self.lags < 0 or self.leads < 0:
+            raise ValueError("lags and leads must not be negative")
+
+    @property
+    def width(self) -> int:
+        """How many numbers that makes."""
+        return (FEATURE_COUNT + self.flag) * (1 + self.lags + self.leads)
+
+    def vectors(
+        self, windows: DataFrame, name: str = "features", chunk: Column | None = None
+    ) -> DataFrame:
+        """Add the model input: the window, its predecessors and then its successors."""
+        columns = ["features", "flag"] if self.flag else ["features"]
+        suffixes = [f"lag{steps}" for steps in range(1, self.lags + 1)]
+        suffixes += [f"lead{steps}" for steps in range(1, self.leads + 1)]
+        shifted = [f"{column}_{suffix}" for suffix in suffixes for column in columns]
+        lagged = lag_features(windows, columns, self.lags, self.leads, chunk=chunk)
+        return assemble_features(lagged, [*columns, *shifted], name).drop(*shifted)
+
+
+PLAIN = Design(flag=False, lags=0)
+
+
+def window_sequences(windows: DataFrame, length: int, chunk: Column | None = None) -> DataFrame:
+    """Cut each subject's labelled windows into sequences of ``length``; the last may be shorter."""
+    if length < 1:
+        raise ValueError("a sequence has at least one window")
+    numbered = number_rows(windows, name="place", keys=["subject"], chunk=chunk)
+    members = F.sort_array(F.collect_list(F.struct("row_id", "label", "features")))
+    return (
+        numbered.groupBy("subject", quotient(F.col("place") - 1, length).alias("sequence_no"))
+        .agg(members.alias("members"))
+        .select(
+            "subject",
+            "sequence_no",
+            F.col("members.row_id").alias("row_ids"),
+            F.col("members.label").alias("labels"),
+            F.flatten("members.features").alias("features"),
+        )
+    )
 
 
 def segment_signal(

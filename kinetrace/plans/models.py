@@ -2,22 +2,102 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kinetrace.learners import presets
+from kinetrace.learners.base import Classifier, ClassifierModel
 from kinetrace.learners.storage import load_model, save_model
-from kinetrace.plans.windows import scoring_windows, training_windows
+from kinetrace.operators.metrics import agreement
+from kinetrace.operators.windows import PLAIN, Design
+from kinetrace.plans.flags import fit_flagger, scoring_design
+from kinetrace.plans.windows import WINDOW_TABLES, quarantine_windows, training_design
+from kinetrace.session import materialize, together
+from kinetrace.sources.outputs import JobOutput
+from kinetrace.sources.text import write_column
+
+
+@dataclass(frozen=True)
+class WindowModel:
+    """A fitted classifier, with all that it takes to rebuild its inputs from plain windows."""
+
+    classifier: ClassifierModel
+    design: Design = PLAIN
+    flagger: ClassifierModel | None = None
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> WindowModel:
+        """A stored model; a bare classifier is taken to read the plain features."""
+        stored = load_model(spark, path)
+        return stored if isinstance(stored, cls) else cls(stored)
 
 
 def train_model(
-    spark: SparkSession, data_dir: str, model_path: str, model: str = "bayes", scheme: str = "seven"
+    spark: SparkSession,
+    data_dir: str,
+    model_path: str,
+    model: str = "bayes",
+    scheme: str = "seven",
+    flag: bool = False,
+    lags: int = 0,
+    leads: int = 0,
+    classifier: Classifier | None = None,
+    flagger: ClassifierModel | None = None,
 ) -> None:
-    """Fit a named model to the features of all usable training windows, and store it."""
-    fitted = presets.named(model).fit(training_windows(spark, data_dir, scheme))
-    save_model(spark, fitted, model_path)
+    """Fit a named ``model``, or any ``classifier``, to all usable training windows, and store it.
+
+    Its classes, the choice of flag, lags and leads and the model that predicts flags go with it.
+    """
+    design = Design(flag, lags, leads)
+    rows = training_design(spark, data_dir, scheme, design)
+    fitted = (classifier or presets.named(model)).fit(materialize(rows) if lags or leads else rows)
+    flagger = (flagger or fit_flagger(spark, data_dir)) if flag else None
+    save_model(spark, WindowModel(fitted, design, flagger), model_path)
+
+
+def apply_model(
+    spark: SparkSession, data_dir: str, model_path: str, flag_file: str | None = None
+) -> DataFrame:
+    """Classify the usable ``test_windows`` of any folder with a stored model.
+
+    No training data is read. Flags come from ``flag_file``, or else from the model's own flagger.
+    """
+    stored = WindowModel.load(spark, model_path)
+    windows = scoring_design(spark, data_dir, flag_file or stored.flagger, stored.design)
+    return stored.classifier.transform(windows).drop("features")
+
+
+def score_table(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    stack: Classifier | None = None,
+    baseline: Classifier | None = None,
+) -> DataFrame:
+    """Fit and store the seven-class stack and its bagged baseline, and score with their reloads.
+
+    Both learn from flagged and lagged windows and lie below ``models``. Each one's predictions are
+    written one per line in row order, and their agreement is reported.
+    """
+    out, flagger = JobOutput.open(spark, output, "score_table"), fit_flagger(spark, data_dir)
 
+    def predictions(name: str, classifier: Classifier) -> DataFrame:
+        path = out.path(f"models/{name}")
+        train_model(spark, data_dir, path, flag=True, lags=2, classifier=classifier, flagger=flagger)
+        scored = apply_model(spark, data_dir, path).withColumn("model", F.lit(name))
+        columns = ("model", "row_id", "subject", "line_no", "flag", "prediction")
+        stored = out.table(f"{name}_classes", scored.select(*columns))
+        write_column(out, f"{name}_predictions", stored, "prediction")
+        return stored
 
-def score_table(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
-    """Classify the usable unlabelled windows with a stored model."""
-    scored = load_model(spark, model_path).transform(scoring_windows(spark, data_dir))
-    return scored.select("row_id", "subject", "prediction", "scores")
+    by_stack, by_baseline, _ = together(
+        spark,
+        lambda: predictions("stack", stack or presets.multiclass_stack()),
+        lambda: predictions("baseline", baseline or presets.bagged_forest()),
+        lambda: quarantine_windows(out, data_dir, *WINDOW_TABLES),
+    )
+    both = by_stack.join(by_baseline.selectExpr("row_id", "prediction AS baseline"), "row_id")
+    out.report("baseline_agreement", agreement(both, "prediction", "baseline"))
+    return by_stack.union(by_baseline)

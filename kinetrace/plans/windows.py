@@ -11,18 +11,19 @@ from pyspark.sql import functions as F
 from kinetrace.functions.arrays import quotient
 from kinetrace.functions.labels import SCHEMES, binary_label, collapse_labels, is_activity
 from kinetrace.functions.randomness import DEFAULT_SEED
-from kinetrace.operators.inference import convolutional_network, score_signals
+from kinetrace.operators.inference import score_signals, stored_network
 from kinetrace.operators.metrics import label_counts
 from kinetrace.operators.ordering import number_rows, range_chunks
 from kinetrace.operators.splits import assign_folds, shuffle_order, split_subsets
 from kinetrace.operators.windows import (
-    design_vectors,
+    Design,
     lag_features,
     perturb,
     scheme_counts,
     segment_signal,
     unusable_windows,
     usable_windows,
+    window_sequences,
 )
 from kinetrace.session import materialize, together
 from kinetrace.sources.outputs import JobOutput
@@ -30,8 +31,7 @@ from kinetrace.sources.tables import FEATURE_COUNT, read_table
 from kinetrace.sources.text import attach_column, read_column, read_lines
 from kinetrace.sources.window_files import OK, parse_window_lines
 
-# A window and its two predecessors, each with its features and its dynamic flag.
-DESIGN_WIDTH = 3 * (FEATURE_COUNT + 1)
+WINDOW_TABLES = ("train_windows", "test_windows")
 
 
 def training_windows(spark: SparkSession, data_dir: str, scheme: str = "seven") -> DataFrame:
@@ -45,11 +45,13 @@ def scoring_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_windows(read_table(spark, data_dir, "test_windows"))
 
 
-def training_design(spark: SparkSession, data_dir: str, scheme: str = "seven") -> DataFrame:
+def training_design(
+    spark: SparkSession, data_dir: str, scheme: str = "seven", design: Design = Design()
+) -> DataFrame:
     """``training_windows`` with their true ``flag``, and ``features`` widened by flag and lags."""
     chunk = range_chunks(read_table(spark, data_dir, "train_windows"), "row_id")
     windows = training_windows(spark, data_dir, scheme).withColumn("flag", binary_label("activity"))
-    return design_vectors(windows, name="features", chunk=chunk)
+    return design.vectors(windows, chunk=chunk)
 
 
 def quarantine_windows(out: JobOutput, data_dir: str, *tables: str) -> None:
@@ -84,11 +86,16 @@ def ingest_window_files(
 
 
 def prepare_training_windows(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    flag: bool = True,
+    lags: int = 2,
+    leads: int = 0,
 ) -> DataFrame:
     """Write the seven-class training table, with the dynamic flag and two lagged windows."""
     out = JobOutput.open(spark, output, "prepare_training_windows")
-    prepared = training_design(spark, data_dir).select(
+    prepared = training_design(spark, data_dir, design=Design(flag, lags, leads)).select(
         "row_id", "subject", "flag", "label", F.col("features").alias("design")
     )
     written, _ = together(
@@ -100,7 +107,13 @@ def prepare_training_windows(
 
 
 def prepare_scoring_windows(
-    spark: SparkSession, data_dir: str, flag_file: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    flag_file: str,
+    output: str | None = None,
+    flag: bool = True,
+    lags: int = 2,
+    leads: int = 0,
 ) -> DataFrame:
     """Write the scoring table, with flags from a binary prediction file and two lagged windows.
 
@@ -111,12 +124,26 @@ def prepare_scoring_windows(
     chunk = range_chunks(read_table(spark, data_dir, "test_windows"), "row_id")
     numbered = number_rows(scoring_windows(spark, data_dir), chunk=chunk)
     flagged = attach_column(numbered, read_column(spark, flag_file, "flag", "int"))
-    prepared = design_vectors(flagged, chunk=chunk)
+    prepared = Design(flag, lags, leads).vectors(flagged, "design", chunk)
     return out.table(
         "scoring_design", prepared.select("row_id", "subject", "line_no", "flag", "design")
     )
 
 
+def prepare_window_sequences(
+    spark: SparkSession, data_dir: str, output: str | None = None, length: int = 10
+) -> DataFrame:
+    """Write the training set for recurrent models: labelled sequences of consecutive windows.
+
+    A subject's usable windows form one series by ``row_id``, which is cut from its start without
+    overlap or padding. A row of ``window_sequences`` lists their ids, classes and features.
+    """
+    out = JobOutput.open(spark, output, "prepare_window_sequences")
+    chunk = range_chunks(read_table(spark, data_dir, "train_windows"), "row_id")
+    sequences = window_sequences(training_windows(spark, data_dir), length, chunk)
+    return out.table("window_sequences", sequences)
+
+
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count windows and subjects per class under each scheme; unknown activities count as -1."""
     return scheme_counts(read_table(spark, data_dir, "train_windows"))
@@ -132,7 +159,7 @@ def lag_and_lead_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_design_vectors(spark: SparkSession, data_dir: str, length: int = 281) -> DataFrame:
     """Cut each flagged and lagged vector into the equal segments that sequence networks take."""
     design = training_design(spark, data_dir).select("row_id", "features")
-    return segment_signal(design, "features", DESIGN_WIDTH, length)
+    return segment_signal(design, "features", Design().width, length)
 
 
 def _window_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,8 +200,11 @@ def add_noise(
 def score_windows_with_network(
     spark: SparkSession, data_dir: str, network: str = "posture"
 ) -> DataFrame:
-    """Apply a stored specialist network to the unlabelled windows; unusable ones get nulls."""
-    loader = convolutional_network(read_table(spark, data_dir, "network_weights"), network)
+    """Apply a stored specialist network to the unlabelled windows; unusable ones get nulls.
+
+    ``network`` names one in the table ``network_weights``, or is the path of an ``.onnx`` file.
+    """
+    loader = stored_network(spark, data_dir, network)
     windows = read_table(spark, data_dir, "test_windows").drop("subject")
     scored = score_signals(windows, "features", loader, FEATURE_COUNT)
     return scored.withColumnRenamed("prediction", "focus_class")

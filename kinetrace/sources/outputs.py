@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 from collections.abc import Callable, Sequence
@@ -10,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from kinetrace.session import fresh_folder
-from kinetrace.sources.files import is_complete
+from kinetrace.sources.files import create_file, exists, is_complete, read_file
+from kinetrace.sources.tables import files_digest
 
 log = logging.getLogger(__name__)
 
@@ -51,8 +53,24 @@ class JobOutput:
         writer.partitionBy(*partition_by).text(self.path(name))
         log.info("wrote text %s", self.path(name))
 
+    def claim(self, name: str, inputs: Sequence[str | None], **settings: object) -> None:
+        """Record the input files and settings of the work ``name``, or check them on a rerun.
+
+        Finished stages are reused, so a rerun that differs in either is refused.
+        """
+        path = self.path(f"claims/{name}.json")
+        identity = {setting: repr(value) for setting, value in settings.items()}
+        identity["inputs"] = files_digest(self.spark, list(filter(None, inputs)))
+        if not exists(self.spark, path):
+            create_file(self.spark, path, json.dumps(identity, indent=2).encode())
+        recorded = json.loads(read_file(self.spark, path))
+        if changed := [key for key in recorded | identity if recorded.get(key) != identity.get(key)]:
+            raise ValueError(
+                f"{self.folder} was begun with other {', '.join(changed)}; use a new run id"
+            )
+
     def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """The table ``name``, built only if no earlier attempt finished it."""
+        """The table ``name``, built only if no earlier attempt finished it; ``claim`` it first."""
         if self.has(name):
             log.info("reusing finished stage %s", self.path(name))
             return self.spark.read.parquet(self.path(name))

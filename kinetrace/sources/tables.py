@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 FEATURE_COUNT = 561
 FILES_PER_BATCH = 1000
@@ -38,9 +39,21 @@ SCHEMAS = {
 }
 
 
+def table_paths(data_dir: str, *names: str) -> list[str]:
+    """Where the input tables lie; each is a file or a folder."""
+    return [f"{data_dir}/{name}.parquet" for name in names]
+
+
+def files_digest(spark: SparkSession, paths: list[str]) -> str:
+    """Changes whenever a file at or below ``paths`` does. It is made from listings alone."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    return "{} files, {} bytes, {}".format(*files.agg(F.count("*"), F.sum("length"), digest).first())
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table stored as ``<data_dir>/<name>.parquet``, a file or a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(*table_paths(data_dir, name))
 
 
 def stream_table(

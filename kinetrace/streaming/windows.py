@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kinetrace.learners.storage import load_model
-from kinetrace.operators.windows import lag_features, usable_windows
+from kinetrace.operators.windows import PLAIN, lag_features, usable_windows
+from kinetrace.plans.models import WindowModel
 from kinetrace.session import together
 from kinetrace.sources.incremental import BatchTable, UpsertTable
 from kinetrace.sources.outputs import JobOutput
@@ -91,13 +91,15 @@ def stream_score_windows(
 ) -> DataFrame:
     """Classify the windows in ``inbox`` with a stored model, and keep totals per subject and class.
 
-    Any model will do that scores rows on their own, which rules out nearest neighbours.
+    Any model will do that scores rows on their own, which rules out neighbour votes, flag and lags.
     """
+    stored = WindowModel.load(spark, model_path)
+    if stored.design != PLAIN:
+        raise ValueError("a stream can only be scored by a model of the plain features")
     out = JobOutput.open(spark, output, "stream_score_windows")
     windows = usable_windows(stream_table(spark, inbox, "test_windows", files_per_batch))
     totals = (
-        load_model(spark, model_path)
-        .transform(windows)
+        stored.classifier.transform(windows)
         .groupBy("subject", "prediction")
         .agg(
             F.count("*").alias("windows"),

@@ -107,7 +107,7 @@ def test_logistic_regression_reaches_the_optimum(spark, any_dir):
 
 def test_stored_model_scores_a_table(spark, data_dir, tmp_path):
     models.train_model(spark, data_dir, str(tmp_path), "knn10")
-    found = frame(models.score_table(spark, data_dir, str(tmp_path)), "row_id")
+    found = frame(models.apply_model(spark, data_dir, str(tmp_path)), "row_id")
     assert (found.prediction == nearest_mean_class(data_dir)).mean() > 0.85
 
 
@@ -162,11 +162,11 @@ def test_training_design_can_carry_predicted_flags(spark, data_dir):
     assert (matrix(design.features)[:, 561] == predicted.flag).all()
 
 
-def test_models_share_their_folds(spark, data_dir):
-    found = frame(validation.cross_validate_models(spark, data_dir), "model")
+def test_models_share_their_folds(spark, large_dir):
+    found = frame(validation.cross_validate_models(spark, large_dir), "model")
     assert len(found) == 6 * 2 * 10 and np.ptp(found.tested) <= 1
-    assert set(found.groupby(["model", "repeat_no"]).tested.sum()) == {len(usable(data_dir))}
-    assert found.groupby("model").accuracy.mean().drop("lda").min() > 0.85
+    assert set(found.groupby(["model", "repeat_no"]).tested.sum()) == {len(usable(large_dir))}
+    assert found.groupby("model").accuracy.mean().min() > 0.85
 
 
 def test_grid_search_logs_and_stores_its_winner(spark, data_dir, tmp_path):
@@ -180,7 +180,7 @@ def test_grid_search_logs_and_stores_its_winner(spark, data_dir, tmp_path):
     assert entry.mean_accuracy == winner.mean_accuracy > 0.9
     assert f"trees={winner.trees}, max_depth={winner.max_depth}" in entry.description
     scored = frame(
-        models.score_table(spark, data_dir, str(tmp_path / "runs/a/forest_model")), "row_id"
+        models.apply_model(spark, data_dir, str(tmp_path / "runs/a/forest_model")), "row_id"
     )
     assert (scored.prediction == nearest_mean_class(data_dir)).mean() > 0.85
 

@@ -1,16 +1,20 @@
 """The estimators on small made-up data, against direct calculations and held-out accuracy."""
 
-from dataclasses import replace
-
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.errors import PythonException
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LinearSVC, NaiveBayes
+from pyspark.sql import functions as F
 
 from kinetrace.functions.scores import FOCAL_LOSS, PLAIN_ENTROPY, WEIGHTED_ENTROPY
+from kinetrace.learners import folds as fold_module
+from kinetrace.learners.base import Sampled
 from kinetrace.learners.boosting import AdaBoost, GradientBoosting
+from kinetrace.learners.descent import ConvergenceError
 from kinetrace.learners.ensembles import Bagging, Stacking
+from kinetrace.learners.folds import Folds, NestedFolds
 from kinetrace.learners.gaussian import (
     GaussianNaiveBayes,
     LinearDiscriminant,
@@ -23,12 +27,12 @@ from kinetrace.learners.mllib import MLlibClassifier
 from kinetrace.learners.perceptron import Perceptron, loss_gradient
 from kinetrace.learners.selection import cross_fit_all, fold_accuracies
 from kinetrace.learners.storage import load_model, save_model
-from kinetrace.learners.training_set import Folds
+from kinetrace.learners.training_set import TrainingSet
 from kinetrace.learners.trees import DecisionTree, RandomForest
-from kinetrace.operators.blocks import MERGE_BYTES, Blocks
+from kinetrace.operators.blocks import MERGE_BYTES, TableBlocks
 from kinetrace.session import materialize
-from tests.brute_force import softmax
-from tests.support import frame, matrix
+from tests.brute_force import boosted_scores, softmax, svm_dual_value
+from tests.support import frame, matrix, usable
 
 LEARNERS = {
     "bayes": GaussianNaiveBayes(),
@@ -70,7 +74,7 @@ def scores(model, rows):
 def cross_fitted(spark, features, labels):
     learners = LEARNERS | {"mllib": MLlibClassifier(NaiveBayes(modelType="gaussian"))}
     with Folds.stratified(table(spark, features, labels), 3) as folds:
-        verdicts = frame(cross_fit_all(learners, folds).held_out, "model", "row_id")
+        verdicts = frame(cross_fit_all(learners, folds), "model", "row_id")
     assert list(verdicts.row_id) == list(range(len(labels))) * len(learners)
     return verdicts, (verdicts.label == verdicts.prediction).groupby(verdicts.model).mean()
 
@@ -90,15 +94,54 @@ def test_no_learner_sees_the_labels_of_its_held_out_fold(spark):
 
 
 @pytest.mark.parametrize(
-    "forest", [RandomForest(trees=5, min_leaf=3), DecisionTree(max_leaves=7, max_depth=4)]
+    "learner",
+    [
+        RandomForest(trees=5, min_leaf=3),
+        DecisionTree(max_leaves=7, max_depth=4),
+        DecisionTree(min_leaf=3, features_per_split=2),
+        GradientBoosting(stages=3),
+        Perceptron(hidden=(8,)),
+    ],
 )
-@pytest.mark.parametrize("task_rows", [1, 90])
-def test_trees_are_the_same_whether_split_by_histograms_or_finished_in_tasks(
-    spark, forest, task_rows
-):
+def test_a_model_is_the_same_whether_summed_over_the_table_or_fitted_in_a_task(spark, learner):
     rows = table(spark, *blobs(gap=1.5))
-    spread = replace(forest, task_rows=task_rows)
-    np.testing.assert_allclose(scores(spread.fit(rows), rows), scores(forest.fit(rows), rows))
+    in_task = Sampled(learner, max_rows=1000).fit(rows)
+    np.testing.assert_allclose(scores(in_task, rows), scores(learner.fit(rows), rows), atol=1e-5)
+
+
+@pytest.mark.parametrize(
+    "learner",
+    [
+        RandomForest(trees=9, max_rows=700, edge_rows=300),
+        Perceptron(hidden=(16,), copies=3, steps_apart=10, max_rows=2000),
+    ],
+)
+def test_partitions_have_no_say_in_the_model(spark, monkeypatch, setting, learner):
+    rows, found = table(spark, *blobs(size=3000, gap=1.5)), []
+    for partitions in (2, 5):
+        monkeypatch.setattr("kinetrace.learners.training_set.partitions_for", lambda *_: partitions)
+        setting("spark.sql.execution.arrow.maxRecordsPerBatch", 100 * partitions)
+        found.append(scores(learner.fit(rows.repartition(partitions)), rows))
+    np.testing.assert_allclose(*found, atol=1e-6)
+
+
+@pytest.mark.parametrize("learner", [DecisionTree(), RandomForest(trees=41, features_per_split=2)])
+def test_a_class_of_one_keeps_its_leaf_in_a_large_table(spark, learner):
+    rows = spark.range(40_000).selectExpr(
+        "id row_id", "int(id = 7) label", "array(double(id = 7), sin(id)) features"
+    )
+    wrong = learner.fit(rows).transform(rows).where("prediction != label")
+    assert wrong.isEmpty()
+
+
+def test_max_rows_bounds_a_forest_whose_samples_together_cover_more(spark):
+    features, labels = blobs(size=2000, gap=0)
+    rows = table(spark, features, labels)
+    model = RandomForest(trees=4, max_rows=50).fit(rows)
+    assert all(20 < len(grove.outcome) < 100 for grove in model.scorer.groves)
+    with TrainingSet(rows) as data:
+        drawn = data.on_samples(4, 50, lambda _, block: block["row_id"], dict, samples=4)
+    assert len(drawn) == len(set(drawn)) == 200
 
 
 def entropy(labels):
@@ -160,6 +203,33 @@ def test_boosted_trees_learn_an_interaction_that_stumps_cannot(spark):
     ).mean() > 0.95 > 0.8 > (flat.argmax(axis=1) == labels).mean()
 
 
+def test_boosting_matches_a_sequential_calculation_on_all_features(spark, monkeypatch):
+    monkeypatch.setattr("kinetrace.learners.boosting.STAGES_PER_CHECKPOINT", 2)
+    features, labels = blobs(width=70, gap=1.0)
+    rows = table(spark, features, labels)
+    model = GradientBoosting(stages=5).fit(rows)
+    cuts = np.array(all_cuts(to_bins(features, model.scorer.edges)))
+    expected = boosted_scores(cuts, labels[:, None] == model.classes, stages=5)
+    np.testing.assert_allclose(scores(model, rows), expected, atol=1e-6)
+
+
+def test_svm_objectives_on_real_windows_are_within_a_percent_of_the_dual(spark, data_dir):
+    windows = usable(data_dir)
+    features, labels = matrix(windows.features), windows.label.to_numpy()
+    model = LinearSVM().fit(table(spark, features, labels))
+    sides = np.where(labels == model.classes[:, None], 1.0, -1.0)
+    losses = np.maximum(1 - sides * model.scorer(features).T, 0).sum(axis=1)
+    found = np.square(model.scorer.weights).sum(axis=1) / 2 + losses
+    bounds = np.array([svm_dual_value(features @ features.T, own) for own in sides])
+    assert (bounds <= found).all() and (found <= 1.01 * bounds).all()
+
+
+@pytest.mark.parametrize("learner", [LinearSVM(max_steps=1), LogisticRegression(max_passes=1)])
+def test_a_fit_that_does_not_converge_is_an_error(spark, learner):
+    with pytest.raises(ConvergenceError):
+        learner.fit(table(spark, *blobs(gap=1.5)))
+
+
 def test_svm_finds_the_margins_that_mllib_finds(spark):
     features, labels = blobs(gap=1.5)
     rows = table(spark, features, labels == 5).coalesce(1)
@@ -199,13 +269,41 @@ def test_a_stack_of_every_kind_of_model_works_in_a_pipeline_and_survives_storage
     assert (model.classes[after.argmax(axis=1)] == truth).mean() > 0.9
 
 
-@pytest.mark.parametrize("nested", [False, True])
-def test_stack_is_validated_beside_its_bases(spark, nested):
-    stack = Stacking(
-        {name: LEARNERS[name] for name in ("bayes", "lda")}, GaussianNaiveBayes(), folds=2
-    )
-    result = stack.fit_and_validate(table(spark, *blobs()), repeats=2, nested=nested)
-    folds = frame(fold_accuracies(result.held_out), "model", "repeat_no", "fold_no")
+@pytest.mark.parametrize("paired", [False, True])
+def test_nested_fits_never_hold_the_tested_fold_and_all_folds_are_balanced(spark, paired):
+    folds = NestedFolds(table(spark, *blobs(size=203)), count=4, repeats=2, paired=paired)
+    rows = frame(folds.rows, "row_id")
+    judges, teach, weights = (matrix(rows[name]) for name in ("judges", "teach", "weights"))
+    assert weights.shape[1] == 2 * (4 + (6 if paired else 16)) + 1 and weights[:, -1].all()
+    assert ((teach == 0).reshape(-1, 2, 4).sum(axis=2) == 1).all()
+    for judge, teaches in zip(judges.T, teach.T == 1):
+        for fit in np.unique(judge):
+            assert (weights[:, fit] == (teaches & (judge != fit))).all()
+        sizes = pd.crosstab(judge[teaches], rows.label[teaches])
+        assert len(sizes) == 4 - paired and np.ptp(sizes.sum(axis=1)) <= 1
+        assert np.ptp(sizes.to_numpy(), axis=0).max() <= 1
+
+
+def test_the_labels_of_a_fold_have_no_say_in_its_stack_scores(spark, monkeypatch):
+    features, labels = blobs(size=180, gap=1.5)
+    bases = {name: LEARNERS[name] for name in ("lda", "tree", "knn9")}
+    stack = Stacking(bases, GaussianNaiveBayes(), folds=3, fold_rows=1000)
+    cells = F.array((F.col("row_id") % 9).cast("int"))
+    monkeypatch.setattr(fold_module, "_dealt", lambda rows, *_: rows.withColumn("folds", cells))
+    tested, found = np.arange(180) % 3 == 0, []
+    for given in (labels, np.where(tested, np.roll(labels, 1), labels)):
+        _, verdicts = stack.fit_and_validate(table(spark, features, given), repeats=1)
+        found.append(matrix(frame(verdicts.where("model = 'stack'"), "row_id").scores))
+    np.testing.assert_allclose(found[0][tested], found[1][tested], atol=1e-12)
+    assert np.abs(found[0] - found[1])[~tested].max() > 0.1
+
+
+@pytest.mark.parametrize("fold_rows", [None, 300])
+def test_stack_is_validated_beside_its_bases(spark, fold_rows):
+    bases = {name: LEARNERS[name] for name in ("bayes", "lda")}
+    stack = Stacking(bases, GaussianNaiveBayes(), folds=2, fold_rows=fold_rows)
+    _, verdicts = stack.fit_and_validate(table(spark, *blobs()), repeats=2)
+    folds = frame(fold_accuracies(verdicts), "model", "repeat_no", "fold_no")
     assert list(zip(folds.model, folds.repeat_no, folds.fold_no)) == [
         (model, repeat, fold) for model in (
             "bayes", "lda", "stack"
@@ -228,5 +326,6 @@ def test_unfit_input_is_refused_with_a_reason(spark):
 
 def test_large_totals_are_merged_in_a_tree_without_loss(spark):
     rows = spark.range(0, 9, numPartitions=11).selectExpr("array(double(id), 1D) features")
-    total = Blocks.of(rows, 2, 11).total(lambda block: block["features"].sum(axis=0), MERGE_BYTES)
+    blocks = TableBlocks.of(rows, 2, 11)
+    total = blocks.total(lambda block: block["features"].sum(axis=0), MERGE_BYTES)
     assert list(total) == [36, 9]

@@ -6,8 +6,8 @@ from pyspark import TaskContext
 
 from kinetrace.learners.boosting import GradientBoosting
 from kinetrace.learners.perceptron import Perceptron
-from kinetrace.learners.trees import RandomForest
-from kinetrace.operators.blocks import Blocks
+from kinetrace.learners.trees import DecisionTree, RandomForest
+from kinetrace.operators.blocks import CachedBlocks
 from kinetrace.operators.rebalancing import adasyn
 from kinetrace.operators.splits import hold_out
 from kinetrace.operators.windows import lag_features
@@ -24,7 +24,11 @@ def rows(spark):
     )
 
 
-@pytest.mark.parametrize("operator", [hold_out, lag_features, adasyn])
+def forest_verdicts(rows):
+    return RandomForest(trees=3).fit(rows).transform(rows)
+
+
+@pytest.mark.parametrize("operator", [hold_out, lag_features, adasyn, forest_verdicts])
 def test_tasks_that_die_halfway_and_see_another_order_on_retry(rows, operator):
     def unreliable(batches):
         for batch in batches:
@@ -38,16 +42,20 @@ def test_tasks_that_die_halfway_and_see_another_order_on_retry(rows, operator):
 
 
 @pytest.mark.parametrize(
-    "learner", [GradientBoosting(stages=3), Perceptron(hidden=(8,)), RandomForest(trees=3)]
+    "learner",
+    [GradientBoosting(stages=19, depth=1), Perceptron(hidden=(8,)), DecisionTree(max_depth=3)],
 )
 def test_losing_every_cached_block_between_passes(spark, rows, learner, monkeypatch):
     def scores():
         return matrix(frame(learner.fit(rows).transform(rows), "row_id").scores)
 
     def after_loss(*arguments):
-        spark.catalog.clearCache()
+        losses.append(list(spark.sparkContext._jsc.getPersistentRDDs().values()))
+        for cached in losses[-1]:
+            cached.unpersist(True)
         return one_pass(*arguments)
 
-    expected, one_pass = scores(), Blocks.total_of_partitions
-    monkeypatch.setattr(Blocks, "total_of_partitions", after_loss)
+    expected, one_pass, losses = scores(), CachedBlocks.total_of_partitions, []
+    monkeypatch.setattr(CachedBlocks, "total_of_partitions", after_loss)
     np.testing.assert_array_equal(scores(), expected)
+    assert any(losses)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from kinetrace.operators import readings, sequences
 from kinetrace.operators.joins import salted_join
 from kinetrace.operators.ordering import number_rows
-from kinetrace.operators.recordings import Segmenting, cut_segments
-from kinetrace.operators.splits import assign_folds
+from kinetrace.operators.rebalancing import adasyn, with_own_ids
+from kinetrace.operators.recordings import Segmenting, cut_segments, segments_in_pieces
+from kinetrace.operators.splits import assign_folds, hold_out, is_held_out
 from kinetrace.operators.windows import lag_features
 from kinetrace.plans import corrections, evaluation, neighbours, recordings, sensors, windows
 from kinetrace.session import fresh_folder
@@ -86,6 +87,35 @@ def test_one_long_recording_is_spread_over_the_tasks(spark):
     assert loads.agg(F.max("count")).first()[0] < 1000 / 4
 
 
+def test_pieces_are_spread_before_they_are_cut_into_the_same_segments(spark):
+    samples = "transform(sequence(1, 30000), n -> smallint(n)) samples"
+    rows, segmenting = spark.range(1).selectExpr("'a' record_name", samples), Segmenting(60, 7)
+    pieces = segments_in_pieces(rows, segmenting)
+    expected = cut_segments(rows, segmenting).select(pieces.columns)
+    assert sorted(pieces.collect()) == sorted(expected.collect())
+    assert max(pieces.rdd.glom().map(len).collect()) < pieces.count() / 3
+    plan = final_plan(pieces)
+    assert plan.count("Exchange ") == 1 and plan.index("Generate") < plan.index("Exchange ")
+
+
+def test_the_copies_of_one_hard_parent_are_spread_and_get_ids_of_their_own(spark):
+    place = "CASE WHEN id = 0 THEN 0.5D WHEN id < 9 THEN -100D - id ELSE double(id) END"
+    rows = spark.range(30_000).selectExpr("id row_id", "int(id < 9) label", f"array({place}) features")
+    synthetic = adasyn(rows).where("synthetic").withColumn("task", F.spark_partition_id()).cache()
+    assert synthetic.groupBy("row_id").count().collect() == [(0, 30_000 - 18)]
+    assert synthetic.groupBy("task").count().agg(F.max("count")).first()[0] < 30_000 / 3
+    assert with_own_ids(synthetic).select("row_id").distinct().count() == 30_000 - 18
+    synthetic.unpersist()
+
+
+@pytest.mark.parametrize("size", [0, 1, 1003])
+def test_a_holdout_can_be_marked_without_moving_the_rows(spark, size):
+    rows = spark.range(size).toDF("row_id")
+    marked = rows.withColumn("held_out", is_held_out(rows))
+    assert sorted(marked.collect()) == sorted(hold_out(rows).collect())
+    assert "Exchange" not in final_plan(marked)
+
+
 def test_a_flood_of_copies_is_thinned_before_any_shuffle(spark):
     rows = spark.range(0, 9000, numPartitions=2).select((F.col("id") % 3).alias("key"))
     assert thin_copies(rows, ["key"]).count() == 6

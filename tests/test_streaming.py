@@ -13,8 +13,9 @@ from kinetrace.plans import evaluation, models, sensors, windows_sql
 from kinetrace.sources.incremental import UpsertTable
 from kinetrace.sources.tables import read_table
 from kinetrace.streaming import frames, predictions, windows
+from tests.brute_force import naive_bayes
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, frame, matrix
+from tests.support import assert_matches_sql, frame, matrix, usable
 
 
 @pytest.fixture
@@ -94,9 +95,10 @@ def test_activity_totals_survive_stops(spark, odd_dir, deliveries, output, stopp
     for inbox in deliveries("test_windows"):
         stopped_after_writing(windows.stream_score_windows, spark, inbox, model_path, output)
         result = windows.stream_score_windows(spark, inbox, model_path, output)
-    scored = models.score_table(spark, odd_dir, model_path).groupBy("subject", "prediction")
-    expected = scored.agg(F.count("*"), F.min("row_id"), F.max("row_id"))
-    assert sorted(result.collect()) == sorted(expected.collect())
+    train, test = usable(odd_dir), usable(odd_dir, "test_windows")
+    scores = naive_bayes(matrix(train.features), train.label.to_numpy(), matrix(test.features))
+    totals = test.groupby(["subject", scores.argmax(axis=1) + 1]).row_id.agg(["count", "min", "max"])
+    assert sorted(result.collect()) == [(*key, *own) for key, *own in totals.itertuples()]
 
 
 def test_each_correction_is_emitted_once_whichever_side_comes_first(

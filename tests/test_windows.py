@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from kinetrace.operators import splits
-from kinetrace.operators.windows import design_vectors, perturb, segment_signal
+from kinetrace.operators.windows import Design, perturb, segment_signal
 from kinetrace.plans import windows
 from tests import brute_force
 from tests.support import frame, matrix, report, usable
@@ -82,7 +82,7 @@ def test_noise_leaves_missing_and_infinite_values_alone(spark):
 
 def test_design_lists_the_window_then_lags_then_leads(spark):
     rows = spark.range(3).selectExpr("id row_id", "1 subject", "array(id * 10D) features", "1 flag")
-    middle = design_vectors(rows, lags=1, leads=1).where("row_id = 1").first()
+    middle = Design(lags=1, leads=1).vectors(rows, "design").where("row_id = 1").first()
     assert middle.design == [10, 1, 0, 1, 20, 1]
 
 
@@ -151,3 +151,23 @@ def test_window_files_load_from_text_and_a_rerun_adds_nothing(spark, tmp_path, s
         9, "bad_width", "cut\tshort\r"
     )
     assert {"status": "ok", "rows": 39} in report(output, "line_counts")
+
+
+def test_the_training_table_takes_a_choice_of_flag_lags_and_lead(spark, tiny_dir):
+    prepared = windows.prepare_training_windows(spark, tiny_dir, flag=False, lags=1, leads=1)
+    sound = usable(tiny_dir)
+    own = sound.groupby("subject").features
+    parts = (matrix(own.shift(steps).fillna(sound.features)) for steps in (0, 1, -1))
+    np.testing.assert_array_equal(matrix(frame(prepared, "row_id").design), np.hstack(list(parts)))
+
+
+@pytest.mark.parametrize("length", [10, 3])
+def test_sequences_cut_each_subject_from_its_start(spark, any_dir, tmp_path, length):
+    expected = [
+        (subject, number, list(own.row_id), list(own.label), list(matrix(own.features).ravel()))
+        for subject, series in usable(any_dir).groupby("subject")
+        for number, own in series.groupby(np.arange(len(series)) // length)
+    ]
+    found = windows.prepare_window_sequences(spark, any_dir, str(tmp_path), length)
+    assert sorted(found.collect()) == expected
+    assert len(pd.read_parquet(tmp_path / "window_sequences")) == len(expected)
