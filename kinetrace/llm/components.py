@@ -10,8 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.llm.corpus import Columns, map_batches, stored
+from kinetrace.llm.corpus import Columns, map_batches
 from kinetrace.llm.words import scramble
+from kinetrace.session import stored
 
 
 def unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinetrace.llm.bloom import build_filter, possible_members
-from kinetrace.llm.corpus import LAST_ID, Columns, annotate, document_key, spare_name, stored
+from kinetrace.llm.corpus import LAST_ID, Columns, annotate, document_key, spare_name
 from kinetrace.llm.words import (
     TextBytes,
     Words,
@@ -37,7 +37,7 @@ from kinetrace.llm.words import (
     window_hashes,
     window_starts,
 )
-from kinetrace.session import materialize
+from kinetrace.session import materialize, stored
 
 NOT_ALPHANUMERIC = byte_set(bytes(value for value in range(128) if not chr(value).isalnum()))
 LONGEST_BLOCK = 128

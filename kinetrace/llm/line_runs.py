@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinetrace.llm.corpus import LAST_ID, attach_facts, document_key, spare_name, stored
+from kinetrace.llm.corpus import LAST_ID, attach_facts, document_key, spare_name
 from kinetrace.llm.spans import merged_spans, or_no_spans
 from kinetrace.llm.suffix_array import SuffixArray, build_suffix_array, rank_chunks
 from kinetrace.operators.ordering import hash_chunks, number_all_rows, running_totals
+from kinetrace.session import stored
 
 BLANKS = " \t\v\f\r"
 

@@ -18,11 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.llm.corpus import Columns, annotate, attach_facts, document_key, spare_name, stored
+from kinetrace.llm.corpus import Columns, annotate, attach_facts, document_key, spare_name
 from kinetrace.llm.sketches import build_sketches, merge_sketches, sketch_quantiles
 from kinetrace.llm.words import TextBytes, Words, byte_set, window_starts
 from kinetrace.operators.joins import salted_join
-from kinetrace.session import materialize
+from kinetrace.session import materialize, stored
 
 SYMBOLS = byte_set(b"#*$%&|<>")
 LINE_BREAK = byte_set(b"\n")

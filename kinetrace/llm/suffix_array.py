@@ -15,8 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinetrace.llm.corpus import stored
 from kinetrace.operators.ordering import running_totals
+from kinetrace.session import stored
 
 PAST_THE_END = -1
 
