@@ -8,7 +8,7 @@ import os
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
-from itertools import chain, filterfalse
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from kinetrace.llm.corpus import bounded_slices
 from kinetrace.llm.words import TextBytes, byte_set
@@ -25,6 +26,8 @@ MAX_FILE_BYTES = 1 << 27
 MAX_CACHED_PIECES = 700_000
 MAX_CACHED_BYTES = 1 << 24
 CHARACTERS_PER_CALL = 1 << 14
+WORDS_PER_ROW = 256
+AFFIXES = ("continuing_subword_prefix", "end_of_word_suffix")
 
 PIECE_STARTS = " ,.!?;:\n"
 # Two signs among the accented letters, and a letter whose lower case ends in a combining mark.
@@ -58,7 +61,7 @@ def _encodes_words_apart(settings: dict) -> bool:
 
 
 def _piece_cuts(text: TextBytes) -> np.ndarray:
-    """The texts' borders, and the places where one of ``PIECE_STARTS`` follows a letter or digit."""
+    """Where texts begin, one of ``PIECE_STARTS`` ends a word, or a space follows a symbol."""
     data = np.frombuffer(text.data, np.uint8)
     places = np.flatnonzero(text.among(byte_set(PIECE_STARTS.encode()))[1:]) + 1
     # The bytes C3 to C9 open the accented Latin letters and D0, D1 the Cyrillic ones.
@@ -66,8 +69,9 @@ def _piece_cuts(text: TextBytes) -> np.ndarray:
     letter = ((lead >= 0xC3) & (lead <= 0xC9)) | (lead == 0xD0) | (lead == 0xD1)
     for first, second in map(str.encode, NO_WORD_ENDS):
         letter &= (lead != first) | (last != second)
+    spaced = (data[places] == ord(" ")) & (last > ord(" ")) & (last <= ord("~"))
     cut = np.zeros(len(data) + 1, np.bool_)
-    cut[places[ALPHANUMERIC[last] | letter]] = True
+    cut[places[ALPHANUMERIC[last] | letter | spaced]] = True
     cut[text.borders] = True
     return np.flatnonzero(cut)
 
@@ -100,6 +104,13 @@ class Codec:
     def __init__(self, definition: str):
         settings = json.loads(definition)
         self._by_pieces = _encodes_words_apart(settings)
+        affixes = (settings["model"].get(name) for name in AFFIXES)
+        self._spells_bytes = (
+            self._by_pieces
+            and settings["pre_tokenizer"]["type"] == "ByteLevel"
+            and not (settings["normalizer"] or any(affixes))
+            and all(symbol in settings["model"]["vocab"] for symbol in ByteLevel.alphabet())
+        )
         self._cache: dict[str, bytes] = {}
         self._cached_bytes = 0
         self._library = Tokenizer.from_str(definition)
@@ -130,12 +141,33 @@ class Codec:
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         if len(self._cache) > MAX_CACHED_PIECES or self._cached_bytes > MAX_CACHED_BYTES:
             self._cache, self._cached_bytes = {}, 0
-        pieces = distinct.to_numpy(zero_copy_only=False).tolist()
-        unseen = list(filterfalse(self._cache.__contains__, pieces))
-        blobs = packed(self.encode_plainly(unseen)).to_numpy(zero_copy_only=False)
-        self._cache.update(zip(unseen, blobs))
-        self._cached_bytes += sum(map(len, unseen))
-        return pa.array(list(map(self._cache.__getitem__, pieces)), pa.binary())
+        pieces = distinct.to_numpy(zero_copy_only=False)
+        known = pa.array(list(map(self._cache.get, pieces)), pa.binary())
+        missing = known.is_null()
+        unseen = distinct.filter(missing)
+        blobs = self._encode_pieces(unseen)
+        added = pieces[missing.to_numpy(zero_copy_only=False)]
+        self._cache.update(zip(added, blobs.to_numpy(zero_copy_only=False)))
+        self._cached_bytes += unseen.nbytes
+        return pc.replace_with_mask(known, missing, blobs)
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of each piece.
+
+        A call per piece costs as much again as its encoding. If tokens spell out the very bytes of
+        a text, plain words go in long rows instead, and token lengths tell where each one ends.
+        """
+        if not self._spells_bytes:
+            return packed(self.encode_plainly(pieces.to_pylist()))
+        is_word = pc.match_substring_regex(pieces, r"^ \pL+$")
+        words = TextBytes.of(pieces.filter(is_word))
+        rows = words.pieces(np.append(words.borders[::WORDS_PER_ROW], words.borders[-1]))
+        ids = self.encode_plainly(rows.to_pylist()).values.to_numpy()
+        ends = np.cumsum(pc.utf8_length(self._spellings).take(ids).to_numpy())
+        of_words = id_lists(np.searchsorted(ends, words.borders, side="right"), ids)
+        of_others = self.encode_plainly(pieces.filter(pc.invert(is_word)).to_pylist())
+        words_first = pc.array_sort_indices(is_word, order="descending")
+        return packed(pa.concat_arrays([of_words, of_others]).take(pc.sort_indices(words_first)))
 
     @cached_property
     def _spellings(self) -> pa.Array:
