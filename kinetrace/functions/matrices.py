@@ -1,8 +1,9 @@
-"""Conversions between Arrow list columns and NumPy matrices, for use inside tasks."""
+"""Dense algebra for use inside tasks, and conversions from and to Arrow list columns."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -54,3 +55,37 @@ def scramble(keys: np.ndarray, salt: np.ndarray | int = 0) -> np.ndarray:
         mixed ^= mixed >> shift
         mixed *= np.uint64(factor)
     return ((mixed ^ (mixed >> 31)) >> 1).view(np.int64)
+
+
+@dataclass(frozen=True)
+class OuterProducts:
+    """The sum of some rows' outer products: the ``rows`` while they are few, else ``square``."""
+
+    rows: np.ndarray
+    square: np.ndarray | int = 0
+
+    @classmethod
+    def of(cls, rows: np.ndarray, square: np.ndarray | int = 0) -> OuterProducts:
+        """The smaller of the two forms."""
+        if np.ndim(square) or len(rows) > rows.shape[1]:
+            return cls(rows[:0], square + rows.T @ rows)
+        return cls(rows)
+
+    def __add__(self, other: OuterProducts) -> OuterProducts:
+        return OuterProducts.of(np.concatenate([self.rows, other.rows]), self.square + other.square)
+
+    def solve(self, ridge: np.ndarray, vector: np.ndarray) -> np.ndarray:
+        """The inverse of this matrix, with ``ridge`` added to its diagonal, times ``vector``."""
+        if np.ndim(self.square):
+            return np.linalg.solve(self.square + np.diag(ridge), vector)
+        rows, scaled = self.rows / np.sqrt(ridge), vector / np.sqrt(ridge)
+        shares = np.linalg.solve(rows @ rows.T + np.eye(len(rows)), rows @ scaled)
+        return (scaled - shares @ rows) / np.sqrt(ridge)
+
+    def principal_axes(self, cutoff: float) -> tuple[np.ndarray, np.ndarray]:
+        """The eigenvalues above ``cutoff`` times the largest, and their vectors as columns."""
+        is_square = np.ndim(self.square)
+        spreads, axes = np.linalg.eigh(self.square if is_square else self.rows @ self.rows.T)
+        kept = spreads > cutoff * spreads[-1]
+        spreads, axes = spreads[kept], axes[:, kept]
+        return spreads, axes if is_square else self.rows.T @ (axes / np.sqrt(spreads))

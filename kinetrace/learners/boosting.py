@@ -117,7 +117,7 @@ def _best_cut(below: np.ndarray) -> tuple[int, int]:
 class GradientBoosting(MatrixClassifier):
     """Boosted trees under multiclass log loss, with Newton steps in the leaves (Friedman 2001).
 
-    Each level of a stage is one pass. It counts only the lighter of two siblings, as the other is
+    Each level of a stage is one pass. It counts only the sibling with fewer bins, as the other is
     their parent less that one. Margins are stored with the blocks and checkpointed every few
     stages, so a pass replays only the trees since then.
     """
@@ -159,8 +159,8 @@ class GradientBoosting(MatrixClassifier):
         """Fill in the last of the ``recent`` trees, for every output."""
         stage, wanted, parents = recent[-1], np.zeros((len(start), 1), int), {}
         for level in range(self.depth):
-            counted = blocks.total(partial(_gradient_sums, start, recent, fits, level, wanted), size)
-            sums = {}
+            count = partial(_gradient_sums, start, recent, fits, level, wanted)
+            counted, sums = blocks.total(count, size), {}
             for (output, slot), node in np.ndenumerate(wanted):
                 sums[output, node] = counted[output, slot]
                 if level:
@@ -171,7 +171,7 @@ class GradientBoosting(MatrixClassifier):
                 place, best = (output, 2**level - 1 + node), _best_cut(below)
                 stage.feature[place], stage.cut[place] = best
                 sides = np.array([below[best], below[0, -1] - below[best]])
-                wanted[output, node] = 2 * node + sides.imag.argmin()
+                wanted[output, node] = 2 * node + (stage.cut[place] >= BINS // 2)
                 steps = sides.real / (sides.imag + LEAF_PENALTY)
                 stage.value[output, 2 * node : 2 * node + 2] = self.learning_rate * steps
 
@@ -251,7 +251,7 @@ class AdaBoost(MatrixClassifier):
         goes_right = np.tri(BINS, BINS - 1, -1)
         sides = [total @ (1 - goes_right), total @ goes_right]
         masses = [np.maximum(side.sum(axis=0), np.finfo(float).tiny) for side in sides]
-        purity = sum(np.einsum("kfb,kfb->fb", side, side) / mass for side, mass in zip(sides, masses))
+        purity = sum(np.einsum("kfb,kfb->fb", own, own) / mass for own, mass in zip(sides, masses))
         best = stumps.feature[stage], stumps.cut[stage] = divmod(purity.argmax(), BINS - 1)
         shares = [side[:, *best] / mass[best] for side, mass in zip(sides, masses)]
         logs = np.log(np.maximum(shares, np.finfo(float).eps))

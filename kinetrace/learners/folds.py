@@ -56,8 +56,8 @@ class Folds(TrainingSet):
             own = (_row_of(table + each * step, F.col("folds")[each]) for each in range(repeats))
             return F.concat(*own)
 
-        marked = rows.withColumns({"judges": listed(judges, self.per_repeat), "teach": listed(teach)})
-        super().__init__(marked, F.array_append(listed(weights), 1))
+        roles = {"judges": listed(judges, self.per_repeat), "teach": listed(teach)}
+        super().__init__(rows.withColumns(roles), F.array_append(listed(weights), 1))
 
     def _layout(self) -> tuple[np.ndarray, np.ndarray]:
         """Per value of ``folds`` and trial of one repeat: the judging fit, and 1 if it teaches."""
@@ -94,6 +94,11 @@ class NestedFolds(Folds):
         self.paired = paired and count > 2
         super().__init__(_dealt(rows, count**2, repeats, seed), count, repeats)
 
+    def testable_trials(self) -> list[int]:
+        """The trials with a row to test and at least two rows, in two inner folds, to teach."""
+        sizes = self.counts[: self.full].sum(axis=1).reshape(self.repeats, -1)[:, : self.count]
+        return np.flatnonzero((sizes > 1) & (sizes < self.size)).tolist()
+
     def _layout(self) -> tuple[np.ndarray, np.ndarray]:
         """Rows are dealt in turn to ``count ** 2`` cells, so any cells dealt on in turn balance."""
         count = self.count

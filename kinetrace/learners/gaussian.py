@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kinetrace.functions.matrices import softmax_rows, to_matrix
+from kinetrace.functions.matrices import OuterProducts, softmax_rows, to_matrix
 from kinetrace.learners.base import MatrixClassifier, MatrixModel
 from kinetrace.learners.linear import SoftmaxScorer
 from kinetrace.learners.training_set import Examples
@@ -148,12 +148,11 @@ class GaussianNaiveBayes(MatrixClassifier):
         return [scorer(Moments.per_class(data)[fit]) for fit in fits]
 
 
-def _scatter(block: Block, weights: np.ndarray, means: np.ndarray) -> np.ndarray:
-    """Weighted scatter of a block's rows around the ``means`` of their classes."""
+def _offsets(block: Block, weights: np.ndarray, means: np.ndarray) -> np.ndarray:
+    """Rows whose outer products sum to the weighted scatter around the classes' ``means``."""
     rows = np.flatnonzero(weights)
     offsets = block["features"][rows] - means[block["target"][rows]]
-    offsets *= np.sqrt(weights[rows, None])
-    return offsets.T @ offsets
+    return offsets * np.sqrt(weights[rows, None])
 
 
 @dataclass(eq=False)
@@ -168,22 +167,19 @@ class LinearDiscriminant(MatrixClassifier):
     def scorers(self, data: Examples, fits: list[int]) -> list[SoftmaxScorer]:
         moments = Moments.per_class(data)[fits]
 
-        def scatters(block: Block) -> tuple[np.ndarray, ...]:
-            weights = block["weights"].T
-            return tuple(
-                _scatter(block, weights[f], means) for f, means in zip(fits, moments.means)
-            )
+        def scatters(block: Block) -> tuple[OuterProducts, ...]:
+            own = zip(block["weights"].T[fits], moments.means)
+            return tuple(OuterProducts.of(_offsets(block, *each)) for each in own)
 
         totals = data.scan().total(scatters, 8 * data.width**2 * len(fits))
         return [self._solve(moments[place], scatter) for place, scatter in enumerate(totals)]
 
-    def _solve(self, classes: Moments, scatter: np.ndarray) -> SoftmaxScorer:
+    def _solve(self, classes: Moments, scatter: OuterProducts) -> SoftmaxScorer:
         freedom = max(classes.counts.sum() - np.count_nonzero(classes.counts), 1)
-        spreads, axes = np.linalg.eigh(scatter / freedom)
-        kept = spreads > self.cutoff * spreads[-1]
+        spreads, axes = scatter.principal_axes(self.cutoff)
         centre = classes.pooled().means
         offsets = classes.means - centre
-        weights = (offsets @ axes[:, kept] / spreads[kept]) @ axes[:, kept].T
+        weights = (offsets @ axes * (freedom / spreads)) @ axes.T
         intercepts = classes.log_priors - np.vecdot(weights, centre + offsets / 2)
         return SoftmaxScorer(weights, intercepts)
 
@@ -209,7 +205,8 @@ class QuadraticDiscriminant(MatrixClassifier):
         def scatters(block: Block) -> np.ndarray:
             members = block["target"] == np.arange(len(classes.means))[:, None]
             weights = members * block["weights"][:, fit]
-            return np.stack([_scatter(block, own, classes.means) for own in weights])
+            offsets = (_offsets(block, own, classes.means) for own in weights)
+            return np.stack([own.T @ own for own in offsets])
 
         total = data.scan().total(scatters, 8 * data.width**2 * len(data.classes))
         spreads, axes = np.linalg.eigh(total / np.maximum(classes.counts - 1, 1)[:, None])

@@ -35,7 +35,7 @@ from kinetrace.operators.blocks import (
 )
 from kinetrace.operators.cells import sample_vectors
 from kinetrace.operators.metrics import per_class
-from kinetrace.session import materialize, shared_folder
+from kinetrace.session import leave_cores_to_tasks, materialize, shared_folder
 
 Value = TypeVar("Value")
 SampleWork = Callable[[int, Block], Iterable[Value]]
@@ -137,6 +137,7 @@ class TrainingSet(Examples):
         )
         self.partitions = partitions_for(rows, self.size, self.width)
         shared_folder(self.spark)
+        leave_cores_to_tasks(self.spark)
 
     def rows_of(self, fit: int) -> DataFrame:
         """The rows of one fit as a plain table, each repeated by its weight."""
@@ -176,7 +177,8 @@ class TrainingSet(Examples):
                 yield parcel(take(block, (block["draw"] - start) % 1 < share), group=task)
 
         def run(task: int, parts: Iterator[Block]) -> Batches:
-            return map(parcel, work(task, _lowest_draws(stack(list(parts)), starts[task], max_rows)))
+            sample = _lowest_draws(stack(list(parts)), starts[task], max_rows)
+            return map(parcel, work(task, sample))
 
         drawn = self.rows.where(_draw() % (1 / samples) < share)
         if share * samples < 1:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -66,13 +66,14 @@ class ForestScorer:
         return (sum(votes) / sum(own.trees for own in self.groves)).round(12)
 
 
-@dataclass(eq=False, kw_only=True)
+@dataclass(eq=False)
 class _Trees(MatrixClassifier):
     """Limits of a tree. With ``max_leaves``, the splits that gain most are made first.
 
     The 32 bins of each feature are placed by a seeded sample of at most ``edge_rows`` rows.
     """
 
+    trees: int = 200
     max_depth: int = 64
     min_leaf: int = 1
     max_leaves: int | None = None
@@ -106,6 +107,8 @@ class DecisionTree(_Trees):
     Every level is one pass over the table. On a large one, limit its leaves or its depth.
     """
 
+    trees: int = field(default=1, init=False, repr=False)
+
     def model_bytes(self, data: Examples) -> int:
         return self._tree_bytes(data.size) + 4 * BINS * data.width
 
@@ -127,7 +130,6 @@ class RandomForest(_Trees):
     at one byte per feature. ``features_per_split`` defaults to the square root of their number.
     """
 
-    trees: int = 200
     max_rows: int = 1 << 16
     samples: int = 8
 

@@ -130,7 +130,7 @@ def _tree_total(partials: RDD, size: int, combine: Callable):
     """Reduce in a tree deep enough that no process receives more than ``MERGE_BYTES``."""
     fan_in = min(max(MERGE_BYTES // max(size, 1), 2), MAX_FAN_IN)
     depth = math.ceil(math.log(max(partials.getNumPartitions(), 2), fan_in))
-    return partials.treeReduce(combine, depth)
+    return partials.treeReduce(combine, depth) if depth > 1 else partials.reduce(combine)
 
 
 @dataclass(frozen=True)

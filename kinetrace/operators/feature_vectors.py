@@ -91,7 +91,7 @@ def feature_names() -> list[str]:
 
 
 def feature_vectors(motion: DataFrame) -> DataFrame:
-    """Replace the channels of motion frames with jerks by their ``features``; undefined ones are 0."""
+    """Replace the channels and jerks of motion frames by ``features``; undefined ones are 0."""
 
     def vectors(*channels: np.ndarray) -> dict[str, np.ndarray]:
         columns = [values for _, values in _all_features(np.stack(channels, axis=1))]

@@ -113,7 +113,7 @@ def assemble_features(rows: DataFrame, columns: Sequence[str], name: str) -> Dat
 
 @dataclass(frozen=True)
 class Design:
-    """What a model sees of a window: its features, perhaps its ``flag``, and those of neighbours."""
+    """What a model sees of a window: its features, perhaps its ``flag``, and its neighbours'."""
 
     flag: bool = True
     lags: int = 2

@@ -85,7 +85,9 @@ def score_table(
 
     def predictions(name: str, classifier: Classifier) -> DataFrame:
         path = out.path(f"models/{name}")
-        train_model(spark, data_dir, path, flag=True, lags=2, classifier=classifier, flagger=flagger)
+        train_model(
+            spark, data_dir, path, flag=True, lags=2, classifier=classifier, flagger=flagger
+        )
         scored = apply_model(spark, data_dir, path).withColumn("model", F.lit(name))
         columns = ("model", "row_id", "subject", "line_no", "flag", "prediction")
         stored = out.table(f"{name}_classes", scored.select(*columns))

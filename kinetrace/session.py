@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
 import math
 import threading
@@ -13,10 +14,11 @@ from pathlib import Path
 from typing import TypeVar
 from weakref import WeakSet
 
+import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from kinetrace.sources.files import create_file, full_uri
+from kinetrace.sources.files import create_file, full_uri, remove_at_exit
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -30,6 +32,7 @@ DEFAULT_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+BLAS_THREAD_SETTERS = ("scipy_openblas_set_num_threads64_", "openblas_set_num_threads")
 
 _shipping = threading.Lock()
 _supplied_contexts: WeakSet = WeakSet()
@@ -85,13 +88,27 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     """``rows`` as a Parquet table in the shared folder.
 
     Unlike a checkpoint, a table can be read by column and starts with true size statistics,
-    which in a loop of joins would otherwise grow without bound.
+    which in a loop of joins would otherwise grow without bound. Its new folder is removed when
+    the application ends.
     """
     path = fresh_folder(rows.sparkSession, name)
     rows.write.parquet(path)
+    remove_at_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def leave_cores_to_tasks(spark: SparkSession) -> None:
+    """On a single machine, keep this process's linear algebra to one thread, as each task's is.
+
+    OpenBLAS threads wait for one another by spinning, which stalls while tasks fill the cores.
+    """
+    if spark.sparkContext.master.startswith("local"):
+        blas = ctypes.CDLL(np.linalg._umath_linalg.__file__)
+        for name in BLAS_THREAD_SETTERS:
+            if hasattr(blas, name):
+                getattr(blas, name)(1)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, even where it is not installed."""
     context = spark.sparkContext

@@ -57,3 +57,9 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> str:
     finally:
         stream.close()
     return full_uri(spark, path)
+
+
+def remove_at_exit(spark: SparkSession, scratch: str) -> None:
+    """Have a ``scratch`` folder that this run has just made removed when the application ends."""
+    storage, location = _locate(spark, scratch)
+    storage.deleteOnExit(location)

@@ -64,7 +64,8 @@ class JobOutput:
         if not exists(self.spark, path):
             create_file(self.spark, path, json.dumps(identity, indent=2).encode())
         recorded = json.loads(read_file(self.spark, path))
-        if changed := [key for key in recorded | identity if recorded.get(key) != identity.get(key)]:
+        changed = [key for key in recorded | identity if recorded.get(key) != identity.get(key)]
+        if changed:
             raise ValueError(
                 f"{self.folder} was begun with other {', '.join(changed)}; use a new run id"
             )

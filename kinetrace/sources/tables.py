@@ -48,7 +48,8 @@ def files_digest(spark: SparkSession, paths: list[str]) -> str:
     """Changes whenever a file at or below ``paths`` does. It is made from listings alone."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-    return "{} files, {} bytes, {}".format(*files.agg(F.count("*"), F.sum("length"), digest).first())
+    count, size, mixed = files.agg(F.count("*"), F.sum("length"), digest).first()
+    return f"{count} files, {size} bytes, {mixed}"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -35,8 +35,10 @@ def parse_window_lines(lines: DataFrame, width: int = FEATURE_COUNT) -> DataFram
     files, ``activity``. A long file is spread over all tasks.
     """
     filled = (F.col("line_no") > 1) & F.col("line").rlike(r"\S")
-    distinct = lines.where(filled).dropDuplicates(["file_name", "line_no"])
-    body = salted_join(distinct, _leading_fields(lines, width), "file_name", "line_no", "left")
+    key = ["file_name", "line_no"]
+    # Headers reach the lines' keys first, so that the long lines are shuffled only to drop copies.
+    leads = salted_join(lines.select(key).distinct(), _leading_fields(lines, width), *key)
+    body = lines.where(filled).dropDuplicates(key).join(leads.hint("shuffle_hash"), key, "left")
     lead = F.col("lead")
     split = (
         body.withColumn("text", F.regexp_replace("line", r"\r\z", ""))

@@ -25,6 +25,8 @@ def spark(tmp_path_factory):
             # Tests run thousands of tiny jobs, for which start-up time matters most.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.python.unix.domain.socket.enabled": "true",
+            "spark.python.unix.domain.socket.dir": "/tmp",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

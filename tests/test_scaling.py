@@ -100,7 +100,8 @@ def test_pieces_are_spread_before_they_are_cut_into_the_same_segments(spark):
 
 def test_the_copies_of_one_hard_parent_are_spread_and_get_ids_of_their_own(spark):
     place = "CASE WHEN id = 0 THEN 0.5D WHEN id < 9 THEN -100D - id ELSE double(id) END"
-    rows = spark.range(30_000).selectExpr("id row_id", "int(id < 9) label", f"array({place}) features")
+    columns = ("id row_id", "int(id < 9) label", f"array({place}) features")
+    rows = spark.range(30_000).selectExpr(*columns)
     synthetic = adasyn(rows).where("synthetic").withColumn("task", F.spark_partition_id()).cache()
     assert synthetic.groupBy("row_id").count().collect() == [(0, 30_000 - 18)]
     assert synthetic.groupBy("task").count().agg(F.max("count")).first()[0] < 30_000 / 3

@@ -189,7 +189,8 @@ def test_full_feature_table_is_scaled_and_can_be_unscaled(spark, any_dir, tmp_pa
 
 
 def made_up_readings(ticks, size):
-    values, moment = np.random.default_rng(0).normal(0.3, size, (len(ticks), 6)), datetime(2020, 1, 1)
+    values = np.random.default_rng(0).normal(0.3, size, (len(ticks), 6))
+    moment = datetime(2020, 1, 1)
     return [(1, tick, moment, moment, 4, *own) for tick, own in zip(ticks, values.tolist())]
 
 

@@ -97,7 +97,8 @@ def test_activity_totals_survive_stops(spark, odd_dir, deliveries, output, stopp
         result = windows.stream_score_windows(spark, inbox, model_path, output)
     train, test = usable(odd_dir), usable(odd_dir, "test_windows")
     scores = naive_bayes(matrix(train.features), train.label.to_numpy(), matrix(test.features))
-    totals = test.groupby(["subject", scores.argmax(axis=1) + 1]).row_id.agg(["count", "min", "max"])
+    groups = test.groupby(["subject", scores.argmax(axis=1) + 1])
+    totals = groups.row_id.agg(["count", "min", "max"])
     assert sorted(result.collect()) == [(*key, *own) for key, *own in totals.itertuples()]
 
 
