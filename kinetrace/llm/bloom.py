@@ -29,7 +29,8 @@ def _set_bits(batch: pa.RecordBatch, address_bits: int) -> Iterator[Columns]:
 def build_filter(values: DataFrame) -> Broadcast:
     """Broadcast a filter of the well-mixed 64-bit hashes in the only column of ``values``."""
     address_bits = min((BITS_PER_VALUE * (values.count() + 1)).bit_length(), MAX_ADDRESS_BITS)
-    marks = map_batches(values, partial(_set_bits, address_bits=address_bits), "word int, bits long")
+    set_bits = partial(_set_bits, address_bits=address_bits)
+    marks = map_batches(values, set_bits, "word int, bits bigint")
     filled = marks.groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
     words = np.zeros(1 << (address_bits - 6), "<i8")
     words[filled["word"].to_numpy()] = filled["bits"].to_numpy()

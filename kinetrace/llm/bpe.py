@@ -45,7 +45,7 @@ class Encoded(NamedTuple):
 
 
 def _past_marks(text: str, place: int, step: int) -> int:
-    """The nearest place that parts no combining marks, which normalisation may move any distance."""
+    """The nearest place that parts no combining marks, which normalisation may move far."""
     while 0 < place < len(text) and unicodedata.category(text[place]).startswith("M"):
         place += step
     return min(max(place, 0), len(text))

@@ -97,7 +97,7 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 def map_partitions(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
-    """Replace each task's stream of Arrow batches by the sets of columns that ``compute`` yields."""
+    """Replace each task's Arrow batches by the sets of columns that ``compute`` yields."""
     ship_package(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(
@@ -112,7 +112,9 @@ def map_batches(
     return map_partitions(rows, lambda batches: chain.from_iterable(map(compute, batches)), schema)
 
 
-def text_function(spark: SparkSession, compute: Callable[[pa.Array], Columns], schema: str) -> Column:
+def text_function(
+    spark: SparkSession, compute: Callable[[pa.Array], Columns], schema: str
+) -> Column:
     """A struct computed from every whole text; ``compute`` sees a few megabytes at a time."""
     ship_package(spark)
     struct = StructType.fromDDL(schema)
@@ -128,7 +130,7 @@ def text_function(spark: SparkSession, compute: Callable[[pa.Array], Columns], s
 
 
 def annotate(docs: DataFrame, compute: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
-    """Add the columns of ``schema``, which ``compute`` derives from the texts, without a shuffle."""
+    """Add the columns of ``schema``, which ``compute`` derives from the texts; nothing moves."""
     result = spare_name(docs)
     return (
         docs.withColumn(result, text_function(docs.sparkSession, compute, schema))

@@ -4,8 +4,8 @@ An item of 20 words inside 20,000 has a Jaccard similarity near zero, so whole d
 sketched. Items are instead partitioned by size (after Zhu et al. 2016), and each partition sets the
 length of the blocks in which documents are sketched and the number of hash functions.
 
-Let a document hold a share t of an item's q shingles, however scattered. Under one hash function the
-item's minimum is also that of a block of b shingles with probability t q / (q + b) or more. Each
+Let a document hold a share t of an item's q shingles, however scattered. Under one hash function,
+the item's minimum is also that of a block of b shingles with probability tq / (q + b) or more. Each
 partition takes enough functions to push a miss below a stated probability. Equal minima make
 candidates in a join, and those are verified on the shingles' own words.
 """
@@ -201,7 +201,9 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, search: Search = Sear
     return matches.join(items.distinct(), "wording").select(doc_id, "item_id", "containment")
 
 
-def flag_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def flag_contamination(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """For every row: ``contaminated``, ``n_items``, and the best ``item_id`` and ``containment``.
 
     Words are runs of letters and digits in lower case, so punctuation and layout hide nothing.
@@ -227,7 +229,9 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, search: Search = S
     return flagged.select("doc_id", contaminated, "n_items", "item_id", "containment")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``flag_contamination`` finds clean."""
     key = spare_name(docs)
     leaked = _search(docs, benchmark, search)[2].select(F.col("key").alias(key)).distinct()

@@ -59,7 +59,7 @@ def _corrections() -> np.ndarray:
 
 
 def nearby_codewords(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a place in the 23-bit ``words`` and the 12-bit index of a codeword near that word."""
+    """Pairs of a place in the 23-bit ``words`` and the 12-bit index of a codeword near it."""
     corrections = _corrections()[_syndromes(words)]
     owners, slots = np.nonzero(corrections >= 0)
     return owners, (words[owners] ^ corrections[owners, slots]) >> CHECK_BITS

@@ -83,7 +83,9 @@ def quality_rules(spark: SparkSession, data_dir: str, reach: float = 4.0) -> Dat
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "outlying")
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str = WORD_TOKENIZER) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer: str = WORD_TOKENIZER
+) -> DataFrame:
     """Encode and decode every text, and return its token count and digests of both results."""
     docs, shared = read_documents(spark, data_dir), SharedTokenizer.load(spark, tokenizer)
     encoded = encode_documents(docs, shared, forms=("packed", "decoded"))

@@ -79,7 +79,11 @@ def _sample_windows(labelled: DataFrame, max_windows: int, seed: int) -> pa.Tabl
 
 
 def train_language_model(
-    labelled: DataFrame, max_windows: int = 16_384, hidden: int = 16, steps: int = 200, seed: int = 0
+    labelled: DataFrame,
+    max_windows: int = 16_384,
+    hidden: int = 16,
+    steps: int = 200,
+    seed: int = 0,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of the rows that have both.
 

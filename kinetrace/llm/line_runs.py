@@ -74,7 +74,7 @@ def _line_index(docs: DataFrame, min_lines: int, min_chars: int) -> tuple[Suffix
 
 
 def _later_copies(index: SuffixArray) -> DataFrame:
-    """The places that begin a run which also begins earlier, and how far it is known to ``reach``."""
+    """The places that begin a run which also begins earlier, and how far they ``reach``."""
 
     def at_each_depth(rows: DataFrame) -> DataFrame:
         depths = F.sequence("need", F.greatest("need", "deepest"))

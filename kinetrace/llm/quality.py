@@ -185,7 +185,9 @@ def apply_limits(
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("outlying") == 0))
 
 
-def _verdicts(docs: DataFrame, signals: Sequence[Signal], reach: float, min_group: int) -> DataFrame:
+def _verdicts(
+    docs: DataFrame, signals: Sequence[Signal], reach: float, min_group: int
+) -> DataFrame:
     measured = stored(measure_quality(docs), "quality")
     limits = quality_limits(quality_sketches(measured, signals), signals, reach, min_group)
     return apply_limits(measured, limits, signals)

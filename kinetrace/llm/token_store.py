@@ -23,7 +23,6 @@ from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyarrow import fs
 from pyspark import Broadcast
@@ -180,8 +179,8 @@ def write_token_store(
     index = written.withColumn("start", F.col("start") + F.get(long_array(starts), "shard"))
     index.write.parquet(f"{root}/index")
 
-    documents = sum(rows for _, _, rows in totals)
-    manifest = Manifest(len(end), end_id, documents, starts[-1], digest.hexdigest(), tokenizer.sha256)
+    rows = sum(documents for _, _, documents in totals)
+    manifest = Manifest(len(end), end_id, rows, starts[-1], digest.hexdigest(), tokenizer.sha256)
     create_file(spark, f"{root}/manifest.json", json.dumps(asdict(manifest), indent=2).encode())
     return manifest
 

@@ -64,7 +64,7 @@ ODD_ROWS = [
     (7, prose(80, 3, "bb"), "bb", "web", 1),
     (8, f"{LONG} {ITEM}", "aa", "books", 1),
     (9, "x" * 70_000, None, "web", 1),
-    (10, "😀 á b \x00 token='0123456789abcdef01234567' 4111111111111111", None),
+    (10, "😀 a\u0301\u00a0b\u2028\x00 token='0123456789abcdef01234567' 4111111111111111", None),
     (None, prose(70, 4, "cc"), "cc", None, None),
     (None, SHARED, "aa", None, None),
     (None, None, None, None, None),

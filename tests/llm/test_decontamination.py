@@ -43,11 +43,11 @@ def test_edited_and_scattered_items_of_every_size(spark, monkeypatch, threshold,
 
 
 def test_job_matches_brute_force(spark, corpus, texts):
-    items = {tuple(row.values()) for row in pq.read_table(f"{corpus}/benchmark.parquet").to_pylist()}
+    items = zip(*pq.read_table(f"{corpus}/benchmark.parquet").to_pydict().values())
     shares = containments({row: text for row, (_, text) in enumerate(texts)}, dict(items))
 
     def expected(row):
-        own = sorted((-share, item_id) for (other, item_id), share in shares.items() if other == row)
+        own = sorted((-share, item) for (other, item), share in shares.items() if other == row)
         share, item_id = own[0] if own else (0, None)
         return texts[row][0], bool(own), len(own), item_id, -share
 
@@ -57,4 +57,4 @@ def test_job_matches_brute_force(spark, corpus, texts):
 
 def test_an_empty_benchmark_leaves_every_document_clean(spark):
     docs, benchmark = documents(spark, [(1, prose(50, 0))]), documents(spark, [], BENCHMARK)
-    assert list(map(tuple, flag_contamination(docs, benchmark).collect())) == [(1, False, 0, None, 0)]
+    assert flag_contamination(docs, benchmark).collect() == [(1, False, 0, None, 0)]

@@ -15,6 +15,10 @@ from tests.llm.samples import ODD_ROWS, SYLLABLES, documents, prose, rows_of
 LABELLED = [(n, prose(60, n, lang), lang) for n, lang in enumerate(list(SYLLABLES) * 30)]
 
 
+def is_held_out(doc_id: int) -> bool:
+    return zlib.crc32(str(doc_id).encode()) % 4 == 2
+
+
 def precise_tagger() -> ByteTagger:
     weights = ByteTagger.random(3, 2, np.random.default_rng(0)).weights
     return ByteTagger(*(weight.astype(float) for weight in weights))
@@ -73,13 +77,14 @@ def test_a_bounded_sample_gives_one_model_however_the_table_is_split(spark):
 
 
 def test_held_out_accuracy(spark, data_dir):
-    found = jobs.language_id(spark, data_dir).join(read_documents(spark, data_dir), "doc_id").collect()
-    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in found)
+    labels = read_documents(spark, data_dir)
+    found = jobs.language_id(spark, data_dir).join(labels, "doc_id").collect()
+    assert all(row.held_out == is_held_out(row.doc_id) for row in found)
     assert np.mean([row.lang_pred == row.lang for row in found if row.held_out]) > 0.98
 
 
 def test_held_out_labels_are_never_learnt(spark, make_corpus):
-    rows = [(n, text, lang if zlib.crc32(b"%d" % n) % 4 == 2 else None) for n, text, lang in LABELLED]
+    rows = [(n, text, lang if is_held_out(n) else None) for n, text, lang in LABELLED]
     found = jobs.language_id(spark, make_corpus(rows)).collect()
     assert {(row.lang_pred, row.score) for row in found} == {("und", 0)}
 

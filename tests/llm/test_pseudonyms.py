@@ -39,7 +39,8 @@ def layout(text: str) -> str:
 def test_every_domain_is_permuted_without_a_fixed_point(size):
     others = [FORWARD.number(value, size, "test") for value in range(size)]
     assert sorted(others) == list(range(size))
-    assert all(other != value == BACK.number(other, size, "test") for value, other in enumerate(others))
+    assert all(other != value for value, other in enumerate(others))
+    assert [BACK.number(other, size, "test") for other in others] == list(range(size))
 
 
 @pytest.mark.parametrize(("kind", "value"), [(k, v) for k in VALUES for v in VALUES[k]])

@@ -29,7 +29,8 @@ def test_sketches_merge_exactly_and_keep_their_error_bound(spark):
 
 
 def test_counts_of_hand_worked_texts(spark):
-    texts = ["a b c a b c d", "x\n \nx\n \nx \n\nx", "é# | <>", "la la la la", "c a", "b c a b"]
+    texts = ["a b c a b c d", "x\n \nx\n \nx \n\nx", "é#\u00a0| <>"]
+    texts += ["la la la la", "c a", "b c a b"]
     measured = rows_of(quality.measure_quality(documents(spark, enumerate(texts))))
     assert [[row[name] for name in quality.COUNTS[:5]] for row in measured] == [
         [7, 7, 0, 0, 6],

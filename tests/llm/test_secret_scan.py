@@ -32,7 +32,7 @@ def test_incremental_entropy_equals_the_direct_formula(text, window):
 
 def test_rules_match_brute_force_on_scrambled_fragments(spark):
     dice = random.Random(0)
-    parts = "token Api_Key APIKEY passwd ſecret toKen = : ' \" AKIA é 😀 abcde".split()
+    parts = "token Api_Key APIKEY passwd ſecret to\u212aen = : ' \" AKIA é 😀 abcde".split()
     parts += [" ", "\n", "0123456789ab", "ABCDEFGH"]
     texts = ["".join(dice.choices(parts, k=60)) for _ in range(400)]
     found = [[s for s in row if "entropy" not in s[0]] for row in findings(spark, texts)]

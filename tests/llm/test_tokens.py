@@ -24,19 +24,19 @@ from kinetrace.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
 from kinetrace.llm.token_store import read_token_store, write_token_store
 from kinetrace.llm.tokenizer import Codec, SharedTokenizer
 from tests.llm.brute_force import library_tokenizer, little_endian, sha256, token_ids
-from tests.llm.samples import documents, prose, rows_of
+from tests.llm.samples import documents, prose
 
 BOTH = pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
 FRAGMENTS = [
     *"the re ing 's 'll ' s . , !! ; 12 é ß × я İ Σ 漢 😀 <|endoftext|> <|startoftext|> <|".split(),
-    *" \n\t \u0085 ̖́각\x00",
+    *" \n\t\u00a0\u0085\u2003\u0301\u0316\u1100\u1161\u11a8\x00",
 ]
 HARD_TEXTS = {
     "unsplit": prose(3000, 0).replace(" ", ""),
     "periodic": "a" * 5001,
     "pairs": "x" + "ab" * 3000,
     "gap": "a" + " " * 3000 + "b" + "\n" * 1500 + "c",
-    "marks": prose(200, 1) + "a" + "̖" * 2000 + "́ " + prose(200, 2),
+    "marks": prose(200, 1) + "a" + "\u0316" * 2000 + "\u0301 " + prose(200, 2),
     "quotes": "'" * 999 + "s" + "'s" * 999,
     "special": "<|endoftext|>" * 300,
     "mixed": "".join(random.Random(0).choices(FRAGMENTS, k=9000)),
