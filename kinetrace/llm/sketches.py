@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.005
@@ -36,17 +36,19 @@ def sketch_quantiles(
 ) -> DataFrame:
     """Per sketch, its ``size`` and the value at rank ``ceil(share * size)`` for each of ``shares``.
 
-    The windows run over buckets, of which a sketch has 230 per factor of ten in its values.
+    A sketch becomes one row; it has 230 buckets per factor of ten in its values.
     """
-    sketch = Window.partitionBy(*keys)
-    middle = 2 * F.pow(F.lit(GROWTH), "bucket") / (GROWTH + 1)
-    value = F.when(F.col("bucket") == ZERO_BUCKET, 0.0).otherwise(middle)
-    ranked = sketches.withColumns(
-        {"size": F.sum("count").over(sketch), "rank": F.sum("count").over(sketch.orderBy("bucket"))}
-    )
-    return ranked.groupBy(*keys, "size").agg(
-        *(
-            F.min(F.when(F.col("rank") >= share * F.col("size"), value)).alias(name)
-            for name, share in shares.items()
-        )
-    )
+
+    def quantile(share: float) -> Column:
+        def advance(reached: Column, entry: Column) -> Column:
+            further = entry.withField("count", reached["count"] + entry["count"])
+            return F.when(reached["count"] < share * F.col("size"), further).otherwise(reached)
+
+        start = F.col("buckets")[0].withField("count", F.lit(0).cast("bigint"))
+        bucket = F.aggregate("buckets", start, advance)["bucket"]
+        middle = 2 * F.pow(F.lit(GROWTH), bucket) / (GROWTH + 1)
+        return F.when(bucket == ZERO_BUCKET, 0.0).otherwise(middle)
+
+    buckets = F.sort_array(F.collect_list(F.struct("bucket", "count")))
+    gathered = sketches.groupBy(*keys).agg(F.sum("count").alias("size"), buckets.alias("buckets"))
+    return gathered.select(*keys, "size", *(quantile(shares[name]).alias(name) for name in shares))
