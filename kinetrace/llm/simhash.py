@@ -28,7 +28,7 @@ from kinetrace.llm.corpus import (
     spare_name,
     text_function,
 )
-from kinetrace.session import materialize, stored
+from kinetrace.session import materialize, shuffle_partitions, stored
 
 SEED = 42
 BLOCK_SIZE = 1024
@@ -100,7 +100,10 @@ def link_fingerprints(
     """Add ``leader``, equal for rows whose ``fingerprint`` values a chain of close ones joins."""
     if not 0 <= max_distance <= golay.MAX_DISTANCE:
         raise ValueError(f"the Golay keys cover distances up to {golay.MAX_DISTANCE}")
-    distinct = materialize(fingerprints.select("fingerprint").distinct())
+    # Each of these narrow rows becomes dozens, so Spark must not merge them into a few tasks.
+    tasks = shuffle_partitions(fingerprints.sparkSession)
+    distinct = fingerprints.select("fingerprint").distinct()
+    distinct = materialize(distinct.repartition(tasks, F.xxhash64("fingerprint")))
     verify = partial(_spanning_links, max_distance=max_distance)
     links = map_batches(_tiles(distinct, block_size), verify, "one bigint, other bigint")
     leaders = connected_components(links.distinct()).withColumnRenamed("node", "fingerprint")
