@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kinetrace.session import ship_package
+from kinetrace.session import materialize, ship_package
 
 DOCUMENT_TYPES = {
     "doc_id": "bigint",
@@ -34,6 +34,8 @@ DOCUMENT_TYPES = {
 BENCHMARK_TYPES = {"item_id": "bigint", "text": "string"}
 SLICE_BYTES = 1 << 22
 LAST_ID = 2**63 - 1
+# A document key takes under 100 bytes in a hash table.
+MAX_BROADCAST_KEYS = 200_000
 
 Columns = Mapping[str, "pa.Array | np.ndarray | list"]
 
@@ -82,6 +84,14 @@ def attach_facts(docs: DataFrame, facts: DataFrame) -> DataFrame:
     return keyed.join(narrow, key, "left").drop(key)
 
 
+def select_documents(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A ``left_semi`` or ``left_anti`` join to document ``keys``; few keys spare a shuffle."""
+    key = spare_name(docs)
+    distinct = materialize(keys.toDF(key).distinct())
+    strategy = "broadcast" if distinct.count() <= MAX_BROADCAST_KEYS else "shuffle_hash"
+    return docs.withColumn(key, document_key()).join(distinct.hint(strategy), key, how).drop(key)
+
+
 def bounded_slices(sizes: np.ndarray, budget: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive row ranges that exceed ``budget`` by their last row at most."""
     filled = (np.cumsum(sizes, dtype=np.int64) - sizes) // budget

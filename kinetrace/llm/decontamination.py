@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinetrace.llm.bloom import build_filter, possible_members
-from kinetrace.llm.corpus import LAST_ID, Columns, annotate, document_key, spare_name
+from kinetrace.llm.corpus import LAST_ID, Columns, annotate, document_key, select_documents
 from kinetrace.llm.words import (
     TextBytes,
     Words,
@@ -233,8 +233,5 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: Search = Search()
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``flag_contamination`` finds clean."""
-    key = spare_name(docs)
-    leaked = _search(docs, benchmark, search)[2].select(F.col("key").alias(key)).distinct()
-    # As a table their true size is known, so Spark spares the texts a shuffle if the keys are few.
-    keys = stored(leaked, "leaked")
-    return docs.withColumn(key, document_key()).join(keys, key, "left_anti").drop(key)
+    *_, matches = _search(docs, benchmark, search)
+    return select_documents(docs, matches.select("key"), "left_anti")

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.llm.corpus import Columns, annotate, attach_facts, document_key, spare_name
+from kinetrace.llm.corpus import Columns, annotate, document_key, select_documents
 from kinetrace.llm.sketches import build_sketches, merge_sketches, sketch_quantiles
 from kinetrace.llm.words import TextBytes, Words, byte_set, window_starts
 from kinetrace.operators.joins import salted_join
@@ -210,7 +210,6 @@ def assess_quality(
 def drop_low_quality(
     docs: DataFrame, signals: Sequence[Signal] = SIGNALS, reach: float = 4.0, min_group: int = 50
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose document ``assess_quality`` keeps."""
-    kept = spare_name(docs)
-    verdicts = _verdicts(docs, signals, reach, min_group).groupBy("key").agg(F.max("kept"))
-    return attach_facts(docs, verdicts.toDF("key", kept)).where(kept).drop(kept)
+    """The rows of ``docs``, unchanged, of whose document ``assess_quality`` rejects no row."""
+    verdicts = _verdicts(docs, signals, reach, min_group)
+    return select_documents(docs, verdicts.where("NOT kept").select("key"), "left_anti")

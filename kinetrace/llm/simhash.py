@@ -25,7 +25,7 @@ from kinetrace.llm.corpus import (
     bounded_slices,
     document_key,
     map_batches,
-    spare_name,
+    select_documents,
     text_function,
 )
 from kinetrace.session import materialize, shuffle_partitions, stored
@@ -43,7 +43,7 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     total = len(words) - width + 1 if words else 0
     votes = np.zeros(64, np.int64)
     for start in range(0, total, SHINGLES_AT_ONCE):
-        shifted = (words[start + shift : start + shift + SHINGLES_AT_ONCE] for shift in range(width))
+        shifted = (words[first : first + SHINGLES_AT_ONCE] for first in range(start, start + width))
         digests = b"".join(map(xxhash.xxh64_digest, map(b" ".join, zip(*shifted)), repeat(SEED)))
         votes += np.unpackbits(np.frombuffer(digests, np.uint8)).reshape(-1, 64).sum(0, np.uint16)
     return int.from_bytes(np.packbits(2 * votes > total), signed=True)
@@ -145,9 +145,10 @@ def drop_near_duplicates(
     The document with the smallest id stays, a null id counting as the largest. If that document
     has several rows, one of them stays.
     """
-    key = spare_name(docs)
-    groups = _grouped(docs, shingle_words, max_distance).groupBy("leader")
-    firsts = groups.agg(F.min("key").alias(key)).select(key).hint("shuffle_hash")
-    # Merging repeated rows first spreads the texts by key once, for the join as well.
-    distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(firsts, key, "left_semi").drop(key)
+    grouped = _grouped(docs, shingle_words, max_distance)
+    firsts = materialize(grouped.groupBy("leader").agg(F.min("key").alias("first")))
+    members = grouped.join(firsts, "leader").groupBy("key", "first").count()
+    affected = materialize(members.where("key != first OR count > 1"))
+    single = select_documents(docs, affected.select("key"), "left_anti")
+    repeated = select_documents(docs, affected.where("key = first").select("key"), "left_semi")
+    return single.union(repeated.dropDuplicates(["doc_id", "text"]))
