@@ -32,6 +32,8 @@ from kinetrace.session import ship_package, shuffle_partitions
 
 LEAF_CHARS = 1 << 15
 FIRST_WINDOW = 256
+# The forms of a text are together five times its size.
+TEXT_BYTES_AT_ONCE = 1 << 20
 # More than a special token's spelling takes, and than any pre-tokenizer looks ahead or back.
 AGREEING_TOKENS = 24
 FORMS = {"ids": "array<int>", "packed": "binary", "decoded": "string"}
@@ -111,7 +113,7 @@ def _encode_rows(
     batch: pa.RecordBatch, tokenizer: SharedTokenizer, forms: Sequence[str]
 ) -> Iterator[Columns]:
     codec = tokenizer.codec
-    for part in bounded_slices(pc.binary_length(batch["text"]).to_numpy()):
+    for part in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), TEXT_BYTES_AT_ONCE):
         columns = dict(zip(batch.column_names, batch[part].columns))
         yield columns | _in_forms(codec, codec.encode(columns["text"].cast(pa.string())), forms)
 

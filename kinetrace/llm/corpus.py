@@ -32,7 +32,7 @@ DOCUMENT_TYPES = {
     "n_chars": "bigint",
 }
 BENCHMARK_TYPES = {"item_id": "bigint", "text": "string"}
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 21
 LAST_ID = 2**63 - 1
 # A document key takes under 100 bytes in a hash table.
 MAX_BROADCAST_KEYS = 200_000

@@ -23,7 +23,7 @@ from kinetrace.llm.corpus import bounded_slices
 from kinetrace.llm.words import TextBytes, byte_set
 
 MAX_FILE_BYTES = 1 << 27
-MAX_CACHED_PIECES = 700_000
+MAX_CACHED_PIECES = 500_000
 MAX_CACHED_BYTES = 1 << 24
 CHARACTERS_PER_CALL = 1 << 14
 WORDS_PER_ROW = 256
