@@ -18,7 +18,7 @@ from kinetrace.llm.language import keep_identified, train_language_model
 from kinetrace.llm.line_runs import remove_repeated_runs
 from kinetrace.llm.simhash import drop_near_duplicates
 from kinetrace.llm.tokenizer import SharedTokenizer
-from kinetrace.sources.outputs import JobOutput
+from kinetrace.session import fresh_folder
 
 COLUMNS = list(DOCUMENT_TYPES)
 
@@ -75,8 +75,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply ``STAGES`` to the documents; each is written below ``output`` and read back."""
-    results, docs = JobOutput.open(spark, output, "corpus"), read_documents(spark, sf_dir)
+    """Apply ``STAGES`` to the documents; each is written to a new table below ``output``."""
+    folder, docs = output or fresh_folder(spark, "corpus"), read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = results.table(name, stage(spark, docs, sf_dir))
+        result = stage(spark, docs, sf_dir)
+        result.write.parquet(f"{folder}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
