@@ -27,8 +27,9 @@ from kinetrace.session import concurrently, materialize, ship_package
 Scorer = Callable[[np.ndarray], np.ndarray]
 
 ROWS_AT_ONCE = 256
-CONCURRENT_GROUPS = 4
-MODEL_BYTES_AT_ONCE = 200 << 20
+CONCURRENT_GROUPS = 6
+# Models are copied several times on their way, and a GiB of heap must hold one group's.
+MODEL_BYTES_AT_ONCE = 48 << 20
 VERDICT = "scores array<double>, prediction int"
 HELD_OUT = f"row_id long, repeat_no int, fold_no int, label int, {VERDICT}"
 
@@ -150,8 +151,7 @@ class MatrixClassifier(Classifier):
 
     def cross_fit(self, folds: Folds) -> DataFrame:
         def fit_and_test(group: list[int]) -> DataFrame:
-            models = dict(zip(group, self._models(folds, group)))
-            return materialize(_held_out_verdicts(folds, models))
+            return _held_out_verdicts(folds, dict(zip(group, self._models(folds, group))))
 
         verdicts = self._in_groups(folds, folds.testable(), fit_and_test)
         return reduce(DataFrame.union, verdicts or [folds.spark.createDataFrame([], HELD_OUT)])
@@ -185,9 +185,10 @@ class Sampled(MatrixClassifier):
 
 def _held_out_verdicts(folds: Folds, models: Mapping[int, MatrixModel]) -> DataFrame:
     count, classes = folds.per_repeat, folds.classes
+    shared = folds.spark.sparkContext.broadcast(models)
 
     def verdicts(block: Block) -> Batches:
-        for fit, model in models.items():
+        for fit, model in shared.value.items():
             rows = np.flatnonzero(block["weights"][:, fit] == 0)
             yield pa.record_batch(
                 {
@@ -199,5 +200,8 @@ def _held_out_verdicts(folds: Folds, models: Mapping[int, MatrixModel]) -> DataF
                 }
             )
 
-    left_out = F.array_contains(F.array(F.lit(1), *(F.col("weights")[fit] for fit in models)), 0)
-    return folds.scan(left_out).rows(verdicts, HELD_OUT)
+    weights = F.slice("weights", min(models) + 1, max(models) - min(models) + 1)
+    try:
+        return materialize(folds.scan(F.array_contains(weights, 0)).rows(verdicts, HELD_OUT))
+    finally:
+        shared.destroy()
