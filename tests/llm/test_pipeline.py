@@ -6,6 +6,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from kinetrace import cli
 from kinetrace.llm import jobs
 from kinetrace.llm.corpus import DOCUMENT_TYPES
 from kinetrace.llm.decontamination import drop_contaminated
@@ -17,7 +18,7 @@ from kinetrace.llm.secret_scan import scan_secrets
 from kinetrace.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from kinetrace.llm.substrings import remove_repeated_units
 from tests.llm.brute_force import token_ids
-from tests.llm.samples import BENCHMARK, CLASHING, ITEM, SHARED, documents, prose, rows_of
+from tests.llm.samples import BENCHMARK, CLASHING, ITEM, ODD_ROWS, SHARED, documents, prose, rows_of
 
 # Each operator that passes columns on, with those that it adds.
 OPERATORS = {
@@ -106,6 +107,28 @@ def test_extra_columns_are_kept_unless_a_result_has_their_name(spark, name):
     assert {column for column in extra if first[column] != "mine"} == added & extra.keys()
 
 
+@pytest.mark.parametrize("broadcast_keys", [1000, 0])
+def test_one_row_stays_of_copies_and_repeated_rows(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("kinetrace.llm.corpus.MAX_BROADCAST_KEYS", broadcast_keys)
+    rows = [(None, SHARED), (3, SHARED), (2, SHARED), (2, SHARED), (5, None), (4, " "), (6, ITEM)]
+    kept = rows_of(drop_near_duplicates(documents(spark, rows)))
+    assert [(row["doc_id"], row["text"]) for row in kept] == [(2, SHARED), (4, " "), (6, ITEM)]
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:])
+def test_later_stages_cope_with_odd_rows_that_the_first_would_drop(spark, odd_corpus, name, stage):
+    extra = {column: F.lit("mine") for column in CLASHING.split()}
+    result = stage(spark, documents(spark, ODD_ROWS).withColumns(extra), odd_corpus)
+    dropped = {"line_dedup": 2, "simhash_near_dedup": 6, "benchmark_decontamination": 1}
+    assert len(result.collect()) == len(ODD_ROWS) - dropped.get(name, 0)
+
+
+def test_jobs_run_from_the_command_line(spark, odd_corpus, tmp_path):
+    cli.main(["secret_scan", odd_corpus, "--save", str(tmp_path / "result")], modules=[jobs])
+    assert pq.read_table(tmp_path / "result").num_rows == len(ODD_ROWS)
+    assert len(cli.jobs([jobs])) == 10
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_units, near_duplicate_groups])
 def test_tasks_that_die_halfway_and_see_another_order_on_retry(spark, operator):
     def unreliable(batches):
