@@ -8,7 +8,9 @@ import pytest
 
 from kinetrace.operators.neighbours import OTHER_POINTS, Scope, nearest_neighbours
 from kinetrace.operators.rebalancing import SAME_CLASS, adasyn, smote
-from kinetrace.plans import classifiers, neighbours
+from kinetrace.plans import classifiers, neighbours, specialists
+from kinetrace.plans.windows import training_windows
+from kinetrace.sources.outputs import JobOutput
 from tests import brute_force
 from tests.support import frame, matrix, usable
 
@@ -145,6 +147,18 @@ def test_adasyn_gives_each_window_its_quota(spark, any_dir):
     assert_between_kin(windows, frame(balanced.where("copy_no > 0"), "row_id"), "row_id")
 
 
+def test_the_specialist_rebalances_with_exact_neighbours_however_small_the_tiles(
+    spark, data_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("kinetrace.operators.neighbours.TILE_BYTES", 8 * 561 * 40)
+    monkeypatch.setattr(specialists.TrainedSpecialist, "train", lambda data: None)
+    rows, windows = training_windows(spark, data_dir, "focus"), usable(data_dir)
+    _, balanced = specialists.train_rebalanced(JobOutput(spark, str(tmp_path)), rows)
+    made = dict(balanced.where("synthetic").groupBy("label").count().collect())
+    assert made == quotas(windows).groupby(windows.focus).sum().drop(0).to_dict()
+    assert_between_kin(windows, frame(adasyn(rows).where("synthetic"), "row_id"), "row_id")
+
+
 def test_only_sitting_and_standing_are_replaced(spark, any_dir):
     windows = usable(any_dir)
     made = quotas(windows).groupby(windows.label)
