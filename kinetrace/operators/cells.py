@@ -1,18 +1,27 @@
-"""Clusters of a table's vectors, which tell a neighbour search where it need not look."""
+"""Clusters of a table's vectors, which tell a neighbour search where it need not look.
+
+There may be any number of them. Their centres still fit ``CENTRE_BYTES``, because they keep only as
+many features as that allows. Leaving features out can only shorten a distance, so a cell that is
+out of reach by the kept features is out of reach by all.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinetrace.functions.matrices import squared_distances, to_matrix
+from kinetrace.functions.matrices import slices, squared_distances, to_matrix
 from kinetrace.functions.randomness import DEFAULT_SEED, uniform
 from kinetrace.operators.blocks import Block, Blocks
 
 GRID_BITS = 18
+CENTRE_BYTES = 64 << 20
+DISTANCES_AT_ONCE = 1 << 22
+SPREAD_SAMPLE = 1024
 
 
 def sample_vectors(
@@ -25,36 +34,54 @@ def sample_vectors(
     return to_matrix(thinned.orderBy("draw").limit(count).toArrow()["features"])
 
 
+def seed_centres(rows: DataFrame, size: int, width: int, count: int) -> Centres:
+    """``count`` random rows as centres, with as many of the most varied features as fit."""
+    columns, room = np.arange(width), max(1, CENTRE_BYTES // (8 * count))
+    if room < width:
+        spreads = sample_vectors(rows, size, SPREAD_SAMPLE, "spreads").var(axis=0)
+        columns = np.sort(np.argsort(-spreads, kind="stable")[:room])
+        kept = F.transform(F.lit(columns.tolist()), lambda column: F.get("features", column))
+        rows = rows.withColumn("features", kept)
+    return Centres.at(sample_vectors(rows, size, count, "centres"), columns)
+
+
 @dataclass(frozen=True)
 class Centres:
-    """Cell centres on a fine grid.
+    """Cell centres on a fine grid, over the features at ``columns``.
 
     Rows are snapped to the same grid, which makes the matrix product exact. So a row halfway
     between two centres lands in the same cell in every pass, whatever rows share its block.
     """
 
     points: np.ndarray
+    columns: np.ndarray
     step: float
 
     @classmethod
-    def at(cls, points: np.ndarray) -> Centres:
+    def at(cls, points: np.ndarray, columns: np.ndarray) -> Centres:
         """Centres as near to ``points`` as the grid allows."""
         step = 2.0 ** (np.frexp(np.abs(points).max())[1] - GRID_BITS)
-        return cls(np.rint(points / step) * step, step)
+        return cls(np.rint(points / step) * step, columns, step)
 
-    def squares(self, vectors: np.ndarray) -> np.ndarray:
-        """Rows x cells: squared distances."""
-        return squared_distances(np.rint(vectors / self.step) * self.step, self.points)
+    def squares(self, vectors: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """Successive rows of ``vectors``, with their squared distances to all centres."""
+        snapped = np.rint(vectors[:, self.columns] / self.step) * self.step
+        for part in slices(len(snapped), max(1, DISTANCES_AT_ONCE // len(self.points))):
+            yield part, squared_distances(snapped[part], self.points)
+
+    def closest(self, vectors: np.ndarray) -> np.ndarray:
+        """The cell of each row."""
+        return np.concatenate([squares.argmin(axis=1) for _, squares in self.squares(vectors)])
 
     def census(self, points: Blocks) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The sum, the number and the largest distance of each cell's points."""
 
         def of_block(block: Block):
-            squares = self.squares(block["features"])
-            cells, radii = squares.argmin(axis=1), np.zeros(len(self.points))
-            members = cells == np.arange(len(self.points))[:, None]
-            np.maximum.at(radii, cells, np.sqrt(squares.min(axis=1)))
-            return members.astype(float) @ block["features"], members.sum(axis=1), radii
+            cells, kept = self.closest(block["features"]), block["features"][:, self.columns]
+            sums, radii = np.zeros_like(self.points), np.zeros(len(self.points))
+            np.add.at(sums, cells, kept)
+            np.maximum.at(radii, cells, np.linalg.norm(kept - self.points[cells], axis=1))
+            return sums, np.bincount(cells, minlength=len(self.points)), radii
 
         def merge(one, other):
             return one[0] + other[0], one[1] + other[1], np.maximum(one[2], other[2])
@@ -64,30 +91,34 @@ class Centres:
 
 @dataclass(frozen=True)
 class Cells:
+    """Centres, with the number of points nearest to each and the distance of the farthest."""
+
     centres: Centres
     sizes: np.ndarray
     radii: np.ndarray
 
     @classmethod
-    def around(cls, points: Blocks, seeds: np.ndarray, refinements: int = 2) -> Cells:
-        """Refine ``seeds`` by k-means, and measure the cells they give."""
-        centres = Centres.at(seeds)
+    def around(cls, points: Blocks, centres: Centres, refinements: int = 2) -> Cells:
+        """Refine ``centres`` by k-means, and measure the cells they give."""
         for _ in range(refinements):
             sums, sizes, _ = centres.census(points)
-            centres = Centres.at(sums[sizes > 0] / sizes[sizes > 0, None])
+            centres = Centres.at(sums[sizes > 0] / sizes[sizes > 0, None], centres.columns)
         return cls(centres, *centres.census(points)[1:])
 
     @classmethod
-    def single(cls, size: int, width: int) -> Cells:
+    def single(cls, size: int) -> Cells:
         """One cell for all points, where they are too few for clustering to pay."""
-        return cls(Centres.at(np.zeros((1, width))), np.array([size]), np.array([np.inf]))
+        origin = Centres.at(np.zeros((1, 1)), np.arange(1))
+        return cls(origin, np.array([size]), np.array([np.inf]))
 
     def nearest(self, block: Block, probes: int = 1) -> np.ndarray:
         """Rows x cells: whether the cell is among the row's ``probes`` nearest."""
-        squares = self.centres.squares(block["features"])
         if probes == 1:
-            return squares.argmin(axis=1)[:, None] == np.arange(len(self.sizes))
-        return squares <= np.partition(squares, probes - 1)[:, probes - 1, None]
+            return self.centres.closest(block["features"])[:, None] == np.arange(len(self.sizes))
+        marks = np.empty((len(block["features"]), len(self.sizes)), np.bool_)
+        for part, squares in self.centres.squares(block["features"]):
+            marks[part] = squares <= np.partition(squares, probes - 1)[:, probes - 1, None]
+        return marks
 
     def within_reach(self, block: Block, reach: np.ndarray) -> np.ndarray:
         """Rows x cells: whether the cell can hold a point within the row's ``reach``.
@@ -95,12 +126,15 @@ class Cells:
         A cell lies inside a ball around its centre, and beyond the plane halfway between that
         centre and the one nearest to the row.
         """
-        squares = self.centres.squares(block["features"])
-        spans = np.sqrt(self.centres.squares(self.centres.points[squares.argmin(axis=1)]))
-        slack = 2 * self.centres.step * np.sqrt(block["features"].shape[1])
-        to_plane = (squares - squares.min(axis=1, keepdims=True)) / (2 * (spans + slack))
-        gap = np.maximum(np.sqrt(squares) - self.radii, to_plane)
-        return gap <= reach[:, None] + slack
+        points = self.centres.points
+        slack = 2 * self.centres.step * np.sqrt(points.shape[1])
+        marks = np.empty((len(reach), len(points)), np.bool_)
+        for part, squares in self.centres.squares(block["features"]):
+            spans = np.sqrt(squared_distances(points[squares.argmin(axis=1)], points))
+            to_plane = (squares - squares.min(axis=1, keepdims=True)) / (2 * (spans + slack))
+            gap = np.maximum(np.sqrt(squares) - self.radii, to_plane)
+            marks[part] = gap <= reach[part, None] + slack
+        return marks
 
     def probes_for(self, recall: float, sample: np.ndarray, points: Blocks, k: int) -> int:
         """How many cells a query must visit, judged by the true neighbours of a ``sample``."""
@@ -112,11 +146,13 @@ class Cells:
 
         def search(block: Block):
             squares = squared_distances(sample, block["features"])
-            cells = self.centres.squares(block["features"]).argmin(axis=1)
+            cells = self.centres.closest(block["features"])
             return closest((squares, np.broadcast_to(cells, squares.shape)))
 
         _, cells = points.total(search, combine=closest)
         # The nearest point may be the query itself, which would flatter the estimate.
-        ranks = self.centres.squares(sample).argsort().argsort()
-        needed = np.take_along_axis(ranks, cells[:, -k:], 1) + 1
-        return int(np.quantile(needed, recall, method="higher"))
+        needed = [
+            np.take_along_axis(squares.argsort().argsort(), cells[part, -k:], 1) + 1
+            for part, squares in self.centres.squares(sample)
+        ]
+        return int(np.quantile(np.concatenate(needed), recall, method="higher"))

@@ -32,7 +32,7 @@ from kinetrace.operators.blocks import (
     stack,
     take,
 )
-from kinetrace.operators.cells import Cells, sample_vectors
+from kinetrace.operators.cells import Cells, sample_vectors, seed_centres
 from kinetrace.session import materialize, together
 
 # Distances this close are equal; the lower row id then comes first.
@@ -42,8 +42,6 @@ GOOD_RECALL = 0.95
 TILE_BYTES = 128 << 20
 # Queries are not held, so their number is limited only by how long a task should run.
 QUERIES_PER_POINT = 16
-CENTRE_BYTES = 64 << 20
-MAX_CELLS = 16_384
 MIN_CELLS = 16
 QUERIES_AT_ONCE = 256
 CALIBRATION_QUERIES = 256
@@ -238,6 +236,15 @@ def _without_surplus_copies(points: DataFrame, copies: int) -> tuple[DataFrame,
     return points, count or 0, width
 
 
+def _cell_count(size: int, tile_rows: int, recall: float) -> int:
+    """Cells grow with the root of ``size``, which balances choosing them against searching them.
+
+    An exact search visits many, so it gains from more of them, as long as they half fill a tile.
+    """
+    root = math.isqrt(size)
+    return min(4 * root, size // max(1, tile_rows // 2)) if recall == 1 else root // 2 + 1
+
+
 def nearest_neighbours(
     queries: DataFrame,
     points: DataFrame,
@@ -273,14 +280,13 @@ def nearest_neighbours(
 
     offered, asking = blocks_of(points, size), blocks_of(queries, asked)
     tile_rows = tile_rows or TILE_BYTES // (8 * max(width, 256))
-    wanted = size // max(1, tile_rows // 2) if recall == 1 else math.isqrt(size) // 2 + 1
-    cell_count = min(wanted, MAX_CELLS, CENTRE_BYTES // (8 * width))
+    cell_count = _cell_count(size, tile_rows, recall)
     if recall == 1 and (cell_count < MIN_CELLS or size * asked < MIN_CELLS * tile_rows**2):
-        whole = Cells.single(size, width)
+        whole = Cells.single(size)
         search = _Search(k, scopes, carry, whole, tile_rows)
         return _ranked(search.visit(asking, offered, whole.nearest, np.array([asked])), k)
 
-    cells = Cells.around(offered, sample_vectors(points, size, cell_count, "centres"))
+    cells = Cells.around(offered, seed_centres(points, size, width, cell_count))
     search, probes = _Search(k, scopes, carry, cells, tile_rows), 1
     if recall < 1:
         sample = sample_vectors(queries, asked, CALIBRATION_QUERIES, "calibration")

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from kinetrace.operators import cells
 from kinetrace.operators.neighbours import OTHER_POINTS, Scope, nearest_neighbours
 from kinetrace.operators.rebalancing import SAME_CLASS, adasyn, smote
 from kinetrace.plans import classifiers, neighbours, specialists
@@ -65,6 +66,45 @@ def test_search_among_far_apart_clusters_needs_no_second_visit(spark):
     assert len(found) == 2 * len(vectors) and (found.row_id // 3 == found.neighbour_id // 3).all()
 
 
+@pytest.fixture
+def clustered(spark, monkeypatch):
+    """Vectors that vary most in features 2, 5 and 7, and room for only 60 numbers in centres."""
+    monkeypatch.setattr(cells, "CENTRE_BYTES", 8 * 60)
+    dice = np.random.default_rng(2)
+    vectors = dice.normal(size=(900, 8))
+    vectors[:, [2, 5, 7]] += 8 * dice.integers(0, 3, (900, 3))
+    return vectors, table(spark, vectors, [0] * len(vectors))
+
+
+def test_many_centres_keep_their_number_and_give_up_the_least_varied_features(clustered):
+    vectors, rows = clustered
+    centres = cells.seed_centres(rows, *vectors.shape, count=20)
+    assert centres.points.shape == (20, 3) and list(centres.columns) == [2, 5, 7]
+
+
+@pytest.mark.parametrize("recall, least", [(1.0, 1.0), (0.95, 0.93)])
+def test_centres_of_few_features_keep_the_promised_recall(clustered, recall, least):
+    vectors, rows = clustered
+    graph = nearest_neighbours(rows, rows, 5, [OTHER_POINTS], recall=recall, tile_rows=60)
+    found = set(graph.select("row_id", "neighbour_id").collect())
+    true = {(no, other) for no in range(len(vectors)) for other in nearest_others(vectors, no, 5)}
+    assert len(found) == len(true) and len(found & true) / len(true) >= least
+
+
+def test_cells_are_marked_alike_however_few_distances_are_held_at_once(monkeypatch):
+    vectors = np.random.default_rng(3).normal(size=(50, 4))
+    centres = cells.Centres.at(vectors[:9, :2], np.arange(2))
+    grid, block = cells.Cells(centres, np.ones(9), np.ones(9)), {"features": vectors}
+
+    def marks():
+        reach = np.linspace(0, 1, len(vectors))
+        return [grid.nearest(block), grid.nearest(block, 3), grid.within_reach(block, reach)]
+
+    at_once = marks()
+    monkeypatch.setattr(cells, "DISTANCES_AT_ONCE", 9 * 7)
+    np.testing.assert_array_equal(marks(), at_once)
+
+
 def test_nearly_equal_distances_tie_and_the_lower_id_wins(spark):
     points = table(spark, np.array([[1 + 8e-10], [1.0], [1 - 1e-8], [1 + 1e-8]]), [0] * 4)
     query = table(spark, np.zeros((1, 1)), [0])
