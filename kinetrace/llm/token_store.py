@@ -31,17 +31,16 @@ from pyspark.sql import functions as F
 
 from kinetrace.functions.arrays import long_array
 from kinetrace.llm.corpus import (
-    LAST_ID,
     Columns,
     annotate,
     bounded_slices,
+    document_key,
     map_batches,
     map_partitions,
 )
 from kinetrace.llm.tokenizer import SharedTokenizer, packed, unpacked
 from kinetrace.llm.words import TextBytes
-from kinetrace.operators.ordering import range_chunks
-from kinetrace.session import materialize, shuffle_partitions
+from kinetrace.session import materialize, shuffle_partitions, stored
 from kinetrace.sources.files import create_file, full_uri, read_file
 
 MAGIC = b"KTTOKEN1"
@@ -106,6 +105,21 @@ def train_dictionary(
         return b"".join([end, *samples])[:size]
 
 
+def _in_shards(frames: DataFrame) -> DataFrame:
+    """``frames`` in the store's order, with one ``shard`` per task.
+
+    Every row gets a number of its own, so a border can fall among rows of one id or even one text.
+    They are stored first: neither the search for borders nor a lost executor encodes them again.
+    """
+    numbered = stored(frames.withColumn("number", F.monotonically_increasing_id()), "frames")
+    order = F.asc_nulls_last("doc_id"), "version", "number"
+    return (
+        numbered.repartitionByRange(shuffle_partitions(frames.sparkSession), *order)
+        .sortWithinPartitions(*order)
+        .select("doc_id", "n_tokens", "frame", F.spark_partition_id().alias("shard"))
+    )
+
+
 def _runs_of_one_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     for batch in batches:
         found = np.unique(batch["shard"].to_numpy(), return_index=True, return_counts=True)
@@ -148,11 +162,11 @@ def write_token_store(
     """Encode every whole text, append ``end_id``, and write a new store into ``folder``.
 
     A folder that holds a store already is refused. Only compressed frames are shuffled, and what
-    reaches this process is the dictionary's sample and one total for each of at most 65,536 shards.
+    reaches this process is the dictionary's sample and one total per shuffle partition.
 
     A null or empty text is stored as ``end_id`` alone. Every row is stored, repeated or not; rows
-    that share an id are ordered by their frames, and null ids come last. Other columns are
-    ignored, and an empty table gives a valid store without shards.
+    that share an id are ordered by a hash of their text and may span shards, and null ids come
+    last. Other columns are ignored, and an empty table gives a valid store without shards.
     """
     if not 256 <= dictionary_bytes <= MAX_DICTIONARY_BYTES:
         raise ValueError(f"a dictionary has from 256 to {MAX_DICTIONARY_BYTES} bytes")
@@ -162,17 +176,13 @@ def write_token_store(
     digest, root = hashlib.sha256(dictionary), full_uri(spark, folder)
     create_file(spark, f"{root}/dictionary.zstd", dictionary)
 
-    ordered = docs.withColumn("order", F.coalesce("doc_id", F.lit(LAST_ID)))
     shared = spark.sparkContext.broadcast(dictionary)
     compress = partial(_compress, tokenizer=tokenizer, end=end, dictionary=shared, level=level)
-    frames = (
-        annotate(ordered, compress, "n_tokens bigint, frame binary")
-        .select("doc_id", "n_tokens", "frame", range_chunks(ordered, "order").alias("shard"))
-        .repartition(shuffle_partitions(spark), "shard")
-        .sortWithinPartitions("shard", F.asc_nulls_last("doc_id"), "frame")
+    frames = annotate(docs, compress, "n_tokens bigint, frame binary").select(
+        "doc_id", document_key()["version"].alias("version"), "n_tokens", "frame"
     )
     write = partial(_write_shards, root=root, header=MAGIC + digest.digest())
-    written = materialize(map_partitions(frames, write, INDEX))
+    written = materialize(map_partitions(_in_shards(frames), write, INDEX))
     totals = written.groupBy("shard").agg(F.sum("n_tokens"), F.count("*")).collect()
     tokens = {shard: count for shard, count, _ in totals}
     starts = [0, *accumulate(tokens.get(shard, 0) for shard in range(max(tokens, default=0) + 1))]
@@ -222,7 +232,7 @@ def read_token_store(
         raise ValueError(f"the dictionary in {folder} is not the one that its manifest names")
     index = spark.read.schema(INDEX).parquet(f"{folder}/index")
     chosen = index if where is None else index.where(where)
-    entries = chosen.repartition(shuffle_partitions(spark), "shard")
+    entries = chosen.repartitionById(shuffle_partitions(spark), "shard")
     read = partial(
         _read_frames,
         root=full_uri(spark, folder),

@@ -125,6 +125,26 @@ def test_token_files_read_back_in_order(spark, corpus, texts, setting):
     assert [row.start for row in found] == [0, *accumulate(row.n_tokens for row in found[:-1])]
 
 
+@pytest.mark.parametrize("hot_id, spellings", [(None, 600), (150, 1)])
+def test_rows_of_one_id_are_spread_over_shards(spark, tmp_path, setting, hot_id, spellings):
+    setting("spark.sql.shuffle.partitions", 8)
+    rows = [(n, f"text {n}") for n in range(300)]
+    rows += [(hot_id, f"copy {n % spellings}") for n in range(600)]
+    tokenizer = SharedTokenizer.load(spark, BYTE_TOKENIZER)
+    write_token_store(documents(spark, rows), tokenizer, str(tmp_path), end_id=2)
+    sizes = Counter(pq.read_table(tmp_path / "index")["shard"].to_pylist())
+    assert max(sizes.values()) < len(rows) / 4
+
+    setting("spark.sql.shuffle.partitions", 3)
+    found = read_token_store(spark, str(tmp_path)).orderBy("start").collect()
+    assert Counter((row.doc_id, *row.ids) for row in found) == Counter(
+        (doc_id, *token_ids(BYTE_TOKENIZER, text), 2) for doc_id, text in rows
+    )
+    ids = [row.doc_id for row in found]
+    assert ids == sorted(ids, key=lambda doc_id: (doc_id is None, doc_id))
+    assert [row.start for row in found] == [0, *accumulate(row.n_tokens for row in found[:-1])]
+
+
 def test_a_store_can_be_read_by_offset_and_notices_damage(spark, data_dir, tmp_path):
     docs, tokenizer = read_documents(spark, data_dir), SharedTokenizer.load(spark, BYTE_TOKENIZER)
     root = tmp_path / "with space"
