@@ -97,6 +97,12 @@ def _later_copies(units: DataFrame) -> DataFrame:
     return repeated.join(originals, "digest").where("key != original.key OR start >= original.end")
 
 
+def _distinct_ranges(copies: DataFrame) -> DataFrame:
+    """Each range of a document once; what its repeated rows add goes before the shuffle."""
+    ranges = F.collect_set(F.struct("start", "end")).alias("ranges")
+    return copies.groupBy("key").agg(ranges).select("key", F.inline("ranges"))
+
+
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     def remainder(text: str, removed: list[dict]) -> str:
         starts = [0, *(span["end"] for span in removed)]
@@ -136,7 +142,7 @@ def remove_repeated_units(
         text_function(docs.sparkSession, find, UNITS)["units"].alias("units"),
     )
     units = stored(digested, "units").select("key", "rank", F.inline("units"))
-    marked = attach_facts(docs, merged_spans(_later_copies(units), "removed"))
+    marked = attach_facts(docs, merged_spans(_distinct_ranges(_later_copies(units)), "removed"))
     affected = F.when(F.col("removed").isNotNull(), whole_text())
     remainder = F.arrow_udf(_cut_out, "string")(affected, "removed")
     return marked.withColumns(
