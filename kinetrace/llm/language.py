@@ -21,6 +21,7 @@ from kinetrace.llm.gru import PADDING, ByteTagger, train_tagger
 from kinetrace.llm.words import CONTINUATION, TextBytes, lists_by_row, steps_within
 
 UNDETERMINED = "und"
+LETTER = r"\pL"
 WINDOW_BYTES = 128
 PROBABILITIES_AT_ONCE = 1 << 19
 MAX_LANGUAGES = 1000
@@ -126,7 +127,7 @@ def _predict(texts: pa.Array, model: LanguageModel, passages: bool = False) -> C
         chances *= (batch != PADDING)[:, None]
         np.add.at(totals[:, :unknown], owners[part], chances.sum(axis=0).T)
 
-    lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+    lettered = pc.match_substring_regex(texts, LETTER).to_numpy(zero_copy_only=False)
     decided, names = lettered & (unknown > 0), pa.array([*model.languages, UNDETERMINED])
     columns = {
         "lang_pred": names.take(np.where(decided, totals.argmax(axis=1), unknown)),
@@ -151,6 +152,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, passages: bool = F
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose language is determined with ``min_score`` or more."""
+    """The rows of ``docs``, unchanged, whose language is determined with ``min_score`` or more.
+
+    A model that knows no language has nothing against any text, so only letterless ones go.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(LETTER))
     found = text_function(docs.sparkSession, partial(_predict, model=model), PREDICTION)
     return docs.where(F.nullifzero(found["score"]) >= min_score)

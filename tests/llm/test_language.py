@@ -69,6 +69,12 @@ def test_letterless_and_evenly_mixed_texts_are_rejected(spark, model, tmp_path):
     assert [row["doc_id"] for row in rows_of(kept)] == [0]
 
 
+def test_an_unlabelled_corpus_loses_only_its_letterless_texts(spark):
+    docs = documents(spark, enumerate([prose(8, 601), "Ü", "12 + 3 = 15 😀", "", None]))
+    kept = keep_identified(docs, train_language_model(docs))
+    assert [row["doc_id"] for row in rows_of(kept)] == [0, 1]
+
+
 def test_a_bounded_sample_gives_one_model_however_the_table_is_split(spark):
     tables = (documents(spark, LABELLED).repartition(parts) for parts in (1, 7))
     one, other = (train_language_model(table, max_windows=30, steps=2) for table in tables)
