@@ -27,7 +27,7 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents in which one language holds at least half of the probability.
 
     The network learns from the rows that have a ``lang``, and judges all rows by their text alone.
-    Null, empty and letterless texts go; so does everything if no row is labelled.
+    Null, empty and letterless texts go, and only those if no row is labelled.
     """
     docs = docs.select(COLUMNS)
     return keep_identified(docs, train_language_model(docs))
