@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from kinetrace.llm import jobs
-from kinetrace.llm.secret_scan import AllowList, scan_secrets, sliding_entropies
+from kinetrace.llm.secret_scan import AllowList, redact_secrets, scan_secrets, sliding_entropies
 from tests.llm.brute_force import rule_findings, sha256
 from tests.llm.samples import documents, prose, rows_of
 
@@ -79,3 +79,12 @@ def test_job_matches_brute_force(spark, corpus, texts):
 
     found = Counter(without_entropy(*row) for row in jobs.secret_scan(spark, corpus).collect())
     assert found == Counter(expected(*row) for row in texts)
+
+
+def test_redaction_blanks_overlapping_findings_and_nothing_else(spark):
+    untouched = [prose(40, 0), "", None]
+    docs = documents(spark, enumerate([f"😀 token={KEY}.x and {KEY}!", *untouched]))
+    redacted = redact_secrets(scan_secrets(docs))
+    blanked = f"😀 token={'*' * (len(KEY) + 2)} and {'*' * len(KEY)}!"
+    assert [row["text"] for row in rows_of(redacted)] == [blanked, *untouched]
+    assert not any(row["secrets"] for row in rows_of(scan_secrets(redacted)))
