@@ -143,7 +143,7 @@ def drop_near_duplicates(
     """Exactly one row of each of the ``near_duplicate_groups``, with all its columns.
 
     The document with the smallest id stays, a null id counting as the largest. If that document
-    has several rows, one of them stays.
+    has several rows, the one whose columns sort first as JSON stays, on every run and retry.
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     firsts = materialize(grouped.groupBy("leader").agg(F.min("key").alias("first")))
@@ -151,4 +151,6 @@ def drop_near_duplicates(
     affected = materialize(members.where("key != first OR count > 1"))
     single = select_documents(docs, affected.select("key"), "left_anti")
     repeated = select_documents(docs, affected.where("key = first").select("key"), "left_semi")
-    return single.union(repeated.dropDuplicates(["doc_id", "text"]))
+    rows = repeated.select(document_key().alias("key"), F.struct("*").alias("row"))
+    chosen = rows.groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return single.union(chosen.select("row.*"))
