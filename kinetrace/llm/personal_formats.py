@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ipaddress
 import re
 import string
 from collections.abc import Callable, Iterable
@@ -11,7 +12,27 @@ from typing import NamedTuple
 from kinetrace.llm.feistel import Shuffler
 
 DIGIT = re.compile("[0-9]")
-ALPHABETS = (string.digits, string.ascii_lowercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ")
+# A letter of an e-mail name is exchanged for another of its alphabet. The ranges of code points are
+# Cyrillic, Hebrew, Arabic, Devanagari, Hiragana, Katakana, Chinese and Korean.
+SCRIPTS = (
+    (0x0430, 0x045F),
+    (0x05D0, 0x05EA),
+    (0x0620, 0x064A),
+    (0x0904, 0x0939),
+    (0x3041, 0x3096),
+    (0x30A1, 0x30FA),
+    (0x4E00, 0x9FA5),
+    (0xAC00, 0xD7A3),
+)
+ALPHABETS = (
+    string.digits,
+    string.ascii_lowercase,
+    "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
+    "āăąćčďđēėęěğīįľłńňőœřśşšţťūůűųźżžșț",
+    "άέήίαβγδεζηθικλμνξοπρστυφχψωόύώ",
+    *("".join(map(chr, range(first, last + 1))) for first, last in SCRIPTS),
+)
+HEX_LETTERS = "abcdef"
 OCTETS_BY_WIDTH = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # Areas, groups and serials that US social security numbers may have.
 SSN_PARTS = ([area for area in range(1, 900) if area != 666], range(1, 100), range(1, 10_000))
@@ -35,6 +56,7 @@ IBAN_COUNTRIES = {
 MONTHS = (
     "january february march april may june july august september october november december"
 ).split()
+SHORT_MONTHS = [name[:3] for name in MONTHS]
 DAYS = range(date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal())
 
 
@@ -115,21 +137,49 @@ def _address(match: re.Match, shuffler: Shuffler) -> str | None:
     return ".".join(map(str, shuffler.choices(octets, domains, f"ipv4{list(map(len, fields))}")))
 
 
+def _respelt(text: str, domains: dict[int, str], shuffler: Shuffler, tweak: str) -> str | None:
+    """``text`` with the symbols at the places of ``domains`` permuted as one, each in its case."""
+    if not domains:
+        return None
+    values, symbols = [text[place].lower() for place in domains], list(text)
+    for place, other in zip(domains, shuffler.choices(values, [*domains.values()], tweak)):
+        symbols[place] = other.upper() if text[place].isupper() else other
+    return "".join(symbols)
+
+
+def _long_address(match: re.Match, shuffler: Shuffler) -> str | None:
+    try:
+        ipaddress.IPv6Address(match[0])
+    except ValueError:
+        return None
+    # The first group tells the kind of network. Zeros that a spelling may leave out stay zeros.
+    domains = {
+        place: string.digits[place == group.start() :] if symbol.isdigit() else HEX_LETTERS
+        for group in [*re.finditer("[^0:][^:]*", match[0])][1:]
+        for place, symbol in enumerate(group[0], group.start())
+    }
+    return _respelt(match[0], domains, shuffler, "ipv6")
+
+
+def _hardware_address(match: re.Match, shuffler: Shuffler) -> str | None:
+    domains = {
+        place: string.digits if symbol.isdigit() else HEX_LETTERS
+        for place, symbol in enumerate(match[0])
+        if symbol.isalnum()
+    }
+    return _respelt(match[0], domains, shuffler, "mac")
+
+
 def _email(match: re.Match, shuffler: Shuffler) -> str | None:
     name, _, host = match[0].partition("@")
-    slots = [
-        (place, letters)
+    domains = {
+        place: letters
         for place, symbol in enumerate(name)
-        for letters in ALPHABETS
-        if symbol in letters + letters.upper()
-    ]
-    if not slots:
-        return None
-    places, domains = zip(*slots)
-    values, symbols = [name[place].lower() for place in places], list(name)
-    for place, other in zip(places, shuffler.choices(values, domains, f"email{host.lower()}")):
-        symbols[place] = other.upper() if name[place].isupper() else other
-    return f"{''.join(symbols)}@{host}"
+        if symbol in (symbol.lower(), symbol.lower().upper())
+        for letters in ALPHABETS[: 2 if symbol.isascii() else None]
+        if symbol.lower() in letters
+    }
+    return _respelt(match[0], domains, shuffler, f"email{host.lower()}")
 
 
 def _date(match: re.Match, shuffler: Shuffler) -> str | None:
@@ -138,7 +188,9 @@ def _date(match: re.Match, shuffler: Shuffler) -> str | None:
     day_at, month_at = ("month", "day") if swapped else ("day", "month")
     month = match[month_at]
     named = month.isalpha()
-    month_no = MONTHS.index(month.lower()) + 1 if named else int(month)
+    shortened = named and month.lower() not in MONTHS
+    names = SHORT_MONTHS if shortened else MONTHS
+    month_no = names.index(month.lower()) + 1 if named else int(month)
     try:
         ordinal = date(int(match["year"]), month_no, int(match[day_at])).toordinal()
     except ValueError:
@@ -146,7 +198,7 @@ def _date(match: re.Match, shuffler: Shuffler) -> str | None:
 
     def spelt(number: int) -> dict[str, str]:
         other = date.fromordinal(DAYS[number])
-        name = MONTHS[other.month - 1]
+        name = names[other.month - 1]
         cased = name.upper() if month.isupper() else name if month.islower() else name.title()
         return {
             "year": str(other.year),
@@ -158,7 +210,9 @@ def _date(match: re.Match, shuffler: Shuffler) -> str | None:
         fields = spelt(number)
         numeric = [day_at] if named else [day_at, month_at]
         same_widths = all(len(fields[name]) == len(match[name]) for name in numeric)
-        return same_widths and not (swapped and int(fields[day_at]) <= 12)
+        # The pseudonym must not read as another form: a month first, or a full name like May.
+        as_full_name = shortened and fields[month_at].lower() in MONTHS
+        return same_widths and not (swapped and int(fields[day_at]) <= 12) and not as_full_name
 
     if ordinal not in DAYS:
         return None
@@ -183,7 +237,14 @@ _CARD = r"[2-6]\d{3}(?:\d{9,15}|([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5}))"
 _NORTH_AMERICAN = r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}"
 _INTERNATIONAL = r"\+[1-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d"
 _YEAR, _MONTH, _DAY = r"(?P<year>\d{4})", r"(?P<month>\d\d?)", r"(?P<day>\d\d?)"
-_NAMES = "|".join(case(name) for name in MONTHS for case in (str.title, str.lower, str.upper))
+_CASES = (str.title, str.lower, str.upper)
+_NAMES = "|".join(case(name) for name in [*MONTHS, *SHORT_MONTHS] for case in _CASES)
+_HEX = "[0-9a-fA-F]"
+# Global, unique local and link-local addresses, and so nothing like ``add::face`` in source code.
+_IPV6 = rf"(?:[23]{_HEX}|[fF][c-eC-E]){_HEX}{{2}}(?:::?{_HEX}{{1,4}}){{1,7}}+(?:::)?+"
+# Six pairs of plain digits between hyphens are more often a time stamp.
+_MAC = rf"(?!(?:\d\d-){{5}}\d\d){_HEX}{{2}}([:-])(?:{_HEX}{{2}}\1){{4}}{_HEX}{{2}}"
+_NO_PAIR_BEFORE, _NO_PAIR_AFTER = rf"(?<!\b{_HEX}{{2}}[:-])", rf"(?!\w|[:-]{_HEX}{{2}}\b)"
 # Where matches overlap, the format listed first wins.
 FORMATS = (
     Format("email", re.compile(r"(?<![\w.%+-])[\w.%+-]{1,64}+@[\w-]++(?:\.[\w-]++)++"), _email),
@@ -191,11 +252,13 @@ FORMATS = (
     Format("card", _alone(_CARD), _card),
     Format("ssn", _alone(r"\d{3}-\d\d-\d{4}"), _social_security),
     Format("ipv4", _alone(r"\d{1,3}(?:\.\d{1,3}){3}", joiners="."), _address),
+    Format("ipv6", _alone(_IPV6, joiners="."), _long_address),
+    Format("mac", _alone(_NO_PAIR_BEFORE + _MAC, then=_NO_PAIR_AFTER), _hardware_address),
     Format("date", _alone(rf"{_YEAR}([-/]){_MONTH}\2{_DAY}", then=r"(?:(?=T\d)|(?!\w))"), _date),
     Format("date", _alone(rf"{_DAY}\.{_MONTH}\.{_YEAR}"), _date),
     Format("date", _alone(rf"{_MONTH}/{_DAY}/{_YEAR}", joiners="/"), _date),
-    Format("date", _alone(rf"(?P<month>{_NAMES}) {_DAY},? {_YEAR}"), _date),
-    Format("date", _alone(rf"{_DAY} (?P<month>{_NAMES}) {_YEAR}"), _date),
+    Format("date", _alone(rf"(?P<month>{_NAMES})\.? {_DAY},? {_YEAR}"), _date),
+    Format("date", _alone(rf"{_DAY}([ -])(?P<month>{_NAMES})\2{_YEAR}"), _date),
     Format("phone", _alone(_NORTH_AMERICAN), _phone),
     Format("phone", _alone(_INTERNATIONAL), _phone),
 )

@@ -75,10 +75,11 @@ def _rewritten(docs: DataFrame, shuffler: Shuffler) -> DataFrame:
 def pseudonymise(docs: DataFrame, secret: str) -> DataFrame:
     """Rewrite ``text``, and list the kinds and original code-point ranges in ``replaced``.
 
-    Card numbers (Luhn), IBANs (mod 97), US social security numbers, phone numbers, IPv4 addresses,
-    dates from 1900 to 2099 and the names in e-mail addresses are replaced. Separators, card
-    network, country and mail host stay, and so does whatever fails its validation. A value gets the
-    same pseudonym however it is punctuated; a date does where the pseudonym fits its field widths.
+    Card numbers (Luhn), IBANs (mod 97), US social security numbers, phone numbers, IPv4, IPv6 and
+    MAC addresses, dates from 1900 to 2099 and the names in e-mail addresses are replaced.
+    Separators, card network, country and mail host stay, and so do letters outside the known
+    ``ALPHABETS`` and whatever fails its validation. A value gets the same pseudonym however it is
+    punctuated; a date does where the pseudonym fits the way in which it is written.
     Small domains such as dates remain open to frequency analysis, so this is not anonymisation.
 
     Each row is rewritten whole and by itself, so repeated rows and nulls in other columns change

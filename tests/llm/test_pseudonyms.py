@@ -3,7 +3,7 @@
 import ipaddress
 import re
 from collections import Counter
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
 from hypothesis import given
@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from kinetrace.llm import jobs
 from kinetrace.llm.corpus import read_documents
 from kinetrace.llm.feistel import Shuffler
+from kinetrace.llm.personal_formats import ALPHABETS
 from kinetrace.llm.pseudonyms import corpus_secret, restore, rewrite_text
 from tests.llm.samples import prose
 
@@ -22,6 +23,8 @@ VALUES = {
     "ssn": ["123-45-6789"],
     "phone": ["+1 (476) 555-0129", "476-555-0129", "+14765550129", "+44 20 7946 0958"],
     "ipv4": ["192.0.2.17", "1.2.3.4"],
+    "ipv6": ["2001:db8::8a2e:370:7334", "FE80::1", "2001:0db8:0000:0000:0000:0000:0000:0042"],
+    "mac": ["00:00:5e:00:53:af", "00-00-5E-00-53-01", "00:11:22:33:44:55"],
     "date": ["2020-02-29", "29.02.2020", "02/29/2020", "29/02/2020", "3/5/1999", "1900/01/01"],
     "email": ["Jane.Doe42@mail.example.com", "ü@example.org"],
 }
@@ -53,6 +56,46 @@ def test_a_value_becomes_another_of_its_format_and_comes_back(kind, value):
     assert other != rewrite_text(text, Shuffler.from_secret("another"))[0]
 
 
+@pytest.mark.parametrize("name", ["Иван.Петров", "Νίκη", "Łšż", "王小明", "さくら", "민준", "דוד", "علي"])
+def test_names_in_other_scripts_are_replaced_within_their_script(name):
+    address = f"{name}@example.org"
+    other = masked(address)
+    assert other != address and layout(other) == layout(address)
+    assert rewrite_text(other, BACK)[0] == address
+
+
+def test_alphabets_are_disjoint_and_survive_a_change_of_case():
+    letters = "".join(ALPHABETS)
+    assert len(set(letters)) == len(letters) and re.fullmatch(r"\w+", letters)
+    assert all(letter.upper().lower() == letter for letter in letters)
+    assert all(len({letter.islower() for letter in each}) == 1 for each in ALPHABETS)
+
+
+def test_spellings_of_a_network_address_stay_linked():
+    address = ipaddress.IPv6Address("2001:db8::a2e:70:7334")
+    spellings = (address.compressed, address.exploded, address.exploded.upper())
+    (other,) = {ipaddress.IPv6Address(masked(spelling)) for spelling in spellings}
+    assert other != address
+    assert masked("00-00-5E-00-53-AF") == masked("00:00:5e:00:53:af").upper().replace(":", "-")
+
+
+@pytest.mark.parametrize(
+    "text",
+    ["1 add::face", "2020:10:30", "2001::1::2", "20-01-05-12-30-45", "de:ad:be:ef:00:1a:2b:cc"],
+)
+def test_what_only_resembles_a_network_address_stays(text):
+    assert masked(text) == text
+
+
+@pytest.mark.parametrize("form", ["%b %d, %Y", "%b. %d %Y", "%d-%b-%Y", "%d %b %Y"])
+def test_dates_with_short_month_names_stay_valid_and_come_back(form):
+    for number in range(366):
+        text = (date(2020, 1, 1) + timedelta(number)).strftime(form)
+        other = masked(text)
+        assert other != text and rewrite_text(other, BACK)[0] == text
+        assert datetime.strptime(other, form.replace("%b", "%B") if "May" in text else form)
+
+
 def test_pseudonyms_pass_independent_validation():
     digits = [int(digit) for digit in masked(VALUES["card"][0])]
     assert (sum(digits[1::2]) + sum(2 * d - 9 * (d > 4) for d in digits[::2])) % 10 == 0
