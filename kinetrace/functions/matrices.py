@@ -8,6 +8,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+# Solving through a few rows loses as many digits as their squares outweigh the ridge.
+MAX_STIFFNESS = 1e12
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     """One matrix row per vector. Null, ragged and non-finite vectors are refused."""
@@ -76,9 +79,9 @@ class OuterProducts:
 
     def solve(self, ridge: np.ndarray, vector: np.ndarray) -> np.ndarray:
         """The inverse of this matrix, with ``ridge`` added to its diagonal, times ``vector``."""
-        if np.ndim(self.square):
-            return np.linalg.solve(self.square + np.diag(ridge), vector)
         rows, scaled = self.rows / np.sqrt(ridge), vector / np.sqrt(ridge)
+        if np.ndim(self.square) or np.vecdot(rows, rows).max(initial=0) > MAX_STIFFNESS:
+            return np.linalg.solve(self.square + self.rows.T @ self.rows + np.diag(ridge), vector)
         shares = np.linalg.solve(rows @ rows.T + np.eye(len(rows)), rows @ scaled)
         return (scaled - shares @ rows) / np.sqrt(ridge)
 

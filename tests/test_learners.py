@@ -224,6 +224,19 @@ def test_svm_objectives_on_real_windows_are_within_a_percent_of_the_dual(spark,
     assert (bounds <= found).all() and (found <= 1.01 * bounds).all()
 
 
+def test_svm_settles_on_features_in_the_hundred_thousands(spark):
+    features, labels = blobs(gap=1.5)
+    sides = np.where(labels[:, None] == np.unique(labels), 1, -1)
+
+    def hinge_losses(scale):
+        model = LinearSVM().fit(table(spark, scale * features, labels))
+        return np.maximum(1 - sides * model.scorer(scale * features), 0).sum(axis=0)
+
+    # Larger features only weaken the penalty, so the least loss falls a little.
+    plain, large = hinge_losses(1), hinge_losses(1e5)
+    assert (0.99 * plain <= large).all() and (large <= 1.0001 * plain).all()
+
+
 @pytest.mark.parametrize("learner", [LinearSVM(max_steps=1), LogisticRegression(max_passes=1)])
 def test_a_fit_that_does_not_converge_is_an_error(spark, learner):
     with pytest.raises(ConvergenceError):
