@@ -1,16 +1,19 @@
 """Removal of repeated passages by hashing normalised lines or paragraphs.
 
 Every unit gets a 128-bit digest. Digests are grouped over the whole corpus, the earliest
-occurrence stays, and the others are cut out at their original offsets.
+occurrence stays, and runs of the others are cut out at their original offsets.
 
-A passage pasted into the middle of a line shares no whole line with its source. Windows of words
-at places chosen by their content are therefore units too (winnowing: Schleimer, Wilkerson and
-Aiken 2003). Two copies of a passage choose the same windows, whatever surrounds them.
+A passage pasted into the middle of a line shares no whole line with its source, so every window of
+words is compared too. Consecutive windows travel as one unit, a stretch, while they have the same
+anchor: the few words in them with the smallest hash (winnowing: Schleimer, Wilkerson and Aiken
+2003). Equal windows have equal anchors. Only where stretches share an anchor and yet differ, as at
+the ends of a repeat, must their windows be compared one by one.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -23,23 +26,29 @@ from pyspark.sql import functions as F
 from kinetrace.llm.corpus import (
     Columns,
     attach_facts,
+    bounded_slices,
     document_key,
+    select_documents,
+    spare_name,
     text_function,
     whole_text,
 )
-from kinetrace.llm.spans import merged_spans, or_no_spans
+from kinetrace.llm.spans import SPANS, merged_spans, or_no_spans
 from kinetrace.llm.words import (
     TextBytes,
     Words,
     lists_by_row,
+    steps_within,
     string_hashes,
     window_hashes,
     window_starts,
 )
-from kinetrace.session import materialize, stored
+from kinetrace.session import stored
 
 UNIT_BREAKS = {"line": re.compile(rb"\n"), "paragraph": re.compile(rb"\n\s*\n")}
-UNITS = "units array<struct<digest: binary, start: int, end: int>>"
+# The two halves of a digest. For windows and stretches, the first is the hash of their anchor.
+DIGEST = ["anchor", "content"]
+UNITS = "array<struct<anchor: bigint, content: bigint, start: int, end: int>>"
 
 
 def _normalised(vocabulary: pa.Array) -> pa.Array:
@@ -47,70 +56,170 @@ def _normalised(vocabulary: pa.Array) -> pa.Array:
     return pc.replace_substring_regex(folded, r"[^\pL\pM\pN]+", "")
 
 
-def _anchors(hashes: np.ndarray, rows: np.ndarray, width: int) -> np.ndarray:
-    """Where the window with the smallest hash begins, for any ``width`` windows in a row."""
-    ranked = window_hashes(hashes, width) << 32
-    ranked |= np.arange(len(ranked), dtype=np.uint64)
-    count = max(len(ranked) - width + 1, 0)
-    smallest = ranked[:count].copy()
-    for shift in range(1, width):
-        np.minimum(smallest, ranked[shift : shift + count], out=smallest)
-    chosen = (smallest[window_starts(rows, 2 * width - 1)] & 0xFFFFFFFF).astype(np.int64)
-    return chosen[np.diff(chosen, prepend=-1) != 0]
+class _Batch:
+    """The words of some texts. Those with a letter or digit are ``counted`` and have ``hashes``."""
+
+    def __init__(self, texts: pa.Array):
+        self.size, self.text = len(texts), TextBytes.of(texts)
+        self.words = Words.split(self.text)
+        spellings = _normalised(self.words.vocabulary)
+        self.counted = np.flatnonzero(pc.binary_length(spellings).to_numpy()[self.words.ids])
+        self.hashes = string_hashes(spellings)[self.words.ids[self.counted]]
+
+    def anchors(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Place and hash of the anchor of every ``width`` counted words; it is a third of them."""
+        length = max(width // 3, 1)
+        candidates = window_hashes(self.hashes, length)
+        ranked = candidates << 32 | np.arange(len(candidates), dtype=np.uint64)
+        count = max(len(self.hashes) - width + 1, 0)
+        smallest = ranked[:count].copy()
+        for shift in range(1, width - length + 1):
+            np.minimum(smallest, ranked[shift : shift + count], out=smallest)
+        places = (smallest & 0xFFFFFFFF).astype(np.int64)
+        return places, candidates[places]
+
+    def lines(self, unit: str) -> np.ndarray:
+        """A row for each line or paragraph: its digest, its first word and the word after it."""
+        words, data = self.words, self.text.data
+        breaks = [found.start() for found in UNIT_BREAKS[unit].finditer(data)]
+        borders = np.unique(np.searchsorted(words.starts, np.append(self.text.borders, breaks)))
+        first, after = borders[:-1], borders[1:]
+        low, high = np.searchsorted(self.counted, [first, after])
+        ranges = np.column_stack([low, high, words.starts[first], words.ends[after - 1]]).tolist()
+        # Normalising would leave nothing of a unit of symbols, which is compared as it stands.
+        contents = (self.hashes[a:b] if a < b else data[start:end] for a, b, start, end in ranges)
+        digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, contents)), np.int64)
+        return np.column_stack([digests.reshape(-1, 2), first, after])
+
+    def passages(self, anchors: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Rows like those of ``lines`` for the counted words from ``low`` up to ``high``."""
+        contents = (self.hashes[a:b] for a, b in zip(low.tolist(), high.tolist()))
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(low))
+        digests = np.column_stack([anchors, hashes]).view(np.int64)
+        return np.column_stack([digests, self.counted[low], self.counted[high - 1] + 1])
+
+    def listed(self, units: np.ndarray) -> pa.Array:
+        """Rows of ``lines`` and ``passages`` as the ``UNITS`` of each text."""
+        anchors, contents, first, after = units[np.argsort(units[:, 2], kind="stable")].T
+        rows = self.words.rows[first]
+        places = np.stack([self.words.starts[first], self.words.ends[after - 1]])
+        fields = [anchors, contents, *self.text.code_points(rows, places).astype(np.int32)]
+        values = pa.StructArray.from_arrays(fields, [*DIGEST, "start", "end"])
+        return lists_by_row(rows, values, self.size)
+
+    def located(self, spans: pa.Array) -> np.ndarray:
+        """The first word of each of the texts' ``spans``, and the word after each."""
+        words, ranges = self.words, spans.flatten()
+        rows = np.repeat(np.arange(self.size), pc.list_value_length(spans).to_numpy())
+        starts = words.rows << 32 | self.text.code_points(words.rows, words.starts)
+        places = [rows << 32 | ranges.field(name).to_numpy() for name in ("start", "end")]
+        return np.searchsorted(starts, places)
 
 
 def _units(texts: pa.Array, unit: str, min_words: int, embedded: bool) -> Columns:
-    text = TextBytes.of(texts)
-    words = Words.split(text)
-    spellings = _normalised(words.vocabulary)
-    counted = np.flatnonzero(pc.binary_length(spellings).to_numpy()[words.ids])
-    hashes = string_hashes(spellings)[words.ids[counted]]
-
-    breaks = [found.start() for found in UNIT_BREAKS[unit].finditer(text.data)]
-    borders = np.unique(np.searchsorted(words.starts, np.append(text.borders, breaks)))
-    first, after = borders[:-1], borders[1:]
+    batch = _Batch(texts)
+    units = batch.lines(unit)
     if embedded:
-        anchors = _anchors(hashes, words.rows[counted], min_words)
-        first = np.concatenate([first, counted[anchors]])
-        after = np.concatenate([after, counted[anchors + min_words - 1] + 1])
-    low, high = np.searchsorted(counted, first), np.searchsorted(counted, after)
-    long_enough = np.flatnonzero(high - low >= min_words)
-    chosen = long_enough[np.argsort(first[long_enough], kind="stable")]
-
-    ranges = zip(low[chosen].tolist(), high[chosen].tolist())
-    digests = pa.array([xxhash.xxh3_128_digest(hashes[a:b]) for a, b in ranges], pa.binary())
-    rows = words.rows[first[chosen]]
-    places = np.stack([words.starts[first[chosen]], words.ends[after[chosen] - 1]])
-    starts, ends = text.code_points(rows, places).astype(np.int32)
-    units = pa.StructArray.from_arrays([digests, starts, ends], ["digest", "start", "end"])
-    return {"units": lists_by_row(rows, units, len(texts))}
-
-
-def _later_copies(units: DataFrame) -> DataFrame:
-    # Most units are unique. Counting 64 bits of each digest sheds them with the narrowest rows.
-    units = units.withColumn("short", F.xxhash64("digest"))
-    seen_twice = units.groupBy("short").count().where("count > 1").select("short")
-    repeated = materialize(units.join(materialize(seen_twice), "short", "left_semi").drop("short"))
+        places, anchors = batch.anchors(min_words)
+        windows = window_starts(batch.words.rows[batch.counted], min_words)
+        first = windows[np.diff(places[windows], prepend=-1) != 0]
+        last = windows[np.diff(places[windows], append=-1) != 0]
+        units = np.vstack([units, batch.passages(anchors[first], first, last + min_words)])
+    return {"units": batch.listed(units)}
+
+
+def _windows(texts: pa.Array, stretches: pa.Array, min_words: int) -> pa.Array:
+    """Every window of ``stretches`` as a unit of its own."""
+    batch = _Batch(texts)
+    low, high = np.searchsorted(batch.counted, batch.located(stretches))
+    counts = np.maximum(high - low - min_words + 1, 0)
+    windows = np.repeat(low, counts) + steps_within(counts)
+    _, anchors = batch.anchors(min_words)
+    return batch.listed(batch.passages(anchors[windows], windows, windows + min_words))
+
+
+def _span_function(compute: Callable[[pa.Array, pa.Array], pa.Array], schema: str) -> Callable:
+    """A function of texts and their spans, of which ``compute`` sees a few megabytes at a time."""
+
+    def in_slices(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        parts = bounded_slices(pc.binary_length(texts).to_numpy())
+        return pa.concat_arrays([compute(texts[p].cast(pa.string()), spans[p]) for p in parts])
+
+    return F.arrow_udf(in_slices, schema)
+
+
+def _sharing(units: DataFrame, half: str) -> DataFrame:
+    """The units that have this ``half`` of their digest in common with another."""
+    seen_twice = stored(units.groupBy(half).count().where("count > 1").select(half), "shared")
+    return stored(units.join(seen_twice, half, "left_semi"), "sharing")
+
+
+def _compared(units: DataFrame) -> DataFrame:
+    """``units``, and whether each is a ``later`` copy."""
     place = F.struct(F.isnull("rank").alias("unranked"), "rank", "key", "start", "end")
-    originals = materialize(repeated.groupBy("digest").agg(F.min(place).alias("original")))
+    originals = stored(units.groupBy(DIGEST).agg(F.min(place).alias("original")), "originals")
     # A copy that overlaps its original, as in periodic text, cannot go without harming it.
-    return repeated.join(originals, "digest").where("key != original.key OR start >= original.end")
+    later = F.expr("key != original.key OR start >= original.end").alias("later")
+    compared = units.join(originals, DIGEST).select("key", "anchor", "start", "end", later)
+    return stored(compared, "compared")
+
+
+def _distinct_ranges(units: DataFrame) -> DataFrame:
+    """The ``ranges`` of each document once; what its repeated rows add goes before the shuffle."""
+    return units.groupBy("key").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
 
 
-def _distinct_ranges(copies: DataFrame) -> DataFrame:
-    """Each range of a document once; what its repeated rows add goes before the shuffle."""
-    ranges = F.collect_set(F.struct("start", "end")).alias("ranges")
-    return copies.groupBy("key").agg(ranges).select("key", F.inline("ranges"))
+def _later_copies(docs: DataFrame, unit: str, min_words: int, embedded: bool) -> DataFrame:
+    """The units and windows that also occur earlier in ``docs``, which have a ``rank``."""
 
+    def listed(rows: DataFrame, units: Column) -> DataFrame:
+        digested = rows.select(document_key().alias("key"), "rank", units.alias("units"))
+        return stored(digested, "units").select("key", "rank", F.inline("units"))
+
+    find = partial(_units, unit=unit, min_words=min_words, embedded=embedded)
+    units = listed(docs, text_function(docs.sparkSession, find, f"units {UNITS}")["units"])
+    # Most units are unique. Counting 64 bits of each digest sheds them with the narrowest rows.
+    units = _compared(_sharing(units, "anchor"))
+    if embedded:
+        differing = _sharing(units.where("NOT later"), "anchor")
+        holders = select_documents(docs, differing.select("key"), "left_semi")
+        expand = _span_function(partial(_windows, min_words=min_words), UNITS)
+        marked = attach_facts(holders, _distinct_ranges(differing))
+        windows = listed(marked, expand(whole_text(), "ranges"))
+        units = units.unionByName(_compared(_sharing(windows, "content")))
+    return units.where("later")
+
+
+def _worth_cutting(texts: pa.Array, spans: pa.Array, min_words: int) -> pa.Array:
+    """Those of the sorted ``spans`` that lie in a run of ``min_words``, or one for a whole text."""
+    batch = _Batch(texts)
+    first, after = batch.located(spans)
+    rows, (low, high) = batch.words.rows[first], np.searchsorted(batch.counted, [first, after])
+    opens_text = np.diff(rows, prepend=-1) != 0
+    runs = np.cumsum(opens_text | (low > np.roll(high, 1)))
+    long_enough = np.bincount(runs, high - low)[runs] >= min_words
+    whole = np.bincount(rows, after - first)[rows] == np.bincount(batch.words.rows)[rows]
+
+    ranges, lengths = spans.flatten(), pc.utf8_length(texts).to_numpy()
+    starts = np.where(whole, 0, ranges.field("start").to_numpy())
+    ends = np.where(whole, lengths[rows], ranges.field("end").to_numpy())
+    chosen = np.where(whole, opens_text, long_enough)
+    cuts = pa.StructArray.from_arrays([starts[chosen], ends[chosen]], ["start", "end"])
+    return lists_by_row(rows[chosen], cuts, len(texts))
+
+
+def _cut_out(texts: pa.Array, spans: pa.Array, min_words: int) -> pa.Array:
+    """What is ``removed`` of the repeated ``spans``, and the ``text`` left if anything is."""
 
-def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     def remainder(text: str, removed: list[dict]) -> str:
         starts = [0, *(span["end"] for span in removed)]
         ends = [*(span["start"] for span in removed), len(text)]
         return "".join(text[start:end] for start, end in zip(starts, ends))
 
-    pairs = zip(texts.to_pylist(), spans.to_pylist())
-    return pa.array([text and remainder(text, removed) for text, removed in pairs], pa.string())
+    cuts = _worth_cutting(texts, spans, min_words)
+    pairs = zip(texts.to_pylist(), cuts.to_pylist())
+    left = pa.array([remainder(text, own) if own else None for text, own in pairs], pa.string())
+    return pa.StructArray.from_arrays([left, cuts], ["text", "removed"])
 
 
 def remove_repeated_units(
@@ -120,31 +229,31 @@ def remove_repeated_units(
     embedded: bool = True,
     rank: Column | None = None,
 ) -> DataFrame:
-    """Cut every later copy of a ``line`` or ``paragraph`` out of the texts.
+    """Cut later copies of a ``line`` or ``paragraph`` out of the texts.
 
-    Units are compared by their words, without regard to case, spacing, punctuation or Unicode
-    form. Those of fewer than ``min_words`` words stay, so stock phrases do not count; the default
-    is about 50 tokens. With ``embedded``, a repeated passage of ``2 * min_words - 1`` words or more
-    is caught wherever it starts, and fewer than ``min_words`` words remain at either end of it.
+    Units of any length are compared by their words, without regard to case, spacing, punctuation or
+    Unicode form. Adjacent copies form a run, which goes if it has ``min_words`` words or is the
+    whole text, so a lone stock phrase stays; the default is about 50 tokens. With ``embedded``, a
+    repeated passage of ``min_words`` words or more goes from end to end, wherever it starts.
 
     The occurrence that stays is the first by ``rank`` (nulls last), then by document, then by
     offset; copies within one text count too. Every input row comes back with ``text`` rewritten
     and ``removed``, the cut ranges as code points of the original text. Line breaks around a cut
-    remain. Null and empty texts are unchanged, texts of any length are read whole, and the rules
-    of ``kinetrace.llm.corpus`` cover null ids, repeated rows, clashing names and empty tables.
+    remain, but a wholly repeated text becomes empty. Null and blank texts are unchanged, texts of
+    any length are read whole, and the rules of ``kinetrace.llm.corpus`` cover null ids, repeated
+    rows, clashing names and empty tables.
     """
     if unit not in UNIT_BREAKS or min_words < 1:
         raise ValueError(f"unit must be one of {sorted(UNIT_BREAKS)} and min_words positive")
-    find = partial(_units, unit=unit, min_words=min_words, embedded=embedded)
-    digested = docs.select(
-        document_key().alias("key"),
-        (F.lit(0) if rank is None else rank).alias("rank"),
-        text_function(docs.sparkSession, find, UNITS)["units"].alias("units"),
-    )
-    units = stored(digested, "units").select("key", "rank", F.inline("units"))
-    marked = attach_facts(docs, merged_spans(_distinct_ranges(_later_copies(units)), "removed"))
-    affected = F.when(F.col("removed").isNotNull(), whole_text())
-    remainder = F.arrow_udf(_cut_out, "string")(affected, "removed")
-    return marked.withColumns(
-        {"text": F.coalesce(remainder, "text"), "removed": or_no_spans("removed")}
+    ranked = docs.select("doc_id", "text", (F.lit(0) if rank is None else rank).alias("rank"))
+    copies = _distinct_ranges(_later_copies(ranked, unit, min_words, embedded))
+    marked = attach_facts(docs, merged_spans(copies.select("key", F.inline("ranges")), "removed"))
+    affected = F.when(F.col("removed").isNotNull(), whole_text()).otherwise("")
+    cut = _span_function(partial(_cut_out, min_words=min_words), f"text string, removed {SPANS}")
+    name = spare_name(docs)
+    result = F.col(name)
+    return (
+        marked.withColumn(name, cut(affected, or_no_spans("removed")))
+        .withColumns({"text": F.coalesce(result["text"], "text"), "removed": result["removed"]})
+        .drop(name)
     )
