@@ -93,10 +93,15 @@ def bpe_round_trip(
 
 
 def line_dedup(
-    spark: SparkSession, data_dir: str, min_lines: int = 2, min_chars: int = 32
+    spark: SparkSession,
+    data_dir: str,
+    min_lines: int = 2,
+    min_chars: int = 32,
+    long_words: int = 25,
 ) -> DataFrame:
     """Delete later copies of repeated runs of lines from every text, and say which lines went."""
-    cleaned = remove_repeated_runs(read_documents(spark, data_dir), min_lines, min_chars)
+    docs = read_documents(spark, data_dir)
+    cleaned = remove_repeated_runs(docs, min_lines, min_chars, long_words)
     count = _covered("removed_lines").alias("n_removed_lines")
     return cleaned.select("doc_id", "text", count, "removed_lines")
 

@@ -19,35 +19,46 @@ from kinetrace.session import stored
 BLANKS = " \t\v\f\r"
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """The non-blank lines, with their ``place`` among those and ``line_no`` among all."""
+def _lines(docs: DataFrame, long_words: int) -> DataFrame:
+    """The non-blank lines, with their ``place`` among those and ``line_no`` among all.
+
+    The first of a document also says how many there are in ``total``.
+    """
 
     def trimmed(line: Column, number: Column) -> Column:
         return F.struct(number.alias("line_no"), F.btrim(line, F.lit(BLANKS)).alias("content"))
 
     filled = F.filter(F.transform(F.split("text", "\n"), trimmed), lambda line: line.content != "")
     return (
-        docs.select(document_key().alias("key"), "text")
-        .select("key", F.posexplode(filled).alias("place", "line"))
+        docs.select(document_key().alias("key"), filled.alias("lines"))
+        .withColumn("total", F.size("lines"))
+        # An inner explode would have every text split once more, to filter out the empty ones.
+        .select("key", "total", F.posexplode_outer("lines").alias("place", "line"))
+        .where("place IS NOT NULL")
         .select(
             "key",
             "place",
             "line.line_no",
+            F.when(F.col("place") == 0, F.col("total")).alias("total"),
             F.length("line.content").alias("chars"),
+            F.col("line.content").rlike(rf"^(?>\S+\s+){{{long_words - 1}}}+\S").alias("long"),
             F.unhex(F.md5("line.content")).alias("digest"),
         )
     )
 
 
-def _line_index(docs: DataFrame, min_lines: int, min_chars: int) -> tuple[SuffixArray, DataFrame]:
+def _line_index(
+    docs: DataFrame, min_lines: int, min_chars: int, long_words: int
+) -> tuple[SuffixArray, DataFrame]:
     """The suffix array, and the lines in it.
 
     A run from a line on counts once it has ``need`` lines. Beyond ``deepest`` lines it would count
-    without its first line too, so the next suffix accounts for it.
+    without its first line too, so the next suffix accounts for it. ``brief`` marks the first line
+    of a document that has only repeated lines, but too few of them to count in that way.
     """
-    if min_lines < 1 or min_chars < 1:
-        raise ValueError("a run has at least one line and one character")
-    lines = stored(_lines(docs), "lines")
+    if min(min_lines, min_chars, long_words) < 1:
+        raise ValueError("a run has at least one line, one word and one character")
+    lines = stored(_lines(docs, long_words), "lines")
     repeated = stored(lines.groupBy("digest").count().where("count > 1"), "repeated-lines")
     chunks = hash_chunks(docs.sparkSession, F.xxhash64("digest"))
     numbered, size = number_all_rows(repeated, ["digest"], chunks, "through", F.col("count"))
@@ -57,7 +68,10 @@ def _line_index(docs: DataFrame, min_lines: int, min_chars: int) -> tuple[Suffix
     stretch = Window.partitionBy("key", "stretch").orderBy("before")
     whole = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     enough = stretch.rangeBetween(0, min_chars - 1)
-    need = F.greatest(F.count("*").over(enough).cast("int"), F.lit(min_lines))
+    ahead = stretch.rowsBetween(0, min_lines - 1)
+    to_long_line = F.min(F.when(F.col("long"), F.col("place"))).over(ahead) - F.col("place") + 1
+    fewest_lines = F.coalesce(to_long_line, F.lit(min_lines))
+    need = F.greatest(F.count("*").over(enough).cast("int"), fewest_lines)
     symbols = (
         lines.join(line_ids, "digest")
         .drop("digest")
@@ -67,29 +81,35 @@ def _line_index(docs: DataFrame, min_lines: int, min_chars: int) -> tuple[Suffix
         .withColumn("end", F.max("place").over(whole) + 1)
         .withColumn("need", F.when(F.sum("chars").over(enough) >= min_chars, need))
         .withColumn("deepest", F.least(F.lead("need").over(stretch), F.expr("end - place")))
-        .select("key", "place", "end", "symbol", "need", "deepest", "line_no")
+        .withColumn("brief", F.expr("total <=> end AND (need IS NULL OR need > end)"))
+        .select("key", "place", "end", "symbol", "need", "deepest", "line_no", "brief")
     )
     symbols = stored(symbols, "line-ids")
-    return build_suffix_array(symbols.drop("line_no"), size), symbols
+    return build_suffix_array(symbols.drop("line_no", "brief"), size), symbols
 
 
-def _later_copies(index: SuffixArray) -> DataFrame:
+def _later_copies(index: SuffixArray, symbols: DataFrame) -> DataFrame:
     """The places that begin a run which also begins earlier, and how far they ``reach``."""
-
-    def at_each_depth(rows: DataFrame) -> DataFrame:
-        depths = F.sequence("need", F.greatest("need", "deepest"))
-        return rows.withColumn("depth", F.explode(depths))
-
+    depths = F.sequence("need", F.greatest("need", "deepest"))
+    brief = symbols.where("brief").selectExpr("key", "place", "symbol", "end AS depth")
+    # Any suffix that begins like a brief document may be its original.
+    lengths = brief.groupBy("symbol").agg(F.collect_set("depth").alias("lengths"))
+    all_depths = F.coalesce(F.array_union(depths, "lengths"), depths, "lengths")
+    entries = index.entries.join(lengths, "symbol", "left").select(
+        "symbol", "rank", "lcp", "first", F.explode(all_depths).alias("depth")
+    )
     opens = (F.col("lcp") < F.col("depth")).cast("int")
     levels, chunks = ["symbol", "depth"], rank_chunks("rank", index.size)
     originals = (
-        running_totals(at_each_depth(index.entries), levels, ["rank"], chunks, {"interval": opens})
+        running_totals(entries, levels, ["rank"], chunks, {"interval": opens})
         .groupBy(*levels, "interval")
         .agg(F.min("first").alias("original"))
         .select("original.*", "depth")
     )
     return (
-        at_each_depth(index.suffixes.where("place + need <= end"))
+        index.suffixes.where("place + need <= end")
+        .select("key", "place", F.explode(depths).alias("depth"))
+        .unionByName(brief.drop("symbol"))
         .join(originals, ["key", "place", "depth"], "left_anti")
         .groupBy("key", "place")
         .agg(F.max(F.expr("place + depth")).alias("reach"))
@@ -104,25 +124,29 @@ def _without(lines: Column, spans: Column) -> Column:
     return F.array_join(F.flatten(kept), "\n")
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 32) -> DataFrame:
+def remove_repeated_runs(
+    docs: DataFrame, min_lines: int = 2, min_chars: int = 32, long_words: int = 25
+) -> DataFrame:
     """Delete every line of a run that also begins earlier, in this document or a previous one.
 
-    A run counts from ``min_lines`` lines and ``min_chars`` characters on. Lines are compared
-    without white space at their ends. Blank lines neither break a run nor count in it, and go only
-    from between deleted lines. Copies may overlap, so of many equal lines in a row one is left; the
-    first occurrence of any line always stays.
+    A run counts from ``min_lines`` lines and ``min_chars`` characters on, so stock headers stay.
+    With a line of ``long_words`` words or more it needs no further lines, and a run that is a whole
+    document counts there however short it is. Lines are compared without white space at their ends.
+    Blank lines neither break a run nor count in it, and go only from between deleted lines. Copies
+    may overlap, so of many equal lines in a row one is left; the first occurrence of any line
+    always stays.
 
     Every input row comes back with ``text`` rewritten and ``removed_lines``, the half-open ranges
     of original line numbers. Null and empty texts are unchanged, a full copy becomes empty, and the
     work for a text of n lines is O(n log n). The rules of ``kinetrace.llm.corpus`` cover null ids,
     repeated rows, clashing names and empty tables.
     """
-    index, symbols = _line_index(docs, min_lines, min_chars)
+    index, symbols = _line_index(docs, min_lines, min_chars, long_words)
     document = Window.partitionBy("key").orderBy("place")
     adjacent = F.lead("place").over(document) == F.col("place") + 1
     end = F.when(adjacent, F.lead("line_no").over(document)).otherwise(F.col("line_no") + 1)
     deleted = (
-        symbols.join(_later_copies(index), ["key", "place"], "left")
+        symbols.join(_later_copies(index, symbols), ["key", "place"], "left")
         .withColumn("reach", F.max("reach").over(document))
         .where("place < reach")
         .select("key", F.col("line_no").alias("start"), end.alias("end"))
@@ -137,12 +161,15 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 3
     )
 
 
-def maximal_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 32) -> DataFrame:
+def maximal_runs(
+    docs: DataFrame, min_lines: int = 2, min_chars: int = 32, long_words: int = 25
+) -> DataFrame:
     """``doc_id``, ``line_no`` and ``n_lines`` wherever a repeated run lies in no longer one.
 
-    First and later copies are listed alike; ``n_lines`` leaves out blank lines.
+    First and later copies are listed alike; ``n_lines`` leaves out blank lines. Runs count by their
+    size as in ``remove_repeated_runs``, whether or not they are a whole document.
     """
-    index, symbols = _line_index(docs, min_lines, min_chars)
+    index, symbols = _line_index(docs, min_lines, min_chars, long_words)
     after = index.entries.selectExpr("rank AS next_rank", "lcp AS next_lcp")
     shared = index.entries.join(after, F.expr("next_rank = rank + copies"), "left").selectExpr(
         "rank", "copies", "greatest(lcp, next_lcp) AS shared"

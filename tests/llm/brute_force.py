@@ -81,17 +81,21 @@ def filled_lines(text: str | None) -> list[tuple[int, str]]:
     return [(number, line) for number, line in enumerate(trimmed) if line]
 
 
-def without_repeated_runs(texts: list, min_lines: int, min_chars: int) -> list:
-    """``texts`` in their order of rank, less every long enough run that began earlier."""
+def without_repeated_runs(
+    texts: list, min_lines: int, min_chars: int, long_words: int = 25
+) -> list:
+    """``texts`` in their order of rank, less every long enough run or whole text seen earlier."""
     seen, results = set(), []
     for text in texts:
         lines, gone = filled_lines(text), set()
         for start in range(len(lines)):
-            run, chars = hashlib.md5(), 0
+            run, chars, long = hashlib.md5(), 0, False
             for end in range(start, len(lines)):
                 run.update(lines[end][1].encode() + b"\n")
                 chars += len(lines[end][1])
-                if run.digest() in seen and end - start + 1 >= min_lines and chars >= min_chars:
+                long = long or len(WORD.findall(lines[end][1])) >= long_words
+                enough = (long or end - start + 1 >= min_lines) and chars >= min_chars
+                if run.digest() in seen and (enough or end - start + 1 == len(lines)):
                     gone.update(range(start, end + 1))
                 seen.add(run.digest())
         numbers = {lines[place][0] for place in gone}
