@@ -40,6 +40,12 @@ def test_rules_match_brute_force_on_scrambled_fragments(spark):
     assert {kind for row in found for kind, _, _ in row} == {"assign", "access", "hex"}
 
 
+def test_an_assignment_spans_its_whole_match_and_is_sorted_by_its_keyword(spark):
+    texts = ["😀 Passwd = 'hunter22'", "token=short", "0" * 23 + "apikey:" + "a" * 24]
+    found = [[s for s in row if "entropy" not in s[0]] for row in findings(spark, texts)]
+    assert found == [[("assign", 2, 20)], [], [("hex", 0, 24), ("assign", 23, 54), ("hex", 30, 54)]]
+
+
 def test_random_keys_are_found_whole_without_any_keyword(spark):
     dice = random.Random(1)
     alphabets = [string.ascii_letters + string.digits + "+/", "0123456789ABCDEF"]
@@ -64,7 +70,7 @@ def test_the_allow_list_suppresses_entropy_findings_only(spark):
     assert findings(spark, harmless) == [[]] * 5
     assert all(findings(spark, harmless[1:4], allowed=AllowList(patterns=())))
     listed = findings(spark, [KEY, f"token: {KEY}"], allowed=AllowList(frozenset([KEY])))
-    assert listed == [[], [("assign", 7, 39)]]
+    assert listed == [[], [("assign", 0, 39)]]
 
 
 def test_job_matches_brute_force(spark, corpus, texts):
