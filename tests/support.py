@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kinetrace.sources.tables import FEATURE_COUNT, SCHEMAS
 
@@ -65,6 +69,23 @@ def usable(data_dir: str, table: str = "train_windows", labelled: bool = True) -
     return windows.reset_index(drop=True)
 
 
+@contextmanager
+def traffic(spark: SparkSession) -> Iterator[Counter]:
+    """Afterwards holds the bytes that the jobs within ``shuffled`` and ``collected``."""
+    context, group, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in {number for job in jobs for number in job.stageIds}:
+        stage = context._jsc.sc().statusStore().lastStageAttempt(number)
+        moved.update(shuffled=stage.shuffleWriteBytes(), collected=stage.resultSize())
+
+
 def text_lines(folder: Path) -> list[str]:
     return [
         line for part in sorted(folder.glob("part-*")) for line in part.read_text().splitlines()

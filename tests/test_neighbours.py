@@ -6,14 +6,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from kinetrace.functions.matrices import slices
+from kinetrace.functions.shortlists import Shortlists
 from kinetrace.operators import cells
+from kinetrace.operators.blocks import take
 from kinetrace.operators.neighbours import OTHER_POINTS, Scope, nearest_neighbours
 from kinetrace.operators.rebalancing import SAME_CLASS, adasyn, smote
 from kinetrace.plans import classifiers, neighbours, specialists
 from kinetrace.plans.windows import training_windows
 from kinetrace.sources.outputs import JobOutput
 from tests import brute_force
-from tests.support import frame, matrix, usable
+from tests.support import frame, matrix, traffic, usable
 
 
 def table(spark, vectors, labels):
@@ -129,6 +132,29 @@ def test_approximate_graph_reaches_its_recall(spark, large_dir, tile_rows):
     assert (found.distance <= np.repeat(fifth, 5) + 1e-5).mean() >= 0.93
 
 
+@pytest.mark.parametrize("recall", [0.95, 1.0])
+def test_vectors_are_shuffled_once_however_many_cells_a_query_visits(spark, recall):
+    vectors = np.random.default_rng(4).normal(size=(1500, 200))
+    rows = table(spark, vectors, [0] * len(vectors))
+    with traffic(spark) as moved:
+        graph = nearest_neighbours(rows, rows, 5, [OTHER_POINTS], recall=recall, tile_rows=200)
+        assert len(graph.collect()) == 5 * len(vectors)
+    assert moved["shuffled"] < 3 * vectors.nbytes
+
+
+@pytest.mark.parametrize("scale, outlier", [(1e-5, 1e3), (1.0, 1e25), (1e18, 0.0)])
+def test_neighbours_stay_exact_where_single_precision_cannot_tell_them_apart(scale, outlier):
+    vectors = np.random.default_rng(5).normal(size=(300, 20)) * scale
+    vectors[::3, 0] += outlier
+    rows = {"row_id": np.arange(len(vectors)), "features": vectors}
+    best = Shortlists(rows, 5, [OTHER_POINTS], ())
+    for part in slices(len(vectors), 70):
+        best.offer(rows["row_id"], take(rows, part))
+    (found,) = best.pairs()
+    expected = [nearest_others(vectors, no, 5) for no in rows["row_id"]]
+    assert list(found["neighbour_id"]) == list(np.ravel(expected))
+
+
 def test_votes(spark, any_dir):
     train, expected = usable(any_dir), []
     points = matrix(train.features)
