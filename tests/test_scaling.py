@@ -13,6 +13,7 @@ from kinetrace.operators.windows import lag_features
 from kinetrace.plans import corrections, evaluation, neighbours, recordings, sensors, windows
 from kinetrace.session import fresh_folder
 from kinetrace.streaming.running import thin_copies
+from tests.support import traffic
 
 
 def final_plan(result) -> str:
@@ -20,6 +21,11 @@ def final_plan(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def waves(spark, count: int, width: int):
+    features = f"transform(sequence(1, {width}), n -> sin(id * n)) features"
+    return spark.range(count).selectExpr("id row_id", "int(id % 5 = 0) label", features)
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -126,3 +132,12 @@ def test_scratch_data_goes_to_the_configured_shared_folder(spark, tmp_path, sett
     setting("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
     setting("spark.checkpoint.dir", str(tmp_path))
     assert fresh_folder(spark, "job").startswith(str(tmp_path))
+
+
+def test_reusable_synthetic_rows_are_the_same_and_are_read_without_a_shuffle(spark):
+    rows = waves(spark, 200, 3)
+    balanced = adasyn(rows, reusable=True)
+    with traffic(spark) as moved:
+        found = balanced.collect()
+    assert not moved["shuffled"] and len(found) > 200
+    assert sorted(found) == sorted(adasyn(rows).collect())
