@@ -12,6 +12,7 @@ from kinetrace.operators.splits import assign_folds, hold_out, is_held_out
 from kinetrace.operators.windows import lag_features
 from kinetrace.plans import corrections, evaluation, neighbours, recordings, sensors, windows
 from kinetrace.session import fresh_folder
+from kinetrace.sources.text import attach_column, read_column
 from kinetrace.streaming.running import thin_copies
 from tests.support import traffic
 
@@ -141,3 +142,9 @@ def test_reusable_synthetic_rows_are_the_same_and_are_read_without_a_shuffle(spa
         found = balanced.collect()
     assert not moved["shuffled"] and len(found) > 200
     assert sorted(found) == sorted(adasyn(rows).collect())
+
+
+def test_the_lines_of_a_prediction_file_are_never_broadcast(spark, tmp_path):
+    (tmp_path / "classes").write_text("4\n5\n" * 50)
+    one, other = (read_column(spark, str(tmp_path), name, "int") for name in ("one", "other"))
+    assert "Broadcast" not in final_plan(attach_column(one, other))
