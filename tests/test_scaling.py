@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from kinetrace.learners import linear
 from kinetrace.operators import readings, sequences
 from kinetrace.operators.joins import salted_join
 from kinetrace.operators.ordering import number_rows
@@ -148,3 +149,14 @@ def test_the_lines_of_a_prediction_file_are_never_broadcast(spark, tmp_path):
     (tmp_path / "classes").write_text("4\n5\n" * 50)
     one, other = (read_column(spark, str(tmp_path), name, "int") for name in ("one", "other"))
     assert "Broadcast" not in final_plan(attach_column(one, other))
+
+
+def test_two_classes_need_only_one_support_vector_machine(spark, monkeypatch):
+    def counting(blocks, machines, *limits):
+        counts.append(len(machines))
+        solve(blocks, machines, *limits)
+
+    counts, solve = [], linear.fit_machines
+    monkeypatch.setattr(linear, "fit_machines", counting)
+    first, second = linear.LinearSVM().fit(waves(spark, 20, 30)).scorer.weights
+    assert counts == [1] and first.any() and (first == -second).all()
