@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinetrace.learners import linear
+from kinetrace.learners.training_set import TrainingSet
+from kinetrace.learners.trees import RandomForest
 from kinetrace.operators import readings, sequences
 from kinetrace.operators.joins import salted_join
 from kinetrace.operators.ordering import number_rows
@@ -160,3 +162,11 @@ def test_two_classes_need_only_one_support_vector_machine(spark, monkeypatch):
     monkeypatch.setattr(linear, "fit_machines", counting)
     first, second = linear.LinearSVM().fit(waves(spark, 20, 30)).scorer.weights
     assert counts == [1] and first.any() and (first == -second).all()
+
+
+def test_forests_of_other_folds_use_the_samples_that_were_already_dealt(spark):
+    with TrainingSet(waves(spark, 300, 8), [F.col("row_id") % 2, F.lit(1)]) as data:
+        RandomForest(trees=2).fit_all(data, [0])
+        with traffic(spark) as moved:
+            RandomForest(trees=2).fit_all(data, [1])
+    assert moved["collected"] and not moved["shuffled"]
