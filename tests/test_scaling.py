@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinetrace.learners import linear
-from kinetrace.learners.training_set import TrainingSet
+from kinetrace.learners.training_set import Examples, Rota, TrainingSet
 from kinetrace.learners.trees import RandomForest
 from kinetrace.operators import readings, sequences
 from kinetrace.operators.joins import salted_join
@@ -170,3 +170,14 @@ def test_forests_of_other_folds_use_the_samples_that_were_already_dealt(spark):
         with traffic(spark) as moved:
             RandomForest(trees=2).fit_all(data, [1])
     assert moved["collected"] and not moved["shuffled"]
+
+
+def test_only_the_rows_of_a_turn_are_handed_to_python(spark):
+    def contents(shards):
+        return sorted(shards.total(lambda own: [*zip(own["row_id"], own["features"].tolist())]))
+
+    rota = Rota(epochs=2, turns=6, seed=1)
+    with TrainingSet(waves(spark, 300, 4)) as data:
+        picked = data.shards_in_turns(2, 1.0, rota)(1, 4)
+        expected = contents(Examples.shards_in_turns(data, 2, 1.0, rota)(1, 4))
+        assert contents(picked) == expected and 0 < picked.source.count() == len(expected) < 100
