@@ -1,5 +1,6 @@
 """Plans and data movement have the shape that large, lopsided tables need."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +8,7 @@ from kinetrace.learners import linear
 from kinetrace.learners.training_set import Examples, Rota, TrainingSet
 from kinetrace.learners.trees import RandomForest
 from kinetrace.operators import readings, sequences
+from kinetrace.operators.blocks import CachedBlocks
 from kinetrace.operators.joins import salted_join
 from kinetrace.operators.ordering import number_rows
 from kinetrace.operators.rebalancing import adasyn, with_own_ids
@@ -181,3 +183,10 @@ def test_only_the_rows_of_a_turn_are_handed_to_python(spark):
         picked = data.shards_in_turns(2, 1.0, rota)(1, 4)
         expected = contents(Examples.shards_in_turns(data, 2, 1.0, rota)(1, 4))
         assert contents(picked) == expected and 0 < picked.source.count() == len(expected) < 100
+
+
+def test_large_totals_reach_the_driver_once_however_many_partitions_there_are(spark):
+    blocks, cells = CachedBlocks(spark.sparkContext.parallelize(range(8), 8)), 1 << 19
+    with traffic(spark) as moved:
+        total = blocks.total(lambda number: np.full(cells, number), 8 * cells)
+    assert (total == 28).all() and moved["collected"] < 2 * total.nbytes
