@@ -5,10 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinetrace.learners import linear
+from kinetrace.learners.descent import ConvergenceError
+from kinetrace.learners.hinge import Machine, fit_machines
 from kinetrace.learners.training_set import Examples, Rota, TrainingSet
 from kinetrace.learners.trees import RandomForest
 from kinetrace.operators import readings, sequences
-from kinetrace.operators.blocks import CachedBlocks
+from kinetrace.operators.blocks import CachedBlocks, HeldBlocks
 from kinetrace.operators.joins import salted_join
 from kinetrace.operators.ordering import number_rows
 from kinetrace.operators.rebalancing import adasyn, with_own_ids
@@ -190,3 +192,17 @@ def test_large_totals_reach_the_driver_once_however_many_partitions_there_are(sp
     with traffic(spark) as moved:
         total = blocks.total(lambda number: np.full(cells, number), 8 * cells)
     assert (total == 28).all() and moved["collected"] < 2 * total.nbytes
+
+
+def test_a_support_vector_machine_keeps_its_curvature_from_the_driver(spark, monkeypatch):
+    monkeypatch.setattr("kinetrace.operators.blocks.COLLECT_BYTES", 1 << 10)
+    features = np.column_stack([np.random.default_rng(0).normal(size=(400, 300)), np.ones(400)])
+    block = {"features": features, "target": np.arange(400) % 2, "weights": np.ones((400, 1))}
+    spread, held = (Machine(0, 0, np.zeros(301)) for _ in range(2))
+    with traffic(spark) as moved, pytest.raises(ConvergenceError):
+        blocks = CachedBlocks(spark.sparkContext.parallelize([block] * 3, 3))
+        fit_machines(blocks, [spread], 1.0, 1e-4, max_steps=1)
+    with pytest.raises(ConvergenceError):
+        fit_machines(HeldBlocks([[block]] * 3), [held], 1.0, 1e-4, max_steps=1)
+    np.testing.assert_allclose(spread.point, held.point, atol=1e-9)
+    assert spread.point.any() and moved["collected"] < 8 * 301**2 / 4
