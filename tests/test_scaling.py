@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from kinetrace.learners import linear
 from kinetrace.learners.descent import ConvergenceError
 from kinetrace.learners.hinge import Machine, fit_machines
+from kinetrace.learners.perceptron import Perceptron
 from kinetrace.learners.training_set import Examples, Rota, TrainingSet
 from kinetrace.learners.trees import RandomForest
 from kinetrace.operators import readings, sequences
@@ -206,3 +207,15 @@ def test_a_support_vector_machine_keeps_its_curvature_from_the_driver(spark, mon
         fit_machines(HeldBlocks([[block]] * 3), [held], 1.0, 1e-4, max_steps=1)
     np.testing.assert_allclose(spread.point, held.point, atol=1e-9)
     assert spread.point.any() and moved["collected"] < 8 * 301**2 / 4
+
+
+def test_a_large_network_is_averaged_alike_without_the_driver(spark, monkeypatch):
+    learner = Perceptron(hidden=(1100, 1000), epochs=1, batch_size=1, steps_apart=1)
+    with TrainingSet(waves(spark, 6, 4)) as data:
+        with traffic(spark) as moved:
+            (relayed,) = learner.train(data)
+        assert moved["collected"] < learner.model_bytes(data)
+        monkeypatch.delattr(TrainingSet, "shards_in_turns")
+        (collected,) = learner.train(data)
+    for one, other in zip(relayed.weights + relayed.biases, collected.weights + collected.biases):
+        np.testing.assert_array_equal(one, other)
