@@ -1,6 +1,7 @@
 """Plans and data movement have the shape that large, lopsided tables need."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from kinetrace.operators.recordings import Segmenting, cut_segments, segments_in
 from kinetrace.operators.splits import assign_folds, hold_out, is_held_out
 from kinetrace.operators.windows import lag_features
 from kinetrace.plans import corrections, evaluation, neighbours, recordings, sensors, windows
-from kinetrace.session import fresh_folder
+from kinetrace.session import BATCH_BYTES_SETTING, fresh_folder
 from kinetrace.sources.text import attach_column, read_column
 from kinetrace.streaming.running import thin_copies
 from tests.support import traffic
@@ -219,3 +220,25 @@ def test_a_large_network_is_averaged_alike_without_the_driver(spark, monkeypatch
         (collected,) = learner.train(data)
     for one, other in zip(relayed.weights + relayed.biases, collected.weights + collected.biases):
         np.testing.assert_array_equal(one, other)
+
+
+def largest_batch(spark) -> int:
+    wide = spark.range(0, 3000, numPartitions=1).selectExpr("array_repeat(id, 1000) values")
+    sizes = wide.mapInArrow(lambda own: (pa.record_batch({"n": [b.nbytes]}) for b in own), "n long")
+    return sizes.agg(F.max("n")).first()[0]
+
+
+@pytest.fixture
+def unbounded(spark, setting):
+    """The session, as one that was made without the library's batch size."""
+    setting(BATCH_BYTES_SETTING, "8m")
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    return spark
+
+
+def test_recordings_are_standardised_in_small_batches_or_the_users_own(unbounded, tiny_dir):
+    recordings.standardize_recordings(unbounded, tiny_dir)
+    assert largest_batch(unbounded) < 9 << 20
+    unbounded.conf.set(BATCH_BYTES_SETTING, "32m")
+    recordings.standardize_recordings(unbounded, tiny_dir)
+    assert largest_batch(unbounded) > 20 << 20
