@@ -242,3 +242,8 @@ def test_recordings_are_standardised_in_small_batches_or_the_users_own(unbounded
     unbounded.conf.set(BATCH_BYTES_SETTING, "32m")
     recordings.standardize_recordings(unbounded, tiny_dir)
     assert largest_batch(unbounded) > 20 << 20
+
+
+def test_signals_are_measured_in_small_batches(unbounded, tiny_dir):
+    sensors.frame_time_features(unbounded, tiny_dir)
+    assert largest_batch(unbounded) < 9 << 20
