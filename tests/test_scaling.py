@@ -247,3 +247,8 @@ def test_recordings_are_standardised_in_small_batches_or_the_users_own(unbounded
 def test_signals_are_measured_in_small_batches(unbounded, tiny_dir):
     sensors.frame_time_features(unbounded, tiny_dir)
     assert largest_batch(unbounded) < 9 << 20
+
+
+def test_learners_read_their_rows_in_small_batches(unbounded):
+    TrainingSet(waves(unbounded, 10, 2)).scan()
+    assert largest_batch(unbounded) < 9 << 20
