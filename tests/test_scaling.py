@@ -252,3 +252,13 @@ def test_signals_are_measured_in_small_batches(unbounded, tiny_dir):
 def test_learners_read_their_rows_in_small_batches(unbounded):
     TrainingSet(waves(unbounded, 10, 2)).scan()
     assert largest_batch(unbounded) < 9 << 20
+
+
+def test_segments_are_sorted_in_bounded_tasks_and_stored_tightly(
+    spark, make_tables, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("kinetrace.operators.recordings.SORT_BYTES", 20 * 6000)
+    signals = [("a", [n % 100 for n in range(123_000)])]
+    folder = make_tables(ecg_manifest=[(1, "a")], ecg_signals=signals, ecg_labels=[("a", 1, "N")])
+    assert recordings.prepare_recordings_four_class(spark, folder, str(tmp_path)).count() == 240
+    assert len(list(tmp_path.glob("segments/*/*.zstd.parquet"))) == 12
