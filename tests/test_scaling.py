@@ -262,3 +262,20 @@ def test_segments_are_sorted_in_bounded_tasks_and_stored_tightly(
     folder = make_tables(ecg_manifest=[(1, "a")], ecg_signals=signals, ecg_labels=[("a", 1, "N")])
     assert recordings.prepare_recordings_four_class(spark, folder, str(tmp_path)).count() == 240
     assert len(list(tmp_path.glob("segments/*/*.zstd.parquet"))) == 12
+
+
+@pytest.mark.parametrize("share, most_shuffled", [(1.0, 0.01), (0.25, 0.5)])
+def test_shards_that_hold_most_of_a_table_are_not_shuffled(spark, share, most_shuffled):
+    def members(shards):
+        def listed(blocks):
+            return [[sorted(row_id for block in blocks for row_id in block["row_id"])]]
+
+        return sorted(shards.total_of_partitions(listed, 0))
+
+    rota = Rota(epochs=1, turns=2, seed=1)
+    with TrainingSet(waves(spark, 600, 300)) as data:
+        with traffic(spark) as moved:
+            shards = data.shards_in_turns(4, share, rota)
+        expected = members(Examples.shards_in_turns(data, 4, share, rota)(0, 1))
+        assert members(shards(0, 1)) == expected and len(expected) == 4
+    assert moved["shuffled"] < most_shuffled * 600 * 300 * 4
