@@ -46,3 +46,14 @@ def test_axes_that_span_all_points_lose_no_neighbour(scale, outlier):
     (found,) = best.pairs()
     expected = [nearest_others(vectors, no, 5) for no in rows["row_id"]]
     assert list(found["neighbour_id"]) == list(np.ravel(expected))
+
+
+def test_a_search_within_classes_multiplies_no_pair_across_them():
+    vectors, labels = np.random.default_rng(2).normal(size=(300, 20)), np.arange(300) % 3
+    rows = {"row_id": np.arange(300), "label": labels, "features": vectors}
+    best = CountingShortlists(rows, 5, [Scope(same="label", different="row_id")], ())
+    best.offer(rows["row_id"], rows)
+    (found,) = best.pairs()
+    expected = [nearest_others(vectors, no, 5, labels == labels[no]) for no in rows["row_id"]]
+    assert list(found["neighbour_id"]) == list(np.ravel(expected))
+    assert best.multiplied == 3 * 100 * 100
