@@ -279,3 +279,10 @@ def test_shards_that_hold_most_of_a_table_are_not_shuffled(spark, share, most_sh
         expected = members(Examples.shards_in_turns(data, 4, share, rota)(0, 1))
         assert members(shards(0, 1)) == expected and len(expected) == 4
     assert moved["shuffled"] < most_shuffled * 600 * 300 * 4
+
+
+def test_a_total_of_few_partitions_is_finished_before_it_reaches_the_driver(spark):
+    blocks, cells = CachedBlocks(spark.sparkContext.parallelize(range(4), 4)), 1 << 16
+    with traffic(spark) as moved:
+        total = blocks.total(lambda number: np.full(cells, number), 8 * cells, finish=np.sum)
+    assert total == 6 * cells and moved["collected"] < cells
