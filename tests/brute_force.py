@@ -95,7 +95,8 @@ def boosted_scores(cuts: np.ndarray, truth: np.ndarray, stages: int, depth: int
         if not levels:
             return rows * slopes[rows].sum() / (bends[rows].sum() + 1)
         gains = sum((own @ slopes) ** 2 / (own @ bends + 1) for own in (rows & cuts, rows & ~cuts))
-        best = cuts[gains.argmax()]
+        # The first of equal gains wins, however this machine rounds their sums.
+        best = cuts[(gains >= gains.max() * (1 - 1e-12)).argmax()]
         return sum(tree(rows & side, slopes, bends, levels - 1) for side in (best, ~best))
 
     margins, everyone = np.tile(np.log(truth.mean(axis=0)), (len(truth), 1)), cuts[-1]
