@@ -57,3 +57,35 @@ def test_a_search_within_classes_multiplies_no_pair_across_them():
     expected = [nearest_others(vectors, no, 5, labels == labels[no]) for no in rows["row_id"]]
     assert list(found["neighbour_id"]) == list(np.ravel(expected))
     assert best.multiplied == 3 * 100 * 100
+
+
+def overlapping_rows(scale=1.0):
+    """One cloud whose spread falls off so slowly that its few main axes separate nothing."""
+    vectors = np.random.default_rng(3).normal(size=(2000, 64)) * 0.93 ** np.arange(64) * scale
+    return {"row_id": np.arange(2000), "label": np.arange(2000) % 2, "features": vectors}
+
+
+def searched(rows, scopes, axes):
+    best = CountingShortlists(take(rows, slice(400)), 5, scopes, (), axes)
+    for part in slices(2000, 200):
+        best.offer(np.arange(400), take(rows, part))
+    return best
+
+
+def test_most_pairs_within_one_cloud_are_ruled_out_along_a_part_of_the_axes():
+    rows = overlapping_rows()
+    best = searched(rows, [OTHER_POINTS], main_axes(rows["features"]))
+    assert best.multiplied < 400 * 2000 / 2
+
+
+@pytest.mark.parametrize("scale, outlier", [(1.0, 0.0), (1e-5, 1e3), (1.0, 1e25), (1e12, 0.0)])
+def test_a_part_of_the_axes_loses_no_neighbour_in_any_scope(scale, outlier):
+    rows = overlapping_rows(scale)
+    vectors, labels = rows["features"], rows["label"]
+    axes = main_axes(vectors)
+    vectors[1500:1700] = vectors[1000:1200]
+    vectors[[7, 1301], 0] += outlier
+    (found,) = searched(rows, [OTHER_POINTS, Scope("label", "row_id")], axes).pairs()
+    expected = [nearest_others(vectors, no, 5) for no in range(400)]
+    expected += [nearest_others(vectors, no, 5, labels == labels[no]) for no in range(400)]
+    assert list(found["neighbour_id"]) == list(np.ravel(expected))
