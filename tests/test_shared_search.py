@@ -4,10 +4,12 @@ import numpy as np
 
 from kinetrace.learners.gaussian import GaussianNaiveBayes
 from kinetrace.operators import rebalancing
-from kinetrace.operators.neighbours import nearest_neighbours
+from kinetrace.operators.cells import Centres
+from kinetrace.operators.neighbours import OTHER_POINTS, nearest_neighbours
 from kinetrace.plans import validation
 from kinetrace.sources.tables import FEATURE_COUNT
-from tests.test_neighbours import table
+from tests.support import frame
+from tests.test_neighbours import nearest_others, table
 
 
 def test_oversamplers_are_compared_with_one_search(spark, make_tables, monkeypatch):
@@ -27,3 +29,19 @@ def test_a_shared_search_gives_the_same_synthetic_rows(spark):
     rows = table(spark, np.random.default_rng(1).random((60, 3)), [0] * 40 + [1] * 17 + [2] * 3)
     shared = rebalancing.smote(rows, found=rebalancing.minority_neighbours(rows)).collect()
     assert len(shared) == 120 and sorted(shared) == sorted(rebalancing.smote(rows).collect())
+
+
+def test_centres_are_placed_by_a_sample_and_the_search_stays_exact(spark, monkeypatch):
+    def counting(centres, points):
+        totals = census(centres, points)
+        seen.append(totals[1].sum())
+        return totals
+
+    seen, census, vectors = [], Centres.census, np.random.default_rng(2).normal(size=(900, 4))
+    monkeypatch.setattr(Centres, "census", counting)
+    monkeypatch.setattr("kinetrace.operators.neighbours.GUIDES_PER_CELL", 8, raising=False)
+    rows = table(spark, vectors, [0] * 900)
+    graph = nearest_neighbours(rows, rows, 5, [OTHER_POINTS], tile_rows=200)
+    expected = [nearest_others(vectors, no, 5) for no in range(900)]
+    assert list(frame(graph, "row_id", "rank_no").neighbour_id) == list(np.ravel(expected))
+    assert seen[-1] == 900 and sum(seen) < 1.5 * 900
