@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kinetrace.session import materialize, ship_package
+from kinetrace.session import bound_batches, materialize, ship_package
 
 DOCUMENT_TYPES = {
     "doc_id": "bigint",
@@ -104,15 +104,25 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({name: columns[name] for name in schema.names}, schema)
 
 
+def _release_memory() -> None:
+    """Return what a task has freed to the system; its worker lives on, and may idle for long."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_partitions(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Replace each task's Arrow batches by the sets of columns that ``compute`` yields."""
     ship_package(rows.sparkSession)
+    bound_batches(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(
-        lambda batches: (record_batch(columns, fields) for columns in compute(batches)), schema
-    )
+
+    def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (record_batch(columns, fields) for columns in compute(batches))
+        _release_memory()
+
+    return rows.mapInArrow(over_batches, schema)
 
 
 def map_batches(
@@ -127,6 +137,7 @@ def text_function(
 ) -> Column:
     """A struct computed from every whole text; ``compute`` sees a few megabytes at a time."""
     ship_package(spark)
+    bound_batches(spark)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -135,6 +146,7 @@ def text_function(
             for part in bounded_slices(pc.binary_length(texts).to_numpy()):
                 columns = compute(texts[part].cast(pa.string()))
                 yield record_batch(columns, fields).to_struct_array()
+        _release_memory()
 
     return F.arrow_udf(over_texts, struct)(whole_text())
 

@@ -89,31 +89,29 @@ def _line_index(
 
 
 def _later_copies(index: SuffixArray, symbols: DataFrame) -> DataFrame:
-    """The places that begin a run which also begins earlier, and how far they ``reach``."""
+    """``symbols`` with how far a run from there may ``reach`` and still begin earlier too."""
     depths = F.sequence("need", F.greatest("need", "deepest"))
     brief = symbols.where("brief").selectExpr("key", "place", "symbol", "end AS depth")
     # Any suffix that begins like a brief document may be its original.
     lengths = brief.groupBy("symbol").agg(F.collect_set("depth").alias("lengths"))
     all_depths = F.coalesce(F.array_union(depths, "lengths"), depths, "lengths")
-    entries = index.entries.join(lengths, "symbol", "left").select(
+    entries = index.entries.join(stored(lengths, "lengths"), "symbol", "left").select(
         "symbol", "rank", "lcp", "first", F.explode(all_depths).alias("depth")
     )
     opens = (F.col("lcp") < F.col("depth")).cast("int")
     levels, chunks = ["symbol", "depth"], rank_chunks("rank", index.size)
     originals = (
-        running_totals(entries, levels, ["rank"], chunks, {"interval": opens})
+        running_totals(stored(entries, "depths"), levels, ["rank"], chunks, {"interval": opens})
         .groupBy(*levels, "interval")
         .agg(F.min("first").alias("original"))
         .select("original.*", "depth")
     )
-    return (
-        index.suffixes.where("place + need <= end")
-        .select("key", "place", F.explode(depths).alias("depth"))
-        .unionByName(brief.drop("symbol"))
-        .join(originals, ["key", "place", "depth"], "left_anti")
-        .groupBy("key", "place")
-        .agg(F.max(F.expr("place + depth")).alias("reach"))
-    )
+    by_place = stored(originals, "originals").groupBy("key", "place")
+    firsts = by_place.agg(F.collect_list("depth").alias("firsts"))
+    own = F.when(F.col("brief"), F.array("end")).when(F.expr("place + need <= end"), depths)
+    copied = F.coalesce(F.array_except(own, "firsts"), own)
+    marked = symbols.join(firsts, ["key", "place"], "left")
+    return marked.withColumn("reach", F.col("place") + F.array_max(copied))
 
 
 def _without(lines: Column, spans: Column) -> Column:
@@ -146,7 +144,7 @@ def remove_repeated_runs(
     adjacent = F.lead("place").over(document) == F.col("place") + 1
     end = F.when(adjacent, F.lead("line_no").over(document)).otherwise(F.col("line_no") + 1)
     deleted = (
-        symbols.join(_later_copies(index, symbols), ["key", "place"], "left")
+        _later_copies(index, symbols)
         .withColumn("reach", F.max("reach").over(document))
         .where("place < reach")
         .select("key", F.col("line_no").alias("start"), end.alias("end"))

@@ -1,24 +1,27 @@
 """Suffix array and longest common prefixes of many symbol sequences, in DataFrame operations.
 
-Suffixes are ranked by prefix doubling (Manber and Myers 1993), and settled ones leave the work
-(Dementiev et al. 2008). A rank is the number of smaller suffixes, so it stays valid while others
-are still refined; equal suffixes share theirs. Counts are aggregated before they are shuffled and
-sums run over chunks of ranks, so a symbol or sequence that fills a third of the input is harmless.
+Suffixes are ranked by ever longer prefixes (Manber and Myers 1993), and settled ones leave the work
+(Dementiev et al. 2008). A pass does four doublings at once, as every shuffle costs Spark time and
+memory however few rows it moves. A rank is the number of smaller suffixes, so it stays valid while
+others are still refined; equal suffixes share theirs. Counts are aggregated before they are
+shuffled and sums run over even chunks, so a symbol or sequence that fills a third of the input is
+harmless.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from kinetrace.operators.ordering import running_totals
 from kinetrace.session import stored
 
-PAST_THE_END = -1
+# Each pass ranks by prefixes so many times as long as those of the one before.
+GROWTH = 16
 
 
 @dataclass(frozen=True)
@@ -39,72 +42,120 @@ def rank_chunks(rank: str, size: int) -> Column:
     return F.floor(F.col(rank) / (math.isqrt(size) + 1))
 
 
-def _doubled(rows: DataFrame, span: int, size: int) -> DataFrame:
-    """From ranks by the first ``span`` symbols to ranks by twice as many."""
+def _looking_ahead(rows: DataFrame, span: int) -> DataFrame:
+    """Give open suffixes the ``next`` ranks, ``span`` places apart, while their sequence lasts."""
     sequence = Window.partitionBy("key", "end").orderBy("place")
-    is_open = F.col("settled_at").isNull()
-    looked_ahead = rows.withColumns(
-        {
-            "next": F.lead("rank", span, PAST_THE_END).over(sequence),
-            "needed": F.bool_or(is_open).over(sequence),
-        }
+    ahead = F.array(*(F.lead("rank", step * span).over(sequence) for step in range(1, GROWTH)))
+    return (
+        rows.withColumns({"next": ahead, "needed": F.bool_or("open").over(sequence)})
+        # Open suffixes earlier in a sequence still look up the ranks of settled ones.
+        .where("needed")
+        .withColumn("next", F.when(F.col("open"), F.array_compact("next")))
+        .drop("needed")
     )
-    pairs = looked_ahead.where(is_open).drop("needed")
-    buckets = pairs.groupBy("rank", "next").agg(
-        F.count("*").alias("copies"), F.max(F.col("end") - F.col("place")).alias("longest")
-    )
-    counted = running_totals(
-        buckets, ["rank"], ["next"], rank_chunks("next", size), {"through": F.col("copies")}
+
+
+def _buckets(rows: DataFrame, span: int, described: list[str]) -> DataFrame:
+    """One row per ``rank`` and ``next`` of open suffixes, in numbered chunks of that order.
+
+    Within its ``chunk`` and rank, a bucket knows the ``previous`` one and the copies ``through``
+    its own.
+    """
+    inside = Window.partitionBy("chunk", "rank").orderBy("next")
+    through = F.sum("copies").over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    return (
+        rows.where("open")
+        .groupBy("rank", "next")
+        .agg(
+            F.count("*").alias("copies"),
+            F.min(F.struct("key", "place")).alias("first"),
+            ((F.count("*") > 1) & (F.max(F.expr("end - place")) > GROWTH * span)).alias("open"),
+            *(F.max(name).alias(name) for name in (*described, "lcp", "split_at")),
+        )
+        .repartitionByRange("rank", "next")
+        .withColumn("chunk", F.spark_partition_id())
+        .withColumns({"through": through, "previous": F.lag("next").over(inside)})
     )
-    smaller = F.col("through") - F.col("copies")
-    refined = pairs.join(counted, ["rank", "next"]).withColumns(
+
+
+def _refined(buckets: DataFrame, chunks: list[Row], span: int) -> DataFrame:
+    """Give each bucket its ``new_rank``; ``chunks`` has the ``last`` bucket of every chunk.
+
+    One that parts from the bucket before shares ``lcp`` symbols with it, and under ``span`` more.
+    """
+    carried, last = [None] * (max((each.chunk for each in chunks), default=0) + 1), None
+    for each in sorted(chunks):
+        carried[each.chunk] = last
+        earlier = last["through"] if last and last["rank"] == each.last.rank else 0
+        last = each.last.asDict() | {"through": earlier + each.last.through}
+    kind = "array<struct<rank: bigint, next: array<bigint>, through: bigint>>"
+    border = F.get(F.from_json(F.lit(json.dumps(carried)), kind), F.col("chunk"))
+    smaller = F.zeroifnull("border.through") + F.col("through") - F.col("copies")
+    alike = F.zip_with("next", F.coalesce("previous", "border.next"), lambda a, b: a.eqNullSafe(b))
+    shared = (span * F.array_position(alike, False)).cast("int")
+    return buckets.withColumn("border", F.when(border.rank == F.col("rank"), border)).withColumns(
         {
-            "rank": F.col("rank") + smaller,
+            "new_rank": F.col("rank") + smaller,
+            "lcp": F.when(smaller > 0, shared).otherwise(F.col("lcp")),
             "split_at": F.when(smaller > 0, span).otherwise(F.col("split_at")),
-            "settled_at": F.when((F.col("copies") == 1) | (F.col("longest") <= 2 * span), span),
         }
     )
-    # Open suffixes earlier in a sequence still look up the ranks of settled ones.
-    bystanders = looked_ahead.where(~is_open & F.col("needed"))
-    return refined.select(rows.columns).unionByName(bystanders.select(rows.columns))
 
 
-def _ranked(symbols: DataFrame, size: int) -> DataFrame:
-    """Final ranks, with ``split_at``: the span whose doubling parted a rank from the one before."""
+def _ranked(symbols: DataFrame) -> tuple[list[DataFrame], list[DataFrame]]:
+    """The suffixes and the entries that each pass settles.
+
+    An entry's ``split_at`` is the span at which it parted from the one before.
+    """
+    described = symbols.drop("key", "place", "end").columns
     rows = symbols.withColumns(
-        {"rank": F.col("symbol"), "split_at": F.lit(0), "settled_at": F.lit(None).cast("int")}
+        {"rank": F.col("symbol"), "lcp": F.lit(0), "split_at": F.lit(0), "open": F.lit(True)}
     )
-    finished, span = [], 1
+    suffixes, entries, span = [], [], 1
     while True:
-        rows = stored(_doubled(rows, span, size), "ranks")
-        is_open = F.col("settled_at").isNull()
-        finished.append(rows.where(F.col("settled_at") == span))
-        # If one doubling parts no suffixes, no later one will.
-        if not all(rows.agg(F.count_if(is_open), F.count_if(F.col("split_at") == span)).first()):
-            return reduce(DataFrame.union, finished, rows.where(is_open)).drop("settled_at")
-        span *= 2
+        ahead = stored(_looking_ahead(rows, span), "prefixes")
+        buckets = stored(_buckets(ahead, span, described), "buckets")
+        last = F.max(F.struct("rank", "next", "through")).alias("last")
+        chunks = buckets.groupBy("chunk").agg(last, F.bool_or("open").alias("open")).collect()
+        buckets, changed = _refined(buckets, chunks, span), ["lcp", "split_at", "open"]
+        refined = (
+            ahead.where("open")
+            .drop(*changed)
+            .join(buckets.select("rank", "next", "new_rank", *changed), ["rank", "next"])
+            .withColumn("rank", F.col("new_rank"))
+            .select(rows.columns)
+        )
+        settled = buckets.where("NOT open").withColumn("rank", F.col("new_rank"))
+        entries.append(settled.select("rank", "copies", "first", *described, "lcp", "split_at"))
+        if not any(each.open for each in chunks):
+            return [*suffixes, refined.drop(*changed)], entries
+        bystanders = ahead.where("NOT open").select(*rows.columns, F.lit(False))
+        rows = stored(refined.withColumn("fresh", F.lit(True)).union(bystanders), "ranks")
+        suffixes.append(rows.where("fresh AND NOT open").drop("fresh", *changed))
+        rows, span = rows.drop("fresh"), span * GROWTH
 
 
 def _common_prefixes(entries: DataFrame, symbols: DataFrame) -> DataFrame:
-    """``rank`` and ``lcp`` of the entries that share anything with the one before.
+    """``rank`` and the ``exact`` common prefix of the entries that parted after the first pass.
 
     Along a diagonal, where both neighbours advance by one place, the prefix just shrinks by one.
     Only a diagonal's head is compared symbol by symbol, which takes O(n log n) comparisons in all
-    (Kärkkäinen, Manzini and Puglisi 2009). Doubling has fixed its length within a factor of two.
+    (Kärkkäinen, Manzini and Puglisi 2009). Ranking has fixed its length within a factor of two.
     """
     before = entries.selectExpr("rank + copies AS rank", "first AS other")
-    neighbours = entries.where("split_at > 0").join(before, "rank")
+    neighbours = entries.where("split_at > 1").join(before, "rank")
     diagonal = F.struct("other.key", (F.col("other.place") - F.col("first.place")).alias("shift"))
     in_order = Window.partitionBy("key").orderBy("place")
     follows = (F.lag("place").over(in_order) == F.col("place") - 1) & (
         F.lag("diagonal").over(in_order) == F.col("diagonal")
     )
     headed = (
-        neighbours.select("rank", "split_at", "first.*", diagonal.alias("diagonal"))
+        neighbours.select("rank", "lcp", "split_at", "first.*", diagonal.alias("diagonal"))
         .withColumn("head", F.when(follows, None).otherwise(F.col("place")))
         .withColumn("head", F.max("head").over(in_order))
     )
-    unknown = F.expr("sequence(head + split_at, head + 2 * split_at - 1)")
+    headed = stored(headed, "diagonals")
+    unknown = F.expr("sequence(head + lcp, head + lcp + split_at - 1)")
     ours = symbols.select("key", "place", "symbol")
     theirs = ours.toDF("other_key", "other_place", "other_symbol")
     mismatches = (
@@ -117,7 +168,7 @@ def _common_prefixes(entries: DataFrame, symbols: DataFrame) -> DataFrame:
         .groupBy("key", "head")
         .agg(F.min("place").alias("mismatch"))
     )
-    return headed.join(mismatches, ["key", "head"]).selectExpr("rank", "mismatch - place AS lcp")
+    return headed.join(mismatches, ["key", "head"]).selectExpr("rank", "mismatch - place AS exact")
 
 
 def build_suffix_array(symbols: DataFrame, size: int) -> SuffixArray:
@@ -128,13 +179,11 @@ def build_suffix_array(symbols: DataFrame, size: int) -> SuffixArray:
     ``size``, spaced by their number of rows or more. Further columns must follow from a suffix's
     content, and reach both results.
     """
-    suffixes = _ranked(symbols, size)
-    described = suffixes.drop("key", "place", "end", "rank").columns
-    entries = suffixes.groupBy("rank").agg(
-        F.count("*").alias("copies"),
-        F.min(F.struct("key", "place")).alias("first"),
-        *(F.max(name).alias(name) for name in described),
-    )
-    entries = stored(entries, "entries")
-    with_lcp = entries.join(_common_prefixes(entries, symbols), "rank", "left").fillna({"lcp": 0})
-    return SuffixArray(suffixes.drop("split_at"), stored(with_lcp.drop("split_at"), "lcp"), size)
+    suffixes, by_pass = _ranked(symbols)
+    entries = reduce(DataFrame.union, by_pass)
+    if len(by_pass) > 1:
+        entries = stored(entries, "entries")
+        measured = entries.join(_common_prefixes(entries, symbols), "rank", "left")
+        entries = measured.withColumn("lcp", F.coalesce("exact", "lcp")).drop("exact")
+    entries = stored(entries.drop("split_at"), "lcp")
+    return SuffixArray(reduce(DataFrame.union, suffixes), entries, size)

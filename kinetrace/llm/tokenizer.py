@@ -28,6 +28,7 @@ MAX_CACHED_BYTES = 1 << 24
 CHARACTERS_PER_CALL = 1 << 14
 WORDS_PER_ROW = 256
 AFFIXES = ("continuing_subword_prefix", "end_of_word_suffix")
+NO_PIECES = pa.record_batch({"piece": pa.array([], pa.string()), "ids": pa.array([], pa.binary())})
 
 PIECE_STARTS = " ,.!?;:\n"
 # Two signs among the accented letters, and a letter whose lower case ends in a combining mark.
@@ -111,8 +112,7 @@ class Codec:
             and not (settings["normalizer"] or any(affixes))
             and all(symbol in settings["model"]["vocab"] for symbol in ByteLevel.alphabet())
         )
-        self._cache: dict[str, bytes] = {}
-        self._cached_bytes = 0
+        self._cache = NO_PIECES
         self._library = Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
@@ -139,16 +139,19 @@ class Codec:
         return pa.ListArray.from_arrays(offsets, encoded.values)
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if len(self._cache) > MAX_CACHED_PIECES or self._cached_bytes > MAX_CACHED_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        pieces = distinct.to_numpy(zero_copy_only=False)
-        known = pa.array(list(map(self._cache.get, pieces)), pa.binary())
+        """The packed ids of ``distinct`` pieces; those seen before come from the cache.
+
+        It is an Arrow table, as Python strings take several times the room and never return it.
+        """
+        if len(self._cache) > MAX_CACHED_PIECES or self._cache["piece"].nbytes > MAX_CACHED_BYTES:
+            self._cache = NO_PIECES
+        seen = self._cache.filter(pc.is_in(self._cache["piece"], distinct))
+        known = seen["ids"].take(pc.index_in(distinct, seen["piece"]))
         missing = known.is_null()
         unseen = distinct.filter(missing)
         blobs = self._encode_pieces(unseen)
-        added = pieces[missing.to_numpy(zero_copy_only=False)]
-        self._cache.update(zip(added, blobs.to_numpy(zero_copy_only=False)))
-        self._cached_bytes += unseen.nbytes
+        columns = map(pa.concat_arrays, zip(self._cache.columns, (unseen, blobs)))
+        self._cache = pa.record_batch(list(columns), schema=NO_PIECES.schema)
         return pc.replace_with_mask(known, missing, blobs)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
